@@ -1 +1,5 @@
-"""Column expressions. Each one works on a single row and runs inside the JVM."""
+"""Column expressions. Each one works on a single row and runs inside the JVM.
+
+They take a column name, or any SQL expression, and are themselves written in SQL: a whole expression then
+reaches Spark in one call, where the Column API makes a dozen calls for every operator in it.
+"""

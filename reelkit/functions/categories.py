@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelkit.functions.expressions import let, quoted
+
 GENERAL = "General"
 NO_GENRES = "(no genres listed)"
 
@@ -27,18 +27,20 @@ CATEGORY_RULES: Mapping[str, Sequence[str]] = {
 }
 
 
-def split_genres(genres: Column) -> Column:
-    """The pieces of a ``|``-separated genre list, empty and repeated ones included."""
-    return F.split(genres, r"\|")
+def split_genres(genres: str) -> Column:
+    """The pieces of a ``|``-separated genre list, empty and repeated ones included; null for no list."""
+    return F.expr(rf"split(nullif({genres}, ''), r'\|')")
 
 
-def default_category(genres: Column) -> Column:
+def default_category(genres: str) -> Column:
     """The genre list, or 'General' where the movie has none."""
-    return F.when(genres != NO_GENRES, genres).otherwise(GENERAL)
+    return F.expr(f"if({genres} <> '{NO_GENRES}', {genres}, '{GENERAL}')")
 
 
-def main_category(categories: Column, rules: Mapping[str, Sequence[str]] = CATEGORY_RULES) -> Column:
+def main_category(categories: str, rules: Mapping[str, Sequence[str]] = CATEGORY_RULES) -> Column:
     """The first rule that fits the text before the first comma, ignoring case; otherwise 'General'."""
-    first = F.lower(F.substring_index(categories, ",", 1))
-    labels = [F.when(reduce(operator.or_, map(first.contains, parts)), label) for label, parts in rules.items()]
-    return F.coalesce(*labels, F.lit(GENERAL))
+    branches = " ".join(
+        f"WHEN contains(head, {quoted(part)}) THEN {quoted(label)}" for label, parts in rules.items() for part in parts
+    )
+    label = let(f"CASE {branches} END", head=f"lower(substring_index({categories}, ',', 1))")
+    return F.expr(f"coalesce({label}, '{GENERAL}')")

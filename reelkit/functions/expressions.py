@@ -1,22 +1,25 @@
-"""Building blocks for larger expressions."""
+"""Building blocks for SQL expressions."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def let(result: str, /, **bindings: str) -> str:
+    """``result``, with each binding evaluated once per row. A binding can use those before it.
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``.
-
-    An array that is mentioned inside a lambda would otherwise be rebuilt for every element.
+    An array that is spelled out inside a lambda would be rebuilt for every element instead.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    for name, value in reversed(bindings.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
+def constant(value: list | dict, data_type: str) -> str:
+    """A nested Python value as an expression that Spark folds into one literal, however large it is."""
+    return f"from_json({quoted(json.dumps(value, separators=(',', ':')))}, '{data_type}', map('mode', 'FAILFAST'))"
 
 
-def constant(value: object, data_type: str) -> Column:
-    """A nested Python value as a single literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type, {"mode": "FAILFAST"})
+def quoted(text: str) -> str:
+    """Any text as a string literal. Dollar signs are escaped too, or Spark would substitute ``${...}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

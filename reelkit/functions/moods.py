@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelkit.functions.expressions import constant
+
 MOODS = DARK, NEUTRAL, POSITIVE, INSPIRATIONAL = ("Dark", "Neutral", "Positive", "Inspirational")
 
 # Sentiment scores at which one mood gives way to the next.
@@ -15,27 +17,27 @@ INSPIRATIONAL_FROM = 0.45
 _BITS = {mood: 1 << position for position, mood in enumerate(MOODS)}
 
 
-def mood_bucket(compound: Column) -> Column:
+def mood_bucket(compound: str) -> Column:
     """The mood of a sentiment score; null for a null score."""
-    return (
-        F.when(compound <= DARK_UP_TO, DARK)
-        .when(compound < POSITIVE_FROM, NEUTRAL)
-        .when(compound < INSPIRATIONAL_FROM, POSITIVE)
-        .when(compound >= INSPIRATIONAL_FROM, INSPIRATIONAL)
+    return F.expr(
+        f"""CASE WHEN {compound} <= {DARK_UP_TO}D THEN '{DARK}'
+                 WHEN {compound} < {POSITIVE_FROM}D THEN '{NEUTRAL}'
+                 WHEN {compound} < {INSPIRATIONAL_FROM}D THEN '{POSITIVE}'
+                 WHEN {compound} IS NOT NULL THEN '{INSPIRATIONAL}' END"""
     )
 
 
-def collect_mood_set(mood: Column) -> Column:
+def collect_mood_set(mood: str) -> Column:
     """Aggregate the moods of a group into a mood set."""
-    return F.bit_or(F.coalesce(*(F.when(mood == name, bit) for name, bit in _BITS.items())))
+    return F.expr(f"bit_or({constant(_BITS, 'map<string, int>')}[{mood}])")
 
 
-def has_mood(mood_set: Column, mood: str) -> Column:
+def has_mood(mood_set: str, mood: str) -> Column:
     """Whether a mood set holds the named mood."""
-    return mood_set.bitwiseAND(_BITS[mood]) != 0
+    return F.expr(f"({mood_set} & {_BITS[mood]}) <> 0")
 
 
-def moods_in(mood_set: Column) -> Column:
+def moods_in(mood_set: str) -> Column:
     """The names in a mood set, as an array."""
-    members = (",".join(f"'{mood}'" for mood, bit in _BITS.items() if bits & bit) for bits in range(1 << len(MOODS)))
-    return F.get(F.expr(f"array({','.join(f'array({names})' for names in members)})"), mood_set)
+    members = [[mood for mood, bit in _BITS.items() if bits & bit] for bits in range(1 << len(MOODS))]
+    return F.expr(f"{constant(members, 'array<array<string>>')}[{mood_set}]")

@@ -11,31 +11,39 @@ _NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\s
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def to_integer(text: Column, data_type: str = "bigint") -> Column:
+def to_integer(text: str, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit ``data_type``; surrounding ASCII white space is ignored."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    # The cast alone is strict enough for the usual value, and twice as fast without the pattern.
+    usual = f"{_has_digit_at_both_ends(text)} AND NOT contains({text}, '.')"
+    return F.expr(f"if({usual} OR {text} RLIKE r'{_INTEGER}', try_cast({text} AS {data_type}), NULL)")
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> Column:
     """A finite decimal number, with an optional point and exponent."""
-    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
+    usual = f"octet_length({text}) = 3 AND {_has_digit_at_both_ends(text)} AND contains({text}, '.')"
+    number = f"try_cast({text} AS double)"
+    return F.expr(f"if({usual} OR {text} RLIKE r'{_NUMBER}' AND {is_finite(number)}, {number}, NULL)")
 
 
-def to_day(text: Column) -> Column:
+def to_day(text: str) -> Column:
     """A real calendar day written exactly as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_DAY}', try_cast({text} AS date), NULL)")
 
 
-def repair_epoch(text: Column) -> Column:
+def repair_epoch(text: str) -> Column:
     """The number left once everything but the digits is deleted, for times with stray characters in them."""
-    return empty_to_null(F.regexp_replace(text, "[^0-9]+", "")).try_cast("bigint")
+    return F.expr(f"try_cast(nullif(regexp_replace({text}, '[^0-9]+', ''), '') AS bigint)")
 
 
-def empty_to_null(text: Column) -> Column:
+def empty_to_null(text: str) -> Column:
     """Exports do not tell an empty field from a missing one, so neither do we."""
-    return F.nullif(text, F.lit(""))
+    return F.expr(f"nullif({text}, '')")
 
 
-def finite_or_null(number: Column) -> Column:
-    """The number itself, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+def is_finite(number: str) -> str:
+    """SQL that is false for NaN and the infinities."""
+    return f"abs({number}) < double('inf')"
+
+
+def _has_digit_at_both_ends(text: str) -> str:
+    return f"{text} >= '0' AND {text} < ':' AND substring(binary({text}), -1) BETWEEN binary('0') AND binary('9')"

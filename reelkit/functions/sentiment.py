@@ -1,135 +1,148 @@
 """Rule-based sentiment of a text, as one expression over its words.
 
 The rules and their weights follow Hutto and Gilbert, "A Parsimonious Rule-based Model for Sentiment
-Analysis of Social Media Text" (ICWSM 2014). Word valences come from the caller's lexicon.
+Analysis of Social Media Text" (ICWSM 2014). Words are looked up through ``lookup``, which is SQL that
+gives the lexicon entry of the variable ``word``, or null. An entry has three optional fields:
+
+- ``valence``, the word's own sentiment;
+- ``boost``, which the word adds to the strength of the next three words;
+- ``factor``, by which it multiplies them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelkit.functions.expressions import let
+from reelkit.functions.expressions import let, quoted
 
+MODIFIER_BOOSTS = {"booster": 0.293, "dampener": -0.293}
+MODIFIER_FACTORS = {"negator": -0.74, "amplifier": 1.25}
+BOOST_DECAY = (1.0, 0.95, 0.9)
 CAPITALS_BOOST = 0.733
-DEGREE_BOOST = 0.293
-DEGREE_DECAY = (1.0, 0.95, 0.9)
-NEGATION_FACTOR = -0.74
-CONTRAST_WORD = "but"
-BEFORE_CONTRAST = 0.5
-AFTER_CONTRAST = 1.5
-EXCLAMATION_BOOST = 0.292
-MAX_EXCLAMATIONS = 4
+CONTRAST_WORD, BEFORE_CONTRAST, AFTER_CONTRAST = "but", 0.5, 1.5
+EXCLAMATION_BOOST, MAX_EXCLAMATIONS = 0.292, 4
+QUESTION_BOOST, MANY_QUESTIONS_BOOST = 0.18, 0.96
 NORMALISATION = 15
 
-LOWER_CASE_LETTER = r"\p{Ll}"
+EMOJI_RANGES = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
+
+_LOWER_CASE, _UPPER_CASE = r"r'\p{Ll}'", r"r'\p{Lu}{2}'"
 # A run of characters between white space, less the ASCII punctuation at its two ends.
 _TOKEN = r"[^\p{IsWhite_Space}\p{Punct}]\P{IsWhite_Space}*(?<!\p{Punct})"
-_UNITS_PER_POINT = 1e12
-
-Lookup = Callable[[Column], Column]
-"""Maps a lower-cased word to its ``struct<valence, degree, negates>``, or to null if it is unknown."""
-
-
-@dataclass(frozen=True)
-class Passage:
-    """A text as three parallel arrays: its tokens as written, in lower case, and their lexicon entries."""
-
-    tokens: Column
-    words: Column
-    entries: Column
+_EXCLAMATIONS = f"least(octet_length(text) - octet_length(replace(text, '!')), {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}D"
 
 
-def tokenize(text: Column) -> Column:
-    """The tokens of a text, in order and in their original case."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def tokenize(text: str) -> str:
+    """SQL for the tokens of a text, in order and in their original case."""
+    return f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
 
 
-def lower_case(tokens: Column) -> Column:
-    """Tokens in the form under which a lexicon lists them."""
-    return F.transform(tokens, lambda token: F.lower(token))
+def tokenize_rich(text: str, phrases: Iterable[str], emoticons: Iterable[str]) -> str:
+    """SQL for tokens that also include each emoji, each emoticon that stands alone and each known phrase."""
+    emoji = "".join(rf"\x{{{block.start:X}}}-\x{{{block.stop - 1:X}}}" for block in EMOJI_RANGES)
+    letter = r"[\p{L}\p{N}]"
+    kinds = (
+        rf"(?<![^ ])(?:{_any_of(emoticons)})(?=[.,!?]*(?![^ ]))",
+        rf"(?:{_any_of(phrases)})(?!{letter})",
+        f"[{emoji}]",
+        rf"{letter}(?:[^ {emoji}]*{letter})?",
+    )
+    spaced = rf"replace(regexp_replace({text}, r'\p{{IsWhite_Space}}+', ' '), '’', {quoted(chr(39))})"
+    return f"regexp_extract_all({spaced}, {quoted('(?i)' + '|'.join(kinds))}, 0)"
 
 
-def read_passage(tokens: Column, lookup: Lookup, score: Callable[[Passage], Column]) -> Column:
-    """Look every token up once and apply ``score`` to the result."""
-    return let(
-        tokens,
-        lambda written: let(
-            lower_case(written),
-            lambda words: let(F.transform(words, lookup), lambda entries: score(Passage(written, words, entries))),
-        ),
-    )
+def lower_case(tokens: str) -> str:
+    """SQL for tokens in the form under which a lexicon lists them."""
+    return f"transform({tokens}, token -> lower(token))"
 
 
-def compound_score(text: Column, lookup: Lookup) -> Column:
+def compound_score(text: str, lookup: str) -> Column:
     """Sentiment from -1 to 1, to four places. A null text, or one without a known word, scores 0.
 
     A word's valence is strengthened by capitals, moved by boosters and dampeners just before it,
     flipped by negators, and weighed by its side of the first 'but'. Exclamation marks amplify the sum.
     """
-
-    def score(passage: Passage) -> Column:
-        context = F.struct(
-            text.rlike(LOWER_CASE_LETTER).alias("mixed_case"), contrast_position(passage).alias("contrast")
-        )
-        total = let(context, lambda known: exact_sum(_valences(passage, known["mixed_case"], known["contrast"])))
-        return let(total, lambda value: normalise(value + F.signum(value) * exclamation_emphasis(text)))
-
-    return F.coalesce(read_passage(tokenize(text), lookup, score), F.lit(0.0))
-
-
-def contrast_position(passage: Passage) -> Column:
-    """Index of the first 'but', or -1."""
-    return F.array_position(passage.words, CONTRAST_WORD) - 1
-
-
-def contrast_weight(position: Column, contrast: Column) -> Column:
-    """What follows a 'but' outweighs what came before it."""
-    return (
-        F.when((contrast < 0) | (position == contrast), 1.0)
-        .when(position < contrast, BEFORE_CONTRAST)
-        .otherwise(AFTER_CONTRAST)
+    score = let(
+        _normalised("amplified"),
+        text=text,
+        tokens=tokenize("text"),
+        words=lower_case("tokens"),
+        entries=f"transform(words, word -> {lookup})",
+        mixed_case=f"text RLIKE {_LOWER_CASE}",
+        total=_exact_sum(_valences(shouted=f"mixed_case AND tokens[i] NOT RLIKE {_LOWER_CASE}")),
+        amplified=f"total + sign(total) * {_EXCLAMATIONS}",
     )
+    return F.expr(f"coalesce({score}, 0D)")
 
 
-def count_character(text: Column, character: str) -> Column:
-    """How often an ASCII character occurs in a text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+def polarity_scores(text: str, tokens: str, lookup: str) -> Column:
+    """``struct<compound, positive, neutral, negative>`` under the complete rule set.
 
-
-def exclamation_emphasis(text: Column) -> Column:
-    """How far the exclamation marks of a text push its sum away from zero."""
-    return F.least(count_character(text, "!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_BOOST
+    Beyond the rules of ``compound_score``, a booster in capitals is stronger, any word in n't negates, a
+    modifier gives up its own valence to a sentiment word right after it, and repeated question marks amplify.
+    The last three fields are the shares of the text that lean each way, and sum to 1 unless it has no tokens.
+    """
+    shouted = f"mixed_case AND tokens[i] RLIKE {_UPPER_CASE} AND tokens[i] NOT RLIKE {_LOWER_CASE}"
+    in_context = f"""struct(
+        if(coalesce(entry.boost, entry.factor) IS NULL OR get(listed, i + 1).valence IS NULL, entry.valence, NULL)
+            AS valence,
+        entry.boost + sign(entry.boost) * if({shouted}, {CAPITALS_BOOST}D, 0D) AS boost,
+        if(endswith(words[i], {quoted("n't")}), {MODIFIER_FACTORS["negator"]}D, entry.factor) AS factor
+    )"""
+    questions = f"if(questions > 3, {MANY_QUESTIONS_BOOST}D, if(questions > 1, questions * {QUESTION_BOOST}D, 0D))"
+    # A neutral word weighs 1, so a sentiment word weighs 1 more than its strength.
+    weights = {
+        "positive": _exact_sum("transform(valences, valence -> if(valence > 0, 1 + valence, 0D))"),
+        "neutral": "size(filter(valences, valence -> valence = 0))",
+        "negative": _exact_sum("transform(valences, valence -> if(valence < 0, 1 - valence, 0D))"),
+    }
+    shares = ", ".join(f"round({side} / greatest({' + '.join(weights)}, 1D), 3) AS {side}" for side in weights)
+    return F.expr(
+        let(
+            f"struct({_normalised('amplified')} AS compound, {shares})",
+            row=f"struct(coalesce({text}, '') AS text, coalesce({tokens}, array()) AS tokens)",
+            text="row.text",
+            tokens="row.tokens",
+            words=lower_case("tokens"),
+            mixed_case=f"text RLIKE {_LOWER_CASE}",
+            listed=f"transform(words, word -> {lookup})",
+            entries=f"transform(listed, (entry, i) -> {in_context})",
+            valences=_valences(shouted),
+            total=_exact_sum("valences"),
+            questions="octet_length(text) - octet_length(replace(text, '?'))",
+            amplified=f"total + sign(total) * ({_EXCLAMATIONS} + {questions})",
+            **weights,
+        )
+    )
 
 
-def exact_sum(valences: Column) -> Column:
-    """Add valences as whole numbers of a tiny unit, so that words which cancel out give exactly zero."""
-    units = F.aggregate(
-        F.array_compact(valences), F.lit(0.0), lambda total, valence: total + F.rint(valence * _UNITS_PER_POINT)
+def _valences(shouted: str) -> str:
+    """Each token's valence in its context, from ``words`` and ``entries``; ``shouted`` tests token ``i``."""
+    earlier = [f"get(entries, i - {distance})" for distance in range(1, len(BOOST_DECAY) + 1)]
+    boosts = " + ".join(f"coalesce({entry}.boost * {decay}D, 0D)" for entry, decay in zip(earlier, BOOST_DECAY))
+    factors = " * ".join(f"coalesce({entry}.factor, 1D)" for entry in earlier)
+    adjusted = f"""
+        (entry.valence + sign(entry.valence) * (if({shouted}, {CAPITALS_BOOST}D, 0D) + {boosts}))
+        * {factors}
+        * if(contrast < 0 OR i = contrast, 1D, if(i < contrast, {BEFORE_CONTRAST}D, {AFTER_CONTRAST}D))"""
+    return let(
+        f"transform(entries, (entry, i) -> if(entry.valence IS NULL, 0D, {adjusted}))",
+        contrast=f"int(array_position(words, '{CONTRAST_WORD}')) - 1",
     )
-    return units / _UNITS_PER_POINT
 
 
-def normalise(total: Column) -> Column:
-    """Squash a sum of valences into the range -1 to 1."""
-    return let(total, lambda value: F.round(value / F.sqrt(value * value + NORMALISATION), 4))
+def _exact_sum(values: str) -> str:
+    """Add values as whole numbers of a tiny unit, so that words which cancel out give exactly zero."""
+    return f"aggregate({values}, 0D, (units, value) -> units + rint(value * 1e12)) / 1e12"
 
 
-def _valences(passage: Passage, mixed_case: Column, contrast: Column) -> Column:
-    """The adjusted valence of every token; null for tokens that carry none."""
+def _normalised(total: str) -> str:
+    return f"round({total} / sqrt({total} * {total} + {NORMALISATION}), 4)"
 
-    def adjust(entry: Column, position: Column) -> Column:
-        shouted = mixed_case & ~passage.tokens[position].rlike(LOWER_CASE_LETTER)
-        boost = F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
-        weight = contrast_weight(position, contrast)
-        for distance, decay in enumerate(DEGREE_DECAY, start=1):
-            earlier = F.get(passage.entries, position - distance)
-            boost += F.coalesce(earlier["degree"] * (DEGREE_BOOST * decay), F.lit(0.0))
-            weight *= F.when(earlier["negates"], NEGATION_FACTOR).otherwise(1.0)
-        valence = entry["valence"]
-        return F.when(valence.isNotNull(), (valence + F.signum(valence) * boost) * weight)
 
-    return F.transform(passage.entries, adjust)
+def _any_of(texts: Iterable[str]) -> str:
+    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or "(?!)"

@@ -14,26 +14,26 @@ FIRST_EPOCH_SECOND = -62_135_596_800
 LAST_EPOCH_SECOND = 253_402_300_799
 
 
-def time_of_epoch(seconds: Column) -> Column:
+def time_of_epoch(seconds: str) -> Column:
     """Seconds since 1970 as a timestamp; null outside the years 1 to 9999, where stray milliseconds land."""
-    return F.when(seconds.between(FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND), F.timestamp_seconds(seconds))
+    in_range = f"{seconds} BETWEEN {FIRST_EPOCH_SECOND} AND {LAST_EPOCH_SECOND}"
+    return F.expr(f"timestamp_seconds(if({in_range}, {seconds}, NULL))")
 
 
-def time_of_day(day: Column) -> Column:
+def time_of_day(day: str) -> Column:
     """Midnight UTC at the start of a date."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+    return F.expr(f"timestamp_seconds(bigint(unix_date({day})) * {SECONDS_PER_DAY})")
 
 
-def utc_date(time: Column) -> Column:
-    """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
-
-
-def utc_month(time: Column) -> Column:
+def utc_month(time: str) -> Column:
     """The first day of a timestamp's UTC month."""
-    return F.trunc(utc_date(time), "month")
+    return F.expr(f"trunc({_utc_date(time)}, 'month')")
 
 
-def utc_year(time: Column) -> Column:
+def utc_year(time: str) -> Column:
     """The UTC year of a timestamp."""
-    return F.year(utc_date(time))
+    return F.expr(f"year({_utc_date(time)})")
+
+
+def _utc_date(time: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY})))"

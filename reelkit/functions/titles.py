@@ -17,38 +17,44 @@ _TRAILING_ARTICLE = rf", {_ARTICLE}\z"
 _NOT_ALPHANUMERIC = "[^a-z0-9]+"
 
 
-def last_year(title: Column) -> Column:
+def last_year(title: str) -> Column:
     """The last ``(dddd)`` anywhere in a title: 2001 for 'Harbor (1984) (2001) cut'."""
-    return _last_match(title, _BRACKETED_YEAR)
+    return _last_number(title, _BRACKETED_YEAR)
 
 
-def trailing_year(title: Column) -> Column:
+def trailing_year(title: str) -> Column:
     """The ``(dddd)`` that ends a title, if there is one."""
-    return _last_match(title, _TRAILING_YEAR)
+    return _last_number(title, _TRAILING_YEAR)
 
 
-def canonical_title(title: Column) -> Column:
+def canonical_title(title: str) -> Column:
     """The lower-case letters and digits of a title, without its trailing year and leading article.
 
     A title in another script comes out empty, and must then not be used as a key.
     """
-    return F.regexp_replace(_lower_without_year(title), f"{_LEADING_ARTICLE}|{_NOT_ALPHANUMERIC}", "")
+    return F.expr(_without(_lower_without_year(title), f"{_LEADING_ARTICLE}|{_NOT_ALPHANUMERIC}"))
 
 
-def relaxed_title(title: Column) -> Column:
+def relaxed_title(title: str) -> Column:
     """A canonical title that also forgives accents and an article moved to the end ('Harbor, The')."""
     # Articles go while the accents are still on, so that a word like 'thé' is not taken for one.
-    bare = F.regexp_replace(F.regexp_replace(_lower_without_year(title), _TRAILING_ARTICLE, ""), _LEADING_ARTICLE, "")
+    bare = _without(_without(_lower_without_year(title), _TRAILING_ARTICLE), _LEADING_ARTICLE)
     letters = _base_letters()
-    return F.regexp_replace(F.translate(bare, "".join(letters), "".join(letters.values())), _NOT_ALPHANUMERIC, "")
+    unaccented = f"translate({bare}, '{''.join(letters)}', '{''.join(letters.values())}')"
+    return F.expr(_without(unaccented, _NOT_ALPHANUMERIC))
 
 
-def _last_match(title: Column, pattern: str) -> Column:
-    return F.try_element_at(F.regexp_extract_all(title, F.lit(pattern), 1), F.lit(-1)).cast("int")
+def _last_number(title: str, pattern: str) -> Column:
+    return F.expr(f"int(try_element_at(regexp_extract_all({title}, r'{pattern}', 1), -1))")
 
 
-def _lower_without_year(title: Column) -> Column:
-    return F.lower(F.regexp_replace(title, rf"(?<!\s)\s*{_TRAILING_YEAR}", ""))
+def _without(text: str, pattern: str) -> str:
+    return f"regexp_replace({text}, r'{pattern}', '')"
+
+
+def _lower_without_year(title: str) -> str:
+    without_year = _without(title, rf"\s*+{_TRAILING_YEAR}")
+    return f"lower({without_year})"
 
 
 @cache

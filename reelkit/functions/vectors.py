@@ -1,37 +1,42 @@
-"""Feature values, and distances between vectors held as ``array<double>``."""
+"""Feature values, and distances between vectors held as ``array<double>``. These return SQL, to be nested."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from reelkit.functions.expressions import quoted
+from reelkit.functions.parsing import is_finite
 
 YEAR_ORIGIN = 2000
 YEARS_PER_RADIAN = 10
 
 
-def cyclic_year(year: Column, origin: int = YEAR_ORIGIN, scale: float = YEARS_PER_RADIAN) -> tuple[Column, Column]:
+def cyclic_year(year: str, origin: int = YEAR_ORIGIN, scale: float = YEARS_PER_RADIAN) -> tuple[str, str]:
     """A year as a point (sine, cosine) on a circle, so that no stray year can dominate a distance."""
-    angle = (year.cast("double") - origin) / scale
-    return F.sin(angle), F.cos(angle)
+    angle = f"(double({year}) - {origin}) / {scale}"
+    return f"sin({angle})", f"cos({angle})"
 
 
-def one_hot(label: Column, labels: Sequence[str]) -> list[Column]:
+def one_hot(label: str, labels: Sequence[str]) -> list[str]:
     """One indicator per known label. An unknown label is zero in all of them."""
-    return [label.eqNullSafe(known).cast("double") for known in labels]
+    return [f"if({label} = {quoted(known)}, 1D, 0D)" for known in labels]
 
 
-def standardize(value: Column, mean: float, stddev: float) -> Column:
+def standardize(value: str, mean: float, stddev: float) -> str:
     """The z-score of a value; zero where the values never varied."""
-    return (value - mean) / stddev if stddev else F.lit(0.0)
+    return f"({value} - {mean!r}D) / {stddev!r}D" if stddev else "0D"
 
 
-def squared_distance(left: Column, right: Column) -> Column:
+def assemble(values: Sequence[str]) -> str:
+    """Values as one vector."""
+    return f"CAST(array({', '.join(values)}) AS array<double>)"
+
+
+def squared_distance(left: str, right: str) -> str:
     """Squared Euclidean distance between two vectors of one length."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
 
 
-def is_complete_vector(vector: Column, width: int) -> Column:
+def is_complete_vector(vector: str, width: int) -> str:
     """Whether a vector has exactly ``width`` values, all of them finite."""
-    return (F.size(vector) == width) & F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    return f"size({vector}) = {width} AND forall({vector}, value -> {is_finite('value')})"

@@ -16,7 +16,7 @@ from reelkit.operators.linkage import PAIR
 from reelkit.operators.ordering import top_per_group
 from reelkit.operators.playlists import MOOD_PLAYLIST_LENGTH
 from reelkit.operators.ratings import USER, ml_events, nf_events
-from reelkit.sources.scratch import materialize
+from reelkit.sources.scratch import materialize, materialize_all
 
 PRIOR_RATINGS = 20
 PERSONAL_PLAYLIST_LENGTH = 10
@@ -28,7 +28,7 @@ _SKETCH_PRECISION = 15
 def movie_moods(scored: DataFrame, links: DataFrame) -> DataFrame:
     """``(movie_id, moods)``: the mood set of every ML movie that is linked to a described title."""
     linked = links.select("item_id", "movie_id").join(scored.select("item_id", "mood"), "item_id")
-    return linked.groupBy("movie_id").agg(collect_mood_set(F.col("mood")).alias("moods"))
+    return linked.groupBy("movie_id").agg(collect_mood_set("mood").alias("moods"))
 
 
 def pairs_with_moods(bridge: DataFrame, moods: DataFrame) -> DataFrame:
@@ -38,11 +38,11 @@ def pairs_with_moods(bridge: DataFrame, moods: DataFrame) -> DataFrame:
 
 def rating_trend(mood_ratings: DataFrame) -> DataFrame:
     """Per source, month and mood: the number, mean and share of ratings. Takes latest ratings with ``moods``."""
-    per_mood_set = mood_ratings.groupBy("source", utc_month(F.col("event_ts")).alias("month_start"), "moods").agg(
+    per_mood_set = mood_ratings.groupBy("source", utc_month("event_ts").alias("month_start"), "moods").agg(
         F.count("*").alias("n"), F.sum("rating").alias("total")
     )
     per_mood = (
-        per_mood_set.withColumn("mood", F.explode(moods_in(F.col("moods"))))
+        per_mood_set.withColumn("mood", F.explode(moods_in("moods")))
         .groupBy("source", "month_start", "mood")
         .agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating"))
     )
@@ -56,7 +56,7 @@ def user_profiles(mood_ratings: DataFrame) -> DataFrame:
     Ties go to the mood with more ratings, then to the alphabetically first.
     """
     counts = [f"n_{mood.lower()}" for mood in MOODS]
-    ratings = [F.when(has_mood(F.col("moods"), mood), F.col("rating")) for mood in MOODS]
+    ratings = [F.when(has_mood("moods", mood), F.col("rating")) for mood in MOODS]
     users = mood_ratings.groupBy(*USER).agg(
         *(F.count(rating).alias(count) for rating, count in zip(ratings, counts)),
         *(F.avg(rating).alias(mood) for rating, mood in zip(ratings, MOODS)),
@@ -77,8 +77,9 @@ def personal_playlists(
 
     A user meets a playlist as one array, and the set of what they have seen cannot outgrow the playlists.
     """
-    ratings = materialize(mood_ratings.select(*USER, "movie_id", "rating", "moods"))
-    places = materialize(playlists.select("mood", "rank_in_mood", "item_id"))
+    ratings, places = materialize_all(
+        mood_ratings.select(*USER, "movie_id", "rating", "moods"), playlists.select("mood", "rank_in_mood", "item_id")
+    )
     queues = places.groupBy("mood").agg(
         F.sort_array(F.collect_list(F.struct("rank_in_mood", "item_id")))["item_id"].alias("queue")
     )
@@ -122,7 +123,7 @@ def audience_sizes(ml_ratings: DataFrame, nf_ratings: DataFrame, mood_pairs: Dat
 
     def visits(events: DataFrame, key: str) -> DataFrame:
         known = drop_incomplete(events, ["user_id", "event_ts"]).select(
-            key, F.xxhash64(*USER).alias("user"), utc_year(F.col("event_ts")).alias("year")
+            key, F.xxhash64(*USER).alias("user"), utc_year("event_ts").alias("year")
         )
         return join_lookup(known, mood_pairs.groupBy(key).agg(F.bit_or("moods").alias("moods")), key).drop(key)
 
@@ -132,7 +133,7 @@ def audience_sizes(ml_ratings: DataFrame, nf_ratings: DataFrame, mood_pairs: Dat
     return (
         visits(ml_events(ml_ratings), "movie_id")
         .unionByName(visits(nf_events(nf_ratings), "nf_movie_id"))
-        .withColumn("mood", F.explode(moods_in(F.col("moods"))))
+        .withColumn("mood", F.explode(moods_in("moods")))
         .groupBy("mood", "year")
         .agg(F.hll_sketch_agg("user", _SKETCH_PRECISION).alias("users"))
         .withColumn("mood", and_everything(F.col("mood")))

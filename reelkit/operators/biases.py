@@ -25,6 +25,7 @@ _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 4_000_000
 class BiasModel:
     """``movies`` is ``(movie_id, n_ratings, avg_rating, bias)``, and ``users`` the same per user."""
 
+    n_ratings: int
     mean: float
     movies: DataFrame
     users: DataFrame
@@ -60,7 +61,7 @@ def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, damping: float
         for _ in range(iterations - 1):
             users = solve(by_movie.with_bias(movies), USER)
             movies = materialize(solve(by_user.with_bias(users), _MOVIE))
-        return BiasModel(mean, movies, solve(join_lookup(ratings, movies.select(*_MOVIE, "bias"), _MOVIE), USER))
+        return BiasModel(n_rows, mean, movies, solve(join_lookup(ratings, movies.select(*_MOVIE, "bias"), _MOVIE), USER))
     finally:
         by_user.release()
         by_movie.release()
@@ -78,9 +79,9 @@ def hold_out_newest(latest: DataFrame, min_ratings: int = MIN_RATINGS_TO_HOLD_OU
     return ratings.join(held_out, [*USER, *_MOVIE], "left_anti"), held_out
 
 
-def on_rating_scale(prediction: Column) -> Column:
+def on_rating_scale(prediction: str) -> Column:
     """Clip a prediction to the stars that can be given."""
-    return F.least(F.greatest(prediction, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    return F.expr(f"least(greatest({prediction}, {LOWEST_RATING}D), {HIGHEST_RATING}D)")
 
 
 class _Layout:

@@ -17,32 +17,30 @@ RATING_COLUMNS = ("nf_movie_id", "user_id", "rating", "rated_on")
 _FILE_ORDER = {"group": "file_name", "chunk": "chunk", "order": "position"}
 
 
-def is_header(line: Column) -> Column:
+def is_header(line: str) -> Column:
     """Whether a line is exactly digits and a colon."""
-    return line.endswith(":") & line.rlike(r"\A[0-9]+:\z")
+    return F.expr(rf"endswith({line}, ':') AND {line} RLIKE r'\A[0-9]+:\z'")
 
 
-def header_id(line: Column) -> Column:
+def header_id(line: str) -> Column:
     """The movie that a header names; null for other lines and for numbers beyond 64 bits."""
-    return F.when(is_header(line), F.substring_index(line, ":", 1).try_cast("bigint"))
+    return F.when(is_header(line), F.expr(f"try_cast(substring_index({line}, ':', 1) AS bigint)"))
 
 
 def with_rating_fields(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``rating`` and ``rated_on``; missing or unreadable pieces are null."""
-    pieces = F.col("_pieces")
-    fields = {
-        "user_id": to_integer(F.get(pieces, 0)),
-        "rating": to_integer(F.get(pieces, 1), "int"),
-        "rated_on": to_day(F.get(pieces, 2)),
-    }
-    return lines.withColumn("_pieces", F.split("raw_line", ",", 4)).withColumns(fields).drop("_pieces")
+    return lines.selectExpr("*", "split(raw_line, ',', 4) AS pieces").select(
+        *lines.columns,
+        to_integer("get(pieces, 0)").alias("user_id"),
+        to_integer("get(pieces, 1)", "int").alias("rating"),
+        to_day("get(pieces, 2)").alias("rated_on"),
+    )
 
 
 def owned_lines(lines: DataFrame) -> DataFrame:
     """Every line that is not a header, with its fields and the ``nf_movie_id`` of the header above it."""
-    line = F.col("raw_line")
-    owned = forward_fill(lines.withColumn("nf_movie_id", header_id(line)), "nf_movie_id", **_FILE_ORDER)
-    return with_rating_fields(owned.where(~is_header(line)))
+    owned = forward_fill(lines.withColumn("nf_movie_id", header_id("raw_line")), "nf_movie_id", **_FILE_ORDER)
+    return with_rating_fields(owned.where(~is_header("raw_line")))
 
 
 def parse_block_ratings(lines: DataFrame) -> DataFrame:
@@ -60,17 +58,17 @@ def audit_blocks(lines: DataFrame, nf_titles: DataFrame) -> DataFrame:
 
     The lines before the first header of a file form a block without a movie.
     """
-    line = F.col("raw_line")
-    starts = lines.withColumn("header_line", F.when(is_header(line), F.col("position")))
+    header = is_header("raw_line")
+    starts = lines.withColumn("header_line", F.when(header, F.col("position")))
     damaged = F.expr("user_id IS NULL OR rating IS NULL OR rated_on IS NULL")
     blocks = materialize(
         with_rating_fields(forward_fill(starts, "header_line", **_FILE_ORDER))
         .groupBy("file_name", "header_line")
         .agg(
             F.min("position").alias("start_line"),
-            F.max(header_id(line)).alias("nf_movie_id"),
-            F.count_if(~is_header(line)).alias("n_lines"),
-            F.count_if(~is_header(line) & damaged).alias("n_bad_lines"),
+            F.max(header_id("raw_line")).alias("nf_movie_id"),
+            F.count_if(~header).alias("n_lines"),
+            F.count_if(~header & damaged).alias("n_bad_lines"),
         )
         .drop("header_line")
     )

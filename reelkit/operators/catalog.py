@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions.categories import default_category, main_category
+from reelkit.functions.expressions import quoted
 from reelkit.functions.parsing import empty_to_null, to_integer
 from reelkit.functions.titles import last_year
 
@@ -16,32 +17,32 @@ METADATA_READERS = {"release_year": partial(to_integer, data_type="int")}
 
 def catalog_from_metadata(metadata: DataFrame, kind: str = "movie") -> DataFrame:
     """The entries of a metadata export that are of the wanted kind and have a title."""
-    return metadata.where((F.lower("title_type") == kind) & (F.col("title") != "")).select(
+    return metadata.where(f"lower(title_type) = {quoted(kind)} AND title <> ''").select(
         "item_id",
         F.col("title").alias("nf_title"),
-        empty_to_null(F.col("description")).alias("nf_description"),
-        empty_to_null(F.col("listed_in")).alias("categories"),
-        *(read(F.col(name)).alias(name) for name, read in METADATA_READERS.items()),
+        empty_to_null("description").alias("nf_description"),
+        empty_to_null("listed_in").alias("categories"),
+        *(read(name).alias(name) for name, read in METADATA_READERS.items()),
     )
 
 
 def catalog_from_movies(movies: DataFrame) -> DataFrame:
     """A stand-in catalog for curated ML movies, whose descriptions are made from genres and title."""
-    categories = default_category(F.col("genres"))
+    categories = default_category("genres")
     return movies.select(
         F.col("movie_id").alias("item_id"),
         F.col("title").alias("nf_title"),
         F.concat_ws(" ", F.lit("A movie tagged as"), categories, F.lit("titled"), "title").alias("nf_description"),
         categories.alias("categories"),
-        last_year(F.col("title")).alias("release_year"),
+        last_year("title").alias("release_year"),
     )
 
 
 def dated(catalog: DataFrame) -> DataFrame:
     """The titles with a release year. Only these get features, clusters and playlist places."""
-    return catalog.where(F.col("release_year").isNotNull())
+    return catalog.where("release_year IS NOT NULL")
 
 
 def with_main_category(catalog: DataFrame) -> DataFrame:
     """Add ``main_cat``."""
-    return catalog.withColumn("main_cat", main_category(F.col("categories")))
+    return catalog.withColumn("main_cat", main_category("categories"))

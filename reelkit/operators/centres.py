@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelkit import schemas
 from reelkit.functions.expressions import constant
@@ -50,15 +49,10 @@ class Centres:
 
         The smallest id wins a tie. This is a plain projection, so it also works on a stream.
         """
-        candidates = F.transform(
-            constant(self._rows(), f"array<struct<{schemas.CENTRES}>>"),
-            lambda centre: F.struct(
-                squared_distance(F.col(vector_column), centre["coordinates"]).alias("sq_distance"),
-                centre["centre_id"].alias("cluster"),
-                centre["coordinates"].alias("centre"),
-            ),
-        )
-        return df.select("*", F.inline(F.array(F.array_min(candidates))))
+        centres = constant(self._rows(), f"array<struct<{schemas.CENTRES}>>")
+        distance = squared_distance(vector_column, "candidate.coordinates")
+        claim = f"struct({distance} AS sq_distance, candidate.centre_id AS cluster, candidate.coordinates AS centre)"
+        return df.selectExpr("*", f"inline(array(array_min(transform({centres}, candidate -> {claim}))))")
 
     def _rows(self) -> list[dict]:
         return [{"centre_id": key, "coordinates": values} for key, values in zip(self.ids, self.coordinates.tolist())]

@@ -16,32 +16,31 @@ TAG_READERS = {"user_id": to_integer, "movie_id": to_integer, "epoch_s": repair_
 
 def curate_ratings(raw: DataFrame) -> DataFrame:
     """ML ratings as ``(user_id, movie_id, rating, epoch_s)``."""
-    return raw.select(*(read(F.col(name)).alias(name) for name, read in RATING_READERS.items()))
+    return raw.select(*(read(name).alias(name) for name, read in RATING_READERS.items()))
 
 
 def curate_movies(raw: DataFrame) -> DataFrame:
     """ML movies as ``(movie_id, title, genres, genres_array)``."""
-    genres = empty_to_null(F.col("genres"))
     return raw.select(
-        *(read(F.col(name)).alias(name) for name, read in MOVIE_READERS.items()),
-        empty_to_null(F.col("title")).alias("title"),
-        genres.alias("genres"),
-        split_genres(genres).alias("genres_array"),
+        *(read(name).alias(name) for name, read in MOVIE_READERS.items()),
+        empty_to_null("title").alias("title"),
+        empty_to_null("genres").alias("genres"),
+        split_genres("genres").alias("genres_array"),
     )
 
 
 def curate_tags(raw: DataFrame) -> DataFrame:
     """ML tags as ``(user_id, movie_id, tag, epoch_s)``, with corrupted times repaired."""
-    typed = raw.withColumns({name: read(F.col(name)) for name, read in TAG_READERS.items()})
-    return typed.select("user_id", "movie_id", empty_to_null(F.col("tag")).alias("tag"), "epoch_s")
+    typed = raw.withColumns({name: read(name) for name, read in TAG_READERS.items()})
+    return typed.select("user_id", "movie_id", empty_to_null("tag").alias("tag"), "epoch_s")
 
 
 def curate_titles(fields: DataFrame) -> DataFrame:
     """NF titles from the three text fields of the CSV edition."""
     return fields.select(
-        to_integer(F.col("nf_movie_id")).alias("nf_movie_id"),
-        to_integer(F.col("nf_release_year"), "int").alias("nf_release_year"),
-        empty_to_null(F.col("nf_title_raw")).alias("nf_title_raw"),
+        to_integer("nf_movie_id").alias("nf_movie_id"),
+        to_integer("nf_release_year", "int").alias("nf_release_year"),
+        empty_to_null("nf_title_raw").alias("nf_title_raw"),
     ).withColumn("nf_title", F.trim("nf_title_raw"))
 
 
@@ -50,13 +49,12 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
 
     Lines without three pieces and an id are dropped: they are the tails of titles that spilled over.
     """
-    pieces = F.split("raw_line", ",", 3)
-    year = F.get(pieces, 1)
     return (
-        lines.select(
-            to_integer(F.get(pieces, 0)).alias("nf_movie_id"),
-            F.when(year.rlike(r"\A[0-9]+\z"), year.try_cast("int")).alias("nf_release_year"),
-            F.get(pieces, 2).alias("nf_title_raw"),
+        lines.selectExpr("split(raw_line, ',', 3) AS pieces")
+        .select(
+            to_integer("get(pieces, 0)").alias("nf_movie_id"),
+            F.expr(r"if(get(pieces, 1) RLIKE r'\A[0-9]+\z', try_cast(pieces[1] AS int), NULL) AS nf_release_year"),
+            F.expr("get(pieces, 2) AS nf_title_raw"),
         )
         .where("nf_movie_id IS NOT NULL AND nf_title_raw IS NOT NULL")
         .withColumn("nf_title", F.trim("nf_title_raw"))

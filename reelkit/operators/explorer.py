@@ -39,7 +39,7 @@ def explorer_base(titles: DataFrame) -> DataFrame:
 def sort_catalog(base: DataFrame) -> DataFrame:
     """Add ``sort_position``, from 0, by category, year and sentiment."""
     keys = ("main_cat", "release_year", "compound", "nf_title", "item_id")
-    return number_rows(base, [F.asc_nulls_last(name) for name in keys if name in base.columns], "sort_position")
+    return number_rows(base, "sort_position", [F.asc_nulls_last(name) for name in keys if name in base.columns])
 
 
 def genre_facets(base: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def page(base: DataFrame, requests: DataFrame, literal: bool = False) -> DataFra
 
 def sentiment_histogram(top: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
     """``(request_id, bin_lo, bin_hi, n_titles)`` over the scores of the listed titles."""
-    bins = _histogram(top, score_units(F.col("compound")), max_bins)
+    bins = _histogram(top, score_units("compound"), max_bins)
     return bins.withColumns({edge: F.col(edge) / UNITS_PER_SCORE for edge in ("bin_lo", "bin_hi")})
 
 
@@ -121,13 +121,13 @@ def _histogram(top: DataFrame, whole_number: Column, max_bins: int) -> DataFrame
     """Bins of 1, 2 or 5 times a power of ten, as narrow as ``max_bins`` allows, with edges on multiples."""
     value, step = F.col("value"), F.col("step")
     listed = Window.partitionBy("request_id")
-    wide_enough = F.filter(constant(_BIN_STEPS, "array<bigint>"), lambda width: width * max_bins >= F.col("span"))
+    wide_enough = f"filter({constant(_BIN_STEPS, 'array<bigint>')}, width -> width * {max_bins} >= span)"
     bin_lo = value - F.pmod(value, step)
     return (
         top.select("request_id", whole_number.alias("value"))
         .where(value.isNotNull())
         .withColumn("span", F.max(value).over(listed) - F.min(value).over(listed))
-        .withColumn("step", wide_enough[0])
+        .withColumn("step", F.expr(f"{wide_enough}[0]"))
         .groupBy("request_id", bin_lo.alias("bin_lo"), (bin_lo + step).alias("bin_hi"))
         .agg(F.count("*").alias("n_titles"))
     )

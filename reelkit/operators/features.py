@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
-from reelkit.functions.vectors import cyclic_year, one_hot, standardize
+from reelkit.functions.vectors import assemble, cyclic_year, one_hot, standardize
 from reelkit.operators.frames import collect_bounded, small_frame
 
-NUMERIC_SLOTS = ("compound", "year_sin", "year_cos")
+NUMERIC_SLOTS = dict(zip(("compound", "year_sin", "year_cos"), ("compound", *cyclic_year("release_year"))))
 MAX_SLOTS = 1_000
 _SCHEMA = "slot int, slot_name string, n_titles bigint, slot_mean double, slot_stddev double"
 
@@ -40,7 +40,7 @@ class FeatureModel:
     @classmethod
     def fit(cls, titles: DataFrame) -> FeatureModel:
         """Learn the category order and the scaling together, in one pass over the titles."""
-        raw = titles.select("main_cat", *(value.alias(name) for name, value in zip(NUMERIC_SLOTS, _numeric_values())))
+        raw = titles.selectExpr("main_cat", *(f"{value} AS {name}" for name, value in NUMERIC_SLOTS.items()))
         moments = [
             F.expr(f"struct(avg({name}), if(min({name}) < max({name}), stddev_samp({name}), 0D)) AS {name}")
             for name in NUMERIC_SLOTS
@@ -75,19 +75,15 @@ class FeatureModel:
 
     def transform(self, titles: DataFrame) -> DataFrame:
         """Add ``features``. An unseen category counts as none of the known ones."""
-        raw = _numeric_values() + one_hot(F.col("main_cat"), [slot.slot_name for slot in self.category_slots])
+        raw = [*NUMERIC_SLOTS.values(), *one_hot("main_cat", [slot.slot_name for slot in self.category_slots])]
         scaled = [standardize(value, slot.slot_mean, slot.slot_stddev) for value, slot in zip(raw, self.slots)]
-        return titles.withColumn("features", F.array(*scaled).cast("array<double>"))
+        return titles.withColumn("features", F.expr(assemble(scaled)))
 
     def flatten(self, encoded: DataFrame) -> DataFrame:
         """One row per title and slot, with ``slot``, ``slot_name`` and ``feature`` in place of the vector."""
         names = constant([slot.slot_name for slot in self.slots], "array<string>")
         slots = encoded.select("*", F.posexplode("features").alias("slot", "feature")).drop("features")
-        return slots.withColumn("slot_name", names[F.col("slot")])
-
-
-def _numeric_values() -> list[Column]:
-    return [F.col("compound"), *cyclic_year(F.col("release_year"))]
+        return slots.withColumn("slot_name", F.expr(f"{names}[slot]"))
 
 
 def _indicator_moments(ones: int, total: int) -> tuple[float, float]:

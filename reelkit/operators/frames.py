@@ -69,4 +69,4 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A model or a report that is held in memory, as a DataFrame of one partition."""
-    return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({constant(list(rows), f'array<struct<{schema}>>')})")

@@ -9,14 +9,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.expressions import constant
-from reelkit.operators.frames import reusable
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.linkage import PAIR, ml_entries, nf_entries, unbridged
-from reelkit.sources.scratch import materialize
+from reelkit.sources.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
 MIN_LENGTH = 10
@@ -33,8 +31,10 @@ def fuzzy_title_matches(nf_titles: DataFrame, ml_movies: DataFrame, min_length:
     Short titles are left out, because two edits turn one of them into too many others.
     """
     usable = F.col("year").isNotNull() & (F.length("title_key") >= min_length)
-    nf = materialize(nf_entries(unbridged(nf_titles, ml_movies)).where(usable).drop("nf_title"))
-    ml = reusable(ml_entries(ml_movies).where(usable).drop("title"))
+    nf, ml = materialize_all(
+        nf_entries(unbridged(nf_titles, ml_movies)).where(usable).drop("nf_title"),
+        ml_entries(ml_movies).where(usable).drop("title"),
+    )
     near = near_titles(nf.select("year", "title_key").distinct(), ml.select("year", "title_key").distinct())
     return (
         near.join(nf.withColumnRenamed("title_key", "probe_key"), ["year", "probe_key"])
@@ -47,7 +47,7 @@ def fuzzy_title_matches(nf_titles: DataFrame, ml_movies: DataFrame, min_length:
 def near_titles(probes: DataFrame, targets: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """All ``(year, probe_key, title_key, edit_distance)`` within two edits, for distinct ``(year, title_key)`` rows.
 
-    Titles need at least ``SEGMENTS`` characters.
+    Titles are ASCII, and at least ``SEGMENTS`` characters long.
     """
     probe_keys, target_keys = _segment_keys(probes, _LENGTH_CHANGES), _segment_keys(targets, [(0, 0)])
     crowded = materialize(probe_keys.groupBy("key").count().where(F.col("count") > crowded_above).select("key"))
@@ -69,33 +69,24 @@ def _verified(probe_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
 
 def _segment_keys(titles: DataFrame, length_changes: list[tuple[int, int]]) -> DataFrame:
     """One key for every choice of two damaged segments, and of how their lengths differ from the target's."""
-    choices = [
-        {"first": first, "second": second, "shift": grown, "growth": grown + also_grown}
+    # ``shift`` moves the segments between the two damaged ones, if there are any, and ``growth`` those after.
+    choices = {
+        (first, second, grown if second > first + 1 else 0, grown + also_grown)
         for first, second in combinations(range(SEGMENTS), 2)
         for grown, also_grown in length_changes
-    ]
-    title = F.col("title_key")
-
-    def key(choice: Column) -> Column:
-        length = F.length(title) - choice["growth"]
-
-        def intact(start: Column | int, end: Column | int, shift: Column | int) -> Column:
-            begin, stop = ((length * segment / SEGMENTS).cast("int") for segment in (start, end))
-            return F.substring(title, begin + shift + 1, stop - begin)
-
-        first, second = choice["first"], choice["second"]
-        return F.xxhash64(
-            "year",
-            length,
-            first,
-            second,
-            intact(0, first, 0),
-            intact(first + 1, second, choice["shift"]),
-            intact(second + 1, SEGMENTS, choice["growth"]),
-        )
-
-    keys = F.transform(constant(choices, "array<struct<first int, second int, shift int, growth int>>"), key)
-    return titles.withColumn("key", F.explode(F.array_distinct(keys)))
+    }
+    rows = ", ".join(f"struct{choice}" for choice in sorted(choices))
+
+    def intact(start: str, end: str, shift: str) -> str:
+        begin, stop = (f"int(size * ({segment}) div {SEGMENTS})" for segment in (start, end))
+        return f"substring(binary(title_key), {begin} + {shift} + 1, {stop} - {begin})"
+
+    parts = (intact("0", "first", "0"), intact("first + 1", "second", "shift"), intact("second + 1", f"{SEGMENTS}", "growth"))
+    return (
+        titles.selectExpr("*", f"inline(array({rows})) AS (first, second, shift, growth)")
+        .selectExpr("*", "octet_length(title_key) - growth AS size")
+        .selectExpr("year", "title_key", f"xxhash64(year, size, first, second, {', '.join(parts)}) AS key")
+    )
 
 
 def _deletion_keys(titles: DataFrame) -> DataFrame:

@@ -70,9 +70,10 @@ class Salting:
     def _slices(self) -> Column:
         if not self.hot:
             return F.lit(self.default)
-        key = F.xxhash64(*self.keys)
-        table = F.map_from_arrays(constant([*self.hot], "array<bigint>"), constant([*self.hot.values()], "array<int>"))
-        return F.when(key.isin(*self.hot), table[key]).otherwise(self.default)
+        key = f"xxhash64({', '.join(self.keys)})"
+        hashes, counts = (", ".join(map(str, values)) for values in (self.hot, self.hot.values()))
+        slices = f"map_from_arrays(array({hashes}), array({counts}))[{key}]"
+        return F.expr(f"if({key} IN ({hashes}), {slices}, {self.default})")
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

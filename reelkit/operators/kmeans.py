@@ -52,13 +52,18 @@ class Fit:
         )
 
 
+def fit(df: DataFrame, k: int, vector_column: str = "features", seed: int = SEED) -> Centres:
+    """Fit k-means for one k. There are fewer centres only if there are fewer distinct vectors."""
+    points = distinct_points(df, vector_column)
+    (centres,), _ = _lloyd(points, _starting_centres(points, [k], seed))
+    return Centres.numbered(centres)
+
+
 def sweep(df: DataFrame, ks: Iterable[int], vector_column: str = "features", seed: int = SEED) -> list[Fit]:
     """Fit and score k-means for each k. A k gives the same fit whatever else is swept with it."""
     ks = sorted(set(ks))
     points = distinct_points(df, vector_column)
-    sample, weights = _seeding_sample(points, seed)
-    starts = [_seed_centres(sample, weights, k, np.random.default_rng([seed, k])) for k in ks]
-    centres, summaries = _lloyd(points, starts)
+    centres, summaries = _lloyd(points, _starting_centres(points, ks, seed))
     fits = []
     for k, final, groups, silhouette in zip(ks, centres, summaries, silhouettes(points, centres, summaries)):
         drift = ((groups.means - final[groups.labels]) ** 2).sum(axis=1)
@@ -140,6 +145,11 @@ def _lloyd(points: DataFrame, starts: Sequence[np.ndarray]) -> tuple[list[np.nda
     return centres, [clusters[model] for model in sorted(clusters)]
 
 
+def _starting_centres(points: DataFrame, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    sample, weights = _seeding_sample(points, seed)
+    return [_seed_centres(sample, weights, k, np.random.default_rng([seed, k])) for k in ks]
+
+
 def _seeding_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A small weighted sample on which to pick starting centres, the same for any partitioning.
 
@@ -150,12 +160,12 @@ def _seeding_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarra
     if not summaries:
         raise ValueError("Cannot cluster: there are no vectors")
     mean, spread = summaries[0].means[0], float(summaries[0].spreads[0])
-    remoteness = squared_distance(F.col("vector"), constant(mean.tolist(), "array<double>")) / (spread or 1.0)
+    remoteness = f"{squared_distance('vector', constant(mean.tolist(), 'array<double>'))} / {spread or 1.0!r}D"
     # Hashing in single precision ignores the last bits, which vary with the order of earlier sums.
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("vector").cast("array<float>")), F.lit(2**40)) + 1) / 2**40
+    uniform = f"(pmod(xxhash64({seed}, CAST(vector AS array<float>)), {2**40}) + 1) / {2**40}"
     drawn = (
-        points.withColumn("importance", F.col("weight") * (1 + remoteness))
-        .withColumn("priority", F.col("importance") / uniform)
+        points.selectExpr("*", f"weight * (1 + {remoteness}) AS importance")
+        .selectExpr("*", f"importance / ({uniform}) AS priority")
         .orderBy(F.desc("priority"))
         .take(SEEDING_SAMPLE + 1)
     )

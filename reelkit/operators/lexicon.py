@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
-from reelkit.functions.parsing import finite_or_null
-from reelkit.functions.sentiment import Lookup
+from reelkit.functions.parsing import is_finite
+from reelkit.functions.sentiment import MODIFIER_BOOSTS, MODIFIER_FACTORS, lower_case
 from reelkit.operators.joins import join_lookup
 
 MAX_SHIPPED_TOKENS = 50_000
-_ENTRY = "struct<valence double, degree double, negates boolean>"
+_ENTRY_FIELDS = ("valence", "boost", "factor")
 
 
 class Lexicon:
@@ -22,33 +22,32 @@ class Lexicon:
     """
 
     def __init__(self, table: DataFrame, max_shipped: int = MAX_SHIPPED_TOKENS) -> None:
-        kind = F.col("modifier_kind")
-        self._entries = table.select(
+        self._entries = table.selectExpr(
             "token",
-            finite_or_null(F.col("valence")).alias("valence"),
-            F.when(kind == "booster", 1.0).when(kind == "dampener", -1.0).alias("degree"),
-            (kind == "negator").alias("negates"),
+            "hash(token) AS hash",
+            f"if({is_finite('valence')}, valence, NULL) AS valence",
+            f"{constant(MODIFIER_BOOSTS, 'map<string, double>')}[modifier_kind] AS boost",
+            f"{constant(MODIFIER_FACTORS, 'map<string, double>')}[modifier_kind] AS factor",
         )
-        rows = self._entries.withColumn("hash", F.hash("token")).take(max_shipped + 1)
-        self._shipped = _hashed_lookup([row.asDict() for row in rows]) if len(rows) <= max_shipped else None
+        rows = self._entries.take(max_shipped + 1)
+        self._shipped = _hashed_lookup(rows) if len(rows) <= max_shipped else None
 
-    def attach(self, texts: DataFrame, text: Column, tokens: Column) -> tuple[DataFrame, Lookup]:
-        """Prepare ``texts`` so that the returned lookup knows all the ``tokens`` of each row's ``text``."""
+    def attach(self, texts: DataFrame, text: str, tokens: str) -> tuple[DataFrame, str]:
+        """Prepare ``texts``, and return them with SQL that looks up any ``word`` among a row's ``tokens``."""
         if self._shipped:
             return texts, self._shipped
-        keyed = texts.withColumn("_text", F.sha2(text, 256))
-        words = keyed.select("_text", F.explode(tokens).alias("token")).withColumn("token", F.lower("token")).distinct()
-        entry = F.struct("token", F.struct("valence", "degree", "negates"))
-        known = join_lookup(words, self._entries, "token").groupBy("_text")
-        per_text = known.agg(F.map_from_entries(F.collect_list(entry)).alias("_entries"))
-        return join_lookup(keyed, per_text, "_text", "left"), lambda word: F.col("_entries")[word]
+        keyed = texts.withColumn("_text", F.expr(f"sha2({text}, 256)"))
+        words = keyed.selectExpr("_text", f"explode({lower_case(tokens)}) AS token").distinct()
+        entries = F.expr(f"map_from_entries(collect_list(struct(token, struct({', '.join(_ENTRY_FIELDS)})))) AS _entries")
+        per_text = join_lookup(words, self._entries, "token").groupBy("_text").agg(entries)
+        return join_lookup(keyed, per_text, "_text", "left"), "_entries[word]"
 
 
-def _hashed_lookup(entries: list[dict]) -> Lookup:
+def _hashed_lookup(rows: list[Row]) -> str:
     """Spark searches a map from end to end, so the entries are dealt into many tiny maps by hash."""
-    buckets = [{} for _ in range(len(entries) // 2 + 1)]
-    for entry in entries:
-        bucket, token = buckets[entry.pop("hash") % len(buckets)], entry.pop("token")
-        bucket[token] = {field: value for field, value in entry.items() if value is not None}
-    maps = constant(buckets, f"array<map<string, {_ENTRY}>>")
-    return lambda word: maps[F.pmod(F.hash(word), F.lit(len(buckets)))][word]
+    buckets = [{} for _ in range(len(rows) // 2 + 1)]
+    for token, token_hash, *values in rows:
+        entry = {field: value for field, value in zip(_ENTRY_FIELDS, values) if value is not None}
+        buckets[token_hash % len(buckets)][token] = entry
+    entry_type = ", ".join(f"{field} double" for field in _ENTRY_FIELDS)
+    return f"{constant(buckets, f'array<map<string, struct<{entry_type}>>>')}[pmod(hash(word), {len(buckets)})][word]"

@@ -7,18 +7,20 @@ entry falls back to every ML movie of equal title. Links are therefore many-to-m
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions.titles import canonical_title, relaxed_title, trailing_year
-from reelkit.operators.frames import evaluate_once, reusable
+from reelkit.operators.frames import evaluate_once
 from reelkit.operators.joins import join_lookup
+from reelkit.sources.scratch import materialize_all
 
 PAIR = ["nf_movie_id", "movie_id"]
 STRICT, FALLBACK = "strict", "fallback"
 
-TitleKey = Callable[[Column], Column]
+TitleKey = Callable[[str], Column]
 
 
 def nf_entries(nf_titles: DataFrame, key: TitleKey = canonical_title) -> DataFrame:
@@ -28,7 +30,7 @@ def nf_entries(nf_titles: DataFrame, key: TitleKey = canonical_title) -> DataFra
 
 def ml_entries(ml_movies: DataFrame, key: TitleKey = canonical_title) -> DataFrame:
     """The matchable ML entries, as ``(movie_id, title_key, year, title)``."""
-    return _entries(ml_movies, "movie_id", "title", trailing_year(F.col("title")), key)
+    return _entries(ml_movies, "movie_id", "title", trailing_year("title"), key)
 
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
 
 def _entries(rows: DataFrame, id_column: str, title: str, year: Column, key: TitleKey) -> DataFrame:
     """One row per id, key and year, so that copies of an entry never multiply in a join."""
-    keyed = evaluate_once(rows.select(id_column, key(F.col(title)).alias("title_key"), year.alias("year"), title))
+    keyed = evaluate_once(rows.select(id_column, key(title).alias("title_key"), year.alias("year"), title))
     return (
-        keyed.where(F.col(id_column).isNotNull() & (F.col("title_key") != ""))
+        keyed.where(f"{id_column} IS NOT NULL AND title_key <> ''")
         .groupBy(id_column, "title_key", "year")
         .agg(F.min(title).alias(title))
     )
@@ -64,7 +66,10 @@ def match_fallback(entries: DataFrame, movies: DataFrame) -> DataFrame:
 
 def link(entries: DataFrame, movies: DataFrame, id_column: str) -> DataFrame:
     """Both tiers of matches, each row with its ``tier`` and the ML side's year as ``ml_year``."""
-    entries, movies = reusable(entries), reusable(movies)
+    return _both_tiers(*materialize_all(entries, movies), id_column)
+
+
+def _both_tiers(entries: DataFrame, movies: DataFrame, id_column: str) -> DataFrame:
     strict = match_strict(entries, movies)
     fallback = match_fallback(without_strict_match(entries, movies, id_column), movies)
     return strict.withColumn("tier", F.lit(STRICT)).unionByName(fallback.withColumn("tier", F.lit(FALLBACK)))
@@ -151,31 +156,39 @@ def bridge_counts(nf_titles: DataFrame, ml_movies: DataFrame, bridge: DataFrame)
     return kinds.agg(*(F.count_if(F.col("kind").isin(values)).alias(name) for name, values in counted.items()))
 
 
-def unmatched_titles(
-    nf_titles: DataFrame, ml_movies: DataFrame, bridge: DataFrame, nf_ratings: DataFrame, ml_ratings: DataFrame
-) -> DataFrame:
-    """The listed movies of either source that are in no pair, with the reason and the ratings lost."""
-    nf, ml = reusable(nf_entries(nf_titles).drop("nf_title")), reusable(ml_entries(ml_movies).drop("title"))
-    bridge = reusable(bridge.select(*PAIR))
+def unmatched_titles(nf_titles: DataFrame, ml_movies: DataFrame, nf_ratings: DataFrame, ml_ratings: DataFrame) -> DataFrame:
+    """The listed movies of either source that are in no pair, with the reason and the ratings lost.
 
-    def evidence(source: str, key: str, listed: DataFrame, own: DataFrame, other: DataFrame, ratings: DataFrame):
-        shared = join_lookup(own, other.select("title_key"), "title_key", "left_semi")
-        facts = {"listed": listed, "keyed": own, "shared": shared, "bridged": bridge, "rated": ratings}
-        for fact, rows in facts.items():
-            yield rows.selectExpr(f"'{source}' AS source", f"{key} AS title_id", f"'{fact}' AS fact")
+    Everything known about a movie is stated as rows of facts, and one aggregation counts them all.
+    """
+    nf, ml = materialize_all(nf_entries(nf_titles).drop("nf_title"), ml_entries(ml_movies).drop("title"))
+    pairs = _both_tiers(nf, ml, "nf_movie_id")
 
-    first, *rest = (
-        *evidence("nf", "nf_movie_id", nf_titles, nf, ml, nf_ratings),
-        *evidence("ml", "movie_id", ml_movies, ml, nf, ml_ratings),
-    )
-    for rows in rest:
-        first = first.unionByName(rows)
-    counts = first.groupBy("title_id", "source").agg(
-        *(F.count_if(F.col("fact") == fact).alias(fact) for fact in ("listed", "keyed", "shared", "bridged", "rated"))
+    def facts(source: str, key: str, **rows_by_fact: DataFrame) -> list[DataFrame]:
+        return [
+            rows.selectExpr(f"'{source}' AS source", f"{key} AS title_id", f"'{fact}' AS fact")
+            for fact, rows in rows_by_fact.items()
+        ]
+
+    def shared(own: DataFrame, other: DataFrame) -> DataFrame:
+        return join_lookup(own, other.select("title_key"), "title_key", "left_semi")
+
+    evidence = [
+        *facts("nf", "nf_movie_id", listed=nf_titles, keyed=nf, shared=shared(nf, ml), rated=nf_ratings),
+        *facts("ml", "movie_id", listed=ml_movies, keyed=ml, shared=shared(ml, nf), rated=ml_ratings),
+        pairs.selectExpr("stack(2, 'nf', nf_movie_id, 'bridged', 'ml', movie_id, 'bridged')"),
+    ]
+    counts = (F.expr(f"count_if(fact = '{fact}') AS {fact}") for fact in ("listed", "keyed", "shared", "rated", "bridged"))
+    return (
+        evaluate_once(reduce(DataFrame.union, evidence).groupBy("title_id", "source").agg(*counts))
+        .where("title_id IS NOT NULL AND listed > 0 AND bridged = 0")
+        .selectExpr(
+            "source",
+            "title_id",
+            "CASE WHEN keyed = 0 THEN 'no_key' WHEN shared = 0 THEN 'no_partner' ELSE 'other_year' END AS reason",
+            "rated AS lost_ratings",
+        )
     )
-    reason = F.when(F.col("keyed") == 0, "no_key").when(F.col("shared") == 0, "no_partner").otherwise("other_year")
-    missed = evaluate_once(counts).where("title_id IS NOT NULL AND listed > 0 AND bridged = 0")
-    return missed.select("source", "title_id", reason.alias("reason"), F.col("rated").alias("lost_ratings"))
 
 
 def compare_bridges(old: DataFrame, new: DataFrame) -> DataFrame:

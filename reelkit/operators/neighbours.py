@@ -37,11 +37,8 @@ _SLACK = 1e-12
 def similar_titles(features: DataFrame, model: FeatureModel, n: int = 10) -> DataFrame:
     """``(item_id, neighbour_rank, neighbour_id, sq_distance)`` for the ``n`` titles nearest to each title."""
     names = constant([slot.slot_name for slot in model.category_slots], "array<string>")
-    titles = features.select(
-        "item_id",
-        *(F.get("features", slot).alias(axis) for slot, axis in enumerate(_AXES)),
-        (F.array_position(names, F.col("main_cat")) - 1).cast("int").alias("category"),
-    )
+    coordinates = (f"features[{slot}] AS {axis}" for slot, axis in enumerate(_AXES))
+    titles = features.selectExpr("item_id", *coordinates, f"int(array_position({names}, main_cat)) - 1 AS category")
     # A point's list is one longer than a title's, since it may hold the title itself.
     depth, gaps = n + 1, _category_gaps(model)
     representatives = top_per_group(titles, _POINT, ["item_id"], depth, "copy")
@@ -92,16 +89,16 @@ def _with_radius(titles: DataFrame, gaps: np.ndarray, depth: int) -> DataFrame:
     return titles.mapInArrow(bound, StructType([*titles.schema, StructField("sq_radius", DoubleType())]))
 
 
-def _candidates(bounded: DataFrame, gaps: np.ndarray) -> DataFrame:
-    """For each point, every representative within its radius."""
+def _cell(coordinate: str) -> Column:
+    return F.expr(f"floor(({coordinate}) / pow(2, level))")
 
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate / F.pow(2, "level"))
 
-    gaps_from_own = constant(gaps.tolist(), "array<array<double>>")[F.col("category")]
+def _candidates(bounded: DataFrame, gaps: np.ndarray) -> DataFrame:
+    """For each point, every representative within its radius."""
+    gaps_from_own = f"{constant(gaps.tolist(), 'array<array<double>>')}[category]"
     searches = (
         bounded.where("copy = 1")
-        .select(*_POINT, "sq_radius", F.posexplode(gaps_from_own).alias("searched", "gap"))
+        .selectExpr(*_POINT, "sq_radius", f"posexplode({gaps_from_own}) AS (searched, gap)")
         .where("gap <= sq_radius")
         .withColumn("reach", F.expr(f"least(sqrt(sq_radius - gap), pow(2, {_COARSEST_LEVEL - 1}))"))
         .withColumn("level", F.expr(f"greatest(ceil(log2(2 * reach)), {_FINEST_LEVEL})"))
@@ -109,9 +106,9 @@ def _candidates(bounded: DataFrame, gaps: np.ndarray) -> DataFrame:
     targets = bounded.selectExpr("item_id AS neighbour_id", "category AS searched", *(f"{a} AS other_{a}" for a in _AXES))
     targets = join_lookup(targets, searches.select("searched", "level").distinct(), "searched")
     for axis in _AXES:
-        touched = F.sequence(cell(F.col(axis) - F.col("reach")), cell(F.col(axis) + F.col("reach")))
+        touched = F.sequence(_cell(f"{axis} - reach"), _cell(f"{axis} + reach"))
         searches = searches.withColumn(f"cell_{axis}", F.explode(touched))
-        targets = targets.withColumn(f"cell_{axis}", cell(F.col(f"other_{axis}")))
+        targets = targets.withColumn(f"cell_{axis}", _cell(f"other_{axis}"))
     distance = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES)
     return (
         searches.join(targets.hint("merge"), [*(f"cell_{axis}" for axis in _AXES), "searched", "level"])

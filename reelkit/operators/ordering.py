@@ -32,7 +32,7 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     return cut(df, group)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], position: str) -> DataFrame:
+def number_rows(df: DataFrame, position: str, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 0 in the given order: a range sort, then an offset for each range."""
     ranges = df.orderBy(*order).withColumns(
         {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}

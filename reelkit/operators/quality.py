@@ -14,11 +14,11 @@ from reelkit.operators.frames import evaluate_once
 from reelkit.operators.ratings import HIGHEST_RATING, LOWEST_RATING, ML, NF
 
 
-def profile_fields(raw: DataFrame, table_name: str, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def profile_fields(raw: DataFrame, table_name: str, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Count the missing, unreadable and readable values of each field, all in one scan."""
 
     def profile(name: str) -> Column:
-        present, readable = F.count_if(F.col(name) != ""), F.count(readers[name](F.col(name)))
+        present, readable = F.count_if(F.col(name) != ""), F.count(readers[name](name))
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("field_name"),
@@ -38,14 +38,14 @@ def screen_ratings(raw_ml_ratings: DataFrame, nf_lines: DataFrame) -> DataFrame:
     and NF ones their file and line.
     """
     ml = raw_ml_ratings.select(
-        *(read(F.col(name)).alias(name) for name, read in RATING_READERS.items()),
+        *(read(name).alias(name) for name, read in RATING_READERS.items()),
         F.array_join(F.array(*RATING_READERS), ",", "").alias("raw_text"),
     ).select(
         F.lit(ML).alias("source"),
         "user_id",
         F.col("movie_id").alias("source_movie_id"),
         "rating",
-        time_of_epoch(F.col("epoch_s")).alias("event_ts"),
+        time_of_epoch("epoch_s").alias("event_ts"),
         "raw_text",
     )
     nf = owned_lines(nf_lines).select(
@@ -53,7 +53,7 @@ def screen_ratings(raw_ml_ratings: DataFrame, nf_lines: DataFrame) -> DataFrame:
         "user_id",
         F.col("nf_movie_id").alias("source_movie_id"),
         F.col("rating").cast("double"),
-        time_of_day(F.col("rated_on")).alias("event_ts"),
+        time_of_day("rated_on").alias("event_ts"),
         F.col("raw_line").alias("raw_text"),
         "file_name",
         F.col("position").alias("line_no"),

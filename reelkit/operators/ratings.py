@@ -23,13 +23,13 @@ UNIFIED_COLUMNS = ("source", "user_id", "movie_id", "nf_movie_id", "rating", "ev
 
 def ml_events(ml_ratings: DataFrame) -> DataFrame:
     """Curated ML ratings as ``(source, user_id, movie_id, rating, event_ts)``."""
-    event_ts = time_of_epoch(F.col("epoch_s")).alias("event_ts")
+    event_ts = time_of_epoch("epoch_s").alias("event_ts")
     return evaluate_once(ml_ratings.select(F.lit(ML).alias("source"), "user_id", "movie_id", "rating", event_ts))
 
 
 def nf_events(nf_ratings: DataFrame) -> DataFrame:
     """Parsed NF ratings as ``(source, user_id, nf_movie_id, rating, event_ts)``. Stars are not rescaled."""
-    rating, event_ts = F.col("rating").cast("double"), time_of_day(F.col("rated_on")).alias("event_ts")
+    rating, event_ts = F.col("rating").cast("double"), time_of_day("rated_on").alias("event_ts")
     return evaluate_once(nf_ratings.select(F.lit(NF).alias("source"), "user_id", "nf_movie_id", rating, event_ts))
 
 
@@ -77,12 +77,16 @@ def latest_ratings(ml_ratings: DataFrame, nf_ratings: DataFrame, pairs: DataFram
     pairs = reusable(pairs)
     carried = [name for name in pairs.columns if name not in PAIR]
     # An ML rating is weighed by its movie's pairs instead of being repeated for each of them.
-    ml_movies = pairs.groupBy("movie_id", *carried).agg(F.count("*").alias("n_rows"))
+    ml_movies = pairs.groupBy("movie_id", *carried).agg(F.count("*").alias("n_pairs"))
     ml = join_lookup(complete_events(ml_events(ml_ratings)), ml_movies, "movie_id")
     nf = join_lookup(complete_events(nf_events(nf_ratings)), pairs, "nf_movie_id")
-    events = ml.unionByName(nf.drop("nf_movie_id").withColumn("n_rows", F.lit(1)))
-    latest = keep_latest(events, ["user_id", "movie_id", "source", *carried], F.sum("n_rows").alias("n_rows"))
-    return latest.select("source", "user_id", "movie_id", "rating", "event_ts", "n_rows", *carried)
+    ml, nf = (
+        keep_latest(events, ["user_id", "movie_id", *carried], F.expr(f"{n_rows} AS n_rows")).selectExpr(
+            f"'{source}' AS source", "user_id", "movie_id", "rating", "event_ts", "n_rows", *carried
+        )
+        for source, events, n_rows in ((ML, ml, "sum(n_pairs)"), (NF, nf, "count(*)"))
+    )
+    return ml.unionByName(nf)
 
 
 def reconcile(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -166,7 +170,7 @@ def genre_stats(ml_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """Ratings, exact distinct users and mean rating per ML genre and year."""
     genres = ml_movies.select("movie_id", F.explode("genres_array").alias("genre")).where("genre <> ''").distinct()
     ratings = drop_incomplete(ml_events(ml_ratings), ["rating", "event_ts"]).select(
-        "movie_id", "user_id", "rating", utc_year(F.col("event_ts")).alias("rating_year")
+        "movie_id", "user_id", "rating", utc_year("event_ts").alias("rating_year")
     )
     return (
         join_lookup(ratings, genres, "movie_id")
@@ -185,6 +189,6 @@ def monthly_ratings(ml_ratings: DataFrame) -> DataFrame:
         complete_events(ml_events(ml_ratings))
         .drop("source")
         .dropDuplicates()
-        .groupBy("movie_id", utc_month(F.col("event_ts")).alias("month_start"))
+        .groupBy("movie_id", utc_month("event_ts").alias("month_start"))
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
     )

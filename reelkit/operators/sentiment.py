@@ -18,14 +18,13 @@ UNITS_PER_SCORE = 10_000
 PERCENTILES = (5, 25, 50, 75, 95)
 
 
-def score_units(compound: Column) -> Column:
+def score_units(compound: str) -> Column:
     """A four-place score as a whole number, for sums and bins that must be exact."""
-    return F.rint(compound * UNITS_PER_SCORE).cast("bigint")
+    return F.expr(f"bigint(rint({compound} * {UNITS_PER_SCORE}))")
 
 
-def score_sentiment(df: DataFrame, text_column: str, lexicon: Lexicon) -> DataFrame:
+def score_sentiment(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     """Add ``compound``, the sentiment of each row's text. Rows need no key and are scored alone."""
-    text = F.col(text_column)
     texts, lookup = lexicon.attach(df, text, tokenize(text))
     return texts.select(*df.columns, compound_score(text, lookup).alias("compound"))
 
@@ -33,28 +32,28 @@ def score_sentiment(df: DataFrame, text_column: str, lexicon: Lexicon) -> DataFr
 def score_catalog(catalog: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the ``compound`` score and the ``mood`` of every description."""
     scored = score_sentiment(fill_cores(catalog), "nf_description", lexicon)
-    return evaluate_once(scored, ["compound"]).withColumn("mood", mood_bucket(F.col("compound")))
+    return evaluate_once(scored, ["compound"]).withColumn("mood", mood_bucket("compound"))
 
 
 def tag_moods(tags: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each movie's mood as its taggers see it: the mean score of its tags that carry any sentiment."""
     opinions = evaluate_once(tags.select("user_id", "movie_id", "tag"))
     opinions = opinions.where("movie_id IS NOT NULL AND tag IS NOT NULL").distinct()
-    units = score_units(F.col("compound"))
+    units = score_units("compound")
     n_scored = F.count_if(units != 0)
     mean = F.coalesce(F.try_divide(F.sum(units), n_scored * UNITS_PER_SCORE), F.lit(0.0))
     return (
         score_sentiment(opinions, "tag", lexicon)
         .groupBy("movie_id")
         .agg(F.count("*").alias("n_tags"), n_scored.alias("n_scored"), mean.alias("avg_compound"))
-        .withColumn("mood", mood_bucket(F.col("avg_compound")))
+        .withColumn("mood", mood_bucket("avg_compound"))
     )
 
 
 def driving_words(scored: DataFrame, lexicon_table: DataFrame, n: int = 20) -> DataFrame:
     """For each mood, the ``n`` words with a valence that occur in the most descriptions."""
     # In a sorted word list a word's first use is easy to spot, so titles are counted without a distinct.
-    texts = scored.select("mood", F.sort_array(lower_case(tokenize(F.col("nf_description")))).alias("words"))
+    texts = scored.selectExpr("mood", f"sort_array({lower_case(tokenize('nf_description'))}) AS words")
     uses = texts.select("*", F.posexplode_outer("words").alias("position", "token")).selectExpr(
         "mood", "token", "NOT get(words, position - 1) <=> token AS is_first"
     )

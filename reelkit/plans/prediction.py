@@ -26,7 +26,7 @@ def predict_newest_ratings(latest: DataFrame) -> tuple[DataFrame, dict[str, floa
     training, held_out = hold_out_newest(latest)
     model = fit_biases(training, PREDICTION_ITERATIONS)
     predicted = join_lookup(model.with_baseline(held_out), model.movies.select("movie_id", "avg_rating"), "movie_id", "left")
-    predicted = predicted.withColumn("predicted_rating", on_rating_scale(F.col("baseline")))
+    predicted = predicted.withColumn("predicted_rating", on_rating_scale("baseline"))
     guesses = {"model_rmse": F.col("predicted_rating"), "movie_mean_rmse": F.coalesce("avg_rating", F.lit(model.mean))}
     errors = Observation()
     measured = predicted.observe(

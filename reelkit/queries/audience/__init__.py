@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkit.operators import audience
+from reelkit.operators import audience, recommend
 from reelkit.operators.playlists import top_by_mood
 from reelkit.queries.workspace import Workspace
+from reelkit.sources.scratch import materialize
 
 
 def rated_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """Each mood's top 100 by what the audiences thought of the movies, instead of by sentiment."""
-    data = Workspace(spark, folder)
-    return audience.rated_playlists(data.titles, data.catalog_links, data.latest_ratings)
+    return audience.rated_playlists(*Workspace(spark, folder).views("titles", "catalog_links", "latest_ratings"))
 
 
 def mood_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +31,13 @@ def personal_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
     return audience.personal_playlists(data.mood_ratings, top_by_mood(data.scored), data.catalog_links)
 
 
+def learned_mood_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every user and mood, the five unrated movies that a model of the ratings expects them to like best."""
+    data = Workspace(spark, folder)
+    ratings = materialize(data.latest_ratings.select("source", "user_id", "movie_id", "rating"))
+    return recommend.recommend(recommend.fit_tastes(ratings), ratings, data.movie_moods)
+
+
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many different users each mood reaches, per year and overall."""
     data = Workspace(spark, folder)

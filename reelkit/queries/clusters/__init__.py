@@ -114,7 +114,7 @@ def silhouette_by_grouping(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """The explorer's choice of k and its clustering, on ready-made dense vectors."""
     embeddings = Workspace(spark, folder).landing.embeddings()
-    vectors = embeddings.where(is_complete_vector(F.col("embedding"), EMBEDDING_WIDTH)).select("vec_id", "embedding")
+    vectors = embeddings.where(is_complete_vector("embedding", EMBEDDING_WIDTH)).select("vec_id", "embedding")
     return kmeans.select_k(vectors, kmeans.EXPLORER_KS, "embedding").label(vectors, "embedding").drop("embedding")
 
 

@@ -28,7 +28,7 @@ def bridge_best_match(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The movies of either source that the linkage missed, with the reason and the ratings lost."""
     data = Workspace(spark, folder)
-    return linkage.unmatched_titles(data.nf_titles, data.ml_movies, data.bridge, data.nf_ratings, data.ml_ratings)
+    return linkage.unmatched_titles(data.nf_titles, data.ml_movies, data.nf_ratings, data.ml_ratings)
 
 
 def bridge_relaxed_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,5 +50,4 @@ def catalog_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_groups(spark: SparkSession, folder: str) -> DataFrame:
     """One common id for all entries of the three catalogs that are linked, directly or through others."""
-    data = Workspace(spark, folder)
-    return components.title_groups(data.bridge, data.catalog_links)
+    return components.title_groups(*Workspace(spark, folder).views("bridge", "catalog_links"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkit import tables
-from reelkit.operators import playlists, sentiment
+from reelkit.operators import playlists, polarity, sentiment
 from reelkit.operators.catalog import with_main_category
 from reelkit.queries.workspace import Workspace
 
@@ -15,6 +15,12 @@ def sentiment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return Workspace(spark, folder).build(tables.SCORED_CATALOG)
 
 
+def full_rule_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every description with the complete rules: idioms, emoticons, emoji and special negations too."""
+    data = Workspace(spark, folder)
+    return polarity.score_polarity(data.catalog, "nf_description", data.landing.sentiment_lexicon())
+
+
 def main_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's free-form category list, reduced to one of eleven main categories."""
     return with_main_category(Workspace(spark, folder).catalog).select("item_id", "categories", "main_cat")

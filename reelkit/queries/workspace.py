@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from reelkit.operators.lexicon import Lexicon
 from reelkit.operators.sentiment import score_catalog
 from reelkit.plans.playlists import playlists_flow
 from reelkit.plans.ratings import RATINGS_FLOW, read_nf_titles
+from reelkit.session import in_parallel
 from reelkit.sources.landing import LandingTables
 from reelkit.sources.scratch import materialize, scratch_path
 from reelkit.sources.warehouse import Table, Warehouse
@@ -38,6 +39,10 @@ class Workspace:
         flow.leading_to(table).run(self.landing, self.warehouse)
         return self.warehouse.read(table)
 
+    def views(self, *names: str) -> list[DataFrame]:
+        """Several views by name, prepared side by side, since some compute their inputs as they are built."""
+        return in_parallel(self.spark, (partial(getattr, self, name) for name in names))
+
     @cached_property
     def ml_ratings(self) -> DataFrame:
         return curate.curate_ratings(self.landing.ml_ratings())
@@ -87,10 +92,14 @@ class Workspace:
     def catalog_links(self) -> DataFrame:
         return linkage.catalog_links(self.catalog, self.ml_movies)
 
+    @cached_property
+    def movie_moods(self) -> DataFrame:
+        return audience.movie_moods(*self.views("scored", "catalog_links"))
+
     @cached_property
     def mood_pairs(self) -> DataFrame:
         """The bridge pairs whose movie has a mood, with its mood set."""
-        return audience.pairs_with_moods(self.bridge, audience.movie_moods(self.scored, self.catalog_links))
+        return audience.pairs_with_moods(*self.views("bridge", "movie_moods"))
 
     @cached_property
     def mood_ratings(self) -> DataFrame:

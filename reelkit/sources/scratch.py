@@ -9,10 +9,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkit.session import in_parallel
 from reelkit.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,6 +35,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Compute several independent DataFrames side by side."""
+    return in_parallel(frames[0].sparkSession, (partial(materialize, df) for df in frames))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the intermediate tables made inside the block, which must store its results elsewhere."""

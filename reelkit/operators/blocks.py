@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.parsing import to_day, to_integer
 from reelkit.operators.joins import join_lookup
-from reelkit.operators.ordering import forward_fill, number_within
+from reelkit.operators.ordering import forward_fill, forward_fill_scan, number_within
 from reelkit.sources.scratch import materialize
 
 RATING_COLUMNS = ("nf_movie_id", "user_id", "rating", "rated_on")
@@ -37,15 +37,21 @@ def with_rating_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def owned_lines(lines: DataFrame) -> DataFrame:
-    """Every line that is not a header, with its fields and the ``nf_movie_id`` of the header above it."""
-    owned = forward_fill(lines.withColumn("nf_movie_id", header_id("raw_line")), "nf_movie_id", **_FILE_ORDER)
+def owned_lines(lines: DataFrame, in_file_order: bool = False) -> DataFrame:
+    """Every line that is not a header, with its fields and the ``nf_movie_id`` of the header above it.
+
+    Lines that come ``in_file_order``, straight from a file scan, are not shuffled.
+    """
+    fill = forward_fill_scan if in_file_order else forward_fill
+    owned = fill(lines.withColumn("nf_movie_id", header_id("raw_line")), "nf_movie_id", **_FILE_ORDER)
     return with_rating_fields(owned.where(~is_header("raw_line")))
 
 
-def parse_block_ratings(lines: DataFrame) -> DataFrame:
+def parse_block_ratings(lines: DataFrame, in_file_order: bool = False) -> DataFrame:
     """NF ratings as ``(nf_movie_id, user_id, rating, rated_on)``. Malformed lines stay, with nulls."""
-    return owned_lines(lines).select(*RATING_COLUMNS)
+    # A path is several times as long as a rating, and here it only has to tell files apart.
+    lines = lines.withColumn("file_name", F.xxhash64("file_name"))
+    return owned_lines(lines, in_file_order).select(*RATING_COLUMNS)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

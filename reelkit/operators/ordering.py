@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,21 +53,46 @@ def forward_fill(df: DataFrame, column: str, group: str, chunk: str, order: str)
     Rows are ordered by ``chunk`` and then by ``order``, which is never null. Chunks are filled in
     parallel: each is led by one extra row that carries the last value of the chunks before it.
     """
-    last_value = F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order)))
-    earlier_chunks = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        df.groupBy(group, chunk)
-        .agg(last_value.alias(column))
-        .withColumn(column, F.last(column, ignorenulls=True).over(earlier_chunks))
-    )
-    so_far = Window.partitionBy(chunk, group).orderBy(F.asc_nulls_first(order)).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = f"PARTITION BY {chunk}, {group} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
     return (
-        df.unionByName(carried, allowMissingColumns=True)
-        .withColumn(column, F.last(column, ignorenulls=True).over(so_far))
-        .where(F.col(order).isNotNull())
+        df.unionByName(_carried_over(df, column, group, chunk, order), allowMissingColumns=True)
+        .withColumn(column, F.expr(f"last({column}) IGNORE NULLS OVER ({so_far})"))
+        .where(f"{order} IS NOT NULL")
     )
 
 
+def forward_fill_scan(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:
+    """``forward_fill`` for rows straight from a file scan, where each chunk lies whole and in order in one task.
+
+    A window would shuffle and sort them all the same. Here they are filled where they lie, and only the
+    rows that open a chunk take their value from a join.
+    """
+
+    def fill_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_values = {}
+        for batch in filter(len, batches):
+            groups, chunks = batch[group], batch[chunk]
+            is_new = pc.or_(pc.not_equal(groups[1:], groups[:-1]), pc.not_equal(chunks[1:], chunks[:-1]))
+            runs = []
+            for start, stop in pairwise([0, *(pc.indices_nonzero(is_new).to_numpy() + 1).tolist(), len(batch)]):
+                key, values = (groups[start], chunks[start]), pc.fill_null_forward(batch[column][start:stop])
+                runs.append(values.fill_null(last_values[key]) if key in last_values else values)
+                last_values[key] = runs[-1][-1]
+            yield batch.set_column(batch.schema.get_field_index(column), column, pa.concat_arrays(runs))
+
+    carried = _carried_over(df, column, group, chunk, order).withColumnRenamed(column, "_carried")
+    filled = join_lookup(df.mapInArrow(fill_chunks, df.schema), carried, [chunk, group], "left")
+    return filled.withColumn(column, F.coalesce(column, "_carried")).select(df.columns)
+
+
+def _carried_over(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:
+    """One row per chunk, whose ``column`` is the last value in the earlier chunks of its group."""
+    last_value = F.expr(f"max_by({column}, if({column} IS NULL, NULL, {order})) AS {column}")
+    earlier = f"PARTITION BY {group} ORDER BY {chunk} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    chunks = df.groupBy(group, chunk).agg(last_value)
+    return chunks.withColumn(column, F.expr(f"last({column}) IGNORE NULLS OVER ({earlier})"))
+
+
 def number_within(df: DataFrame, group: str, chunk: str, order: str) -> DataFrame:
     """Replace ``order`` by each row's exact number in its group, from 1, numbering chunks in parallel."""
     up_to_chunk = F.sum("count").over(Window.partitionBy(group).orderBy(chunk))

@@ -51,9 +51,14 @@ def ingest_nf_titles(inputs: Inputs, warehouse: Warehouse) -> None:
     warehouse.replace(tables.NF_TITLES, read_nf_titles(inputs))
 
 
+def read_nf_ratings(inputs: Inputs) -> DataFrame:
+    """The NF ratings from their block files."""
+    return parse_block_ratings(inputs.nf_rating_lines(), inputs.lines_in_file_order)
+
+
 def ingest_nf_ratings(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the NF ratings, each with the movie of the header above it."""
-    warehouse.replace(tables.NF_RATINGS, parse_block_ratings(inputs.nf_rating_lines()))
+    warehouse.replace(tables.NF_RATINGS, read_nf_ratings(inputs))
 
 
 def link_catalogs(_: Inputs, warehouse: Warehouse) -> None:

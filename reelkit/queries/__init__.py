@@ -3,3 +3,23 @@
 Queries that store tables do so in a warehouse of their own in scratch space. Where plain SQL can state a
 result, a ``.sql`` file beside the query does, and the tests hold the query to it.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the packages in this one."""
+    packages = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    return {
+        name: function
+        for package in packages
+        for name, function in inspect.getmembers(package, inspect.isfunction)
+        if function.__module__ == package.__name__ and not name.startswith("_")
+    }

@@ -8,9 +8,14 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
+def definition_files() -> dict[str, Path]:
+    """Every definition by name."""
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
+
 def definition(name: str) -> str:
     """The statement in ``<name>.sql``, preceded by the definitions that its ``-- uses:`` lines lead to."""
-    files = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+    files = definition_files()
     texts, uses, pending = {}, {}, [name]
     while pending:
         current = pending.pop()

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkit import tables
 from reelkit.operators import audience, catalog, curate, linkage, ratings
-from reelkit.operators.blocks import parse_block_ratings
 from reelkit.operators.features import FeatureModel
 from reelkit.operators.lexicon import Lexicon
 from reelkit.operators.sentiment import score_catalog
 from reelkit.plans.playlists import playlists_flow
-from reelkit.plans.ratings import RATINGS_FLOW, read_nf_titles
+from reelkit.plans.ratings import RATINGS_FLOW, read_nf_ratings, read_nf_titles
 from reelkit.session import in_parallel
 from reelkit.sources.landing import LandingTables
 from reelkit.sources.scratch import materialize, scratch_path
@@ -61,7 +60,7 @@ class Workspace:
 
     @cached_property
     def nf_ratings(self) -> DataFrame:
-        return parse_block_ratings(self.landing.nf_rating_lines())
+        return read_nf_ratings(self.landing)
 
     @cached_property
     def bridge(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit import schemas
+from reelkit.functions.parsing import to_integer
 from reelkit.sources import filesystem
 
 LEGACY_ENCODING = "ISO-8859-1"
@@ -29,6 +30,8 @@ class FileLayout:
     sentiment_lexicon: str = "lexicon/*.csv"
     # Rating files are by far the largest, and can be split among tasks only if no field holds a line break.
     ml_ratings_span_lines: bool = False
+    # For a metadata export with other or more columns: its names for id, type, title, description, categories, year.
+    title_metadata_columns: Sequence[str] | None = None
 
 
 def header_csv_options(multi_line: bool = True) -> dict[str, str]:
@@ -41,6 +44,14 @@ def read_header_csv(spark: SparkSession, path: str, schema: str, multi_line: boo
     return spark.read.schema(schema).options(**header_csv_options(multi_line)).csv(path)
 
 
+def read_metadata_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a title metadata export, by position or by the given header names. An id that is no number is hashed."""
+    if columns is None:
+        return read_header_csv(spark, path, schemas.TITLE_METADATA)
+    named = spark.read.options(**header_csv_options()).csv(path).select(*columns).toDF("item_id", *schemas.TITLE_FIELDS)
+    return named.withColumn("item_id", F.coalesce(to_integer("item_id"), F.xxhash64("item_id")))
+
+
 def read_titles_csv(spark: SparkSession, path: str, encoding: str = LEGACY_ENCODING) -> DataFrame:
     """The first three fields of every non-blank record of a headerless, quoted title list."""
     # Spark keeps the text of a record that has more or fewer than three fields, which shows the blank ones.
@@ -91,6 +102,8 @@ def first_available(*readers: Callable[[], DataFrame]) -> DataFrame:
 class RawFiles:
     """The inputs as delivered files. Each is taken from the first of ``folders`` that has it."""
 
+    lines_in_file_order = True
+
     def __init__(self, spark: SparkSession, folders: str | Sequence[str], layout: FileLayout | None = None) -> None:
         self.spark = spark
         self.folders = [folders] if isinstance(folders, str) else list(folders)
@@ -119,7 +132,7 @@ class RawFiles:
         return any(filesystem.exists(self.spark, path) for path in self._candidates(self.layout.title_metadata))
 
     def title_metadata(self) -> DataFrame:
-        return read_header_csv(self.spark, self._locate(self.layout.title_metadata), schemas.TITLE_METADATA)
+        return read_metadata_csv(self.spark, self._locate(self.layout.title_metadata), self.layout.title_metadata_columns)
 
     def sentiment_lexicon(self) -> DataFrame:
         path = self._locate(self.layout.sentiment_lexicon)

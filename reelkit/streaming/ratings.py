@@ -48,13 +48,11 @@ def maintain_monthly_ratings(inbox: Inbox, warehouse: Warehouse, multi_line: boo
 
 def maintain_nf_totals(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Add the ratings of arriving NF block files to running totals per movie."""
-    return maintain(
-        tables.NF_RATING_TOTALS,
-        inbox.lines(warehouse.spark),
-        inbox,
-        warehouse,
-        lambda lines, batch_id: add_to_totals(parse_block_ratings(in_scan_order(lines)), batch_id, warehouse),
-    )
+
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        add_to_totals(parse_block_ratings(in_scan_order(lines), in_file_order=True), batch_id, warehouse)
+
+    return maintain(tables.NF_RATING_TOTALS, inbox.lines(warehouse.spark), inbox, warehouse, apply)
 
 
 def add_to_totals(nf_ratings: DataFrame, batch_id: int, warehouse: Warehouse) -> None:

@@ -12,6 +12,7 @@ BRIDGE = Table("ratings/bridge", keys=("nf_movie_id", "movie_id"))
 UNIFIED_RATINGS = Table("ratings/unified")
 ACCEPTED_RATINGS = Table("ratings/accepted")
 QUARANTINE = Table("ratings/quarantine")
+BLOCK_AUDIT = Table("ratings/block_audit")
 CURRENT_RATINGS = Table("ratings/current", keys=("user_id", "movie_id"))
 
 CATALOG = Table("catalog/titles")

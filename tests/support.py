@@ -2,21 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<double>": pa.list_(pa.float64()),
+}
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """An Arrow table from a schema in Spark's notation, such as ``'id bigint, name string'``."""
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
 def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     """A small DataFrame from tuples."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
+    """An expression over the column ``value``, for each of some values."""
+    rows = frame(spark, f"place int, value {data_type}", *enumerate(values))
+    return [result for _, result in sorted(rows.select("place", expression).collect(), key=lambda row: row.place)]
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Create files under a folder, and return the folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as it stands before running."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -35,8 +69,8 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order and with a tolerance for doubles."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema == expected.schema, f"{actual.schema} != {expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if got != wanted:
             tolerant = tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)

@@ -79,7 +79,8 @@ class Commands:
                 movies = curate.curate_movies(self._inputs.ml_movies()).unionByName(delivered)
                 merges.refresh_bridge(warehouse.read(tables.NF_TITLES), movies, delivered, warehouse)
             case "revisions":
-                merges.merge_revisions(spark.read.schema(schemas.TITLE_REVISIONS).parquet(path), self._lexicon, warehouse)
+                revisions = spark.read.schema(schemas.TITLE_REVISIONS).parquet(path)
+                merges.merge_revisions(revisions, self._lexicon, warehouse)
 
     def stream(self) -> None:
         """Keep a table current from the files that arrive in a folder."""
@@ -96,7 +97,7 @@ class Commands:
             case "mood-playlists":
                 query = catalog_streams.maintain_mood_playlists(inbox, self._lexicon, warehouse)
             case "predictions":
-                centres = self.spark.read.parquet(args.centres) if args.centres else warehouse.read(tables.CLUSTER_MODEL)
+                centres = self.spark.read.parquet(args.centres or warehouse.path(tables.CLUSTER_MODEL))
                 query = catalog_streams.append_predictions(inbox, self._lexicon, centres, warehouse)
         query.awaitTermination()
 
@@ -140,7 +141,12 @@ def build_parser() -> argparse.ArgumentParser:
     raw.add_argument("--input", action="append", help="folder of raw exports; repeat it to name fallbacks")
     raw.add_argument("--pattern", action="append", default=[], metavar="EXPORT=GLOB", help="where one export lies")
     raw.add_argument("--multi-line-ratings", action="store_true", help="ML rating fields may hold line breaks")
-    raw.add_argument("--metadata-columns", nargs=6, metavar=("ID", "TYPE", "TITLE", "DESCRIPTION", "CATEGORIES", "YEAR"))
+    raw.add_argument(
+        "--metadata-columns",
+        nargs=6,
+        metavar=("ID", "TYPE", "TITLE", "DESCRIPTION", "CATEGORIES", "YEAR"),
+        help="header names, for a metadata export with other or more columns",
+    )
 
     parser = argparse.ArgumentParser(prog="reelkit", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
@@ -173,7 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(Commands.stream, raw)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which the files arrive")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; by default stop when done")
+    stream.add_argument("--every", metavar="INTERVAL", help="poll at this interval, such as '1 minute'; else run once")
     stream.add_argument("--max-files", type=int, help="files per batch")
     stream.add_argument("--centres", help="Parquet table of centres; by default the stored cluster model")
 

@@ -33,7 +33,6 @@ EMOJI_RANGES = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
 _LOWER_CASE, _UPPER_CASE = r"r'\p{Ll}'", r"r'\p{Lu}{2}'"
 # A run of characters between white space, less the ASCII punctuation at its two ends.
 _TOKEN = r"[^\p{IsWhite_Space}\p{Punct}]\P{IsWhite_Space}*(?<!\p{Punct})"
-_EXCLAMATIONS = f"least(octet_length(text) - octet_length(replace(text, '!')), {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}D"
 
 
 def tokenize(text: str) -> str:
@@ -74,7 +73,7 @@ def compound_score(text: str, lookup: str) -> Column:
         entries=f"transform(words, word -> {lookup})",
         mixed_case=f"text RLIKE {_LOWER_CASE}",
         total=_exact_sum(_valences(shouted=f"mixed_case AND tokens[i] NOT RLIKE {_LOWER_CASE}")),
-        amplified=f"total + sign(total) * {_EXCLAMATIONS}",
+        amplified=f"total + sign(total) * {_exclamations()}",
     )
     return F.expr(f"coalesce({score}, 0D)")
 
@@ -113,8 +112,8 @@ def polarity_scores(text: str, tokens: str, lookup: str) -> Column:
             entries=f"transform(listed, (entry, i) -> {in_context})",
             valences=_valences(shouted),
             total=_exact_sum("valences"),
-            questions="octet_length(text) - octet_length(replace(text, '?'))",
-            amplified=f"total + sign(total) * ({_EXCLAMATIONS} + {questions})",
+            questions=_count_of("?"),
+            amplified=f"total + sign(total) * ({_exclamations()} + {questions})",
             **weights,
         )
     )
@@ -135,6 +134,14 @@ def _valences(shouted: str) -> str:
     )
 
 
+def _exclamations() -> str:
+    return f"least({_count_of('!')}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}D"
+
+
+def _count_of(mark: str) -> str:
+    return f"octet_length(text) - octet_length(replace(text, '{mark}'))"
+
+
 def _exact_sum(values: str) -> str:
     """Add values as whole numbers of a tiny unit, so that words which cancel out give exactly zero."""
     return f"aggregate({values}, 0D, (units, value) -> units + rint(value * 1e12)) / 1e12"

@@ -37,6 +37,11 @@ def squared_distance(left: str, right: str) -> str:
     return f"aggregate(zip_with({left}, {right}, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
 
 
+def dot_product(left: str, right: str) -> str:
+    """Inner product of two vectors of one length."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+
+
 def is_complete_vector(vector: str, width: int) -> str:
     """Whether a vector has exactly ``width`` values, all of them finite."""
     return f"size({vector}) = {width} AND forall({vector}, value -> {is_finite('value')})"

@@ -13,7 +13,7 @@ from reelkit.functions.times import utc_month, utc_year
 from reelkit.operators.frames import drop_incomplete, evaluate_once, reusable
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.linkage import PAIR
-from reelkit.operators.ordering import top_per_group
+from reelkit.operators.ordering import leaderboards
 from reelkit.operators.playlists import MOOD_PLAYLIST_LENGTH
 from reelkit.operators.ratings import USER, ml_events, nf_events
 from reelkit.sources.scratch import materialize, materialize_all
@@ -33,7 +33,7 @@ def movie_moods(scored: DataFrame, links: DataFrame) -> DataFrame:
 
 def pairs_with_moods(bridge: DataFrame, moods: DataFrame) -> DataFrame:
     """The bridge pairs whose movie has a mood, with ``moods``, so that one join gives ratings both."""
-    return bridge.select(*PAIR).join(moods, "movie_id")
+    return join_lookup(bridge.select(*PAIR), moods, "movie_id")
 
 
 def rating_trend(mood_ratings: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def rated_playlists(
         .withColumn("score", (F.col("total") + prior * overall_mean) / (F.col("n_ratings") + prior))
         .join(titles.select("item_id", "mood", "nf_title"), "item_id")
     )
-    ranked = top_per_group(rated, ["mood"], [F.desc("score"), F.desc("n_ratings"), "item_id"], n, "rank_in_mood")
+    ranked = leaderboards(rated, ["mood"], [F.desc("score"), F.desc("n_ratings"), "item_id"], n, "rank_in_mood")
     return ranked.select("mood", "rank_in_mood", "item_id", "nf_title", "n_ratings", "score")
 
 
@@ -122,10 +122,10 @@ def audience_sizes(ml_ratings: DataFrame, nf_ratings: DataFrame, mood_pairs: Dat
     mood_pairs = reusable(mood_pairs)
 
     def visits(events: DataFrame, key: str) -> DataFrame:
-        known = drop_incomplete(events, ["user_id", "event_ts"]).select(
-            key, F.xxhash64(*USER).alias("user"), utc_year("event_ts").alias("year")
+        moods = mood_pairs.groupBy(key).agg(F.bit_or("moods").alias("moods"))
+        return drop_incomplete(join_lookup(events, moods, key), ["user_id", "event_ts"]).select(
+            "moods", F.xxhash64(*USER).alias("user"), utc_year("event_ts").alias("year")
         )
-        return join_lookup(known, mood_pairs.groupBy(key).agg(F.bit_or("moods").alias("moods")), key).drop(key)
 
     def and_everything(value: Column) -> Column:
         return F.explode(F.array(value.cast("string"), F.lit(EVERYTHING)))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.operators.joins import Salting, join_lookup
 from reelkit.operators.ratings import HIGHEST_RATING, LOWEST_RATING, USER
-from reelkit.session import in_parallel
-from reelkit.sources.scratch import materialize
+from reelkit.session import in_parallel, private_session
+from reelkit.sources.scratch import materialize, materialize_all
 
 ITERATIONS = 10
 DAMPING = 5
@@ -19,6 +21,7 @@ MIN_RATINGS_TO_HOLD_OUT = 5
 
 _MOVIE = ["movie_id"]
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 4_000_000
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -30,53 +33,48 @@ class BiasModel:
     movies: DataFrame
     users: DataFrame
 
-    def with_baseline(self, pairs: DataFrame) -> DataFrame:
-        """Add ``baseline``, the expected rating of each user and movie. An unknown one has no bias."""
-        biased = join_lookup(pairs, self.movies.selectExpr(*_MOVIE, "bias AS _movie"), _MOVIE, "left")
-        biased = join_lookup(biased, self.users.selectExpr(*USER, "bias AS _user"), USER, "left")
-        return biased.select(*pairs.columns, (F.zeroifnull("_movie") + F.zeroifnull("_user") + self.mean).alias("baseline"))
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``predicted_rating``, and ``movie_mean`` to compare it with. An unknown user or movie has no bias."""
+        known = join_lookup(pairs, self.movies.selectExpr(*_MOVIE, "avg_rating", "bias AS merit"), _MOVIE, "left")
+        known = join_lookup(known, self.users.selectExpr(*USER, "bias AS habit"), USER, "left")
+        return known.select(
+            *pairs.columns,
+            on_rating_scale(f"{self.mean!r}D + zeroifnull(merit) + zeroifnull(habit)").alias("predicted_rating"),
+            F.coalesce("avg_rating", F.lit(self.mean)).alias("movie_mean"),
+        )
 
 
 def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> BiasModel:
     """Alternate between fitting movie biases and user biases, each shrunk as if it had ``damping`` more ratings.
 
-    The ratings are laid out twice, by user and by movie, and then stay where they are: each step shuffles
-    only partial sums.
+    ``ratings`` is read several times, so it should be a stored table.
     """
-    ratings = materialize(ratings.select(*USER, *_MOVIE, "rating"))
-    n_rows, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
-    spark = ratings.sparkSession
-    tasks = max(min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK, 1)
-    by_user, by_movie = in_parallel(spark, [lambda: _Layout(ratings, USER, tasks), lambda: _Layout(ratings, _MOVIE, tasks)])
+    movies = materialize(ratings.groupBy(*_MOVIE).agg(*_volume()))
+    n_ratings, mean = movies.selectExpr(
+        "zeroifnull(sum(n_ratings))", "zeroifnull(sum(n_ratings * avg_rating) / sum(n_ratings))"
+    ).first()
 
     def solve(biased: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return biased.groupBy(*keys).agg(
-            F.count("*").alias("n_ratings"),
-            F.avg("rating").alias("avg_rating"),
-            (F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + damping)).alias("bias"),
-        )
+        bias = F.expr(f"sum(rating - {mean!r}D - bias) / (count(*) + {damping!r}D) AS bias")
+        return biased.groupBy(*keys).agg(*_volume(), bias)
 
-    try:
-        movies = solve(ratings.withColumn("bias", F.lit(0.0)), _MOVIE)
-        for _ in range(iterations - 1):
-            users = solve(by_movie.with_bias(movies), USER)
-            movies = materialize(solve(by_user.with_bias(users), _MOVIE))
-        return BiasModel(n_rows, mean, movies, solve(join_lookup(ratings, movies.select(*_MOVIE, "bias"), _MOVIE), USER))
-    finally:
-        by_user.release()
-        by_movie.release()
+    movies = movies.selectExpr("*", f"n_ratings * (avg_rating - {mean!r}D) / (n_ratings + {damping!r}D) AS bias")
+    if iterations > 1:
+        movies = _alternate(ratings, movies, solve, iterations - 1, n_ratings)
+    users = solve(join_lookup(ratings, movies.select(*_MOVIE, "bias"), _MOVIE), USER)
+    return BiasModel(n_ratings, mean, movies, users)
 
 
 def hold_out_newest(latest: DataFrame, min_ratings: int = MIN_RATINGS_TO_HOLD_OUT) -> tuple[DataFrame, DataFrame]:
-    """Split latest ratings into ``(training, held_out)``: the newest rating of every active user is held out."""
+    """Store latest ratings as ``(training, held_out)``: the newest rating of every active user is held out."""
     ratings = materialize(latest.select(*USER, *_MOVIE, "rating", "event_ts"))
     held_out = materialize(
         ratings.groupBy(*USER)
-        .agg(F.count("*").alias("n"), F.max(F.struct("event_ts", "movie_id", "rating")).alias("newest"))
-        .where(F.col("n") >= min_ratings)
+        .agg(F.expr("count(*) AS n"), F.expr("max(struct(event_ts, movie_id, rating)) AS newest"))
+        .where(f"n >= {min_ratings}")
         .select("source", "user_id", "newest.movie_id", "newest.rating")
     )
-    return ratings.join(held_out, [*USER, *_MOVIE], "left_anti"), held_out
+    return materialize(ratings.drop("event_ts").join(held_out, [*USER, *_MOVIE], "left_anti")), held_out
 
 
 def on_rating_scale(prediction: str) -> Column:
@@ -84,16 +82,50 @@ def on_rating_scale(prediction: str) -> Column:
     return F.expr(f"least(greatest({prediction}, {LOWEST_RATING}D), {HIGHEST_RATING}D)")
 
 
+def _volume() -> list[Column]:
+    return [F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS avg_rating")]
+
+
+def _alternate(
+    ratings: DataFrame,
+    movies: DataFrame,
+    solve: Callable[[DataFrame, Sequence[str]], DataFrame],
+    iterations: int,
+    n_ratings: int,
+) -> DataFrame:
+    """Refit the users from the movies and the movies from the users, a number of times.
+
+    The ratings are laid out twice, by user and by movie, and then stay where they are. A step shuffles only
+    partial sums, and these land where the next step needs them, because the number of partitions is pinned.
+    """
+    spark = ratings.sparkSession
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_ratings // _MIN_ROWS_PER_TASK)
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(busy_cores, n_ratings // _MAX_ROWS_PER_TASK, 1)),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    pinned = private_session(spark, settings)
+    ratings, movies = materialize_all(ratings.select(*USER, *_MOVIE, "rating"), movies, into=pinned)
+    by_user, by_movie = in_parallel(spark, (partial(_Layout, ratings, keys) for keys in (USER, _MOVIE)))
+    with closing(by_user), closing(by_movie):
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
+                movies = materialize(movies)
+            movies = solve(by_user.with_bias(solve(by_movie.with_bias(movies), USER)), _MOVIE)
+        return materialize(movies, into=spark)
+
+
 class _Layout:
     """The ratings, cached and partitioned by one key, with that key's hot values cut into slices."""
 
-    def __init__(self, ratings: DataFrame, keys: Sequence[str], tasks: int) -> None:
-        self._salting = Salting.measure(ratings, keys, tasks)
-        self._ratings = self._salting.scatter(ratings).repartition(tasks, *self._salting.join_keys).persist()
+    def __init__(self, ratings: DataFrame, keys: Sequence[str]) -> None:
+        self._salting = Salting.measure(ratings, keys)
+        self._ratings = self._salting.scatter(ratings).repartition(*self._salting.join_keys).persist()
 
     def with_bias(self, biases: DataFrame) -> DataFrame:
         slices = self._salting.replicate(biases.select(*self._salting.keys, "bias"))
         return self._ratings.join(slices.hint("shuffle_hash"), self._salting.join_keys)
 
-    def release(self) -> None:
+    def close(self) -> None:
         self._ratings.unpersist()

@@ -33,7 +33,7 @@ def title_groups(bridge: DataFrame, catalog_links: DataFrame) -> DataFrame:
     )
     anchors = pairs.groupBy("title_id", "source").agg(F.min("movie_id").alias("node"))
     edges = join_lookup(pairs, anchors, ["title_id", "source"]).selectExpr("movie_id AS a", "node AS b")
-    movies = pairs.select("movie_id").distinct().selectExpr("'ml' AS source", "movie_id AS title_id", "movie_id AS node")
+    movies = pairs.selectExpr("'ml' AS source", "movie_id AS title_id", "movie_id AS node").distinct()
     members = materialize(
         join_lookup(anchors.unionByName(movies), connected_components(edges), "node", "left").selectExpr(
             "source", "title_id", "coalesce(root, node) AS group_id"

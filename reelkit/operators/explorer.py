@@ -13,7 +13,7 @@ from reelkit import schemas
 from reelkit.functions.expressions import constant
 from reelkit.operators.frames import small_frame
 from reelkit.operators.joins import join_lookup
-from reelkit.operators.ordering import number_rows, top_per_group
+from reelkit.operators.ordering import leaderboards, number_rows
 from reelkit.operators.sentiment import UNITS_PER_SCORE, score_units
 
 KNOWN_COLUMNS = ("item_id", "nf_title", "nf_description", "main_cat", "release_year", "mood", "compound", "cluster")
@@ -61,34 +61,43 @@ def selection(
     top_n: int | None = None,
 ) -> DataFrame:
     """A single selection. With no arguments it is the one that the explorer opens with."""
-    row = {"request_id": 0, "genre": genre, "year_lo": years[0], "year_hi": years[1], "title_query": query, "top_n": top_n}
+    row = dict(request_id=0, genre=genre, year_lo=years[0], year_hi=years[1], title_query=query, top_n=top_n)
     return small_frame(spark, [row], schemas.EXPLORER_REQUESTS)
 
 
-def match_titles(base: DataFrame, requests: DataFrame, literal: bool = False) -> DataFrame:
-    """The titles in each selection, with its ``request_id`` and its ``top_n``.
+def resolve_selections(requests: DataFrame, titles: DataFrame, literal: bool = False) -> DataFrame:
+    """Fill in the defaults, which are the first genre and all years of ``titles``, and check the queries.
 
-    A title must be of the genre, lie in the year range and match the query, ignoring case. The query is a
-    Java regular expression, or plain text if ``literal`` is set; an invalid one matches nothing.
+    A query is a Java regular expression, or plain text if ``literal`` is set. An invalid one matches nothing.
     """
-    defaults = base.agg(F.min("main_cat").alias("genre"), *_year_bounds(base)).first()
-    resolved = requests.select(
+    genre, year_lo, year_hi = titles.agg(F.min("main_cat"), *_year_bounds(titles)).first()
+    return requests.select(
         "request_id",
-        *(F.coalesce(name, F.lit(value)).alias(name) for name, value in defaults.asDict().items()),
-        _search_pattern(F.col("title_query"), literal).alias("pattern"),
+        F.coalesce("genre", F.lit(genre)).alias("main_cat"),
+        F.coalesce("year_lo", F.lit(year_lo)).alias("year_lo"),
+        F.coalesce("year_hi", F.lit(year_hi)).alias("year_hi"),
+        _search_pattern("title_query", literal).alias("pattern"),
         F.expr(f"least(greatest(coalesce(top_n, {DEFAULT_LIST}), {SHORTEST_LIST}), {LONGEST_LIST}) AS top_n"),
-    ).withColumnRenamed("genre", "main_cat")
-    in_range = _column_or(base, "release_year", 0).between(F.col("year_lo"), F.col("year_hi"))
-    found = (F.col("pattern") == "") | F.rlike(_column_or(base, "nf_title", ""), F.col("pattern"))
-    return join_lookup(base, resolved, "main_cat").where(in_range & found).select("request_id", "top_n", *base.columns)
+    )
+
+
+def match_titles(base: DataFrame, selections: DataFrame) -> DataFrame:
+    """The titles of each resolved selection, with its ``request_id`` and its ``top_n``.
+
+    A title must be of the genre, lie in the year range and match the query, ignoring case.
+    """
+    in_range = f"{_column_or(base, 'release_year', '0')} BETWEEN year_lo AND year_hi"
+    found = f"pattern = '' OR {_column_or(base, 'nf_title', 'NULL')} RLIKE pattern"
+    matches = join_lookup(base, selections, "main_cat").where(f"{in_range} AND ({found})")
+    return matches.select("request_id", "top_n", *base.columns)
 
 
 def top_by_intensity(matches: DataFrame) -> DataFrame:
     """The first ``top_n`` titles of each selection by strength of sentiment, then newest, with ``list_rank``."""
-    strength = F.coalesce(F.abs(_column_or(matches, "compound", 0.0)), F.lit(0.0))
+    strength = F.expr(f"zeroifnull(abs({_column_or(matches, 'compound', '0D')}))")
     tie_breaks = (F.asc_nulls_last(name) for name in ("compound", "nf_title", "item_id") if name in matches.columns)
-    order = [strength.desc(), _column_or(matches, "release_year", 0).desc(), *tie_breaks]
-    ranked = top_per_group(matches, ["request_id"], order, LONGEST_LIST, "list_rank")
+    order = [F.desc(strength), F.desc(F.expr(_column_or(matches, "release_year", "int(0)"))), *tie_breaks]
+    ranked = leaderboards(matches, ["request_id"], order, LONGEST_LIST, "list_rank")
     return ranked.where("list_rank <= top_n").drop("top_n")
 
 
@@ -100,10 +109,9 @@ def selection_kpis(top: DataFrame, requests: DataFrame) -> DataFrame:
 
 def page(base: DataFrame, requests: DataFrame, literal: bool = False) -> DataFrame:
     """The listed titles of each selection, every row with the ``genre_size`` and the headline figures."""
-    top = top_by_intensity(match_titles(base, requests, literal))
-    listed = Window.partitionBy("request_id")
-    sizes = base.groupBy("main_cat").agg(F.count("*").alias("genre_size"))
-    return top.withColumns({name: figure.over(listed) for name, figure in _headline(top).items()}).join(sizes, "main_cat")
+    top = top_by_intensity(match_titles(base, resolve_selections(requests, base, literal)))
+    headline = {name: figure.over(Window.partitionBy("request_id")) for name, figure in _headline(top).items()}
+    return top.withColumns(headline).join(base.groupBy("main_cat").agg(F.count("*").alias("genre_size")), "main_cat")
 
 
 def sentiment_histogram(top: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
@@ -133,30 +141,31 @@ def _histogram(top: DataFrame, whole_number: Column, max_bins: int) -> DataFrame
     )
 
 
-def _search_pattern(query: Column, literal: bool) -> Column:
+def _search_pattern(query: str, literal: bool) -> Column:
     """The expression to search for: empty for a blank query, and null for an invalid one."""
-    text = F.regexp_replace(F.coalesce(query, F.lit("")), r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
-    checked = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("quote" if literal else "compile"), text)
-    return F.when(text == "", "").otherwise(F.concat(F.lit("(?iu)"), checked))
+    text = rf"regexp_replace(coalesce({query}, ''), r'\A\p{{IsWhite_Space}}+|\p{{IsWhite_Space}}+\z', '')"
+    checked = f"try_reflect('java.util.regex.Pattern', '{'quote' if literal else 'compile'}', {text})"
+    return F.expr(f"if({text} = '', '', '(?iu)' || {checked})")
 
 
 def _headline(top: DataFrame) -> dict[str, Column]:
     return {
         "n_rows": F.count("*"),
-        "avg_sentiment": F.avg(_column_or(top, "compound", None).cast("double")),
+        "avg_sentiment": F.expr(f"avg({_column_or(top, 'compound', 'double(NULL)')})"),
         "newest_year": F.max(_positive_year(top)),
     }
 
 
 def _year_bounds(base: DataFrame) -> list[Column]:
-    year, (lowest, highest) = _positive_year(base), WIDEST_YEARS
-    return [F.coalesce(F.min(year), F.lit(lowest)).alias("year_lo"), F.coalesce(F.max(year), F.lit(highest)).alias("year_hi")]
+    year, (lowest, highest) = _positive_year(base), map(F.lit, WIDEST_YEARS)
+    return [F.coalesce(F.min(year), lowest).alias("year_lo"), F.coalesce(F.max(year), highest).alias("year_hi")]
 
 
 def _positive_year(df: DataFrame) -> Column:
-    year = _column_or(df, "release_year", 0)
-    return F.when(year > 0, year)
+    year = _column_or(df, "release_year", "0")
+    return F.expr(f"if({year} > 0, {year}, NULL)")
 
 
-def _column_or(df: DataFrame, name: str, default: object) -> Column:
-    return F.col(name) if name in df.columns else F.lit(default)
+def _column_or(df: DataFrame, name: str, stand_in: str) -> str:
+    """A column's name, or SQL to use in its place if the table lacks it."""
+    return name if name in df.columns else stand_in

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
 from reelkit.sources.scratch import materialize
@@ -49,14 +48,15 @@ def evaluate_once(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     Spark would otherwise push each filter below the projection, along with a second copy of every
     costly expression that the filter mentions.
     """
-    columns = columns or df.columns
-    others = [name for name in df.columns if name not in columns]
-    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(df.columns)
+    names = [f"`{name}`" for name in df.columns]
+    computed = [f"`{name}`" for name in columns] if columns else names
+    others = [name for name in names if name not in computed]
+    return df.selectExpr(*others, f"inline(array(struct({', '.join(computed)})))").selectExpr(*names)
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the rows that have a null in any of the named columns."""
-    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    """Drop the rows that have a null in any of the named columns, without computing those twice."""
+    return evaluate_once(df, columns).where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

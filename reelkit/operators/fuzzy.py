@@ -81,7 +81,11 @@ def _segment_keys(titles: DataFrame, length_changes: list[tuple[int, int]]) -> D
         begin, stop = (f"int(size * ({segment}) div {SEGMENTS})" for segment in (start, end))
         return f"substring(binary(title_key), {begin} + {shift} + 1, {stop} - {begin})"
 
-    parts = (intact("0", "first", "0"), intact("first + 1", "second", "shift"), intact("second + 1", f"{SEGMENTS}", "growth"))
+    parts = (
+        intact("0", "first", "0"),
+        intact("first + 1", "second", "shift"),
+        intact("second + 1", str(SEGMENTS), "growth"),
+    )
     return (
         titles.selectExpr("*", f"inline(array({rows})) AS (first, second, shift, growth)")
         .selectExpr("*", "octet_length(title_key) - growth AS size")

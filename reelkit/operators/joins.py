@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.expressions import constant
 from reelkit.operators.frames import is_small, reusable
 
 SLICE = "_slice"

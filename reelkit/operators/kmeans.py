@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
@@ -52,10 +52,12 @@ class Fit:
         )
 
 
-def fit(df: DataFrame, k: int, vector_column: str = "features", seed: int = SEED) -> Centres:
+def fit_centres(
+    df: DataFrame, k: int, vector_column: str = "features", seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+) -> Centres:
     """Fit k-means for one k. There are fewer centres only if there are fewer distinct vectors."""
     points = distinct_points(df, vector_column)
-    (centres,), _ = _lloyd(points, _starting_centres(points, [k], seed))
+    (centres,), _ = _lloyd(points, _starting_centres(points, [k], seed), max_iterations)
     return Centres.numbered(centres)
 
 
@@ -112,7 +114,6 @@ def refit(df: DataFrame, start: Centres, vector_column: str = "features") -> Cen
 
 def silhouette_by_grouping(df: DataFrame, groupings: Sequence[str], vector_column: str = "features") -> DataFrame:
     """``(grouping_name, n_groups, silhouette)``: how well each named column separates the vectors."""
-    spark: SparkSession = df.sparkSession
     points = distinct_points(df, vector_column, groupings)
     summaries = summarise(points, groupings)
     n_groups = [len(groups.labels) for groups in summaries] or [0] * len(groupings)
@@ -120,15 +121,17 @@ def silhouette_by_grouping(df: DataFrame, groupings: Sequence[str], vector_colum
         {"grouping_name": name, "n_groups": count, "silhouette": score}
         for name, count, score in zip(groupings, n_groups, silhouettes(points, groupings, summaries))
     )
-    return small_frame(spark, rows, "grouping_name string, n_groups int, silhouette double")
+    return small_frame(df.sparkSession, rows, "grouping_name string, n_groups int, silhouette double")
 
 
-def _lloyd(points: DataFrame, starts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[Groups]]:
+def _lloyd(
+    points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS
+) -> tuple[list[np.ndarray], list[Groups]]:
     """Lloyd's iteration for several sets of centres at once; returns the final centres and their clusters."""
     centres = [start.copy() for start in starts]
     clusters: dict[int, Groups] = {}
     moving = set(range(len(centres)))
-    for iteration in range(MAX_ITERATIONS + 1):
+    for iteration in range(max_iterations + 1):
         # A model that has just stopped joins one more pass, which describes its final clusters.
         pending = [model for model in range(len(centres)) if model not in clusters]
         summaries = summarise(points, [centres[model] for model in pending]) if pending else []
@@ -136,7 +139,7 @@ def _lloyd(points: DataFrame, starts: Sequence[np.ndarray]) -> tuple[list[np.nda
             break
         for model, groups in zip(pending, summaries):
             shift = np.linalg.norm(groups.means - centres[model][groups.labels], axis=1).max()
-            if model not in moving or iteration == MAX_ITERATIONS or shift == 0:
+            if model not in moving or iteration == max_iterations or shift == 0:
                 clusters[model] = groups
                 continue
             centres[model][groups.labels] = groups.means

@@ -38,7 +38,7 @@ class Lexicon:
             return texts, self._shipped
         keyed = texts.withColumn("_text", F.expr(f"sha2({text}, 256)"))
         words = keyed.selectExpr("_text", f"explode({lower_case(tokens)}) AS token").distinct()
-        entries = F.expr(f"map_from_entries(collect_list(struct(token, struct({', '.join(_ENTRY_FIELDS)})))) AS _entries")
+        entries = F.map_from_entries(F.collect_list(F.struct("token", F.struct(*_ENTRY_FIELDS)))).alias("_entries")
         per_text = join_lookup(words, self._entries, "token").groupBy("_text").agg(entries)
         return join_lookup(keyed, per_text, "_text", "left"), "_entries[word]"
 

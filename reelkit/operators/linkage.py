@@ -156,7 +156,9 @@ def bridge_counts(nf_titles: DataFrame, ml_movies: DataFrame, bridge: DataFrame)
     return kinds.agg(*(F.count_if(F.col("kind").isin(values)).alias(name) for name, values in counted.items()))
 
 
-def unmatched_titles(nf_titles: DataFrame, ml_movies: DataFrame, nf_ratings: DataFrame, ml_ratings: DataFrame) -> DataFrame:
+def unmatched_titles(
+    nf_titles: DataFrame, ml_movies: DataFrame, nf_ratings: DataFrame, ml_ratings: DataFrame
+) -> DataFrame:
     """The listed movies of either source that are in no pair, with the reason and the ratings lost.
 
     Everything known about a movie is stated as rows of facts, and one aggregation counts them all.
@@ -178,7 +180,8 @@ def unmatched_titles(nf_titles: DataFrame, ml_movies: DataFrame, nf_ratings: Dat
         *facts("ml", "movie_id", listed=ml_movies, keyed=ml, shared=shared(ml, nf), rated=ml_ratings),
         pairs.selectExpr("stack(2, 'nf', nf_movie_id, 'bridged', 'ml', movie_id, 'bridged')"),
     ]
-    counts = (F.expr(f"count_if(fact = '{fact}') AS {fact}") for fact in ("listed", "keyed", "shared", "rated", "bridged"))
+    kinds = ("listed", "keyed", "shared", "rated", "bridged")
+    counts = (F.expr(f"count_if(fact = '{kind}') AS {kind}") for kind in kinds)
     return (
         evaluate_once(reduce(DataFrame.union, evidence).groupBy("title_id", "source").agg(*counts))
         .where("title_id IS NOT NULL AND listed > 0 AND bridged = 0")

@@ -37,7 +37,7 @@ _SLACK = 1e-12
 def similar_titles(features: DataFrame, model: FeatureModel, n: int = 10) -> DataFrame:
     """``(item_id, neighbour_rank, neighbour_id, sq_distance)`` for the ``n`` titles nearest to each title."""
     names = constant([slot.slot_name for slot in model.category_slots], "array<string>")
-    coordinates = (f"features[{slot}] AS {axis}" for slot, axis in enumerate(_AXES))
+    coordinates = (f"get(features, {slot}) AS {axis}" for slot, axis in enumerate(_AXES))
     titles = features.selectExpr("item_id", *coordinates, f"int(array_position({names}, main_cat)) - 1 AS category")
     # A point's list is one longer than a title's, since it may hold the title itself.
     depth, gaps = n + 1, _category_gaps(model)
@@ -103,7 +103,8 @@ def _candidates(bounded: DataFrame, gaps: np.ndarray) -> DataFrame:
         .withColumn("reach", F.expr(f"least(sqrt(sq_radius - gap), pow(2, {_COARSEST_LEVEL - 1}))"))
         .withColumn("level", F.expr(f"greatest(ceil(log2(2 * reach)), {_FINEST_LEVEL})"))
     )
-    targets = bounded.selectExpr("item_id AS neighbour_id", "category AS searched", *(f"{a} AS other_{a}" for a in _AXES))
+    coordinates = (f"{axis} AS other_{axis}" for axis in _AXES)
+    targets = bounded.selectExpr("item_id AS neighbour_id", "category AS searched", *coordinates)
     targets = join_lookup(targets, searches.select("searched", "level").distinct(), "searched")
     for axis in _AXES:
         touched = F.sequence(_cell(f"{axis} - reach"), _cell(f"{axis} + reach"))

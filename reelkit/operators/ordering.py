@@ -3,48 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkit.functions.expressions import constant
+from reelkit.operators.frames import estimated_bytes
 from reelkit.operators.joins import join_lookup
 from reelkit.sources.scratch import materialize
 
 # Spark keeps the row's number within its partition in the low 33 bits of a monotonically increasing id.
 _ROW_IN_PARTITION = (1 << 33) - 1
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_HEATS, _HEATS_ABOVE_BYTES = 256, 64 << 30
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
+    """The first few rows of each group, numbered from 1 in the column ``rank``.
 
-    Every task cuts its rows to ``n`` per group before the shuffle. Spark does that by itself for
-    short lists; longer ones get an explicit first cut.
+    Every task cuts its rows to ``n`` per group before the shuffle, so the size of a group does not matter.
     """
+    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(f"{rank} <= {n}")
 
-    def cut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-            F.col(rank) <= n
-        )
 
-    if n > int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        df = cut(df.withColumn("_task", F.spark_partition_id()), [*group, "_task"]).drop("_task")
-    return cut(df, group)
+def leaderboards(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+    """``top_per_group`` for a handful of groups, such as moods, that each have rows in every task.
+
+    If the input is so large that even the best rows of each task add up to too many, or the list so long
+    that Spark would not cut it early, the rows first compete in heats.
+    """
+    if n > int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)) or estimated_bytes(df) > _HEATS_ABOVE_BYTES:
+        entrants = df.withColumn("_heat", F.spark_partition_id() % _HEATS)
+        df = top_per_group(entrants, [*group, "_heat"], order, n, rank).drop("_heat")
+    return top_per_group(df, group, order, n, rank)
 
 
 def number_rows(df: DataFrame, position: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 0 in the given order: a range sort, then an offset for each range."""
-    ranges = df.orderBy(*order).withColumns(
-        {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
+    """Number all rows from 0 in the given order: after a range sort, each task counts its own from an offset."""
+    numbered = df.orderBy(*order).selectExpr(
+        "*", "spark_partition_id() AS _task", f"monotonically_increasing_id() & {_ROW_IN_PARTITION} AS _row"
     )
-    # Range bounds come from a sample, so the counts and the rows must be read from one stored sort.
-    ranges = materialize(ranges)
-    sizes = ranges.groupBy("_range").count()
-    offsets = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_offset"))
-    return join_lookup(ranges, offsets, "_range").select(*df.columns, (F.col("_offset") + F.col("_row")).alias(position))
+    # Which task gets a row can change from run to run, so the counts and the rows must come from the same one.
+    numbered = materialize(numbered)
+    sizes = dict(numbered.groupBy("_task").count().collect())
+    offsets = list(accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0))
+    return numbered.selectExpr(*df.columns, f"{constant(offsets, 'array<bigint>')}[_task] + _row AS {position}")
 
 
 def forward_fill(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.operators.catalog import dated
-from reelkit.operators.ordering import top_per_group
+from reelkit.operators.ordering import leaderboards
 
 MOOD_PLAYLIST_LENGTH = 100
 CLUSTER_PLAYLIST_LENGTH = 50
@@ -20,13 +20,13 @@ def playlist_order() -> list[Column]:
 
 def top_by_mood(scored: DataFrame, n: int = MOOD_PLAYLIST_LENGTH) -> DataFrame:
     """The first ``n`` dated titles of each mood, with ``rank_in_mood``. Dark starts with its least negative."""
-    return top_per_group(dated(scored), ["mood"], playlist_order(), n, "rank_in_mood")
+    return leaderboards(dated(scored), ["mood"], playlist_order(), n, "rank_in_mood")
 
 
 def top_by_cluster(clustered: DataFrame, n: int = CLUSTER_PLAYLIST_LENGTH) -> DataFrame:
     """The first ``n`` titles of each cluster, with ``rank_in_cluster`` and the whole ``cluster_size``."""
     sizes = cluster_sizes(clustered).withColumnRenamed("n_titles", "cluster_size")
-    return top_per_group(clustered, ["cluster"], playlist_order(), n, "rank_in_cluster").join(sizes, "cluster")
+    return leaderboards(clustered, ["cluster"], playlist_order(), n, "rank_in_cluster").join(sizes, "cluster")
 
 
 def cluster_sizes(clustered: DataFrame) -> DataFrame:

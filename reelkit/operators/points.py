@@ -101,7 +101,9 @@ def silhouettes(points: DataFrame, groupings: Sequence[Grouping], summaries: Seq
                 between = to_groups.min(axis=1)
                 counts = (sizes[own] > 1) & (within != between)
                 scores = np.divide(between - within, np.maximum(within, between), out=np.zeros(len(rows)), where=counts)
-                yield pa.record_batch({"grouping": [index], "part": [scores @ batch["weight"].to_numpy() / sizes.sum()]})
+                yield pa.record_batch(
+                    {"grouping": [index], "part": [scores @ batch["weight"].to_numpy() / sizes.sum()]}
+                )
 
     parts = points.mapInArrow(partial_means, "grouping bigint, part double")
     means = dict(collect_bounded(parts.groupBy("grouping").sum("part"), len(groupings), "groupings"))

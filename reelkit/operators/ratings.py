@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.functions.times import time_of_day, time_of_epoch, utc_month, utc_year
-from reelkit.operators.frames import drop_incomplete, evaluate_once, reusable
+from reelkit.operators.frames import drop_incomplete, reusable
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.linkage import PAIR, bridge_tier
+from reelkit.sources.scratch import materialize_all
 
 ML, NF = "ml", "nf"
 USER = ["user_id", "source"]
@@ -24,13 +25,13 @@ UNIFIED_COLUMNS = ("source", "user_id", "movie_id", "nf_movie_id", "rating", "ev
 def ml_events(ml_ratings: DataFrame) -> DataFrame:
     """Curated ML ratings as ``(source, user_id, movie_id, rating, event_ts)``."""
     event_ts = time_of_epoch("epoch_s").alias("event_ts")
-    return evaluate_once(ml_ratings.select(F.lit(ML).alias("source"), "user_id", "movie_id", "rating", event_ts))
+    return ml_ratings.select(F.lit(ML).alias("source"), "user_id", "movie_id", "rating", event_ts)
 
 
 def nf_events(nf_ratings: DataFrame) -> DataFrame:
     """Parsed NF ratings as ``(source, user_id, nf_movie_id, rating, event_ts)``. Stars are not rescaled."""
     rating, event_ts = F.col("rating").cast("double"), time_of_day("rated_on").alias("event_ts")
-    return evaluate_once(nf_ratings.select(F.lit(NF).alias("source"), "user_id", "nf_movie_id", rating, event_ts))
+    return nf_ratings.select(F.lit(NF).alias("source"), "user_id", "nf_movie_id", rating, event_ts)
 
 
 def attach_crosswalk(events: DataFrame, bridge: DataFrame, on: str) -> DataFrame:
@@ -65,7 +66,7 @@ def keep_latest(events: DataFrame, keys: Sequence[str], *totals: Column) -> Data
 
 def complete_events(events: DataFrame) -> DataFrame:
     """The ratings of which user, movie, stars and time are all known."""
-    return drop_incomplete(events, events.columns)
+    return drop_incomplete(events, ["user_id", "movie_id", "rating", "event_ts"])
 
 
 def latest_ratings(ml_ratings: DataFrame, nf_ratings: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -76,17 +77,15 @@ def latest_ratings(ml_ratings: DataFrame, nf_ratings: DataFrame, pairs: DataFram
     """
     pairs = reusable(pairs)
     carried = [name for name in pairs.columns if name not in PAIR]
+
+    def latest(source: str, events: DataFrame, n_rows: str) -> DataFrame:
+        kept = keep_latest(complete_events(events), ["user_id", "movie_id", *carried], F.expr(f"{n_rows} AS n_rows"))
+        return kept.selectExpr(f"'{source}' AS source", "user_id", "movie_id", "rating", "event_ts", "n_rows", *carried)
+
     # An ML rating is weighed by its movie's pairs instead of being repeated for each of them.
     ml_movies = pairs.groupBy("movie_id", *carried).agg(F.count("*").alias("n_pairs"))
-    ml = join_lookup(complete_events(ml_events(ml_ratings)), ml_movies, "movie_id")
-    nf = join_lookup(complete_events(nf_events(nf_ratings)), pairs, "nf_movie_id")
-    ml, nf = (
-        keep_latest(events, ["user_id", "movie_id", *carried], F.expr(f"{n_rows} AS n_rows")).selectExpr(
-            f"'{source}' AS source", "user_id", "movie_id", "rating", "event_ts", "n_rows", *carried
-        )
-        for source, events, n_rows in ((ML, ml, "sum(n_pairs)"), (NF, nf, "count(*)"))
-    )
-    return ml.unionByName(nf)
+    ml = latest(ML, join_lookup(ml_events(ml_ratings), ml_movies, "movie_id"), "sum(n_pairs)")
+    return ml.unionByName(latest(NF, join_lookup(nf_events(nf_ratings), pairs, "nf_movie_id"), "count(*)"))
 
 
 def reconcile(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -146,11 +145,12 @@ def summarise_movies(latest: DataFrame) -> DataFrame:
 
 def source_agreement(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per tier, how alike the two audiences rate linked movies. Weak agreement points to false links."""
-    pairs = (
-        bridge.select(*PAIR, bridge_tier().alias("tier"))
-        .join(evaluate_once(ml_ratings.groupBy("movie_id").agg(F.avg("rating").alias("ml"))), "movie_id")
-        .join(evaluate_once(nf_ratings.groupBy("nf_movie_id").agg(F.avg("rating").alias("nf"))), "nf_movie_id")
+    pairs, ml_means, nf_means = materialize_all(
+        bridge.select(*PAIR, bridge_tier().alias("tier")),
+        ml_ratings.groupBy("movie_id").agg(F.avg("rating").alias("ml")),
+        nf_ratings.groupBy("nf_movie_id").agg(F.avg("rating").alias("nf")),
     )
+    pairs = join_lookup(join_lookup(pairs, ml_means, "movie_id"), nf_means, "nf_movie_id")
     gap = F.col("nf") - F.col("ml")
     both_vary = (F.min("ml") < F.max("ml")) & (F.min("nf") < F.max("nf"))
     pearson = F.try_divide(F.covar_pop("ml", "nf"), F.stddev_pop("ml") * F.stddev_pop("nf"))

@@ -23,7 +23,8 @@ def merge_ratings(delivery: DataFrame, warehouse: Warehouse) -> None:
     """
     table = tables.CURRENT_RATINGS
     latest = ratings.keep_latest(ratings.complete_events(ratings.ml_events(delivery)), table.keys)
-    warehouse.merge(table, _superseding(latest, ["event_ts", "rating"], table, warehouse))
+    with scratch_scope(warehouse.spark):
+        warehouse.merge(table, _superseding(latest, ["event_ts", "rating"], table, warehouse))
 
 
 def refresh_bridge(nf_titles: DataFrame, ml_movies: DataFrame, delivered: DataFrame, warehouse: Warehouse) -> None:
@@ -68,6 +69,8 @@ def _superseding(candidates: DataFrame, precedence: list[str], table: Table, war
     """The candidates whose key is new to the table, or which outrank the stored row."""
     if warehouse.version(table) is None:
         return candidates
-    stored = warehouse.read(table).select(*table.keys, F.struct(*precedence).alias("_stored"))
-    compared = candidates.join(stored, list(table.keys), "left")
-    return compared.where(F.isnull("_stored") | (F.struct(*precedence) > F.col("_stored"))).drop("_stored")
+    # As an inner join, a small delivery is broadcast and the stored table is only scanned.
+    candidates, keys = materialize(candidates), list(table.keys)
+    stored = warehouse.read(table).select(*keys, F.struct(*precedence).alias("stored"))
+    outranked = stored.join(candidates, keys).where(F.col("stored") >= F.struct(*precedence))
+    return candidates.join(outranked.select(*keys), keys, "left_anti")

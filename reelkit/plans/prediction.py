@@ -7,14 +7,13 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelkit.operators.biases import fit_biases, hold_out_newest, on_rating_scale
-from reelkit.operators.joins import join_lookup
+from reelkit.operators.biases import fit_biases, hold_out_newest
 from reelkit.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Further iterations mostly trade a constant between user and movie biases, which leaves predictions alone.
-PREDICTION_ITERATIONS = 2
+PREDICTION_ITERATIONS = 1
 
 
 def predict_newest_ratings(latest: DataFrame) -> tuple[DataFrame, dict[str, float]]:
@@ -24,14 +23,13 @@ def predict_newest_ratings(latest: DataFrame) -> tuple[DataFrame, dict[str, floa
     the baseline that predicts each movie's mean.
     """
     training, held_out = hold_out_newest(latest)
-    model = fit_biases(training, PREDICTION_ITERATIONS)
-    predicted = join_lookup(model.with_baseline(held_out), model.movies.select("movie_id", "avg_rating"), "movie_id", "left")
-    predicted = predicted.withColumn("predicted_rating", on_rating_scale("baseline"))
-    guesses = {"model_rmse": F.col("predicted_rating"), "movie_mean_rmse": F.coalesce("avg_rating", F.lit(model.mean))}
     errors = Observation()
+    predicted = fit_biases(training, PREDICTION_ITERATIONS).predict(held_out)
     measured = predicted.observe(
-        errors, *(F.sqrt(F.avg((guess - F.col("rating")) ** 2)).alias(name) for name, guess in guesses.items())
+        errors,
+        F.expr("sqrt(avg(pow(predicted_rating - rating, 2))) AS model_rmse"),
+        F.expr("sqrt(avg(pow(movie_mean - rating, 2))) AS movie_mean_rmse"),
     )
-    result = materialize(measured.select(*held_out.columns, "predicted_rating"))
+    result = materialize(measured.drop("movie_mean"))
     log.info("Error on held-out ratings: %s", errors.get)
     return result, errors.get

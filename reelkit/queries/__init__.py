@@ -10,16 +10,20 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def all_queries() -> dict[str, Query]:
     """Every query by name: the public functions of the packages in this one."""
     packages = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.ispkg]
-    return {
-        name: function
-        for package in packages
-        for name, function in inspect.getmembers(package, inspect.isfunction)
-        if function.__module__ == package.__name__ and not name.startswith("_")
-    }
+    return {name: query for package in packages for name, query in public_functions(package).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """The functions that a module defines itself and does not keep private."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if function.__module__ == module.__name__ and name[0] != "_"}

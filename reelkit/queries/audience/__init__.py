@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkit.operators import audience, recommend
 from reelkit.operators.playlists import top_by_mood
 from reelkit.queries.workspace import Workspace
-from reelkit.sources.scratch import materialize
 
 
 def rated_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +32,8 @@ def personal_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_mood_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For every user and mood, the five unrated movies that a model of the ratings expects them to like best."""
-    data = Workspace(spark, folder)
-    ratings = materialize(data.latest_ratings.select("source", "user_id", "movie_id", "rating"))
-    return recommend.recommend(recommend.fit_tastes(ratings), ratings, data.movie_moods)
+    opinions, movie_moods = Workspace(spark, folder).views("opinions", "movie_moods")
+    return recommend.recommend(recommend.fit_tastes(opinions), opinions, movie_moods)
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,9 +78,9 @@ def score_new_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Store both models, reload them, and place the ML movies in the learned clusters."""
     data = Workspace(spark, folder)
     data.build(tables.CLUSTER_MODEL)
-    return models.score_new_movies(data.ml_movies, data.lexicon, data.warehouse).select(
-        "item_id", "nf_title", "main_cat", "release_year", "compound", F.col("cluster").cast("int"), "centre", "sq_distance"
-    )
+    placed = models.score_new_movies(data.ml_movies, data.lexicon, data.warehouse)
+    title = ("item_id", "nf_title", "main_cat", "release_year", "compound")
+    return placed.select(*title, F.col("cluster").cast("int"), "centre", "sq_distance")
 
 
 def assign_to_centres(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,8 @@ def playlists_without_refit(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain from the supplied centres, store the result, and return each movie's final cluster."""
     data = Workspace(spark, folder)
-    return models.retrain_clusters(*_features_and_centres(data), data.warehouse).select("item_id", "cluster", "sq_distance")
+    assigned = models.retrain_clusters(*_features_and_centres(data), data.warehouse)
+    return assigned.select("item_id", "cluster", "sq_distance")
 
 
 def silhouette_by_grouping(spark: SparkSession, folder: str) -> DataFrame:

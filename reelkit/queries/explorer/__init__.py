@@ -22,12 +22,13 @@ def explorer_default_page(spark: SparkSession, folder: str) -> DataFrame:
     """The opening page over a stored table: the first genre's most intense movies and their headline figures."""
     data = Workspace(spark, folder)
     data.warehouse.replace(tables.PREDICTIONS, data.titles.select(*_TITLE))
-    return open_page(data.warehouse).select("list_rank", *_TITLE, "genre_size", "n_rows", "avg_sentiment", "newest_year")
+    figures = ("genre_size", "n_rows", "avg_sentiment", "newest_year")
+    return open_page(data.warehouse).select("list_rank", *_TITLE, *figures)
 
 
 def genre_facets(spark: SparkSession, folder: str) -> DataFrame:
     """The genre menu, with the number of movies in each genre."""
-    return explorer.genre_facets(with_main_category(dated(Workspace(spark, folder).catalog)))
+    return explorer.genre_facets(_unscored(Workspace(spark, folder)))
 
 
 def year_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +62,18 @@ def year_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return explorer.year_histogram(_top(Workspace(spark, folder)))
 
 
+def _unscored(data: Workspace) -> DataFrame:
+    """Genres and years are known without reading a description."""
+    return with_main_category(dated(data.catalog))
+
+
 def _base(data: Workspace) -> DataFrame:
     return explorer.explorer_base(data.titles.select(*_TITLE))
 
 
 def _matches(data: Workspace) -> DataFrame:
-    return explorer.match_titles(_base(data), data.landing.explorer_requests())
+    selections = explorer.resolve_selections(data.landing.explorer_requests(), _unscored(data))
+    return explorer.match_titles(_base(data), selections)
 
 
 def _top(data: Workspace) -> DataFrame:

@@ -6,7 +6,8 @@ WITH entries AS (
     UNION ALL SELECT 'ml', movie_id, ml_year, lowered FROM keyed_ml_movies
 ), keyed AS (
     SELECT *,
-           regexp_replace(regexp_replace(lowered, ', (the|a|an)$', ''), '^[[:space:]]*(the|a|an)[[:space:]]+', '') AS bare,
+           regexp_replace(lowered, ', (the|a|an)$', '') AS shortened,
+           regexp_replace(shortened, '^[[:space:]]*(the|a|an)[[:space:]]+', '') AS bare,
            nullif(regexp_replace(strip_accents(bare), '[^a-z0-9]', '', 'g'), '') AS relaxed
     FROM entries
 )

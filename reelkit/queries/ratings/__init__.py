@@ -53,7 +53,7 @@ def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_bias_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's rating with its raters' habits of rating high or low taken out."""
-    model = fit_biases(Workspace(spark, folder).latest_ratings)
+    model = fit_biases(Workspace(spark, folder).opinions)
     return model.movies.withColumn("adjusted_rating", F.col("bias") + model.mean).drop("bias")
 
 

@@ -9,7 +9,8 @@ WITH versions AS (
     ) = 1
 )
 SELECT item_id, title AS nf_title, nullif(listed_in, '') AS categories,
-       TRY_CAST(regexp_extract(v.release_year, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS release_year,
+       TRY_CAST(regexp_extract(v.release_year, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER)
+           AS release_year,
        t.compound, t.mood, make_timestamp(epoch_us(revised_at)) AS revised_at, original.mood AS previous_mood
 FROM versions v
 JOIN text_scores t ON description IS NOT DISTINCT FROM text

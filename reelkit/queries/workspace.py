@@ -20,7 +20,7 @@ from reelkit.sources.warehouse import Table, Warehouse
 
 
 class Workspace:
-    """Lazy views of everything derived from one folder of landing tables. Nothing is shared between workspaces."""
+    """Views of everything derived from one folder of landing tables. Nothing is shared between workspaces."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -66,9 +66,19 @@ class Workspace:
     def bridge(self) -> DataFrame:
         return linkage.bridge_titles(self.nf_titles, self.ml_movies)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The two ids of every bridge pair, stored."""
+        return materialize(self.bridge.select(*linkage.PAIR))
+
     @cached_property
     def latest_ratings(self) -> DataFrame:
-        return ratings.latest_ratings(self.ml_ratings, self.nf_ratings, self.bridge.select(*linkage.PAIR))
+        return ratings.latest_ratings(self.ml_ratings, self.nf_ratings, self.pairs)
+
+    @cached_property
+    def opinions(self) -> DataFrame:
+        """Who gave which movie how many stars, stored for the models that read it again and again."""
+        return materialize(self.latest_ratings.select("source", "user_id", "movie_id", "rating"))
 
     @cached_property
     def lexicon(self) -> Lexicon:
@@ -93,12 +103,13 @@ class Workspace:
 
     @cached_property
     def movie_moods(self) -> DataFrame:
-        return audience.movie_moods(*self.views("scored", "catalog_links"))
+        """The mood set of every linked ML movie, stored."""
+        return materialize(audience.movie_moods(*self.views("scored", "catalog_links")))
 
     @cached_property
     def mood_pairs(self) -> DataFrame:
         """The bridge pairs whose movie has a mood, with its mood set."""
-        return audience.pairs_with_moods(*self.views("bridge", "movie_moods"))
+        return audience.pairs_with_moods(*self.views("pairs", "movie_moods"))
 
     @cached_property
     def mood_ratings(self) -> DataFrame:

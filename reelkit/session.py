@@ -31,6 +31,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in ``settings``, for a job that must not disturb the caller's."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that a small one does not leave the cluster idle."""
     actions = list(actions)

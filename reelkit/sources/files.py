@@ -132,7 +132,8 @@ class RawFiles:
         return any(filesystem.exists(self.spark, path) for path in self._candidates(self.layout.title_metadata))
 
     def title_metadata(self) -> DataFrame:
-        return read_metadata_csv(self.spark, self._locate(self.layout.title_metadata), self.layout.title_metadata_columns)
+        path = self._locate(self.layout.title_metadata)
+        return read_metadata_csv(self.spark, path, self.layout.title_metadata_columns)
 
     def sentiment_lexicon(self) -> DataFrame:
         path = self._locate(self.layout.sentiment_lexicon)

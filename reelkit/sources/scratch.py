@@ -28,16 +28,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and return a scan of the result."""
+def materialize(df: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` now and return a scan of the result, in the same session or in the one given."""
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (into or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+def materialize_all(*frames: DataFrame, into: SparkSession | None = None) -> list[DataFrame]:
     """Compute several independent DataFrames side by side."""
-    return in_parallel(frames[0].sparkSession, (partial(materialize, df) for df in frames))
+    return in_parallel(frames[0].sparkSession, (partial(materialize, df, into) for df in frames))
 
 
 @contextmanager

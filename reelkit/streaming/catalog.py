@@ -27,7 +27,8 @@ def maintain_mood_playlists(inbox: Inbox, lexicon: Lexicon, warehouse: Warehouse
         publish()
 
     def publish() -> None:
-        warehouse.replace(tables.MOOD_PLAYLISTS, top_by_mood(warehouse.read(tables.SCORED_CATALOG).drop("nf_description")))
+        titles = warehouse.read(tables.SCORED_CATALOG).drop("nf_description")
+        warehouse.replace(tables.MOOD_PLAYLISTS, top_by_mood(titles))
 
     if warehouse.version(tables.MOOD_PLAYLISTS) is None:
         publish()

@@ -10,7 +10,7 @@ from reelkit import schemas, tables
 from reelkit.operators import ratings
 from reelkit.operators.blocks import parse_block_ratings
 from reelkit.operators.curate import curate_ratings
-from reelkit.operators.frames import drop_incomplete, evaluate_once
+from reelkit.operators.frames import drop_incomplete
 from reelkit.sources.files import in_scan_order
 from reelkit.sources.warehouse import Warehouse
 from reelkit.streaming.runner import Inbox, append_to, maintain, query_settings
@@ -59,7 +59,7 @@ def add_to_totals(nf_ratings: DataFrame, batch_id: int, warehouse: Warehouse) ->
     """Add one batch. Each total names the last batch in it, so a batch that is replayed is not added twice."""
     table = tables.NF_RATING_TOTALS
     totals = (
-        drop_incomplete(evaluate_once(nf_ratings.drop("user_id")), ["nf_movie_id", "rating"])
+        drop_incomplete(nf_ratings, ["nf_movie_id", "rating"])
         .groupBy("nf_movie_id")
         .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("stars"), F.max("rated_on").alias("last_rated_on"))
     )

@@ -33,7 +33,8 @@ LEXICON = [
     ("no", -0.6, "negator"),
     ("a\\b${env:HOME}'c", 1.0, "unheard-of"),
 ]
-_WORDS = [token for token, _, _ in LEXICON] + ["GOOD", "BUT", "NAÏVE", "(grim)", "good!", "bad!!!", "“good”", "...", "tale", "海"]
+_WORDS = [token for token, _, _ in LEXICON]
+_WORDS += ["GOOD", "BUT", "NAÏVE", "(grim)", "good!", "bad!!!", "“good”", "...", "tale", "海"]
 _NAMES = [
     "Harbor",
     "The Harbor",
@@ -54,10 +55,14 @@ _NAMES = [
     *(f"Voyage to Island {number}" for number in range(12)),
 ]
 _NF_ONLY = ["An Orchard", "Méadow", "Voyage to Iland 3", "Vovage to Island 44", "Long Winter Raod", "Nowhere"]
-_GENRES = ["Drama", "Action|Comedy|Drama", "Comedy||Comedy", "horror", "Sci-Fi", "Romance", "(no genres listed)", "", None]
+_GENRES = [
+    "Drama", "Action|Comedy|Drama", "Comedy||Comedy", "horror", "Sci-Fi", "Romance", "(no genres listed)", "", None
+]
 _CATEGORIES = ["Dramas", "Dramas", "Horror, Dramas", "Comedies", "STAND-UP COMEDY", "Anime", ", Dramas", "", None]
 _YEARS = ["1995", "1995", "2010", "1980", "2019"]
-_ODD_INTEGERS = [None, "", " ", "guest", " 3\t", "+4", "-1", "007", "3.0", "1a2", "\x013", "٣", TOO_LONG, "500000000001"]
+_ODD_INTEGERS = [
+    None, "", " ", "guest", " 3\t", "+4", "-1", "007", "3.0", "1a2", "\x013", "٣", TOO_LONG, "500000000001"
+]
 
 
 def write_tables(folder: Path, seed: int = 7, empty: bool = False) -> str:
@@ -78,7 +83,13 @@ def write_tables(folder: Path, seed: int = 7, empty: bool = False) -> str:
         "sentiment_lexicon": (schemas.SENTIMENT_LEXICON, LEXICON),
         "start_centres": (
             schemas.CENTRES,
-            [(9, [1.0, None, NAN, 0.5]), (-3, [-0.7, 0.4]), (4, [1.0, 0.0, INFINITY, 0.5]), (2**40, []), (5, [50.0] * 20)],
+            [
+                (9, [1.0, None, NAN, 0.5]),
+                (-3, [-0.7, 0.4]),
+                (4, [1.0, 0.0, INFINITY, 0.5]),
+                (2**40, []),
+                (5, [50.0] * 20),
+            ],
         ),
         "explorer_requests": (schemas.EXPLORER_REQUESTS, _requests()),
     }
@@ -111,7 +122,9 @@ def _epoch(random: Random) -> str | None:
 
 def _text(random: Random) -> str | None:
     words = random.choices(_WORDS, k=random.choice([1, 2, 3, 5, 8, 40]))
-    text = "".join(word + random.choice([" ", " ", " ", "\t", " ", ", ", " ", "\n"]) for word in words)
+    text = "".join(
+        word + random.choice([" ", " ", " ", "\t", "\N{NO-BREAK SPACE}", ", ", "\N{EM SPACE}", "\n"]) for word in words
+    )
     return _mostly(random, text.rstrip(" "), [None, "", " ", text.upper(), "good bad!", 'say "good",\r\nC:\\'])
 
 
@@ -129,13 +142,24 @@ def _ml_movies(random: Random) -> list[tuple]:
     rows = [("1", "Harbor (1995)", "Drama", date(2019, 1, 1))]
     for _ in range(70):
         name, year = random.choice(_NAMES), random.choice(_YEARS)
-        odd_titles = [None, "", name, f"{name} (1984) ({year}) cut", f"{name}({year})\t", f"海 ({year})", f"{name}\n({year})"]
-        rows.append((_id(random, 70), _mostly(random, f"{name} ({year})", odd_titles), random.choice(_GENRES), _delivered(random)))
+        odd_titles = [
+            None, "", name, f"{name} (1984) ({year}) cut", f"{name}({year})\t", f"海 ({year})", f"{name}\n({year})"
+        ]
+        rows.append(
+            (
+                _id(random, 70),
+                _mostly(random, f"{name} ({year})", odd_titles),
+                random.choice(_GENRES),
+                _delivered(random),
+            )
+        )
     return _with_repeats(random, rows)
 
 
 def _ml_tags(random: Random) -> list[tuple]:
-    rows = [(_id(random, 5), _id(random, 40, 0.33), _text(random), _epoch(random), _delivered(random)) for _ in range(150)]
+    rows = [
+        (_id(random, 5), _id(random, 40, 0.33), _text(random), _epoch(random), _delivered(random)) for _ in range(150)
+    ]
     return _with_repeats(random, rows)
 
 
@@ -145,13 +169,17 @@ def _described(random: Random) -> tuple:
         _mostly(random, random.choice(_NAMES), [None, "", "海", "Ａ wide", "🎞 reel", "ÉCLAIR"]),
         _text(random),
         random.choice(_CATEGORIES),
-        _mostly(random, random.choice(_YEARS), ["0", "-5", "unknown", "1999.0", " 2001 ", "2147483647", "2147483648", None]),
+        _mostly(
+            random, random.choice(_YEARS), ["0", "-5", "unknown", "1999.0", " 2001 ", "2147483647", "2147483648", None]
+        ),
     )
 
 
 def _revisions(random: Random) -> list[tuple]:
     times = [datetime(2021, month, 1, tzinfo=UTC) for month in (1, 2, 3)]
-    return _with_repeats(random, [(random.randrange(130, 175), random.choice(times), *_described(random)) for _ in range(120)])
+    return _with_repeats(
+        random, [(random.randrange(130, 175), random.choice(times), *_described(random)) for _ in range(120)]
+    )
 
 
 def _nf_fields(random: Random) -> tuple[str, str, str]:
@@ -164,7 +192,9 @@ def _nf_records(random: Random) -> list[str]:
     for _ in range(55):
         movie, year, name = _nf_fields(random)
         escaped = name.replace('"', '""')
-        records.append(f'{movie},{year},"{escaped}"' if '"' in name or random.random() < 0.5 else f"{movie},{year},{name}")
+        records.append(
+            f'{movie},{year},"{escaped}"' if '"' in name or random.random() < 0.5 else f"{movie},{year},{name}"
+        )
     return _with_repeats(random, records)
 
 
@@ -181,7 +211,9 @@ def _nf_rating_lines(random: Random) -> list[str]:
         stars = _mostly(random, str(random.randint(1, 5)), ["3.5", "0", "x", "", " 4", "2147483648"])
         day = _mostly(random, random.choice(["2017-12-31", "2018-01-01", "2012-06-15"]), odd_days)
         header = f"{1 if random.random() < 0.33 else random.randrange(55)}:"
-        lines.append(header if random.random() < 0.12 else _mostly(random, f"{_id(random, 25) or ''},{stars},{day}", odd_lines))
+        lines.append(
+            header if random.random() < 0.12 else _mostly(random, f"{_id(random, 25) or ''},{stars},{day}", odd_lines)
+        )
     return lines
 
 

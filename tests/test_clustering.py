@@ -49,7 +49,9 @@ def test_features_equal_those_of_an_mllib_pipeline(spark):
         StandardScaler(inputCol="raw", outputCol="scaled", withMean=True),
     ]
     model = FeatureModel.fit(rows)
-    encoded = model.transform(rows).selectExpr("*", "sin(release_year / 10 - 200) AS s", "cos(release_year / 10 - 200) AS c")
+    encoded = model.transform(rows).selectExpr(
+        "*", "sin(release_year / 10 - 200) AS s", "cos(release_year / 10 - 200) AS c"
+    )
     for row in Pipeline(stages=stages).fit(encoded).transform(encoded).collect():
         assert row.features == pytest.approx(list(row.scaled), abs=1e-9)
     assert FeatureModel.from_frame(model.to_frame(spark)) == model
@@ -77,7 +79,7 @@ def test_the_sweep_recovers_planted_clusters_whatever_the_partitioning(spark):
         distances = brute_force.squared_distances(vectors, fit.centres.coordinates)
         assert fit.cost == pytest.approx(distances.min(axis=1).sum())
         assert fit.silhouette == pytest.approx(brute_force.silhouette(vectors, distances.argmin(axis=1)))
-    assert kmeans.fit(rows.repartition(3), 5).coordinates == pytest.approx(fits[2].centres.coordinates)
+    assert kmeans.fit_centres(rows.repartition(3), 5).coordinates == pytest.approx(fits[2].centres.coordinates)
 
 
 def test_the_smallest_k_wins_when_there_are_fewer_vectors_than_clusters(spark):
@@ -125,7 +127,9 @@ def test_similar_titles_are_exactly_the_nearest(spark, set_conf, sizes):
     vectors = np.array([row.features for row in model.transform(rows).orderBy("item_id").collect()])
     distances = brute_force.squared_distances(vectors, vectors) + np.diag([np.inf] * len(vectors))
     n = min(10, len(vectors) - 1)
-    items, ranks, neighbours, found = np.array(rows_of(similar_titles(model.transform(rows), model))).T.reshape(4, -1, n)
+    items, ranks, neighbours, found = np.array(
+        rows_of(similar_titles(model.transform(rows), model))
+    ).T.reshape(4, -1, n)
     assert (items.T == np.arange(len(vectors))).all() and (ranks == np.arange(1, n + 1)).all()
     assert all(len(set(row)) == n for row in neighbours)
     np.testing.assert_allclose(found, np.sort(distances, axis=1)[:, :n], atol=1e-9)

@@ -36,7 +36,9 @@ def test_strong_feelings_come_first_whichever_their_sign(spark):
 
 def test_a_table_without_scores_or_years_can_be_browsed(spark):
     page = listed(frame(spark, "nf_title string, main_cat string", ("B", "Drama"), ("A", "Drama"), ("C", "Horror")))
-    assert [(row.nf_title, row.avg_sentiment, row.newest_year) for row in page] == [("A", None, None), ("B", None, None)]
+    assert [
+        (row.nf_title, row.avg_sentiment, row.newest_year) for row in page
+    ] == [("A", None, None), ("B", None, None)]
 
 
 def test_a_search_is_a_java_pattern_unless_it_is_literal(spark):

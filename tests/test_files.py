@@ -58,7 +58,9 @@ def test_only_a_missing_file_causes_a_fallback():
 
 def test_each_export_comes_from_the_first_folder_that_has_it(spark, tmp_path):
     preferred = write_files(tmp_path / "a", {"nf/titles.csv": "1,1999,Preferred"})
-    second = write_files(tmp_path / "b", {"nf/titles.csv": "1,1999,Second", "ml/movies.csv": "id,title,genres\n1,Only,"})
+    second = write_files(
+        tmp_path / "b", {"nf/titles.csv": "1,1999,Second", "ml/movies.csv": "id,title,genres\n1,Only,"}
+    )
     inputs = RawFiles(spark, [preferred, second])
     assert read_nf_titles(inputs).first().nf_title == "Preferred"
     assert inputs.ml_movies().first().title == "Only"
@@ -75,7 +77,9 @@ def test_metadata_with_other_columns_is_read_by_name(spark, tmp_path):
 
 def test_a_header_owns_the_lines_below_it_in_its_own_file(spark, tmp_path):
     files = {
-        "nf/rating_blocks_1.txt": f"9,1,2003-05-06\n1:\r\n5,3,2004-01-02\n2:\n3:\n12: x\n{'9' * 20}:\n6,3.5,2005-13-40\n",
+        "nf/rating_blocks_1.txt": (
+            f"9,1,2003-05-06\n1:\r\n5,3,2004-01-02\n2:\n3:\n12: x\n{'9' * 20}:\n6,3.5,2005-13-40\n"
+        ),
         "nf/rating_blocks_2.txt.gz": gzip.compress(b"7,2\n4:\n\n"),
     }
     inputs = RawFiles(spark, write_files(tmp_path, files), FileLayout(nf_ratings="nf/rating_blocks*"))

@@ -127,7 +127,9 @@ def test_playlists_flow_without_metadata_and_the_explorer_on_it(spark, exports,
 def test_a_metadata_export_is_preferred_and_takes_revisions(spark, tmp_path, exports, warehouse, run):
     write_files(Path(exports), {"metadata/titles.csv": "a,b,c,d,e,f\n1,Movie,Harbor,A grim tale,Dramas,1995\n"})
     inputs = RawFiles(spark, exports)
-    assert playlists_flow(inputs).leading_to(tables.SCORED_CATALOG).run(inputs, warehouse) == ["catalog", "sentiment_scoring"]
+    assert playlists_flow(inputs).leading_to(tables.SCORED_CATALOG).run(inputs, warehouse) == [
+        "catalog", "sentiment_scoring"
+    ]
     assert warehouse.read(tables.SCORED_CATALOG).first().mood == "Dark"
     revision = arrow_table(schemas.TITLE_REVISIONS, [(1, 0, "Movie", "Harbor", "A joyful tale", None, None)])
     pq.write_table(revision, tmp_path / "revisions.parquet")

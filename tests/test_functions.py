@@ -25,7 +25,9 @@ def test_integers_follow_the_format_for_every_short_text(spark):
 
 
 def test_integers_must_fit_their_type(spark):
-    assert_cases(spark, parsing.to_integer("value"), {str(2**63 - 1): 2**63 - 1, str(2**63): None, "٣": None, None: None})
+    assert_cases(
+        spark, parsing.to_integer("value"), {str(2**63 - 1): 2**63 - 1, str(2**63): None, "٣": None, None: None}
+    )
     assert_cases(spark, parsing.to_integer("value", "int"), {"\t-2147483648\n": -(2**31), "2147483648": None})
 
 

@@ -12,7 +12,9 @@ from reelkit.operators.ratings import unify_ratings
 from tests.support import arrow_table, frame, rows_of
 
 ML = [(1, "Harbor (1995)"), (2, "Harbor (2010)"), (3, "Lantern"), (4, "Orchard, The (1980)"), (5, "海 (2000)")]
-NF = [(10, 1995, "The Harbor"), (11, 1996, "HARBOR!"), (12, None, "Lantern"), (13, 1980, "The Orchard"), (14, 2000, "山")]
+NF = [
+    (10, 1995, "The Harbor"), (11, 1996, "HARBOR!"), (12, None, "Lantern"), (13, 1980, "The Orchard"), (14, 2000, "山")
+]
 
 
 def catalogs(spark, nf=NF, ml=ML):
@@ -25,7 +27,9 @@ def catalogs(spark, nf=NF, ml=ML):
 def test_ratings_are_repeated_for_each_pair_and_dropped_without_one(spark):
     bridge = linkage.bridge_titles(*catalogs(spark))
     assert rows_of(bridge.select(*linkage.PAIR)) == [(10, 1), (11, 1), (11, 2), (12, 3)]
-    ml = frame(spark, "user_id bigint, movie_id bigint, rating double, epoch_s bigint", (7, 1, 4.5, 60), (7, 4, 1.0, 60))
+    ml = frame(
+        spark, "user_id bigint, movie_id bigint, rating double, epoch_s bigint", (7, 1, 4.5, 60), (7, 4, 1.0, 60)
+    )
     nf = frame(spark, "nf_movie_id bigint, user_id bigint, rating int, rated_on date", (11, None, 3, date(1970, 1, 2)))
     unified = unify_ratings(ml, nf, bridge).selectExpr("* EXCEPT (event_ts)", "unix_seconds(event_ts)")
     assert rows_of(unified) == [
@@ -37,7 +41,9 @@ def test_ratings_are_repeated_for_each_pair_and_dropped_without_one(spark):
 
 
 def test_a_strict_match_under_any_title_rules_out_fallbacks(spark):
-    nf = [(10, 1995, "Harbor"), (10, None, "Lantern"), (11, None, "Lantern"), (11, 1999, "Lantern"), (11, 1950, "lantern")]
+    nf = [
+        (10, 1995, "Harbor"), (10, None, "Lantern"), (11, None, "Lantern"), (11, 1999, "Lantern"), (11, 1950, "lantern")
+    ]
     assert rows_of(linkage.bridge_titles(*catalogs(spark, nf))) == [
         (10, 1, "Harbor", 1995, "Harbor (1995)", 1995, "harbor"),
         (11, 3, "Lantern", 1999, "Lantern", None, "lantern"),
@@ -71,6 +77,8 @@ def test_near_titles_finds_exactly_what_comparing_all_pairs_does(spark, crowded_
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     nodes = Random(5).sample(range(-500, 500), 400)
     chain, hub, cycle = nodes[:200], nodes[200:390], nodes[390:]
-    edges = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), *zip(cycle, cycle[1:] + cycle[:1]), (900, 900)]
+    edges = [
+        *zip(chain, chain[1:]), *((max(hub), node) for node in hub), *zip(cycle, cycle[1:] + cycle[:1]), (900, 900)
+    ]
     expected = sorted((node, min(group)) for group in (chain, hub, cycle) for node in group if node != min(group))
     assert rows_of(connected_components(frame(spark, "a bigint, b bigint", *edges, *edges[:5]))) == expected

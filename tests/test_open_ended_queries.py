@@ -42,7 +42,9 @@ def predictions(spark, sample_tables):
     return clusters.explorer_clustering(spark, sample_tables).toPandas().sort_values("item_id")
 
 
-def test_both_clusterings_are_sound_and_are_the_best_of_their_sweeps(spark, sample_tables, features, clustered, predictions):
+def test_both_clusterings_are_sound_and_are_the_best_of_their_sweeps(
+    spark, sample_tables, features, clustered, predictions
+):
     scores = clusters.k_sweep_scores(spark, sample_tables).toPandas()
     assert (scores.cost < (features.to_numpy() ** 2).sum()).all()
     for preset, result, ks in (("playlist", clustered, range(3, 9)), ("explorer", predictions, range(6, 11))):
@@ -54,7 +56,9 @@ def test_both_clusterings_are_sound_and_are_the_best_of_their_sweeps(spark, samp
 
 
 def test_cluster_playlists_rank_the_clusters_of_a_rerun(spark, sample_tables, clustered):
-    ranked = clustered.sort_values(["compound", "release_year", "nf_title", "item_id"], ascending=[False, False, True, True])
+    ranked = clustered.sort_values(
+        ["compound", "release_year", "nf_title", "item_id"], ascending=[False, False, True, True]
+    )
     groups = ranked.groupby("cluster").item_id
     expected = {row for row in zip(ranked.item_id, groups.cumcount() + 1, groups.transform("size")) if row[1] <= 50}
     playlists = clusters.cluster_playlists(spark, sample_tables).select("item_id", "rank_in_cluster", "cluster_size")
@@ -63,7 +67,9 @@ def test_cluster_playlists_rank_the_clusters_of_a_rerun(spark, sample_tables, cl
 
 def test_cluster_composition_adds_up(spark, sample_tables, clustered):
     parts = clusters.cluster_composition(spark, sample_tables).toPandas()
-    assert parts.groupby(["cluster", "mood"]).n_titles.sum().to_dict() == Counter(zip(clustered.cluster, clustered.mood))
+    assert parts.groupby(["cluster", "mood"]).n_titles.sum().to_dict() == Counter(
+        zip(clustered.cluster, clustered.mood)
+    )
     assert np.allclose(parts.groupby("cluster").cluster_share.sum(), 1)
     assert parts.n_titles @ parts.avg_year == pytest.approx(clustered.release_year.sum())
 
@@ -86,7 +92,9 @@ def test_new_titles_go_to_the_nearest_stored_centre(spark, sample_tables, featur
 
 
 def test_warm_start_from_ragged_centres(spark, awkward_tables):
-    vectors = defined("build_features", awkward_tables).pivot(index="item_id", columns="slot", values="feature").to_numpy()
+    vectors = defined("build_features", awkward_tables).pivot(
+        index="item_id", columns="slot", values="feature"
+    ).to_numpy()
     start = defined("centre_slots", awkward_tables).pivot(index="centre_id", columns="slot", values="coordinate")
     distances = brute_force.squared_distances(vectors, brute_force.lloyd(vectors, start.to_numpy()))
     result = clusters.kmeans_warm_start(spark, awkward_tables).toPandas().sort_values("item_id")
@@ -101,7 +109,9 @@ def test_embedding_clustering_is_sound(spark, sample_tables):
 
 
 def test_quantiles_are_scores_at_the_right_ranks(spark, awkward_tables):
-    titles = defined("sentiment_scoring", awkward_tables).merge(defined("main_categories", awkward_tables), on="item_id")
+    titles = defined("sentiment_scoring", awkward_tables).merge(
+        defined("main_categories", awkward_tables), on="item_id"
+    )
     quantiles = moods.approx_sentiment_quantiles(spark, awkward_tables).collect()
     assert len(quantiles) == 5 * titles.main_cat.nunique()
     for category, percent, score in quantiles:
@@ -112,7 +122,9 @@ def test_quantiles_are_scores_at_the_right_ranks(spark, awkward_tables):
 
 def test_audience_estimates_are_close(spark, sample_tables):
     exact = defined("exact_audience_sizes", sample_tables).set_index(["mood", "period"]).n_users.to_dict()
-    estimates = {(mood, period): n for mood, period, n in audience.approx_audience_sizes(spark, sample_tables).collect()}
+    estimates = {
+        (mood, period): n for mood, period, n in audience.approx_audience_sizes(spark, sample_tables).collect()
+    }
     assert estimates == pytest.approx(exact, rel=0.03, abs=1)
 
 

@@ -26,8 +26,8 @@ def test_a_filter_on_the_mood_does_not_score_twice(data):
     assert plan_of(data.scored.where("mood = 'Dark'")).count("regexp_extract_all") == 1
 
 
-def test_descriptions_are_neither_read_nor_scored_unless_needed(data):
-    assert "description" not in plan_of(data.titles.select("main_cat", "release_year"))
+def test_the_genre_menu_reads_no_descriptions(spark, data, sample_tables):
+    assert "description" not in plan_of(explorer.genre_facets(spark, sample_tables))
 
 
 def test_the_year_range_reads_three_columns(spark, data, sample_tables):

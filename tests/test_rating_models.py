@@ -42,13 +42,12 @@ def latest(spark):
 
 @pytest.fixture(scope="module")
 def split(latest):
-    training, held_out = biases.hold_out_newest(latest)
-    return materialize(training), held_out
+    return biases.hold_out_newest(latest)
 
 
 @pytest.fixture(scope="module")
 def taste_model(split):
-    return recommend.fit_tastes(split[0].drop("event_ts"), groups=4)
+    return recommend.fit_tastes(split[0], groups=4)
 
 
 def test_biases_equal_the_direct_iteration_with_a_hot_movie_cut_into_slices(spark, monkeypatch):

@@ -92,7 +92,9 @@ def test_an_empty_lexicon_scores_zero(spark):
 
 def test_complete_rules(spark, lexicon_table):
     sums = SUMS | FULL_RULE_SUMS
-    scored = {row.text: row for row in score_polarity(texts(spark, [*sums, "good old grim"]), "text", lexicon_table).collect()}
+    scored = {
+        row.text: row for row in score_polarity(texts(spark, [*sums, "good old grim"]), "text", lexicon_table).collect()
+    }
     assert {text: scored[text].compound for text in sums} == normalised(sums)
     mixed, nothing = scored["good old grim"], scored[None]
     assert (mixed.positive, mixed.neutral, mixed.negative) == pytest.approx((2.9 / 7.6, 1 / 7.6, 3.7 / 7.6), abs=5e-4)
@@ -102,4 +104,6 @@ def test_complete_rules(spark, lexicon_table):
 def test_the_lexicon_overrides_built_in_vocabulary(spark):
     table = frame(spark, schemas.SENTIMENT_LEXICON, (":)", -1.0, None), ("smiling", 2.0, None))
     sums = {":)": -1.0, "\N{WHITE SMILING FACE}": 2.0}
-    assert dict(score_polarity(texts(spark, sums), "text", table).select("text", "compound").collect()) == normalised(sums)
+    assert dict(
+        score_polarity(texts(spark, sums), "text", table).select("text", "compound").collect()
+    ) == normalised(sums)

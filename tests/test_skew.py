@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators.frames import collect_bounded
 from reelkit.operators.joins import Salting, join_lookup
-from reelkit.operators.ordering import number_rows, top_per_group
+from reelkit.operators.ordering import leaderboards, number_rows
 from tests.support import frame, plan_of, rows_of
 
 ROWS = 30_000
@@ -21,7 +21,9 @@ def facts(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, "key bigint, name string", (1, "hot"), (1, "twice"), (2, "cold"), (None, "null"), (-1, "unused"))
+    return frame(
+        spark, "key bigint, name string", (1, "hot"), (1, "twice"), (2, "cold"), (None, "null"), (-1, "unused")
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -43,10 +45,10 @@ def test_salting_splits_even_identical_rows_and_leaves_cold_keys_alone(facts, lo
 
 
 @pytest.mark.parametrize("n", [3, 1_500])
-def test_top_per_group(spark, n):
+def test_leaderboards(spark, n):
     rows = spark.range(6_000, numPartitions=3).selectExpr("id % 2 AS key", "id")
-    top = top_per_group(rows, ["key"], ["id"], n, "place")
-    assert "Partial" in plan_of(top) or "_task" in plan_of(top)
+    top = leaderboards(rows, ["key"], ["id"], n, "place")
+    assert "Partial" in plan_of(top) or "_heat" in plan_of(top)
     assert rows_of(top) == [(key, key + 2 * place, place + 1) for key in (0, 1) for place in range(n)]
 
 

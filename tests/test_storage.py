@@ -37,7 +37,9 @@ def test_merges_insert_update_and_delete_across_a_compaction(spark, warehouse, m
 def test_a_failed_merge_leaves_the_table_readable(spark, warehouse):
     warehouse.replace(TABLE, frame(spark, ROWS, (1, "a")))
     with pytest.raises(Exception, match="lost"):
-        warehouse.merge(TABLE, spark.range(1).select(F.lit(1).alias("key"), F.raise_error("lost").cast("string").alias("value")))
+        warehouse.merge(
+            TABLE, spark.range(1).select(F.lit(1).alias("key"), F.raise_error("lost").cast("string").alias("value"))
+        )
     assert rows_of(warehouse.read(TABLE)) == [(1, "a")]
     warehouse.merge(TABLE, frame(spark, ROWS, (1, "b")))
     assert rows_of(warehouse.read(TABLE)) == [(1, "b")]
@@ -53,7 +55,9 @@ def test_a_half_written_table_cannot_be_read(spark, warehouse):
 def test_a_scope_discards_its_own_tables_and_no_others(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
-        files = [file for table in scratch.materialize_all(spark.range(3), spark.range(4)) for file in table.inputFiles()]
+        files = [
+            file for table in scratch.materialize_all(spark.range(3), spark.range(4)) for file in table.inputFiles()
+        ]
     assert files and all(spark.conf.get(scratch.CHECKPOINT_SETTING) in file for file in files)
     assert not any(Path(file.removeprefix("file:")).exists() for file in files)
     assert kept.count() == 3

@@ -54,7 +54,9 @@ def as_csv(rows, part, path):
 
 def as_block_file(rows, part, path):
     name = sorted(set(rows["file_name"].to_pylist()))[part]
-    path.write_text("".join(f"{row['raw_line']}\n" for row in rows.sort_by("line_no").to_pylist() if row["file_name"] == name))
+    path.write_text(
+        "".join(f"{row['raw_line']}\n" for row in rows.sort_by("line_no").to_pylist() if row["file_name"] == name)
+    )
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])

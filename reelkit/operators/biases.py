@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.operators.frames import is_small
 from reelkit.operators.joins import Salting, join_lookup
 from reelkit.operators.ratings import HIGHEST_RATING, LOWEST_RATING, USER
-from reelkit.session import in_parallel, private_session
+from reelkit.session import private_session
 from reelkit.sources.scratch import materialize, materialize_all
 
 ITERATIONS = 10
@@ -21,7 +21,6 @@ MIN_RATINGS_TO_HOLD_OUT = 5
 
 _MOVIE = ["movie_id"]
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 4_000_000
-_ITERATIONS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -95,8 +94,9 @@ def _alternate(
 ) -> DataFrame:
     """Refit the users from the movies and the movies from the users, a number of times.
 
-    The ratings are laid out twice, by user and by movie, and then stay where they are. A step shuffles only
-    partial sums, and these land where the next step needs them, because the number of partitions is pinned.
+    The ratings are laid out by user once and then stay where they are. Movie biases reach them by broadcast
+    or, if there are too many, in a second layout by movie. A step shuffles only partial sums, and these
+    land where the next step needs them, because the number of partitions is pinned.
     """
     spark = ratings.sparkSession
     busy_cores = min(spark.sparkContext.defaultParallelism, n_ratings // _MIN_ROWS_PER_TASK)
@@ -107,25 +107,34 @@ def _alternate(
     }
     pinned = private_session(spark, settings)
     ratings, movies = materialize_all(ratings.select(*USER, *_MOVIE, "rating"), movies, into=pinned)
-    by_user, by_movie = in_parallel(spark, (partial(_Layout, ratings, keys) for keys in (USER, _MOVIE)))
-    with closing(by_user), closing(by_movie):
-        for done in range(iterations):
-            if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-                movies = materialize(movies)
-            movies = solve(by_user.with_bias(solve(by_movie.with_bias(movies), USER)), _MOVIE)
-        return materialize(movies, into=spark)
+    with ExitStack() as caches:
+        by_user = caches.enter_context(_laid_out(ratings, USER))
+        by_movie = None if is_small(movies) else caches.enter_context(_laid_out(ratings, _MOVIE))
+        for done in range(1, iterations + 1):
+            merits = movies.select(*_MOVIE, "bias")
+            biased = by_movie.join(merits) if by_movie else by_user.ratings.join(F.broadcast(merits), _MOVIE)
+            movies = solve(by_user.join(solve(biased, USER)), _MOVIE)
+            movies = materialize(movies, into=pinned if done < iterations else spark)
+    return movies
 
 
+@dataclass(frozen=True)
 class _Layout:
-    """The ratings, cached and partitioned by one key, with that key's hot values cut into slices."""
+    """The ratings, partitioned by one key, with that key's hot values cut into slices."""
+
+    ratings: DataFrame
+    salting: Salting
 
-    def __init__(self, ratings: DataFrame, keys: Sequence[str]) -> None:
-        self._salting = Salting.measure(ratings, keys)
-        self._ratings = self._salting.scatter(ratings).repartition(*self._salting.join_keys).persist()
+    def join(self, biases: DataFrame) -> DataFrame:
+        slices = self.salting.replicate(biases.select(*self.salting.keys, "bias"))
+        return self.ratings.join(slices.hint("shuffle_hash"), self.salting.join_keys)
 
-    def with_bias(self, biases: DataFrame) -> DataFrame:
-        slices = self._salting.replicate(biases.select(*self._salting.keys, "bias"))
-        return self._ratings.join(slices.hint("shuffle_hash"), self._salting.join_keys)
 
-    def close(self) -> None:
-        self._ratings.unpersist()
+@contextmanager
+def _laid_out(ratings: DataFrame, keys: Sequence[str]) -> Iterator[_Layout]:
+    salting = Salting.measure(ratings, keys)
+    cached = salting.scatter(ratings).repartition(*salting.join_keys).persist()
+    try:
+        yield _Layout(cached, salting)
+    finally:
+        cached.unpersist()

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from reelkit.functions.expressions import constant
 from reelkit.sources.scratch import materialize
 
-_MIN_BYTES_PER_TASK = 64 * 1024
-_FULL_TASK_BYTES = 32 * 1024 * 1024
+_FULL_TASK_BYTES = 32 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -28,7 +27,7 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
-def fill_cores(df: DataFrame) -> DataFrame:
+def fill_cores(df: DataFrame, min_task_bytes: int = 64 << 10) -> DataFrame:
     """Spread an input that is too small to occupy the cluster, ahead of work that is costly per row.
 
     A large input has enough splits of its own and is left unshuffled.
@@ -36,7 +35,7 @@ def fill_cores(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    tasks = min(cores, size // min_task_bytes)
     if size >= cores * _FULL_TASK_BYTES or tasks <= max(len(df.inputFiles()), 1):
         return df
     return df.repartition(tasks)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,6 +14,7 @@ from reelkit.operators.frames import is_small, reusable
 SLICE = "_slice"
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1_000
+SLICES_PER_PARTITION = 8
 STREAM_SLICES = 16
 
 
@@ -25,19 +27,20 @@ class Salting:
     default: int = 1
 
     @classmethod
-    def measure(cls, facts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Salting:
-        """Find the keys that would overfill a partition, and give each as many slices as it would fill.
+    def measure(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
+        """Find the keys that would fill over half a partition, and slice each in proportion to its rows.
 
-        The sample only steers where rows go; a key it misses is still joined in full.
+        The sample only steers where rows go; a key it misses is still joined in full. A stream cannot be
+        measured in advance, so all its keys are sliced alike.
         """
         if facts.isStreaming:
             return cls(keys, default=STREAM_SLICES)
-        partitions = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_slices = SLICES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = facts.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         total = counts.pop(None, 0)
-        slices = {key: -(-2 * partitions * count // total) for key, count in counts.items()}
-        return cls(keys, {key: count for key, count in slices.items() if count > 2})
+        slices = {key: math.ceil(all_slices * count / total) for key, count in counts.items()}
+        return cls(keys, {key: count for key, count in slices.items() if count > SLICES_PER_PARTITION / 2})
 
     @property
     def join_keys(self) -> list[str]:

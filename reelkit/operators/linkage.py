@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions.titles import canonical_title, relaxed_title, trailing_year
-from reelkit.operators.frames import evaluate_once
+from reelkit.operators.frames import evaluate_once, fill_cores
 from reelkit.operators.joins import join_lookup
 from reelkit.sources.scratch import materialize_all
 
 PAIR = ["nf_movie_id", "movie_id"]
 STRICT, FALLBACK = "strict", "fallback"
 
+_MIN_TASK_BYTES = 512 << 10
+
 TitleKey = Callable[[str], Column]
 
 
@@ -40,6 +42,7 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
 
 def _entries(rows: DataFrame, id_column: str, title: str, year: Column, key: TitleKey) -> DataFrame:
     """One row per id, key and year, so that copies of an entry never multiply in a join."""
+    rows = fill_cores(rows, _MIN_TASK_BYTES)
     keyed = evaluate_once(rows.select(id_column, key(title).alias("title_key"), year.alias("year"), title))
     return (
         keyed.where(f"{id_column} IS NOT NULL AND title_key <> ''")

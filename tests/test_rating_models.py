@@ -50,9 +50,12 @@ def taste_model(split):
     return recommend.fit_tastes(split[0], groups=4)
 
 
-def test_biases_equal_the_direct_iteration_with_a_hot_movie_cut_into_slices(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_biases_equal_the_direct_iteration_despite_a_hot_movie_and_user(spark, monkeypatch, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     monkeypatch.setattr(biases, "_MIN_ROWS_PER_TASK", 100)
     rows = ROWS + [("ml", -user, 0, 1.0 + user % 5, None) for user in range(1, 2_500)]
+    rows += [("nf", 0, -movie, 1.0 + movie % 3, None) for movie in range(1, 2_500)]
     model = biases.fit_biases(frame(spark, LATEST, *rows))
     expected = brute_force.adjusted_ratings([(row[:2], *row[2:4]) for row in rows])
     assert {row.movie_id: row.bias + model.mean for row in model.movies.collect()} == pytest.approx(expected)

@@ -85,6 +85,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     hot keys of ``facts`` salted. ``how`` is one of inner, left, left_semi and left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how in ("left_semi", "left_anti") and not is_small(lookup):
+        lookup = lookup.select(*keys).distinct()
     lookup = reusable(lookup)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)

@@ -77,8 +77,7 @@ def sweep(df: DataFrame, ks: Iterable[int], vector_column: str = "features", see
 def best_fit(fits: Iterable[Fit]) -> Fit | None:
     """The fit with the highest silhouette, the smallest k among equals; ``None`` if no fit has one."""
     scored = [fit for fit in fits if fit.silhouette is not None]
-    # Equal groupings differ in the last bits of their scores, by the order in which tasks were summed.
-    return min(scored, key=lambda fit: (-round(fit.silhouette, 12), fit.k), default=None)
+    return min(scored, key=lambda fit: (-fit.silhouette, fit.k), default=None)
 
 
 def select_k(df: DataFrame, ks: Iterable[int], vector_column: str = "features", seed: int = SEED) -> Fit:

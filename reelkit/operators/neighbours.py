@@ -27,7 +27,7 @@ from reelkit.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
 _POINT = [*_AXES, "category"]
-_NEIGHBOURHOOD = 256
+_STRETCH = 128
 # Grid cells have a side of two to the power of their level. The coarsest is wider than any z-score.
 _FINEST_LEVEL, _COARSEST_LEVEL = -12, 40
 _SORT_LEVELS = range(1, -9, -1)
@@ -74,17 +74,25 @@ def _in_spatial_order(titles: DataFrame, model: FeatureModel, depth: int) -> Dat
 def _with_radius(titles: DataFrame, gaps: np.ndarray, depth: int) -> DataFrame:
     """Add ``sq_radius``, a squared distance within which ``depth`` titles are known to lie."""
 
+    def radii(near: pa.RecordBatch) -> np.ndarray:
+        if len(near) < depth:
+            return np.full(len(near), np.inf)
+        categories = near["category"].to_numpy()
+        distances = gaps[categories][:, categories]
+        for values in (near[axis].to_numpy() for axis in _AXES):
+            distances += np.subtract.outer(values, values) ** 2
+        return np.partition(distances, depth - 1, axis=1)[:, depth - 1] * (1 + _SLACK) + _SLACK
+
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            axes, categories = [batch[axis].to_numpy() for axis in _AXES], batch["category"].to_numpy()
-            radius = np.full(len(batch), np.inf)
-            for rows in np.array_split(np.arange(len(batch)), max(len(batch) // max(_NEIGHBOURHOOD, depth), 1)):
-                if len(rows) >= depth:
-                    distances = gaps[np.ix_(categories[rows], categories[rows])]
-                    for axis in axes:
-                        distances += np.subtract.outer(axis[rows], axis[rows]) ** 2
-                    radius[rows] = np.partition(distances, depth - 1, axis=1)[:, depth - 1]
-            yield batch.append_column("sq_radius", pa.array(radius * (1 + _SLACK) + _SLACK))
+        before: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            found = []
+            for start in range(0, len(batch), _STRETCH):
+                stretch = batch.slice(start, _STRETCH)
+                near = pa.concat_batches([*before, stretch])
+                found.append(radii(near)[-len(stretch) :])
+                before = [near[-2 * depth :]]
+            yield batch.append_column("sq_radius", pa.array(np.concatenate(found)))
 
     return titles.mapInArrow(bound, StructType([*titles.schema, StructField("sq_radius", DoubleType())]))
 

@@ -106,5 +106,7 @@ def silhouettes(points: DataFrame, groupings: Sequence[Grouping], summaries: Seq
                 )
 
     parts = points.mapInArrow(partial_means, "grouping bigint, part double")
-    means = dict(collect_bounded(parts.groupBy("grouping").sum("part"), len(groupings), "groupings"))
+    # The last bits depend on the order in which tasks finish; without them, equal groupings score the same.
+    totals = parts.groupBy("grouping").agg(F.expr("round(sum(part), 12)"))
+    means = dict(collect_bounded(totals, len(groupings), "groupings"))
     return [means.get(index) for index in range(len(groupings))]

@@ -33,8 +33,8 @@ def build_session(
 
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster that differs in ``settings``, for a job that must not disturb the caller's."""
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reelkit.queries import Query
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -58,6 +61,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=_sort_key)
 
 
+def run_together(spark: SparkSession, queries: Mapping[str, Query], folder: str) -> dict[str, Future[pa.Table]]:
+    """Run queries several at a time, since each leaves the machine mostly idle. A failure stays in its future."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run=query: run(spark, folder).toArrow()) for name, query in queries.items()}
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with every table of a folder as a view."""
     with duckdb.connect() as database:

@@ -8,10 +8,8 @@ from reelkit.operators.ratings import monthly_ratings
 from reelkit.queries import all_queries
 from reelkit.queries.definitions import definition, definition_files
 from reelkit.queries.workspace import Workspace
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, run_together
 
-QUERIES = all_queries()
-DEFINED = sorted(QUERIES.keys() & definition_files().keys())
 VIEWS = {
     "typed_ml_ratings": lambda data: data.ml_ratings,
     "typed_ml_movies": lambda data: data.ml_movies,
@@ -23,31 +21,38 @@ VIEWS = {
     "catalog_from_movies": lambda data: catalog_from_movies(data.ml_movies),
     "monthly_ratings": lambda data: monthly_ratings(data.ml_ratings),
 }
+DEFINED = {name: query for name, query in all_queries().items() if name in definition_files()}
+DEFINED |= {name: lambda spark, folder, view=view: view(Workspace(spark, folder)) for name, view in VIEWS.items()}
+ALSO_ON_SAMPLES = [*VIEWS, "mood_playlists", "unified_ratings", "explorer_top_titles", "assign_to_centres"]
 
 
 def assert_as_defined(result, name, folder):
     expected = run_sql(definition(name), folder)
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(result.result(), expected)
 
 
-@pytest.mark.parametrize("name", VIEWS)
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
-def test_view(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_as_defined(VIEWS[name](Workspace(spark, folder)), name, folder)
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, awkward_tables):
+    return run_together(spark, DEFINED, awkward_tables)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, sample_tables):
+    return run_together(spark, {name: DEFINED[name] for name in ALSO_ON_SAMPLES}, sample_tables)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_on_awkward_rows(spark, awkward_tables, name):
-    assert_as_defined(QUERIES[name](spark, awkward_tables), name, awkward_tables)
+def test_on_awkward_rows(on_awkward_rows, awkward_tables, name):
+    assert_as_defined(on_awkward_rows[name], name, awkward_tables)
 
 
-@pytest.mark.parametrize("name", ["mood_playlists", "unified_ratings", "explorer_top_titles", "assign_to_centres"])
-def test_query_on_sample_tables(spark, sample_tables, name):
-    assert_as_defined(QUERIES[name](spark, sample_tables), name, sample_tables)
+@pytest.mark.parametrize("name", ALSO_ON_SAMPLES)
+def test_on_sample_tables(on_sample_tables, sample_tables, name):
+    assert_as_defined(on_sample_tables[name], name, sample_tables)
 
 
-@pytest.mark.parametrize("name", ["latest_ratings", "nf_block_audit", "explorer_top_titles"])
-def test_query_when_nothing_can_be_broadcast(spark, awkward_tables, no_broadcast, name):
-    assert_as_defined(QUERIES[name](spark, awkward_tables), name, awkward_tables)
+def test_when_nothing_can_be_broadcast(spark, awkward_tables, no_broadcast):
+    queries = {name: DEFINED[name] for name in ("latest_ratings", "nf_block_audit", "explorer_top_titles")}
+    for name, result in run_together(spark, queries, awkward_tables).items():
+        assert_as_defined(result, name, awkward_tables)

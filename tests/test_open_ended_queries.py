@@ -7,10 +7,22 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from reelkit.queries import audience, clusters, moods, ratings
+from reelkit.queries import all_queries, clusters, moods
 from reelkit.queries.definitions import definition
 from tests import brute_force
-from tests.support import run_sql
+from tests.support import run_sql, run_together
+
+ON_SAMPLE_TABLES = (
+    "rating_prediction",
+    "approx_audience_sizes",
+    "mood_clustering",
+    "explorer_clustering",
+    "k_sweep_scores",
+    "cluster_playlists",
+    "cluster_composition",
+    "score_new_titles",
+    "embedding_clustering",
+)
 
 
 def defined(name, folder):
@@ -27,25 +39,29 @@ def assert_sound_clustering(result, vectors, ks):
     assert (occupied[brute_force.squared_distances(vectors, means).argmin(axis=1)] == labels).mean() >= 0.9
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_tables):
+    results = run_together(spark, {name: all_queries()[name] for name in ON_SAMPLE_TABLES}, sample_tables)
+    return lambda name: results[name].result().to_pandas()
+
+
 @pytest.fixture(scope="module")
 def features(sample_tables):
     return defined("build_features", sample_tables).pivot(index="item_id", columns="slot", values="feature")
 
 
 @pytest.fixture(scope="module")
-def clustered(spark, sample_tables):
-    return clusters.mood_clustering(spark, sample_tables).toPandas().sort_values("item_id")
+def clustered(result_of):
+    return result_of("mood_clustering").sort_values("item_id")
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, sample_tables):
-    return clusters.explorer_clustering(spark, sample_tables).toPandas().sort_values("item_id")
+def predictions(result_of):
+    return result_of("explorer_clustering").sort_values("item_id")
 
 
-def test_both_clusterings_are_sound_and_are_the_best_of_their_sweeps(
-    spark, sample_tables, features, clustered, predictions
-):
-    scores = clusters.k_sweep_scores(spark, sample_tables).toPandas()
+def test_both_clusterings_are_sound_and_are_the_best_of_their_sweeps(result_of, features, clustered, predictions):
+    scores = result_of("k_sweep_scores")
     assert (scores.cost < (features.to_numpy() ** 2).sum()).all()
     for preset, result, ks in (("playlist", clustered, range(3, 9)), ("explorer", predictions, range(6, 11))):
         assert list(result.item_id) == list(features.index)
@@ -55,18 +71,18 @@ def test_both_clusterings_are_sound_and_are_the_best_of_their_sweeps(
         assert sweep.silhouette.max() == pytest.approx(result.silhouette.iloc[0])
 
 
-def test_cluster_playlists_rank_the_clusters_of_a_rerun(spark, sample_tables, clustered):
+def test_cluster_playlists_rank_the_clusters_of_a_rerun(result_of, clustered):
     ranked = clustered.sort_values(
         ["compound", "release_year", "nf_title", "item_id"], ascending=[False, False, True, True]
     )
     groups = ranked.groupby("cluster").item_id
     expected = {row for row in zip(ranked.item_id, groups.cumcount() + 1, groups.transform("size")) if row[1] <= 50}
-    playlists = clusters.cluster_playlists(spark, sample_tables).select("item_id", "rank_in_cluster", "cluster_size")
-    assert set(map(tuple, playlists.collect())) == expected
+    playlists = result_of("cluster_playlists")
+    assert set(zip(playlists.item_id, playlists.rank_in_cluster, playlists.cluster_size)) == expected
 
 
-def test_cluster_composition_adds_up(spark, sample_tables, clustered):
-    parts = clusters.cluster_composition(spark, sample_tables).toPandas()
+def test_cluster_composition_adds_up(result_of, clustered):
+    parts = result_of("cluster_composition")
     assert parts.groupby(["cluster", "mood"]).n_titles.sum().to_dict() == Counter(
         zip(clustered.cluster, clustered.mood)
     )
@@ -81,8 +97,8 @@ def test_verification_reports_the_stored_predictions(spark, sample_tables, predi
     assert "main_cat" in caplog.text and min(predictions.nf_title) in caplog.text
 
 
-def test_new_titles_go_to_the_nearest_stored_centre(spark, sample_tables, features, clustered):
-    scored = clusters.score_new_titles(spark, sample_tables).toPandas()
+def test_new_titles_go_to_the_nearest_stored_centre(result_of, sample_tables, features, clustered):
+    scored = result_of("score_new_titles")
     centres = np.array(scored.drop_duplicates("cluster").centre.tolist())
     new = defined("encoded_new_titles", sample_tables).pivot(index="row_id", columns="slot", values="feature")
     nearest = brute_force.squared_distances(new.to_numpy(), centres).min(axis=1)
@@ -102,9 +118,9 @@ def test_warm_start_from_ragged_centres(spark, awkward_tables):
     assert list(result.sq_distance) == pytest.approx(distances.min(axis=1))
 
 
-def test_embedding_clustering_is_sound(spark, sample_tables):
+def test_embedding_clustering_is_sound(result_of, sample_tables):
     embeddings = pq.read_table(f"{sample_tables}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
-    result = clusters.embedding_clustering(spark, sample_tables).toPandas().sort_values("vec_id")
+    result = result_of("embedding_clustering").sort_values("vec_id")
     assert_sound_clustering(result, np.array(embeddings), range(6, 11))
 
 
@@ -120,16 +136,14 @@ def test_quantiles_are_scores_at_the_right_ranks(spark, awkward_tables):
         assert (scores < score).mean() <= (percent + 1) / 100 and (scores <= score).mean() >= (percent - 1) / 100
 
 
-def test_audience_estimates_are_close(spark, sample_tables):
+def test_audience_estimates_are_close(result_of, sample_tables):
     exact = defined("exact_audience_sizes", sample_tables).set_index(["mood", "period"]).n_users.to_dict()
-    estimates = {
-        (mood, period): n for mood, period, n in audience.approx_audience_sizes(spark, sample_tables).collect()
-    }
+    estimates = result_of("approx_audience_sizes").set_index(["mood", "period"]).n_users.to_dict()
     assert estimates == pytest.approx(exact, rel=0.03, abs=1)
 
 
-def test_predictions_beat_the_movie_means(spark, sample_tables):
-    predicted = ratings.rating_prediction(spark, sample_tables).toPandas()
+def test_predictions_beat_the_movie_means(result_of, sample_tables):
+    predicted = result_of("rating_prediction")
     marked = defined("latest_ratings", sample_tables).merge(predicted, how="left")
     training = marked[marked.predicted_rating.isna()]
     means = predicted.movie_id.map(training.groupby("movie_id").rating.mean()).fillna(training.rating.mean())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
-from reelkit.session import in_parallel
+from reelkit.session import concurrent_actions
 from reelkit.sources import filesystem
 from reelkit.sources.inputs import Inputs
 from reelkit.sources.scratch import scratch_scope
@@ -56,7 +57,7 @@ class Flow:
         return Flow(self.name, stages)
 
     def run(self, inputs: Inputs, warehouse: Warehouse, resume: bool = False) -> list[str]:
-        """Run the stages, independent ones together, and return the names of those that ran.
+        """Run each stage as soon as its tables are ready, and return the names of those that ran.
 
         With ``resume``, a stage is skipped if it committed all its tables during the interrupted run and
         after the tables it reads. A half-written table has no commit, so its stage runs again.
@@ -66,15 +67,21 @@ class Flow:
         if not resume:
             filesystem.touch(spark, marker)
         (started_at,) = filesystem.modification_times(spark, marker).values()
-        waiting, ran = list(self.stages), []
-        while waiting:
-            outstanding = {table for stage in waiting for table in stage.writes}
-            ready = [stage for stage in waiting if outstanding.isdisjoint(stage.reads)]
-            due = [stage for stage in ready if not (resume and _is_finished(stage, warehouse, started_at))]
-            in_parallel(spark, (partial(stage.run, inputs, warehouse) for stage in due))
-            ran += [stage.name for stage in due]
-            waiting = [stage for stage in waiting if stage not in ready]
-        return ran
+
+        def run_if_due(stage: Stage, predecessors: list[Future]) -> bool:
+            for predecessor in predecessors:
+                predecessor.result()
+            is_due = not (resume and _is_finished(stage, warehouse, started_at))
+            if is_due:
+                stage.run(inputs, warehouse)
+            return is_due
+
+        runs: list[tuple[Stage, Future[bool]]] = []
+        with concurrent_actions(spark, len(self.stages)) as start:
+            for stage in self.stages:
+                predecessors = [run for earlier, run in runs if set(earlier.writes).intersection(stage.reads)]
+                runs.append((stage, start(partial(run_if_due, stage, predecessors))))
+        return [stage.name for stage, run in runs if run.result()]
 
 
 def _is_finished(stage: Stage, warehouse: Warehouse, started_at: int) -> bool:

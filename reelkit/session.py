@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,12 +40,20 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+@contextmanager
+def concurrent_actions(spark: SparkSession, at_most: int) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """A function that starts a Spark action in the background, in the caller's job group and scratch scope.
+
+    Leaving the block waits for all of them.
+    """
+    with ThreadPoolExecutor(max(at_most, 1)) as pool:
+        # One wrapper per action: threads that shared a wrapper would share, and overwrite, their job properties.
+        yield lambda action: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so that a small one does not leave the cluster idle."""
+    """Run independent Spark actions together, so that a small one does not leave the cluster idle."""
     actions = list(actions)
-    if len(actions) < 2:
-        return [action() for action in actions]
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
+    with concurrent_actions(spark, len(actions)) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

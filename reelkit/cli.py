@@ -19,7 +19,7 @@ from reelkit.plans.playlists import playlists_flow, verify_predictions
 from reelkit.plans.ratings import RATINGS_FLOW, quarantine_ratings, read_nf_titles, row_counts
 from reelkit.queries import all_queries
 from reelkit.session import build_session
-from reelkit.sources.files import FileLayout, RawFiles, read_header_csv
+from reelkit.sources.files import FileLayout, RawFiles, read_header_csv, stable_splits
 from reelkit.sources.scratch import materialize
 from reelkit.sources.warehouse import Warehouse
 from reelkit.streaming import catalog as catalog_streams
@@ -48,7 +48,8 @@ class Commands:
 
     def check(self) -> None:
         """Set invalid ratings aside, and audit the blocks of the NF rating files."""
-        lines = materialize(blocks.number_lines(self._inputs.nf_rating_lines()))
+        with stable_splits(self.spark):
+            lines = materialize(blocks.number_lines(self._inputs.nf_rating_lines()))
         quarantine_ratings(self._inputs.ml_ratings(), lines, self._warehouse)
         self._warehouse.replace(tables.BLOCK_AUDIT, blocks.audit_blocks(lines, read_nf_titles(self._inputs)))
         _show(self._warehouse.read(tables.QUARANTINE).groupBy("source", "reason").count().orderBy("source", "reason"))

@@ -12,7 +12,7 @@ from reelkit.functions.moods import MOODS, collect_mood_set, has_mood, moods_in
 from reelkit.functions.times import utc_month, utc_year
 from reelkit.operators.frames import drop_incomplete, evaluate_once, reusable
 from reelkit.operators.joins import join_lookup
-from reelkit.operators.linkage import PAIR
+from reelkit.operators.linkage import MATCH_GROUP, PAIR, catalog_entries, match_groups, ml_entries
 from reelkit.operators.ordering import leaderboards
 from reelkit.operators.playlists import MOOD_PLAYLIST_LENGTH
 from reelkit.operators.ratings import USER, ml_events, nf_events
@@ -25,10 +25,12 @@ EVERYTHING = "all"
 _SKETCH_PRECISION = 15
 
 
-def movie_moods(scored: DataFrame, links: DataFrame) -> DataFrame:
+def movie_moods(scored: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """``(movie_id, moods)``: the mood set of every ML movie that is linked to a described title."""
-    linked = links.select("item_id", "movie_id").join(scored.select("item_id", "mood"), "item_id")
-    return linked.groupBy("movie_id").agg(collect_mood_set("mood").alias("moods"))
+    entries = materialize_all(catalog_entries(scored, "mood").drop("nf_title"), ml_entries(ml_movies).drop("title"))
+    titles, movies = match_groups(*entries, "item_id")
+    group_moods = titles.groupBy(MATCH_GROUP).agg(collect_mood_set("mood").alias("moods"))
+    return join_lookup(movies, group_moods, MATCH_GROUP).groupBy("movie_id").agg(F.bit_or("moods").alias("moods"))
 
 
 def pairs_with_moods(bridge: DataFrame, moods: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.operators.joins import join_lookup
-from reelkit.sources.scratch import materialize
+from reelkit.operators.linkage import catalog_entries, ml_entries, nf_entries, spanning_links
+from reelkit.sources.scratch import materialize, materialize_all
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,16 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def title_groups(bridge: DataFrame, catalog_links: DataFrame) -> DataFrame:
+def title_groups(nf_titles: DataFrame, ml_movies: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(source, title_id, group_id, group_size)`` for every linked entry of the three catalogs.
 
     Every pair has an ML movie at one end, so only ML movies that share an entry need to be connected.
     """
-    pairs = materialize(
-        bridge.selectExpr("'nf' AS source", "nf_movie_id AS title_id", "movie_id").unionByName(
-            catalog_links.selectExpr("'catalog' AS source", "item_id AS title_id", "movie_id")
-        )
+    nf, ml, described = materialize_all(
+        nf_entries(nf_titles).drop("nf_title"),
+        ml_entries(ml_movies).drop("title"),
+        catalog_entries(catalog).drop("nf_title"),
     )
+
+    def links(source: str, entries: DataFrame, key: str) -> DataFrame:
+        return spanning_links(entries, ml, key).selectExpr(f"'{source}' AS source", f"{key} AS title_id", "movie_id")
+
+    pairs = materialize(links("nf", nf, "nf_movie_id").union(links("catalog", described, "item_id")))
     anchors = pairs.groupBy("title_id", "source").agg(F.min("movie_id").alias("node"))
     edges = join_lookup(pairs, anchors, ["title_id", "source"]).selectExpr("movie_id AS a", "node AS b")
     movies = pairs.selectExpr("'ml' AS source", "movie_id AS title_id", "movie_id AS node").distinct()

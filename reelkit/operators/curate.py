@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.categories import split_genres
 from reelkit.functions.parsing import empty_to_null, repair_epoch, to_integer, to_number
+from reelkit.operators.frames import drop_incomplete
 
 # How each numeric field is read. The field profile uses the same rules.
 RATING_READERS = {"user_id": to_integer, "movie_id": to_integer, "rating": to_number, "epoch_s": to_integer}
@@ -49,13 +50,9 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
 
     Lines without three pieces and an id are dropped: they are the tails of titles that spilled over.
     """
-    return (
-        lines.selectExpr("split(raw_line, ',', 3) AS pieces")
-        .select(
-            to_integer("get(pieces, 0)").alias("nf_movie_id"),
-            F.expr(r"if(get(pieces, 1) RLIKE r'\A[0-9]+\z', try_cast(pieces[1] AS int), NULL) AS nf_release_year"),
-            F.expr("get(pieces, 2) AS nf_title_raw"),
-        )
-        .where("nf_movie_id IS NOT NULL AND nf_title_raw IS NOT NULL")
-        .withColumn("nf_title", F.trim("nf_title_raw"))
+    fields = lines.selectExpr("split(raw_line, ',', 3) AS pieces").select(
+        to_integer("get(pieces, 0)").alias("nf_movie_id"),
+        F.expr(r"if(get(pieces, 1) RLIKE r'\A[0-9]+\z', try_cast(pieces[1] AS int), NULL) AS nf_release_year"),
+        F.expr("get(pieces, 2) AS nf_title_raw"),
     )
+    return drop_incomplete(fields, ["nf_movie_id", "nf_title_raw"]).withColumn("nf_title", F.trim("nf_title_raw"))

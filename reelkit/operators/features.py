@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
 from reelkit.functions.vectors import assemble, cyclic_year, one_hot, standardize
-from reelkit.operators.frames import collect_bounded, small_frame
+from reelkit.operators.frames import collect_bounded, evaluate_once, small_frame
 
 NUMERIC_SLOTS = dict(zip(("compound", "year_sin", "year_cos"), ("compound", *cyclic_year("release_year"))))
 MAX_SLOTS = 1_000
@@ -82,8 +82,8 @@ class FeatureModel:
     def flatten(self, encoded: DataFrame) -> DataFrame:
         """One row per title and slot, with ``slot``, ``slot_name`` and ``feature`` in place of the vector."""
         names = constant([slot.slot_name for slot in self.slots], "array<string>")
-        slots = encoded.select("*", F.posexplode("features").alias("slot", "feature")).drop("features")
-        return slots.withColumn("slot_name", F.expr(f"{names}[slot]"))
+        slots = evaluate_once(encoded, ["features"]).selectExpr("*", "posexplode(features) AS (slot, feature)")
+        return slots.drop("features").withColumn("slot_name", F.expr(f"{names}[slot]"))
 
 
 def _indicator_moments(ones: int, total: int) -> tuple[float, float]:

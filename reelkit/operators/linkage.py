@@ -2,6 +2,9 @@
 
 An entry that has a partner of equal title and year (a strict match) gets only those partners. Any other
 entry falls back to every ML movie of equal title. Links are therefore many-to-many.
+
+A title that is common on both sides has very many pairs. Only the jobs that return pairs list them;
+the others work on match groups, in which every entry is linked to every movie.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from reelkit.operators.joins import join_lookup
 from reelkit.sources.scratch import materialize_all
 
 PAIR = ["nf_movie_id", "movie_id"]
+MATCH_GROUP = ["title_key", "year", "tier"]
 STRICT, FALLBACK = "strict", "fallback"
 
 _MIN_TASK_BYTES = 512 << 10
@@ -35,18 +39,20 @@ def ml_entries(ml_movies: DataFrame, key: TitleKey = canonical_title) -> DataFra
     return _entries(ml_movies, "movie_id", "title", trailing_year("title"), key)
 
 
-def catalog_entries(catalog: DataFrame) -> DataFrame:
-    """The matchable entries of the described catalog, as ``(item_id, title_key, year, nf_title)``."""
-    return _entries(catalog, "item_id", "nf_title", F.col("release_year"), canonical_title)
+def catalog_entries(catalog: DataFrame, *carried: str) -> DataFrame:
+    """The matchable entries of the described catalog, as ``(item_id, title_key, year, *carried, nf_title)``."""
+    return _entries(catalog, "item_id", "nf_title", F.col("release_year"), canonical_title, *carried)
 
 
-def _entries(rows: DataFrame, id_column: str, title: str, year: Column, key: TitleKey) -> DataFrame:
+def _entries(rows: DataFrame, id_column: str, title: str, year: Column, key: TitleKey, *carried: str) -> DataFrame:
     """One row per id, key and year, so that copies of an entry never multiply in a join."""
-    rows = fill_cores(rows, _MIN_TASK_BYTES)
-    keyed = evaluate_once(rows.select(id_column, key(title).alias("title_key"), year.alias("year"), title))
+    keyed = fill_cores(rows, _MIN_TASK_BYTES).select(
+        id_column, key(title).alias("title_key"), year.alias("year"), *carried, title
+    )
     return (
-        keyed.where(f"{id_column} IS NOT NULL AND title_key <> ''")
-        .groupBy(id_column, "title_key", "year")
+        evaluate_once(keyed)
+        .where(f"{id_column} IS NOT NULL AND title_key <> ''")
+        .groupBy(id_column, "title_key", "year", *carried)
         .agg(F.min(title).alias(title))
     )
 
@@ -69,15 +75,37 @@ def match_fallback(entries: DataFrame, movies: DataFrame) -> DataFrame:
 
 def link(entries: DataFrame, movies: DataFrame, id_column: str) -> DataFrame:
     """Both tiers of matches, each row with its ``tier`` and the ML side's year as ``ml_year``."""
-    return _both_tiers(*materialize_all(entries, movies), id_column)
+    entries, movies = materialize_all(entries, movies)
+    strict = match_strict(entries, movies)
+    return union_tiers(strict, match_fallback(without_strict_match(entries, movies, id_column), movies))
 
 
-def _both_tiers(entries: DataFrame, movies: DataFrame, id_column: str) -> DataFrame:
-    strict = match_strict(entries, movies)
-    fallback = match_fallback(without_strict_match(entries, movies, id_column), movies)
+def union_tiers(strict: DataFrame, fallback: DataFrame) -> DataFrame:
+    """The rows of both tiers, each with the name of its ``tier``."""
     return strict.withColumn("tier", F.lit(STRICT)).unionByName(fallback.withColumn("tier", F.lit(FALLBACK)))
 
 
+def match_groups(entries: DataFrame, movies: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of two stored entry tables, such that rows are linked exactly if equal in ``MATCH_GROUP``."""
+    falling_back = without_strict_match(entries, movies, id_column)
+    any_year = {"year": F.lit(0)}
+    return union_tiers(entries, falling_back.withColumns(any_year)), union_tiers(movies, movies.withColumns(any_year))
+
+
+def spanning_links(entries: DataFrame, movies: DataFrame, id_column: str) -> DataFrame:
+    """Just enough ``(id, movie_id)`` links between two stored entry tables to connect what all links connect.
+
+    In each match group, every entry is linked to the smallest movie, and every movie to the smallest entry.
+    """
+    entries, movies = match_groups(entries, movies, id_column)
+
+    def to_smallest(members: DataFrame, others: DataFrame, other_id: str) -> DataFrame:
+        smallest = others.groupBy(MATCH_GROUP).agg(F.min(other_id).alias(other_id))
+        return join_lookup(members, smallest, MATCH_GROUP).select(id_column, "movie_id")
+
+    return to_smallest(entries, movies, "movie_id").union(to_smallest(movies, entries, id_column))
+
+
 def bridge_titles(nf_titles: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """The bridge between the NF and ML catalogs: one row per linked pair, with the evidence for it."""
     return keep_preferred(link(nf_entries(nf_titles), ml_entries(ml_movies), "nf_movie_id"))
@@ -167,7 +195,7 @@ def unmatched_titles(
     Everything known about a movie is stated as rows of facts, and one aggregation counts them all.
     """
     nf, ml = materialize_all(nf_entries(nf_titles).drop("nf_title"), ml_entries(ml_movies).drop("title"))
-    pairs = _both_tiers(nf, ml, "nf_movie_id")
+    pairs = spanning_links(nf, ml, "nf_movie_id")
 
     def facts(source: str, key: str, **rows_by_fact: DataFrame) -> list[DataFrame]:
         return [

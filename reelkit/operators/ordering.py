@@ -87,7 +87,7 @@ def forward_fill_scan(df: DataFrame, column: str, group: str, chunk: str, order:
             yield batch.set_column(batch.schema.get_field_index(column), column, pa.concat_arrays(runs))
 
     carried = _carried_over(df, column, group, chunk, order).withColumnRenamed(column, "_carried")
-    filled = join_lookup(df.mapInArrow(fill_chunks, df.schema), carried, [chunk, group], "left")
+    filled = _join_chunks(df.mapInArrow(fill_chunks, df.schema), carried, group, chunk)
     return filled.withColumn(column, F.coalesce(column, "_carried")).select(df.columns)
 
 
@@ -104,4 +104,11 @@ def number_within(df: DataFrame, group: str, chunk: str, order: str) -> DataFram
     up_to_chunk = F.sum("count").over(Window.partitionBy(group).orderBy(chunk))
     offsets = df.groupBy(group, chunk).count().select(group, chunk, (up_to_chunk - F.col("count")).alias("_offset"))
     in_chunk = F.row_number().over(Window.partitionBy(group, chunk).orderBy(order))
-    return df.join(offsets, [group, chunk]).withColumn(order, F.col("_offset") + in_chunk).select(df.columns)
+    numbered = _join_chunks(df.withColumn(order, in_chunk), offsets, group, chunk)
+    return numbered.withColumn(order, F.col("_offset") + F.col(order)).select(df.columns)
+
+
+def _join_chunks(rows: DataFrame, per_chunk: DataFrame, group: str, chunk: str) -> DataFrame:
+    """Join what an earlier scan found out about each chunk, and fail if that scan was cut into other chunks."""
+    joined = join_lookup(rows, per_chunk.withColumn("_seen", F.lit(True)), [chunk, group], "left")
+    return joined.where("coalesce(_seen, raise_error('Two scans split the input differently; use stable_splits'))")

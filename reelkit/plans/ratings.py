@@ -15,7 +15,7 @@ from reelkit.operators.blocks import parse_block_ratings
 from reelkit.operators.linkage import bridge_titles
 from reelkit.operators.ratings import source_counts, unify_ratings
 from reelkit.plans.flow import Flow, Stage
-from reelkit.sources.files import FileLayout, RawFiles, first_available
+from reelkit.sources.files import FileLayout, RawFiles, first_available, stable_splits
 from reelkit.sources.inputs import Inputs
 from reelkit.sources.scratch import materialize, scratch_scope
 from reelkit.sources.warehouse import Warehouse
@@ -58,7 +58,8 @@ def read_nf_ratings(inputs: Inputs) -> DataFrame:
 
 def ingest_nf_ratings(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the NF ratings, each with the movie of the header above it."""
-    warehouse.replace(tables.NF_RATINGS, read_nf_ratings(inputs))
+    with stable_splits(warehouse.spark):
+        warehouse.replace(tables.NF_RATINGS, read_nf_ratings(inputs))
 
 
 def link_catalogs(_: Inputs, warehouse: Warehouse) -> None:

@@ -50,4 +50,5 @@ def catalog_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_groups(spark: SparkSession, folder: str) -> DataFrame:
     """One common id for all entries of the three catalogs that are linked, directly or through others."""
-    return components.title_groups(*Workspace(spark, folder).views("bridge", "catalog_links"))
+    data = Workspace(spark, folder)
+    return components.title_groups(data.nf_titles, data.ml_movies, data.catalog)

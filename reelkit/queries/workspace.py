@@ -104,7 +104,7 @@ class Workspace:
     @cached_property
     def movie_moods(self) -> DataFrame:
         """The mood set of every linked ML movie, stored."""
-        return materialize(audience.movie_moods(*self.views("scored", "catalog_links")))
+        return materialize(audience.movie_moods(self.scored, self.ml_movies))
 
     @cached_property
     def mood_pairs(self) -> DataFrame:

@@ -32,6 +32,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Defaults for whatever is planned inside the block. Settings that the session already has are kept."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster that differs in ``settings``, for a job that must not disturb the caller's."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkit import schemas
 from reelkit.functions.parsing import to_integer
+from reelkit.session import default_settings
 from reelkit.sources import filesystem
 
 LEGACY_ENCODING = "ISO-8859-1"
@@ -84,10 +86,18 @@ def in_scan_order(lines: DataFrame) -> DataFrame:
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files in parallel as ``(file_name, chunk, position, raw_line)``, which sorts into file order."""
+    """Read text files in parallel as ``(file_name, chunk, position, raw_line)``, which sorts into file order.
+
+    A chunk is a split, so a job that scans the result more than once should run under ``stable_splits``.
+    """
     return in_scan_order(with_origin(spark.read.text(path, recursiveFileLookup=True)))
 
 
+def stable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut files at the same places in every scan inside the block, even as executors come and go."""
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
 def first_available(*readers: Callable[[], DataFrame]) -> DataFrame:
     """Use the first reader whose files exist. Any other failure is a real one, and is raised as it is."""
     missing = []

@@ -11,9 +11,10 @@ from reelkit.operators import ratings
 from reelkit.operators.blocks import parse_block_ratings
 from reelkit.operators.curate import curate_ratings
 from reelkit.operators.frames import drop_incomplete
+from reelkit.session import default_settings
 from reelkit.sources.files import in_scan_order
 from reelkit.sources.warehouse import Warehouse
-from reelkit.streaming.runner import Inbox, append_to, maintain, query_settings
+from reelkit.streaming.runner import Inbox, append_to, maintain
 
 # State on disk, checkpointed as a log of changes: a batch costs what it adds, not what is remembered.
 _LARGE_STATE = {
@@ -42,7 +43,7 @@ def maintain_monthly_ratings(inbox: Inbox, warehouse: Warehouse, multi_line: boo
     """
     table = tables.MONTHLY_RATINGS
     months = ratings.monthly_ratings(curate_ratings(inbox.csv(warehouse.spark, schemas.ML_RATINGS, multi_line)))
-    with query_settings(warehouse.spark, _LARGE_STATE):
+    with default_settings(warehouse.spark, _LARGE_STATE):
         return maintain(table, months, inbox, warehouse, lambda updated, _: warehouse.merge(table, updated))
 
 

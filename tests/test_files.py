@@ -93,6 +93,14 @@ def test_a_header_owns_the_lines_below_it_in_its_own_file(spark, tmp_path):
     ]
 
 
+def test_scans_that_are_split_differently_fail_instead_of_losing_headers(spark, tmp_path, set_conf, no_broadcast):
+    inputs = RawFiles(spark, write_files(tmp_path, {"nf/rating_blocks_1.txt": "1:\n" + "5,3,2004-01-02\n" * 100}))
+    ratings = read_nf_ratings(inputs)
+    set_conf("spark.sql.files.maxPartitionBytes", 700)
+    with pytest.raises(Exception, match="split the input differently"):
+        ratings.collect()
+
+
 @pytest.mark.parametrize("split_bytes", [700, 1 << 20])
 def test_blocks_and_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, set_conf, split_bytes):
     random, files, expected = Random(1), {}, []

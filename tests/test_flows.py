@@ -58,11 +58,12 @@ def run(spark, exports, warehouse, capsys):
     return command
 
 
-def test_resuming_skips_only_what_the_interrupted_run_finished(spark, warehouse):
+@pytest.mark.parametrize("failing, unfinished", [(ASIDE, ["aside"]), (FIRST, ["first", "second"])])
+def test_resuming_skips_only_what_the_interrupted_run_finished(spark, warehouse, failing, unfinished):
     assert toy_flow(spark).run(None, warehouse, resume=True) == ["first", "aside", "second"]
     with pytest.raises(RuntimeError, match="stopped"):
-        toy_flow(spark, failing=ASIDE).run(None, warehouse)
-    assert toy_flow(spark).run(None, warehouse, resume=True) == ["aside", "second"]
+        toy_flow(spark, failing).run(None, warehouse)
+    assert toy_flow(spark).run(None, warehouse, resume=True) == unfinished
     assert toy_flow(spark).run(None, warehouse, resume=True) == []
 
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from reelkit.operators import fuzzy, linkage
-from reelkit.operators.components import connected_components
+from reelkit.operators.components import connected_components, title_groups
 from reelkit.operators.ratings import unify_ratings
 from tests.support import arrow_table, frame, rows_of
 
@@ -74,6 +74,16 @@ def test_near_titles_finds_exactly_what_comparing_all_pairs_does(spark, crowded_
     assert rows_of(found) == sorted(expected)
 
 
+def test_a_title_shared_by_everything_is_grouped_without_listing_its_billions_of_pairs(spark):
+    ids = spark.range(50_000)
+    groups = title_groups(
+        ids.selectExpr("id AS nf_movie_id", "1995 AS nf_release_year", "'Harbor' AS nf_title"),
+        ids.selectExpr("id + 7 AS movie_id", "'Harbor (1995)' AS title"),
+        ids.selectExpr("id AS item_id", "int(NULL) AS release_year", "'The Harbor' AS nf_title"),
+    )
+    assert rows_of(groups.groupBy("group_id", "group_size").count()) == [(7, 150_000, 150_000)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     nodes = Random(5).sample(range(-500, 500), 400)
     chain, hub, cycle = nodes[:200], nodes[200:390], nodes[390:]

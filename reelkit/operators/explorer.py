@@ -43,7 +43,7 @@ def sort_catalog(base: DataFrame) -> DataFrame:
 
 
 def genre_facets(base: DataFrame) -> DataFrame:
-    """``(main_cat, list_rank, n_titles)``: the genre menu, in alphabetical order."""
+    """``(main_cat, list_rank, n_titles)``: the genre menu, in alphabetical order. Only the few totals are sorted."""
     sizes = base.groupBy("main_cat").agg(F.count("*").alias("n_titles"))
     return sizes.select("main_cat", F.row_number().over(Window.orderBy("main_cat")).alias("list_rank"), "n_titles")
 

@@ -62,6 +62,7 @@ def near_titles(probes: DataFrame, targets: DataFrame, crowded_above: int = CROW
 
 
 def _verified(probe_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
+    # The planner does not see how far the keys multiply the rows, and must not broadcast them.
     candidates = target_keys.join(probe_keys.withColumnRenamed("title_key", "probe_key").hint("merge"), ["key", "year"])
     distance = F.levenshtein("probe_key", "title_key", MAX_EDITS)
     return candidates.where(distance >= 0).select("year", "probe_key", "title_key", distance.alias("edit_distance"))

@@ -119,6 +119,7 @@ def _candidates(bounded: DataFrame, gaps: np.ndarray) -> DataFrame:
         searches = searches.withColumn(f"cell_{axis}", F.explode(touched))
         targets = targets.withColumn(f"cell_{axis}", _cell(f"other_{axis}"))
     distance = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES)
+    # The planner does not see how far the cells multiply the rows, and must not broadcast them.
     return (
         searches.join(targets.hint("merge"), [*(f"cell_{axis}" for axis in _AXES), "searched", "level"])
         .withColumn("sq_distance", F.expr(f"{distance} + gap"))

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Sequence
+from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
 from reelkit.operators.frames import estimated_bytes
-from reelkit.operators.joins import join_lookup
 from reelkit.sources.scratch import materialize
 
 # Spark keeps the row's number within its partition in the low 33 bits of a monotonically increasing id.
 _ROW_IN_PARTITION = (1 << 33) - 1
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _HEATS, _HEATS_ABOVE_BYTES = 256, 64 << 30
+# The chunked operators scan their input twice, and would go wrong silently if the scans disagreed.
+_OTHER_CHUNKS = "raise_error('Two scans split the input differently; read files under stable_splits')"
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -60,35 +59,25 @@ def forward_fill(df: DataFrame, column: str, group: str, chunk: str, order: str)
     parallel: each is led by one extra row that carries the last value of the chunks before it.
     """
     so_far = f"PARTITION BY {chunk}, {group} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    filled = {
+        column: F.expr(f"last({column}) IGNORE NULLS OVER ({so_far})"),
+        "_is_led": F.expr(f"first({order}) OVER ({so_far}) IS NULL"),
+    }
     return (
         df.unionByName(_carried_over(df, column, group, chunk, order), allowMissingColumns=True)
-        .withColumn(column, F.expr(f"last({column}) IGNORE NULLS OVER ({so_far})"))
-        .where(f"{order} IS NOT NULL")
+        .withColumns(filled)
+        .where(f"{order} IS NOT NULL AND if(_is_led, true, {_OTHER_CHUNKS})")
+        .drop("_is_led")
     )
 
 
-def forward_fill_scan(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:
-    """``forward_fill`` for rows straight from a file scan, where each chunk lies whole and in order in one task.
-
-    A window would shuffle and sort them all the same. Here they are filled where they lie, and only the
-    rows that open a chunk take their value from a join.
-    """
-
-    def fill_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_values = {}
-        for batch in filter(len, batches):
-            groups, chunks = batch[group], batch[chunk]
-            is_new = pc.or_(pc.not_equal(groups[1:], groups[:-1]), pc.not_equal(chunks[1:], chunks[:-1]))
-            runs = []
-            for start, stop in pairwise([0, *(pc.indices_nonzero(is_new).to_numpy() + 1).tolist(), len(batch)]):
-                key, values = (groups[start], chunks[start]), pc.fill_null_forward(batch[column][start:stop])
-                runs.append(values.fill_null(last_values[key]) if key in last_values else values)
-                last_values[key] = runs[-1][-1]
-            yield batch.set_column(batch.schema.get_field_index(column), column, pa.concat_arrays(runs))
-
-    carried = _carried_over(df, column, group, chunk, order).withColumnRenamed(column, "_carried")
-    filled = _join_chunks(df.mapInArrow(fill_chunks, df.schema), carried, group, chunk)
-    return filled.withColumn(column, F.coalesce(column, "_carried")).select(df.columns)
+def number_within(df: DataFrame, group: str, chunk: str, order: str) -> DataFrame:
+    """Replace ``order`` by each row's exact number in its group, from 1, numbering chunks in parallel."""
+    rows_before = f"sum(count) OVER (PARTITION BY {group} ORDER BY {chunk}) - count AS _offset"
+    offsets = df.groupBy(group, chunk).count().selectExpr(group, chunk, rows_before)
+    numbered = df.withColumn(order, F.row_number().over(Window.partitionBy(chunk, group).orderBy(order)))
+    number = F.expr(f"coalesce(_offset, {_OTHER_CHUNKS}) + {order}")
+    return numbered.join(offsets, [chunk, group], "left").withColumn(order, number).select(df.columns)
 
 
 def _carried_over(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:
@@ -97,18 +86,3 @@ def _carried_over(df: DataFrame, column: str, group: str, chunk: str, order: str
     earlier = f"PARTITION BY {group} ORDER BY {chunk} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     chunks = df.groupBy(group, chunk).agg(last_value)
     return chunks.withColumn(column, F.expr(f"last({column}) IGNORE NULLS OVER ({earlier})"))
-
-
-def number_within(df: DataFrame, group: str, chunk: str, order: str) -> DataFrame:
-    """Replace ``order`` by each row's exact number in its group, from 1, numbering chunks in parallel."""
-    up_to_chunk = F.sum("count").over(Window.partitionBy(group).orderBy(chunk))
-    offsets = df.groupBy(group, chunk).count().select(group, chunk, (up_to_chunk - F.col("count")).alias("_offset"))
-    in_chunk = F.row_number().over(Window.partitionBy(group, chunk).orderBy(order))
-    numbered = _join_chunks(df.withColumn(order, in_chunk), offsets, group, chunk)
-    return numbered.withColumn(order, F.col("_offset") + F.col(order)).select(df.columns)
-
-
-def _join_chunks(rows: DataFrame, per_chunk: DataFrame, group: str, chunk: str) -> DataFrame:
-    """Join what an earlier scan found out about each chunk, and fail if that scan was cut into other chunks."""
-    joined = join_lookup(rows, per_chunk.withColumn("_seen", F.lit(True)), [chunk, group], "left")
-    return joined.where("coalesce(_seen, raise_error('Two scans split the input differently; use stable_splits'))")

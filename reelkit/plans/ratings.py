@@ -53,7 +53,7 @@ def ingest_nf_titles(inputs: Inputs, warehouse: Warehouse) -> None:
 
 def read_nf_ratings(inputs: Inputs) -> DataFrame:
     """The NF ratings from their block files."""
-    return parse_block_ratings(inputs.nf_rating_lines(), inputs.lines_in_file_order)
+    return parse_block_ratings(inputs.nf_rating_lines())
 
 
 def ingest_nf_ratings(inputs: Inputs, warehouse: Warehouse) -> None:

@@ -27,6 +27,7 @@ def user_mood_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def personal_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """For every user, ten movies they have not rated from the playlist of their favourite mood."""
     data = Workspace(spark, folder)
+    data.score_once()
     mood_ratings, links = data.views("mood_ratings", "catalog_links")
     return audience.personal_playlists(mood_ratings, top_by_mood(data.scored), links)
 

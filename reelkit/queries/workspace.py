@@ -6,7 +6,6 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkit import tables
 from reelkit.operators import audience, catalog, curate, linkage, ratings
 from reelkit.operators.features import FeatureModel
 from reelkit.operators.lexicon import Lexicon
@@ -14,6 +13,7 @@ from reelkit.operators.sentiment import score_catalog
 from reelkit.plans.playlists import playlists_flow
 from reelkit.plans.ratings import RATINGS_FLOW, read_nf_ratings, read_nf_titles
 from reelkit.session import in_parallel
+from reelkit.sources.inputs import Inputs
 from reelkit.sources.landing import LandingTables
 from reelkit.sources.scratch import materialize, scratch_path
 from reelkit.sources.warehouse import Table, Warehouse
@@ -25,19 +25,21 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.landing = LandingTables(spark, folder)
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        """An initially empty warehouse in scratch space."""
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
-
-    def build(self, table: Table) -> DataFrame:
-        """Run the stages that lead to a table, and return it as stored."""
-        in_ratings_flow = table in (tables.BRIDGE, tables.UNIFIED_RATINGS)
-        flow = RATINGS_FLOW if in_ratings_flow else playlists_flow(self.landing)
-        flow.leading_to(table).run(self.landing, self.warehouse)
+        self.warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+
+    def build(self, table: Table, inputs: Inputs | None = None) -> DataFrame:
+        """Run the stages that lead to a table, on the landing tables or other inputs, and return it as stored."""
+        inputs = inputs or self.landing
+        flow = RATINGS_FLOW.leading_to(table)
+        if not flow.stages:
+            flow = playlists_flow(inputs).leading_to(table)
+        flow.run(inputs, self.warehouse)
         return self.warehouse.read(table)
 
+    def score_once(self) -> None:
+        """Store the scores, for a query in which several views would each read every description."""
+        self.scored = materialize(self.scored.drop("nf_description"))
+
     def views(self, *names: str) -> list[DataFrame]:
         """Several views by name, prepared side by side, since some compute their inputs as they are built."""
         return in_parallel(self.spark, (partial(getattr, self, name) for name in names))

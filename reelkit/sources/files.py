@@ -13,6 +13,7 @@ from reelkit import schemas
 from reelkit.functions.parsing import to_integer
 from reelkit.session import default_settings
 from reelkit.sources import filesystem
+from reelkit.sources.lexicons import read_word_list
 
 LEGACY_ENCODING = "ISO-8859-1"
 CSV_QUOTING = {"quote": '"', "escape": '"'}
@@ -29,6 +30,7 @@ class FileLayout:
     nf_titles_text: str = "nf/*titles*.txt"
     nf_ratings: str = "nf/rating_blocks*.txt"
     title_metadata: str = "metadata/*.csv"
+    # The pattern's ending gives the format: CSV, a Parquet table, or a .txt or .tsv word list.
     sentiment_lexicon: str = "lexicon/*.csv"
     # Rating files are by far the largest, and can be split among tasks only if no field holds a line break.
     ml_ratings_span_lines: bool = False
@@ -112,8 +114,6 @@ def first_available(*readers: Callable[[], DataFrame]) -> DataFrame:
 class RawFiles:
     """The inputs as delivered files. Each is taken from the first of ``folders`` that has it."""
 
-    lines_in_file_order = True
-
     def __init__(self, spark: SparkSession, folders: str | Sequence[str], layout: FileLayout | None = None) -> None:
         self.spark = spark
         self.folders = [folders] if isinstance(folders, str) else list(folders)
@@ -149,6 +149,8 @@ class RawFiles:
         path = self._locate(self.layout.sentiment_lexicon)
         if path.endswith(".parquet"):
             return self.spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
+        if path.endswith((".txt", ".tsv")):
+            return read_word_list(self.spark, path)
         return read_header_csv(self.spark, path, schemas.SENTIMENT_LEXICON)
 
     def _candidates(self, pattern: str) -> list[str]:

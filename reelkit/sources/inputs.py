@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame
 class Inputs(Protocol):
     """Untyped rows, from files or from landing tables. A missing input raises ``FileNotFoundError``."""
 
-    lines_in_file_order: bool
-    """Whether ``nf_rating_lines`` is a scan of the files themselves, so that each chunk is read in order."""
-
     def ml_ratings(self) -> DataFrame:
         """``(user_id, movie_id, rating, epoch_s)`` as text."""
 

@@ -16,8 +16,6 @@ _DELIVERY = "delivered_on date"
 class LandingTables:
     """A folder with one ``<name>.parquet`` per input. The ML tables also say when each row was delivered."""
 
-    lines_in_file_order = False
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")

@@ -51,7 +51,7 @@ def maintain_nf_totals(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Add the ratings of arriving NF block files to running totals per movie."""
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        add_to_totals(parse_block_ratings(in_scan_order(lines), in_file_order=True), batch_id, warehouse)
+        add_to_totals(parse_block_ratings(in_scan_order(lines)), batch_id, warehouse)
 
     return maintain(tables.NF_RATING_TOTALS, inbox.lines(warehouse.spark), inbox, warehouse, apply)
 

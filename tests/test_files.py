@@ -5,6 +5,7 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkit.operators import blocks, curate
 from reelkit.operators.catalog import catalog_from_metadata
@@ -75,6 +76,16 @@ def test_metadata_with_other_columns_is_read_by_name(spark, tmp_path):
     assert tuple(lantern) == (7, "Lantern", None, None, None)
 
 
+def test_a_published_word_list_becomes_a_lexicon(spark, tmp_path):
+    folder = write_files(tmp_path, {"words.txt": "# made up\nGood\t2\t0.5\t[1, 3]\ngood\t1\nno\t-1.2\n"})
+    lexicon = RawFiles(spark, folder, FileLayout(sentiment_lexicon="words.txt")).sentiment_lexicon()
+    assert rows_of(lexicon.where("valence IS NOT NULL OR token = 'very' OR modifier_kind IS NULL")) == [
+        ("good", 1.5, None),
+        ("no", -1.2, "negator"),
+        ("very", None, "booster"),
+    ]
+
+
 def test_a_header_owns_the_lines_below_it_in_its_own_file(spark, tmp_path):
     files = {
         "nf/rating_blocks_1.txt": (
@@ -93,12 +104,12 @@ def test_a_header_owns_the_lines_below_it_in_its_own_file(spark, tmp_path):
     ]
 
 
-def test_scans_that_are_split_differently_fail_instead_of_losing_headers(spark, tmp_path, set_conf, no_broadcast):
-    inputs = RawFiles(spark, write_files(tmp_path, {"nf/rating_blocks_1.txt": "1:\n" + "5,3,2004-01-02\n" * 100}))
-    ratings = read_nf_ratings(inputs)
-    set_conf("spark.sql.files.maxPartitionBytes", 700)
-    with pytest.raises(Exception, match="split the input differently"):
-        ratings.collect()
+def test_scans_that_are_split_differently_fail_instead_of_losing_headers(spark, tmp_path):
+    lines = RawFiles(spark, write_files(tmp_path, {"nf/rating_blocks_1.txt": "1:\n5,3,2004-01-02"})).nf_rating_lines()
+    never_the_same = F.expr("bigint(reflect('java.lang.System', 'nanoTime'))")
+    for operator in (blocks.parse_block_ratings, blocks.number_lines):
+        with pytest.raises(Exception, match="split the input differently"):
+            operator(lines.withColumn("chunk", never_the_same)).collect()
 
 
 @pytest.mark.parametrize("split_bytes", [700, 1 << 20])
@@ -116,7 +127,6 @@ def test_blocks_and_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp
     set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
     set_conf("spark.sql.files.openCostInBytes", 0)
     set_conf("spark.sql.files.minPartitionNum", 1)
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     inputs = RawFiles(spark, write_files(tmp_path, files))
     assert sorted(map(tuple, read_nf_ratings(inputs).collect()), key=str) == sorted(expected, key=str)
     numbered = blocks.owned_lines(blocks.number_lines(inputs.nf_rating_lines()))

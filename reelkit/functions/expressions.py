@@ -11,7 +11,8 @@ def let(result: str, /, **bindings: str) -> str:
     An array that is spelled out inside a lambda would be rebuilt for every element instead.
     """
     for name, value in reversed(bindings.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        # Not [0], which works out its type again for every row, in time exponential in the number of bindings.
+        result = f"element_at(transform(array({value}), {name} -> {result}), 1)"
     return result
 
 

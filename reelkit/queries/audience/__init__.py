@@ -41,4 +41,4 @@ def learned_mood_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many different users each mood reaches, per year and overall."""
     data = Workspace(spark, folder)
-    return audience.audience_sizes(data.ml_ratings, data.nf_ratings, data.mood_pairs)
+    return audience.audience_sizes(data.ml_ratings, *data.views("stored_nf_ratings", "mood_pairs"))

@@ -9,13 +9,15 @@ from reelkit.operators import explorer
 from reelkit.operators.catalog import dated, with_main_category
 from reelkit.plans.explorer import open_page
 from reelkit.queries.workspace import Workspace
+from reelkit.sources.scratch import materialize
 
 _TITLE = ("item_id", "nf_title", "main_cat", "release_year", "mood", "compound")
 
 
 def explorer_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalog for browsing, numbered in order of category, year and sentiment."""
-    return explorer.sort_catalog(_base(Workspace(spark, folder)))
+    # A range sort reads its input twice, so the scores are stored first.
+    return explorer.sort_catalog(materialize(_base(Workspace(spark, folder))))
 
 
 def explorer_default_page(spark: SparkSession, folder: str) -> DataFrame:

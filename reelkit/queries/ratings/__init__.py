@@ -20,7 +20,8 @@ def unified_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the number of unified ratings from each source, and their total."""
     data = Workspace(spark, folder)
-    return ratings.unify_ratings(data.ml_ratings, data.nf_ratings, data.bridge).agg(*ratings.source_counts())
+    unified = ratings.unify_ratings(data.ml_ratings, *data.views("stored_nf_ratings", "pairs"))
+    return unified.agg(*ratings.source_counts())
 
 
 def unify_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,11 @@ class Workspace:
     def nf_ratings(self) -> DataFrame:
         return read_nf_ratings(self.landing)
 
+    @cached_property
+    def stored_nf_ratings(self) -> DataFrame:
+        """For joins, which look for hot keys first and should not find the headers twice."""
+        return materialize(self.nf_ratings)
+
     @cached_property
     def bridge(self) -> DataFrame:
         return linkage.bridge_titles(self.nf_titles, self.ml_movies)
@@ -75,7 +80,7 @@ class Workspace:
 
     @cached_property
     def latest_ratings(self) -> DataFrame:
-        return ratings.latest_ratings(self.ml_ratings, self.nf_ratings, self.pairs)
+        return ratings.latest_ratings(self.ml_ratings, *self.views("stored_nf_ratings", "pairs"))
 
     @cached_property
     def opinions(self) -> DataFrame:
@@ -116,7 +121,7 @@ class Workspace:
     @cached_property
     def mood_ratings(self) -> DataFrame:
         """The latest ratings of the movies that have a mood, with their mood sets."""
-        return ratings.latest_ratings(self.ml_ratings, self.nf_ratings, self.mood_pairs)
+        return ratings.latest_ratings(self.ml_ratings, *self.views("stored_nf_ratings", "mood_pairs"))
 
     def fit_features(self) -> tuple[DataFrame, FeatureModel]:
         """The titles with their vectors, and the model behind those. Descriptions are scored only once."""

@@ -21,6 +21,11 @@ def constant(value: list | dict, data_type: str) -> str:
     return f"from_json({quoted(json.dumps(value, separators=(',', ':')))}, '{data_type}', map('mode', 'FAILFAST'))"
 
 
+def number(value: float) -> str:
+    """Any float as a double, to the last bit."""
+    return f"double('{float(value)!r}')"
+
+
 def quoted(text: str) -> str:
     """Any text as a string literal. Dollar signs are escaped too, or Spark would substitute ``${...}``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from reelkit.functions.expressions import quoted
+from reelkit.functions.expressions import number, quoted
 from reelkit.functions.parsing import is_finite
 
 YEAR_ORIGIN = 2000
@@ -24,7 +24,7 @@ def one_hot(label: str, labels: Sequence[str]) -> list[str]:
 
 def standardize(value: str, mean: float, stddev: float) -> str:
     """The z-score of a value; zero where the values never varied."""
-    return f"({value} - {mean!r}D) / {stddev!r}D" if stddev else "0D"
+    return f"({value} - {number(mean)}) / {number(stddev)}" if stddev else "0D"
 
 
 def assemble(values: Sequence[str]) -> str:

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.functions.expressions import number
 from reelkit.operators.frames import is_small
 from reelkit.operators.joins import Salting, join_lookup
 from reelkit.operators.ratings import HIGHEST_RATING, LOWEST_RATING, USER
-from reelkit.session import private_session
-from reelkit.sources.scratch import materialize, materialize_all
+from reelkit.session import in_session, private_session
+from reelkit.sources.scratch import materialize
 
 ITERATIONS = 10
 DAMPING = 5
@@ -38,7 +39,7 @@ class BiasModel:
         known = join_lookup(known, self.users.selectExpr(*USER, "bias AS habit"), USER, "left")
         return known.select(
             *pairs.columns,
-            on_rating_scale(f"{self.mean!r}D + zeroifnull(merit) + zeroifnull(habit)").alias("predicted_rating"),
+            on_rating_scale(f"{number(self.mean)} + zeroifnull(merit) + zeroifnull(habit)").alias("predicted_rating"),
             F.coalesce("avg_rating", F.lit(self.mean)).alias("movie_mean"),
         )
 
@@ -54,10 +55,11 @@ def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, damping: float
     ).first()
 
     def solve(biased: DataFrame, keys: Sequence[str]) -> DataFrame:
-        bias = F.expr(f"sum(rating - {mean!r}D - bias) / (count(*) + {damping!r}D) AS bias")
+        bias = F.expr(f"sum(rating - {number(mean)} - bias) / (count(*) + {number(damping)}) AS bias")
         return biased.groupBy(*keys).agg(*_volume(), bias)
 
-    movies = movies.selectExpr("*", f"n_ratings * (avg_rating - {mean!r}D) / (n_ratings + {damping!r}D) AS bias")
+    first_bias = f"n_ratings * (avg_rating - {number(mean)}) / (n_ratings + {number(damping)})"
+    movies = movies.withColumn("bias", F.expr(first_bias))
     if iterations > 1:
         movies = _alternate(ratings, movies, solve, iterations - 1, n_ratings)
     users = solve(join_lookup(ratings, movies.select(*_MOVIE, "bias"), _MOVIE), USER)
@@ -106,16 +108,15 @@ def _alternate(
         "spark.sql.codegen.useIdInClassName": "false",
     }
     pinned = private_session(spark, settings)
-    ratings, movies = materialize_all(ratings.select(*USER, *_MOVIE, "rating"), movies, into=pinned)
+    ratings, movies = in_session(ratings.select(*USER, *_MOVIE, "rating"), pinned), in_session(movies, pinned)
     with ExitStack() as caches:
         by_user = caches.enter_context(_laid_out(ratings, USER))
         by_movie = None if is_small(movies) else caches.enter_context(_laid_out(ratings, _MOVIE))
-        for done in range(1, iterations + 1):
+        for _ in range(iterations):
             merits = movies.select(*_MOVIE, "bias")
             biased = by_movie.join(merits) if by_movie else by_user.ratings.join(F.broadcast(merits), _MOVIE)
-            movies = solve(by_user.join(solve(biased, USER)), _MOVIE)
-            movies = materialize(movies, into=pinned if done < iterations else spark)
-    return movies
+            movies = materialize(solve(by_user.join(solve(biased, USER)), _MOVIE))
+    return in_session(movies, spark)
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,12 @@ STREAM_SLICES = 16
 
 @dataclass(frozen=True)
 class Salting:
-    """How many slices the rows of each join key are cut into. ``hot`` is indexed by the key's hash."""
+    """How many slices the rows of each join key are cut into.
 
-    keys: Sequence[str]
+    ``hot`` is indexed by the key's hash, which both sides take in the types that ``keys`` names.
+    """
+
+    keys: Mapping[str, str]
     hot: Mapping[int, int] = field(default_factory=dict)
     default: int = 1
 
@@ -33,14 +36,15 @@ class Salting:
         The sample only steers where rows go; a key it misses is still joined in full. A stream cannot be
         measured in advance, so all its keys are sliced alike.
         """
+        typed_keys = {key: facts.schema[key].dataType.simpleString() for key in keys}
         if facts.isStreaming:
-            return cls(keys, default=STREAM_SLICES)
+            return cls(typed_keys, default=STREAM_SLICES)
         all_slices = SLICES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = facts.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         total = counts.pop(None, 0)
         slices = {key: math.ceil(all_slices * count / total) for key, count in counts.items()}
-        return cls(keys, {key: count for key, count in slices.items() if count > SLICES_PER_PARTITION / 2})
+        return cls(typed_keys, {key: count for key, count in slices.items() if count > SLICES_PER_PARTITION / 2})
 
     @property
     def join_keys(self) -> list[str]:
@@ -72,7 +76,8 @@ class Salting:
     def _slices(self) -> Column:
         if not self.hot:
             return F.lit(self.default)
-        key = f"xxhash64({', '.join(self.keys)})"
+        typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in self.keys.items())
+        key = f"xxhash64({typed})"
         hashes, counts = (", ".join(map(str, values)) for values in (self.hot, self.hot.values()))
         slices = f"map_from_arrays(array({hashes}), array({counts}))[{key}]"
         return F.expr(f"if({key} IN ({hashes}), {slices}, {self.default})")

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.expressions import constant
+from reelkit.functions.expressions import constant, number
 from reelkit.functions.vectors import squared_distance
 from reelkit.operators.centres import Centres
 from reelkit.operators.frames import small_frame
@@ -162,7 +162,7 @@ def _seeding_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarra
     if not summaries:
         raise ValueError("Cannot cluster: there are no vectors")
     mean, spread = summaries[0].means[0], float(summaries[0].spreads[0])
-    remoteness = f"{squared_distance('vector', constant(mean.tolist(), 'array<double>'))} / {spread or 1.0!r}D"
+    remoteness = f"{squared_distance('vector', constant(mean.tolist(), 'array<double>'))} / {number(spread or 1.0)}"
     # Hashing in single precision ignores the last bits, which vary with the order of earlier sums.
     uniform = f"(pmod(xxhash64({seed}, CAST(vector AS array<float>)), {2**40}) + 1) / {2**40}"
     drawn = (

@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -53,6 +54,16 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan, to be run under the settings of another session on the same cluster."""
+    name = f"handover_{uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def concurrent_actions(spark: SparkSession, at_most: int) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
     """A function that starts a Spark action in the background, in the caller's job group and scratch scope.

@@ -34,6 +34,8 @@ class FileLayout:
     sentiment_lexicon: str = "lexicon/*.csv"
     # Rating files are by far the largest, and can be split among tasks only if no field holds a line break.
     ml_ratings_span_lines: bool = False
+    # By default the first line break of the title list decides, which misleads if it is inside a quoted title.
+    nf_titles_line_end: str | None = None
     # For a metadata export with other or more columns: its names for id, type, title, description, categories, year.
     title_metadata_columns: Sequence[str] | None = None
 
@@ -56,13 +58,15 @@ def read_metadata_csv(spark: SparkSession, path: str, columns: Sequence[str] | N
     return named.withColumn("item_id", F.coalesce(to_integer("item_id"), F.xxhash64("item_id")))
 
 
-def read_titles_csv(spark: SparkSession, path: str, encoding: str = LEGACY_ENCODING) -> DataFrame:
+def read_titles_csv(
+    spark: SparkSession, path: str, encoding: str = LEGACY_ENCODING, line_end: str | None = None
+) -> DataFrame:
     """The first three fields of every non-blank record of a headerless, quoted title list."""
     # Spark keeps the text of a record that has more or fewer than three fields, which shows the blank ones.
     records = (
         spark.read.schema(f"{schemas.NF_TITLE_FIELDS}, irregular string")
         .options(**CSV_QUOTING, multiLine=True, encoding=encoding, columnNameOfCorruptRecord="irregular")
-        .csv(path)
+        .csv(path, lineSep=line_end)
     )
     blank = F.col("irregular").rlike(r"\A\s*\z") & F.col("nf_movie_id").isNotNull()
     return records.where(~blank.eqNullSafe(True)).drop("irregular")
@@ -130,7 +134,8 @@ class RawFiles:
         return read_header_csv(self.spark, self._locate(self.layout.ml_tags), schemas.ML_TAGS)
 
     def nf_title_fields(self) -> DataFrame:
-        return read_titles_csv(self.spark, self._locate(self.layout.nf_titles_csv))
+        path = self._locate(self.layout.nf_titles_csv)
+        return read_titles_csv(self.spark, path, line_end=self.layout.nf_titles_line_end)
 
     def nf_title_lines(self) -> DataFrame:
         return read_titles_text(self.spark, self._locate(self.layout.nf_titles_text))

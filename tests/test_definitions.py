@@ -8,6 +8,7 @@ from reelkit.operators.ratings import monthly_ratings
 from reelkit.queries import all_queries
 from reelkit.queries.definitions import definition, definition_files
 from reelkit.queries.workspace import Workspace
+from tests.awkward import write_tables
 from tests.support import assert_same_table, run_sql, run_together
 
 VIEWS = {
@@ -52,6 +53,14 @@ def test_on_sample_tables(on_sample_tables, sample_tables, name):
     assert_as_defined(on_sample_tables[name], name, sample_tables)
 
 
+def test_on_empty_tables(spark, tmp_path):
+    folder = write_tables(tmp_path, empty=True)
+    totals = ("bridge_counts", "unify_reconciliation", "ingest_field_profile", "year_bounds", "explorer_kpis")
+    queries = {name: DEFINED[name] for name in (*totals, "silhouette_by_grouping", "build_features")}
+    for name, result in run_together(spark, queries, folder).items():
+        assert_same_table(result.result(), run_sql(definition(name), folder))
+
+
 def test_when_nothing_can_be_broadcast(spark, awkward_tables, no_broadcast):
     queries = {name: DEFINED[name] for name in ("latest_ratings", "nf_block_audit", "explorer_top_titles")}
     for name, result in run_together(spark, queries, awkward_tables).items():

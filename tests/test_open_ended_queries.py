@@ -13,7 +13,11 @@ from tests import brute_force
 from tests.support import run_sql, run_together
 
 ON_SAMPLE_TABLES = (
+    "learned_mood_recommendations",
+    "rating_bias_fit",
     "rating_prediction",
+    "similar_titles",
+    "full_rule_sentiment",
     "approx_audience_sizes",
     "mood_clustering",
     "explorer_clustering",
@@ -149,3 +153,32 @@ def test_predictions_beat_the_movie_means(result_of, sample_tables):
     means = predicted.movie_id.map(training.groupby("movie_id").rating.mean()).fillna(training.rating.mean())
     assert predicted.predicted_rating.between(0.5, 5).all()
     assert ((predicted.predicted_rating - predicted.rating) ** 2).mean() < ((means - predicted.rating) ** 2).mean()
+
+
+def test_adjusted_ratings_equal_the_direct_iteration(result_of, sample_tables):
+    latest = defined("latest_ratings", sample_tables)
+    rows = list(zip(zip(latest.source, latest.user_id), latest.movie_id, latest.rating))
+    adjusted = result_of("rating_bias_fit").set_index("movie_id").adjusted_rating
+    assert adjusted.to_dict() == pytest.approx(brute_force.adjusted_ratings(rows))
+
+
+def test_similar_titles_are_at_the_ten_smallest_distances(result_of, features):
+    distances = brute_force.squared_distances(features.to_numpy(), features.to_numpy())
+    found = result_of("similar_titles").pivot(index="item_id", columns="neighbour_rank", values="sq_distance")
+    np.testing.assert_allclose(found, np.sort(distances, axis=1)[:, 1:11], atol=1e-9)
+
+
+def test_every_user_is_offered_as_many_unrated_movies_of_each_mood_as_there_are_up_to_five(result_of, sample_tables):
+    rated = defined("latest_ratings", sample_tables)[["source", "user_id", "movie_id"]]
+    users = rated[["source", "user_id"]].drop_duplicates()
+    choices = users.merge(defined("movie_moods", sample_tables), how="cross").merge(rated, how="left", indicator="side")
+    unrated, offered = choices[choices.side == "left_only"], result_of("learned_mood_recommendations")
+    lists = ["source", "user_id", "mood"]
+    assert len(offered.merge(unrated)) == len(offered)
+    assert offered.groupby(lists).movie_id.nunique().to_dict() == unrated.groupby(lists).size().clip(upper=5).to_dict()
+
+
+def test_the_complete_rules_mostly_agree_with_the_basic_ones(result_of, sample_tables):
+    complete = result_of("full_rule_sentiment").set_index("item_id").compound.sort_index()
+    basic = defined("sentiment_scoring", sample_tables).set_index("item_id").compound.sort_index()
+    assert 0.75 < (complete == basic).mean() < 1

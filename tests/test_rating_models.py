@@ -47,7 +47,10 @@ def split(latest):
 
 @pytest.fixture(scope="module")
 def taste_model(split):
-    return recommend.fit_tastes(split[0], groups=4)
+    """Learned with the movie that everybody rates cut into parts."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(recommend, "_RATINGS_PER_PART", 100)
+        return recommend.fit_tastes(split[0], groups=4)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])

@@ -33,6 +33,11 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, no_broadcast, how):
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_salting_finds_a_hot_key_that_has_another_type_in_the_lookup(facts, lookup, no_broadcast):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    assert join_lookup(facts, narrow, "key").count() == facts.join(lookup, "key").count()
+
+
 def test_a_small_lookup_spares_the_facts_a_shuffle(facts, lookup):
     assert "hashpartitioning" not in plan_of(join_lookup(facts, lookup, "key"))
 

@@ -50,8 +50,9 @@ def tokenize_rich(text: str, phrases: Iterable[str], emoticons: Iterable[str]) -
         f"[{emoji}]",
         rf"{letter}(?:[^ {emoji}]*{letter})?",
     )
-    spaced = rf"replace(regexp_replace({text}, r'\p{{IsWhite_Space}}+', ' '), '’', {quoted(chr(39))})"
-    return f"regexp_extract_all({spaced}, {quoted('(?i)' + '|'.join(kinds))}, 0)"
+    apostrophe = quoted("'")
+    plain = rf"replace(regexp_replace({text}, r'\p{{IsWhite_Space}}+', ' '), '’', {apostrophe})"
+    return f"regexp_extract_all({plain}, {quoted('(?i)' + '|'.join(kinds))}, 0)"
 
 
 def lower_case(tokens: str) -> str:
@@ -103,9 +104,8 @@ def polarity_scores(text: str, tokens: str, lookup: str) -> Column:
     return F.expr(
         let(
             f"struct({_normalised('amplified')} AS compound, {shares})",
-            row=f"struct(coalesce({text}, '') AS text, coalesce({tokens}, array()) AS tokens)",
-            text="row.text",
-            tokens="row.tokens",
+            tokens=f"coalesce({tokens}, array())",
+            text=f"coalesce({text}, '')",
             words=lower_case("tokens"),
             mixed_case=f"text RLIKE {_LOWER_CASE}",
             listed=f"transform(words, word -> {lookup})",

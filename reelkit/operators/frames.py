@@ -13,7 +13,10 @@ _FULL_TASK_BYTES = 32 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The planner's size estimate: file sizes for a scan, and a generous upper bound after a join."""
+    """The planner's size figure: file sizes for a scan, and the product of both sides after a join.
+
+    It ignores how far an explode multiplies rows, so store such a result before relying on this.
+    """
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

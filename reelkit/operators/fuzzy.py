@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.linkage import PAIR, ml_entries, nf_entries, unbridged
+from reelkit.session import shuffle_partitions
 from reelkit.sources.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
 MIN_LENGTH = 10
 SEGMENTS = 5
-CROWDED_ABOVE = 32
+# A title of usual length has about this many deletion keys, so fewer partners are cheaper to compare directly.
+CROWDED_ABOVE = 256
 
 # By how much two edits can change the lengths of two damaged segments, as (first, second).
 _LENGTH_CHANGES = [(first, second) for first in (-1, 0, 1) for second in (-1, 0, 1)]
@@ -35,7 +37,7 @@ def fuzzy_title_matches(nf_titles: DataFrame, ml_movies: DataFrame, min_length:
         nf_entries(unbridged(nf_titles, ml_movies)).where(usable).drop("nf_title"),
         ml_entries(ml_movies).where(usable).drop("title"),
     )
-    near = near_titles(nf.select("year", "title_key").distinct(), ml.select("year", "title_key").distinct())
+    near = near_titles(nf, ml)
     return (
         near.join(nf.withColumnRenamed("title_key", "probe_key"), ["year", "probe_key"])
         .join(ml, ["year", "title_key"])
@@ -45,7 +47,7 @@ def fuzzy_title_matches(nf_titles: DataFrame, ml_movies: DataFrame, min_length:
 
 
 def near_titles(probes: DataFrame, targets: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """All ``(year, probe_key, title_key, edit_distance)`` within two edits, for distinct ``(year, title_key)`` rows.
+    """All ``(year, probe_key, title_key, edit_distance)`` within two edits, between rows of one ``year``.
 
     Titles are ASCII, and at least ``SEGMENTS`` characters long.
     """
@@ -55,7 +57,7 @@ def near_titles(probes: DataFrame, targets: DataFrame, crowded_above: int = CROW
         return _verified(probe_keys, target_keys).distinct()
 
     def deletion_keys(keys: DataFrame) -> DataFrame:
-        return _deletion_keys(join_lookup(keys, crowded, "key", "left_semi").drop("key").distinct())
+        return _deletion_keys(join_lookup(keys, crowded, "key", "left_semi"))
 
     sparse = _verified(join_lookup(probe_keys, crowded, "key", "left_anti"), target_keys)
     return sparse.unionByName(_verified(deletion_keys(probe_keys), deletion_keys(target_keys))).distinct()
@@ -68,6 +70,12 @@ def _verified(probe_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
     return candidates.where(distance >= 0).select("year", "probe_key", "title_key", distance.alias("edit_distance"))
 
 
+def _spread(titles: DataFrame) -> DataFrame:
+    """Each title once, over all partitions. Spark would merge those by their size before the keys multiply it."""
+    distinct = titles.select("year", "title_key").distinct()
+    return distinct.repartition(shuffle_partitions(titles.sparkSession), "title_key")
+
+
 def _segment_keys(titles: DataFrame, length_changes: list[tuple[int, int]]) -> DataFrame:
     """One key for every choice of two damaged segments, and of how their lengths differ from the target's."""
     # ``shift`` moves the segments between the two damaged ones, if there are any, and ``growth`` those after.
@@ -88,7 +96,8 @@ def _segment_keys(titles: DataFrame, length_changes: list[tuple[int, int]]) -> D
         intact("second + 1", str(SEGMENTS), "growth"),
     )
     return (
-        titles.selectExpr("*", f"inline(array({rows})) AS (first, second, shift, growth)")
+        _spread(titles)
+        .selectExpr("*", f"inline(array({rows})) AS (first, second, shift, growth)")
         .selectExpr("*", "octet_length(title_key) - growth AS size")
         .selectExpr("year", "title_key", f"xxhash64(year, size, first, second, {', '.join(parts)}) AS key")
     )
@@ -97,7 +106,7 @@ def _segment_keys(titles: DataFrame, length_changes: list[tuple[int, int]]) -> D
 def _deletion_keys(titles: DataFrame) -> DataFrame:
     """One key for every string that deleting up to two characters leaves."""
     rest, cut = F.col("rest"), F.col("cut")
-    variants = titles.withColumns({"rest": F.col("title_key"), "cut": F.lit(1)})
+    variants = _spread(titles).withColumns({"rest": F.col("title_key"), "cut": F.lit(1)})
     for _ in range(MAX_EDITS):
         # Cuts move rightwards only, and one past the end deletes nothing.
         variants = variants.withColumn("cut", F.explode(F.sequence(cut, F.length(rest) + 1)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.operators.frames import is_small, reusable
+from reelkit.session import shuffle_partitions
 
 SLICE = "_slice"
 SAMPLE_FRACTION = 0.01
@@ -39,7 +40,7 @@ class Salting:
         typed_keys = {key: facts.schema[key].dataType.simpleString() for key in keys}
         if facts.isStreaming:
             return cls(typed_keys, default=STREAM_SLICES)
-        all_slices = SLICES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
         sample = facts.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         total = counts.pop(None, 0)

@@ -14,7 +14,7 @@ from reelkit.functions.times import time_of_day, time_of_epoch, utc_month, utc_y
 from reelkit.operators.frames import drop_incomplete, reusable
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.linkage import PAIR, bridge_tier
-from reelkit.sources.scratch import materialize_all
+from reelkit.sources.scratch import materialize, materialize_all
 
 ML, NF = "ml", "nf"
 USER = ["user_id", "source"]
@@ -168,7 +168,8 @@ def source_agreement(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: DataF
 
 def genre_stats(ml_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """Ratings, exact distinct users and mean rating per ML genre and year."""
-    genres = ml_movies.select("movie_id", F.explode("genres_array").alias("genre")).where("genre <> ''").distinct()
+    listed = ml_movies.select("movie_id", F.explode_outer("genres_array").alias("genre"))
+    genres = materialize(listed.where("genre <> ''").distinct())
     ratings = drop_incomplete(ml_events(ml_ratings), ["rating", "event_ts"]).select(
         "movie_id", "user_id", "rating", utc_year("event_ts").alias("rating_year")
     )

@@ -46,31 +46,37 @@ class Workspace:
 
     @cached_property
     def ml_ratings(self) -> DataFrame:
+        """The typed ML ratings."""
         return curate.curate_ratings(self.landing.ml_ratings())
 
     @cached_property
     def ml_movies(self) -> DataFrame:
+        """The typed ML movies."""
         return curate.curate_movies(self.landing.ml_movies())
 
     @cached_property
     def ml_tags(self) -> DataFrame:
+        """The typed ML tags."""
         return curate.curate_tags(self.landing.ml_tags())
 
     @cached_property
     def nf_titles(self) -> DataFrame:
+        """The typed NF titles."""
         return read_nf_titles(self.landing)
 
     @cached_property
     def nf_ratings(self) -> DataFrame:
+        """The typed NF ratings, each with its movie."""
         return read_nf_ratings(self.landing)
 
     @cached_property
     def stored_nf_ratings(self) -> DataFrame:
-        """For joins, which look for hot keys first and should not find the headers twice."""
+        """The same, stored, for joins that read them once to find hot keys and once to join."""
         return materialize(self.nf_ratings)
 
     @cached_property
     def bridge(self) -> DataFrame:
+        """The links between NF and ML movies."""
         return linkage.bridge_titles(self.nf_titles, self.ml_movies)
 
     @cached_property
@@ -89,14 +95,17 @@ class Workspace:
 
     @cached_property
     def lexicon(self) -> Lexicon:
+        """The sentiment lexicon, ready for scoring."""
         return Lexicon(self.landing.sentiment_lexicon())
 
     @cached_property
     def catalog(self) -> DataFrame:
+        """The movies of the metadata export."""
         return catalog.catalog_from_metadata(self.landing.title_metadata())
 
     @cached_property
     def scored(self) -> DataFrame:
+        """The catalog with score and mood."""
         return score_catalog(self.catalog, self.lexicon)
 
     @cached_property
@@ -106,6 +115,7 @@ class Workspace:
 
     @cached_property
     def catalog_links(self) -> DataFrame:
+        """The links between the catalog and ML movies."""
         return linkage.catalog_links(self.catalog, self.ml_movies)
 
     @cached_property

@@ -116,7 +116,7 @@ def first_available(*readers: Callable[[], DataFrame]) -> DataFrame:
 
 
 class RawFiles:
-    """The inputs as delivered files. Each is taken from the first of ``folders`` that has it."""
+    """The ``Inputs`` of a flow as delivered files. Each is taken from the first of ``folders`` that has it."""
 
     def __init__(self, spark: SparkSession, folders: str | Sequence[str], layout: FileLayout | None = None) -> None:
         self.spark = spark

@@ -14,7 +14,14 @@ _DELIVERY = "delivered_on date"
 
 
 class LandingTables:
-    """A folder with one ``<name>.parquet`` per input. The ML tables also say when each row was delivered."""
+    """The ``Inputs`` of a flow as a folder with one ``<name>.parquet`` each, typed as in ``schemas``.
+
+    - ``ml_ratings``, ``ml_movies``, ``ml_tags``: the CSV fields as text, and the day ``delivered_on``.
+    - ``nf_titles_csv``, ``nf_titles_txt``, ``nf_rating_lines``: unparsed records, numbered within their files.
+    - ``title_metadata``, ``title_revisions``: the described catalog, and later versions of its rows.
+    - ``sentiment_lexicon``, ``start_centres``, ``explorer_requests``: small tables that the user supplies.
+    - ``embeddings``: ready-made ``(vec_id, embedding)`` vectors.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -24,7 +24,10 @@ _FULL, _CHANGES = "full", "changes"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's folder inside the warehouse and, if it takes merges, the columns that identify a row."""
+    """A table's folder inside the warehouse and, if it takes merges, the columns that identify a row.
+
+    A table that is ``appended_by_stream`` is committed through the log of Spark's file sink instead.
+    """
 
     name: str
     keys: tuple[str, ...] = ()
@@ -56,11 +59,11 @@ class Warehouse:
         return f"{self.root}/{table.name}"
 
     def version(self, table: Table) -> int | None:
-        """How many merges a table has taken since it was replaced; null if it was never finished."""
+        """How many merges a table has taken since it was replaced; ``None`` if it was never finished."""
         return max((commit.version for commit in self._commits(table)), default=None)
 
     def finished_at(self, table: Table) -> int | None:
-        """When the last write of a table was committed, in epoch milliseconds; null if none was."""
+        """When the last write of a table was committed, in epoch milliseconds; ``None`` if none was."""
         return max((commit.finished_at for commit in self._commits(table)), default=None)
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:

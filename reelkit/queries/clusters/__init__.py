@@ -68,6 +68,11 @@ def verify_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return playlist_jobs.verify_predictions(data.warehouse)
 
 
+def preview_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and cluster of the first ten stored predictions by name, for a quick look at a fresh model."""
+    return playlists.preview_assignments(Workspace(spark, folder).build(tables.PREDICTIONS))
+
+
 def k_sweep_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Silhouette and cost of every candidate k of the playlist sweep and the explorer sweep."""
     features, _ = Workspace(spark, folder).fit_features()

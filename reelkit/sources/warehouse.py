@@ -19,6 +19,7 @@ COMPACT_AFTER = 16
 
 _VERSION = "_version"
 _COMMIT_MARKER = "_SUCCESS"
+_WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -103,7 +104,7 @@ class Warehouse:
             self._write(table, self.read(table), f"{folder}-{_FULL}")
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, True).parquet(folder)
         self._schemas[self._commits(table)[-1]] = rows.schema
 
     def _scan(self, commit: _Commit) -> DataFrame:

@@ -22,6 +22,7 @@ ON_SAMPLE_TABLES = (
     "mood_clustering",
     "explorer_clustering",
     "k_sweep_scores",
+    "preview_assignments",
     "cluster_playlists",
     "cluster_composition",
     "score_new_titles",
@@ -101,6 +102,11 @@ def test_verification_reports_the_stored_predictions(spark, sample_tables, predi
     assert "main_cat" in caplog.text and min(predictions.nf_title) in caplog.text
 
 
+def test_the_preview_shows_the_first_ten_predictions(result_of, predictions):
+    first = predictions.sort_values(["nf_title", "item_id"]).head(10)
+    assert result_of("preview_assignments").values.tolist() == first[["nf_title", "cluster"]].values.tolist()
+
+
 def test_new_titles_go_to_the_nearest_stored_centre(result_of, sample_tables, features, clustered):
     scored = result_of("score_new_titles")
     centres = np.array(scored.drop_duplicates("cluster").centre.tolist())

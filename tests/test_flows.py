@@ -138,6 +138,18 @@ def test_a_metadata_export_is_preferred_and_takes_revisions(spark, tmp_path, exp
     assert warehouse.read(tables.SCORED_CATALOG).first().mood == "Inspirational"
 
 
+@pytest.mark.parametrize(
+    "command, export, table",
+    [
+        (("merge", "ratings"), "ml/ratings.csv", tables.CURRENT_RATINGS),
+        (("stream", "nf-totals"), "nf/rating_blocks_1.txt", tables.NF_RATING_TOTALS),
+    ],
+)
+def test_a_delivery_can_be_applied_from_the_command_line(tmp_path, warehouse, run, command, export, table):
+    run(*command, write_files(tmp_path / "delivery", {"file": EXPORTS[export]}))
+    assert warehouse.read(table).count() == 2
+
+
 def test_a_query_can_be_stored_from_the_command_line(spark, tmp_path, sample_tables):
     main(["query", "year_bounds", "--tables", sample_tables, "--output", str(tmp_path / "bounds")], spark)
     assert pq.read_table(tmp_path / "bounds").column_names == ["year_lo", "year_hi"]

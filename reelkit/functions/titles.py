@@ -53,7 +53,8 @@ def _without(text: str, pattern: str) -> str:
 
 
 def _lower_without_year(title: str) -> str:
-    without_year = _without(title, rf"\s*+{_TRAILING_YEAR}")
+    # Starting only at the head of a run of white space keeps a long run from being scanned over and over.
+    without_year = _without(title, rf"(?<!\s)\s*+{_TRAILING_YEAR}")
     return f"lower({without_year})"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +26,19 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffles(df: DataFrame) -> bool:
+    """Whether computing ``df`` takes a shuffle."""
+    return bool(re.search(r"\bExchange ", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that is none of the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` for several readers: write it out, unless it is cheaper to compute it again."""
     return df if is_small(df) else materialize(df)

@@ -3,54 +3,54 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.operators.frames import is_small, reusable
+from reelkit.operators.frames import is_small, reusable, shuffles, unused_name
 from reelkit.session import shuffle_partitions
+from reelkit.sources.scratch import materialize
 
-SLICE = "_slice"
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1_000
 SLICES_PER_PARTITION = 8
-STREAM_SLICES = 16
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How many slices the rows of each join key are cut into.
+    """How many slices the rows of each hot join key are cut into, and the column that names a row's slice.
 
     ``hot`` is indexed by the key's hash, which both sides take in the types that ``keys`` names.
     """
 
     keys: Mapping[str, str]
-    hot: Mapping[int, int] = field(default_factory=dict)
-    default: int = 1
+    hot: Mapping[int, int]
+    column: str
 
     @classmethod
     def measure(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find the keys that would fill over half a partition, and slice each in proportion to its rows.
+        """Find every key that would fill over half a partition, and slice each in proportion to its rows.
 
-        The sample only steers where rows go; a key it misses is still joined in full. A stream cannot be
-        measured in advance, so all its keys are sliced alike.
+        There are at most twice as many such keys as partitions. The sample only steers where rows go; a key
+        that it misses, or meets only once, is still joined in full.
         """
-        typed_keys = {key: facts.schema[key].dataType.simpleString() for key in keys}
-        if facts.isStreaming:
-            return cls(typed_keys, default=STREAM_SLICES)
-        all_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        partitions = shuffle_partitions(facts.sparkSession)
         sample = facts.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
         total = counts.pop(None, 0)
-        slices = {key: math.ceil(all_slices * count / total) for key, count in counts.items()}
-        return cls(typed_keys, {key: count for key, count in slices.items() if count > SLICES_PER_PARTITION / 2})
+        hot = {
+            key: 2 ** math.ceil(math.log2(SLICES_PER_PARTITION * partitions * count / total))
+            for key, count in counts.items()
+            if count > max(total / (2 * partitions), 1)
+        }
+        return cls({key: facts.schema[key].dataType.simpleString() for key in keys}, hot, unused_name(facts, "_slice"))
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which the two prepared sides meet."""
-        return [*self.keys, SLICE] if self._is_needed else list(self.keys)
+        return [*self.keys, self.column] if self.hot else list(self.keys)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Put every row into one slice of its key.
@@ -58,37 +58,35 @@ class Salting:
         The slice follows from the row and its input partition, never from row order or chance, so a
         retried task sends each row where it went before.
         """
-        if not self._is_needed:
+        if not self.hot:
             return facts
+        hashable = [facts[place] for place, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind]
         slices = self._slices()
-        spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slices)
-        return facts.withColumn(SLICE, F.when(slices > 1, spread).otherwise(0))
+        spread = F.pmod(F.hash(F.spark_partition_id(), *hashable), slices)
+        return facts.withColumn(self.column, F.when(slices > 1, spread).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy every row into all slices of its key."""
-        if not self._is_needed:
+        if not self.hot:
             return lookup
-        return lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
-
-    @property
-    def _is_needed(self) -> bool:
-        return bool(self.hot) or self.default > 1
+        return lookup.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
 
     def _slices(self) -> Column:
-        if not self.hot:
-            return F.lit(self.default)
+        """Slice counts are powers of two, so a few hash sets cover any number of hot keys."""
+        by_slices = defaultdict(list)
+        for key, slices in self.hot.items():
+            by_slices[slices].append(f"{key}L")
         typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in self.keys.items())
-        key = f"xxhash64({typed})"
-        hashes, counts = (", ".join(map(str, values)) for values in (self.hot, self.hot.values()))
-        slices = f"map_from_arrays(array({hashes}), array({counts}))[{key}]"
-        return F.expr(f"if({key} IN ({hashes}), {slices}, {self.default})")
+        cases = (f"WHEN xxhash64({typed}) IN ({', '.join(keys)}) THEN {slices}" for slices, keys in by_slices.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table to a smaller one that may still grow with the data.
 
-    The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, with the
-    hot keys of ``facts`` salted. ``how`` is one of inner, left, left_semi and left_anti.
+    The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, with the hot keys
+    of ``facts`` salted; facts that come out of a shuffle are stored first, so that measuring does not repeat it.
+    ``how`` is one of inner, left, left_semi and left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how in ("left_semi", "left_anti") and not is_small(lookup):
@@ -96,5 +94,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     lookup = reusable(lookup)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    if shuffles(facts):
+        facts = materialize(facts)
     salting = Salting.measure(facts, keys)
-    return salting.scatter(facts).join(salting.replicate(lookup), salting.join_keys, how).drop(SLICE)
+    return salting.scatter(facts).join(salting.replicate(lookup), salting.join_keys, how).drop(salting.column)

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
-WHITE_SPACE = b" \t\n\v\f\r"
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -21,9 +20,10 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-NOT_SPACE = ~byte_set(WHITE_SPACE)
-# ASCII letters and digits, and every byte of a character beyond ASCII.
-LETTER_OR_DIGIT = byte_set(bytes(value for value in range(256) if value > 127 or chr(value).isalnum()))
+NOT_SPACE = ~byte_set(b" \t\n\v\f\r")
+_ALPHANUMERIC_OR_WIDE = byte_set(bytes(value for value in range(256) if value > 127 or chr(value).isalnum()))
+# How the characters start that are signs, not letters, and their length: Latin-1 signs, U+2000 to U+2FFF, emoji.
+_WIDE_SIGNS = ((b"\xc2", 2), (b"\xe2", 3), (b"\xf0\x9f", 4))
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,20 @@ class TextBytes:
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
-    def runs(self, members: np.ndarray) -> Spans:
-        """The longest runs, within each text, of bytes from a ``byte_set``."""
-        inside = members[self.data]
+    def words(self) -> Spans:
+        """The runs of anything but ASCII white space."""
+        return self._runs(NOT_SPACE[self.data])
+
+    def bare_words(self) -> Spans:
+        """The runs of letters and digits."""
+        inside = _ALPHANUMERIC_OR_WIDE[self.data]
+        for lead, length in _WIDE_SIGNS:
+            signs = np.flatnonzero(self.data == lead[0])
+            signs = signs[self.data.take(signs + len(lead) - 1, mode="clip") == lead[-1]]
+            inside.put(signs[:, None] + np.arange(length), False, mode="clip")
+        return self._runs(inside)
+
+    def _runs(self, inside: np.ndarray) -> Spans:
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.bounds] = False
@@ -115,6 +126,26 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def from_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The elements of some lists, end to end, and the bounds of each list. A null list is empty."""
+    return lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def as_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
+    """Equally long columns as one."""
+    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+
+
+def find_sorted(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of many hashes are among a few sorted ones, and the first place of each there."""
+    possible = np.zeros(1 << 18, bool)
+    possible[known >> 46] = True
+    candidates = np.flatnonzero(possible[(hashes >> 46).view(np.int64)])
+    places = np.searchsorted(known, hashes[candidates])
+    found = known.take(places, mode="clip") == hashes[candidates]
+    return candidates[found], places[found]
+
+
 def sized_slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive groups that together have at most ``size`` elements. A larger group comes alone."""
     first = 0
@@ -133,10 +164,11 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column, returns: str, size: int = SLICE_BYTES) -> Column:
     """One result of the type ``returns`` per text, computed for a slice of whole texts at a time."""
 
-    def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, size)])
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[rows]) for rows in text_slices(texts, size))
 
-    return F.arrow_udf(over_batch, returns)(F.coalesce(text.cast("string"), F.lit("")))
+    return F.arrow_udf(over_batches, returns)(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def _powers(base: int, count: int) -> np.ndarray:

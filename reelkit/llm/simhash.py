@@ -7,7 +7,6 @@ within buckets all distances come from the bit-sliced comparison in ``bit_planes
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial, reduce
 
 import numpy as np
@@ -17,11 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.functions.expressions import constant
 from reelkit.llm.batches import NOT_SPACE, TextBytes, bounds_of, map_texts, owners_of, ranges
 from reelkit.llm.bit_planes import linked_roots
 from reelkit.llm.corpus import doc_id, first_row, keep_rows, store_numbered, text_hash, whole_text
 from reelkit.operators.components import connected_components
-from reelkit.operators.frames import small_frame
 from reelkit.operators.joins import join_lookup
 from reelkit.session import shuffle_partitions
 from reelkit.sources.scratch import materialize
@@ -106,27 +105,26 @@ def _buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame
     A bucket with f free bits holds at most 2^f distinct nodes, so a few levels always suffice.
     """
     crowded, masks, settled = nodes.selectExpr("0L AS mask", "node"), [0], []
-    while wider := _wider_masks(masks, max_distance + 1):
-        widening = F.broadcast(small_frame(nodes.sparkSession, wider, "mask bigint, wider bigint, last boolean"))
-        dealt = crowded.join(widening, "mask").selectExpr("wider AS mask", "node & wider AS bits", "node", "last")
+    while masks:
+        widenings = [_wider_masks(mask, max_distance + 1) for mask in masks]
+        widenings = constant(widenings, "array<array<struct<wider: bigint, last: boolean>>>")
+        dealt = crowded.selectExpr(
+            "node", f"inline(map_from_arrays({constant(masks, 'array<bigint>')}, {widenings})[mask])"
+        ).selectExpr("wider AS mask", "node & wider AS bits", "node", "last")
         counts = dealt.where("NOT last").groupBy(*_BUCKET).count()
         full = materialize(counts.where(f"count > {bucket_rows}").select(*_BUCKET))
         masks = [mask for (mask,) in full.select("mask").distinct().collect()]
         settled.append(join_lookup(dealt, full, _BUCKET, "left_anti") if masks else dealt)
         if masks:
-            crowded = materialize(join_lookup(dealt, full, _BUCKET, "left_semi").select("mask", "node"))
+            crowded = materialize(join_lookup(dealt, full, _BUCKET, "left_semi").select("mask", "node").distinct())
     return reduce(DataFrame.unionByName, settled).drop("last")
 
 
-def _wider_masks(masks: Iterable[int], parts: int) -> list[dict]:
-    """Each mask joined with each part of its free bits. ``last`` marks those with too few bits left to deal again."""
-    rows = []
-    for mask in masks:
-        free = [bit for bit in range(64) if not mask >> bit & 1]
-        for part in (free[start::parts] for start in range(parts)):
-            wider = mask | sum(-(2**63) if bit == 63 else 1 << bit for bit in part)
-            rows.append({"mask": mask, "wider": wider, "last": len(free) - len(part) < parts})
-    return rows
+def _wider_masks(mask: int, n_parts: int) -> list[dict]:
+    """A mask joined with each part of its free bits. ``last`` marks those with too few bits left to deal again."""
+    free = [-(2**63) if bit == 63 else 1 << bit for bit in range(64) if not mask >> bit & 1]
+    parts = (free[start::n_parts] for start in range(n_parts))
+    return [{"wider": mask | sum(part), "last": len(free) - len(part) < n_parts} for part in parts]
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -142,7 +140,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _shingle_hashes(texts: TextBytes, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, and the bounds of each text's share of them."""
-    words = texts.runs(NOT_SPACE)
+    words = texts.words()
     lengths, n_words = words.ends - words.starts, np.diff(words.bounds)
     places = bounds_of(lengths + 1)
     spaced = np.full(places[-1], ord(" "), np.uint8)

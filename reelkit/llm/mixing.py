@@ -50,8 +50,8 @@ class Mix:
         taken = self.spans.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
         return self.rows.join(taken, "row_no", "left").fillna(0, "taken")
 
-    def documents(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus as whole rows of ``docs``, once per pass, with the ``epoch`` and ``slot`` of their start.
+    def documents(self, docs: DataFrame, with_schedule: bool = True) -> DataFrame:
+        """The mixed corpus as whole rows of ``docs``, once per pass, by default with their ``epoch`` and first ``slot``.
 
         The one document at which a source's share ends is included if the mix takes at least half of it. Rows that
         agree in id and text stand in for one another.
@@ -61,7 +61,8 @@ class Mix:
         if not self.rows.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
             hashed = unused_name(docs, "text_hash")
             docs = docs.withColumn(hashed, text_hash()).dropDuplicates(["doc_id", hashed]).drop(hashed)
-        return join_to_documents(docs, passes.select("doc_id", "text_hash", "epoch", "slot"))
+        schedule = ["epoch", "slot"] if with_schedule else []
+        return join_to_documents(docs, passes.select("doc_id", "text_hash", *schedule))
 
 
 def word_count(text: Column) -> Column:

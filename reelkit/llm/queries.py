@@ -8,14 +8,21 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelkit.llm import exact_dedup, mixing, simhash
+from reelkit.llm import exact_dedup, language_model, licenses, mixing, piece_codec, quality, simhash, toxicity
+from reelkit.llm.corpus import in_fold
+from reelkit.llm.token_counts import count_tokens, load_counter
+from reelkit.operators.frames import fill_cores
 from reelkit.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MIX_MAX_EPOCHS = 2
+THRESHOLD = 0.3
+TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4_096
 
 
 def definition(name: str) -> str:
@@ -25,7 +32,12 @@ def definition(name: str) -> str:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus in a folder of tables."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return fill_cores(spark.read.parquet(f"{folder}/documents.parquet"), min_task_bytes=1 << 20)
+
+
+def read_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One column of the labels, as ``(doc_id, label)``."""
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(name).alias("label"))
 
 
 def empty_digest_index(spark: SparkSession) -> exact_dedup.DigestIndex:
@@ -38,6 +50,53 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.repeating_weights(*SOURCE_WEIGHTS), MIX_SCALE, MIX_MAX_EPOCHS)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a classifier that has not seen the labels of a fifth of them."""
+    docs, held_out = read_documents(spark, folder), in_fold(5, 0)
+    model = quality.fit_quality(docs, read_labels(spark, folder, "quality").where(~held_out))
+    return _predictions(quality.score_quality(docs, model), held_out, "n_passages", "top_passage", "top_attention")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that has not seen the labels of a quarter of them."""
+    docs, held_out = read_documents(spark, folder), in_fold(4, 2)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, folder, "toxic").where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by a language model that has not seen a seventh of them."""
+    docs, held_out = read_documents(spark, folder), in_fold(7, 2)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per license text or notice in a document, and a row of nulls for a document without any."""
+    return licenses.scan_licenses(read_documents(spark, folder)).select("doc_id", F.inline_outer("licenses"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for a model's context."""
+    counts = count_tokens(read_documents(spark, folder), load_counter(TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, whether ``sentencepiece`` agrees, and whether they decode to the text."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return piece_codec.encode_documents(docs, piece_codec.load_codec(TOKENIZER)).drop("text")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those with the same text, apart from the kind of white space."""
     return exact_dedup.deduplicate(read_documents(spark, folder), empty_digest_index(spark)).drop("text_hash")
@@ -52,3 +111,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document's word triples, and its group under links of at most two differing bits."""
     return simhash.near_duplicates(read_documents(spark, folder)).drop("text_hash")
+
+
+def _predictions(scored: DataFrame, held_out: Column, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)

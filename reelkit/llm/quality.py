@@ -110,7 +110,7 @@ def fit_quality(
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_bytes: int = MAX_TRAINING_BYTES,
     width: int = 24,
-    steps: int = 1_200,
+    steps: int = 1_000,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from ``(doc_id, label)``, on a sample of at most ``max_documents`` whole texts and ``max_bytes``.
@@ -182,7 +182,7 @@ def train(
         "encoder_bias": np.zeros(width),
         "content": random.normal(0, width**-0.5, (width, width)),
         "gate": random.normal(0, width**-0.5, (width, width)),
-        "attention": np.zeros(width),
+        "attention": random.normal(0, width**-0.5, width),
         "output": np.zeros(width),
         "output_bias": np.array([prior_logit(labels)]),
     }
@@ -193,16 +193,16 @@ def train(
         lengths = bounds[batch + 1] - bounds[batch]
         return model.gradients(features[ranges(bounds[batch], lengths)], bounds_of(lengths), labels[batch])
 
-    penalty = 0.01 / np.sqrt(len(labels) + 1).item()
+    penalty = 0.003 / (len(labels) + 1) ** 0.5
     minimise(
         model.parameters,
         gradients,
         len(labels),
         steps=steps,
         batch_size=48,
-        rates=dict.fromkeys(start, 0.02) | {"encoder": 0.005},
+        rates=dict.fromkeys(start, 0.05) | {"encoder": 0.02},
         l1={"encoder": 2 * penalty},
-        l2={name: penalty for name in start if not name.endswith("bias")},
+        l2={"encoder": penalty, "output": penalty} | dict.fromkeys(("content", "gate", "attention"), penalty / 10),
         seed=seed,
     )
     return QualityModel({name: value.astype(float) for name, value in model.parameters.items()}, centre)

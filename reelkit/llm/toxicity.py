@@ -143,7 +143,10 @@ def term_slots(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def train(
     terms: np.ndarray, slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rank: int, steps: int, seed: int
 ) -> ToxicityModel:
-    """Fit the machine to texts that are given as slots. An L1 penalty leaves most terms without a weight."""
+    """Fit the machine to texts that are given as slots.
+
+    An adaptive L1 penalty (Zou, 2006) leaves most terms without a weight: the less a term says alone, the more it pays.
+    """
     parameters = {
         "bias": np.array([prior_logit(labels)]),
         "weights": np.zeros(len(terms)),
@@ -155,16 +158,19 @@ def train(
         lengths = bounds[batch + 1] - bounds[batch]
         return model.gradients(slots[ranges(bounds[batch], lengths)].astype(int), bounds_of(lengths), labels[batch])
 
-    penalty = 0.5 / (len(labels) + 1)
+    share, texts = sigmoid(parameters["bias"]), np.bincount(slots, minlength=len(terms))
+    toxic = np.bincount(slots[np.repeat(labels == 1, np.diff(bounds))], minlength=len(terms))
+    lift = np.abs(np.log((toxic + 4 * share) / (texts - toxic + 4 * (1 - share))) - parameters["bias"]) + 0.05
+    penalty = 1 / (len(labels) + 1)
     minimise(
         parameters,
         gradients,
         len(labels),
         steps=steps,
         batch_size=256,
-        rates={"bias": 0.1, "weights": 0.1, "factors": 0.02},
-        l1={"weights": penalty},
-        l2={"factors": penalty},
+        rates={"bias": 0.15, "weights": 0.15, "factors": 0.05},
+        l1={"weights": 4 * penalty / lift**4},
+        l2={"weights": 0.05 * penalty, "factors": 0.5 * penalty},
         seed=seed,
     )
     return model

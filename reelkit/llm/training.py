@@ -29,9 +29,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     sizes = drawn.select("doc_id", "draw", F.octet_length("text").alias("size")).distinct()
     candidates = materialize(sizes.join(known, "doc_id").drop("doc_id"))
     # Twice the draws that are needed on average, so that only those have to be sorted.
-    likely = candidates.where(F.col("draw") < min(_DRAWS * (2 * max_documents + 100) // (candidates.count() + 1), _DRAWS))
+    highest = min(_DRAWS * (2 * max_documents + 100) // (candidates.count() + 1), _DRAWS)
     chosen = []
-    for draw, size, value in likely.orderBy("draw").take(max_documents):
+    for draw, size, value in candidates.where(F.col("draw") < highest).orderBy("draw").take(max_documents):
         if size <= max_bytes:
             chosen.append({"draw": draw, "label": value})
             max_bytes -= size
@@ -57,7 +57,7 @@ def minimise(
     steps: int,
     batch_size: int,
     rates: Mapping[str, float],
-    l1: Mapping[str, float],
+    l1: Mapping[str, float | np.ndarray],
     l2: Mapping[str, float],
     seed: int,
 ) -> None:

@@ -75,7 +75,9 @@ class LicenseIndex:
     min_coverage: float
 
     @classmethod
-    def of(cls, wordings: Iterable[tuple[str, str]] = COMMON_TEMPLATES, min_coverage: float = MIN_COVERAGE) -> LicenseIndex:
+    def of(
+        cls, wordings: Iterable[tuple[str, str]] = COMMON_TEMPLATES, min_coverage: float = MIN_COVERAGE
+    ) -> LicenseIndex:
         """Index pairs of a license and a wording, in which ``{{...}}`` marks words that must be found exactly.
 
         The index travels with the tasks, so over ``MAX_TEMPLATE_WORDS`` words are refused.

@@ -23,7 +23,7 @@ _LOGITS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """``unigram`` holds the symbols' probabilities, ``class_bounds`` cuts them into classes, and ``weights`` is flat."""
+    """The symbols' ``unigram`` probabilities, the bounds of their classes, and all ``weights`` as one flat array."""
 
     unigram: np.ndarray
     class_bounds: np.ndarray
@@ -45,7 +45,7 @@ class LogBilinear:
         return network
 
     def tables(self) -> list[np.ndarray]:
-        """Views of the weights: context vectors, one more for the start; position matrices; class and member vectors."""
+        """Views of the weights: context vectors (the start's last), position matrices, class and member vectors."""
         sizes = [len(self.unigram) + 1, self.context * self.width, len(self.class_bounds) - 1]
         return np.split(self.weights.reshape(-1, self.width), np.cumsum(sizes))
 

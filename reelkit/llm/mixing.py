@@ -51,7 +51,7 @@ class Mix:
         return self.rows.join(taken, "row_no", "left").fillna(0, "taken")
 
     def documents(self, docs: DataFrame, with_schedule: bool = True) -> DataFrame:
-        """The mixed corpus as whole rows of ``docs``, once per pass, by default with their ``epoch`` and first ``slot``.
+        """The mix as whole rows of ``docs``, once per pass, by default with their ``epoch`` and first ``slot``.
 
         The one document at which a source's share ends is included if the mix takes at least half of it. Rows that
         agree in id and text stand in for one another.

@@ -117,4 +117,5 @@ def test_without_labels_or_documents(spark, name):
     fit, score = CLASSIFIERS[name]
     model = fit(corpus(spark, []), labelled(spark, []))
     assert score(corpus(spark, []), model).isEmpty()
-    assert [row.score for row in score(corpus(spark, [(1, None), (2, "a b")]), model).collect()] == pytest.approx([0.1] * 2)
+    scored = score(corpus(spark, [(1, None), (2, "a b")]), model)
+    assert [row.score for row in scored.collect()] == pytest.approx([0.1, 0.1])

@@ -73,7 +73,8 @@ def test_a_third_of_the_rows_may_be_copies(spark, index, no_broadcast):
     docs = spark.range(9_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'copy', string(id)) AS text")
     result = deduplicate(docs, index)
     assert "_slice" in plan_of(result)
-    assert rows_of(result.groupBy("group_size", "kept").count()) == [(1, True, 6_000), (3_000, False, 2_999), (3_000, True, 1)]
+    counts = rows_of(result.groupBy("group_size", "kept").count())
+    assert counts == [(1, True, 6_000), (3_000, False, 2_999), (3_000, True, 1)]
 
 
 def test_an_empty_corpus(spark, index):

@@ -51,7 +51,8 @@ def test_rarity_counts_every_window_of_the_corpus(rarity):
 def test_features_are_the_popular_rare_windows_wherever_the_work_is_cut(rarity, monkeypatch, stretch):
     monkeypatch.setattr(fingerprints, "_STRETCH", stretch)
     raw = TextBytes.of(pa.array(TEXTS))
-    expected = [start + place for start, text in zip(raw.bounds, TEXTS) for place in plain_features(text.encode(), rarity)]
+    features = (plain_features(text.encode(), rarity) for text in TEXTS)
+    expected = [start + place for start, places in zip(raw.bounds, features) for place in places]
     assert fingerprints.feature_places(raw, rarity).tolist() == expected
 
 

@@ -68,14 +68,15 @@ def test_spans_count_code_points_and_notices_may_repeat():
 
 def test_reworded_and_cut_texts_report_their_coverage():
     chance = random.Random(0)
-    reworded = MIT[:10] + [chance.choice(["", "other", f"{word} new"]) if chance.random() < 0.15 else word for word in MIT[10:]]
+    edits = (chance.choice(["", "other", f"{word} new"]) if chance.random() < 0.15 else word for word in MIT[10:])
+    reworded = [*MIT[:10], *edits]
     [(name, coverage, span)], [(_, cut_coverage, _)] = scan("Note: " + "\n# ".join(reworded), " ".join(MIT[:65]))
     assert name == "MIT" and 0.8 < coverage < 0.97 and span.startswith("Permission")
     assert 0.7 < cut_coverage < 0.8
 
 
 def test_lookalikes_and_words_of_neighbouring_texts_do_not_match():
-    texts = ("Released under the Acme License", "Licensed under the Apache License, Version 1.1", "All rights", "reserved")
+    texts = "Released under the Acme License", "Licensed under the Apache License, Version 1", "All rights", "reserved"
     assert scan(*texts) == [[], [], [], []]
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkit.llm.mixing import capped_targets, golden_step, mix_sources, repeating_weights
-from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import corpus, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 BLOCK_WORDS = 16
@@ -51,7 +51,8 @@ def test_golden_steps_visit_every_slot(n_slots):
 def test_every_source_gives_its_target_and_uses_its_documents_evenly(mix):
     usage = mix.usage().toPandas().fillna({"source": "null"})
     order = ["B", "a", "～", "\U0001f600", "null"]
-    targets = capped_targets(dict(usage.groupby("source")["size"].sum().items()), dict(zip(order, [3, 1, 2, 3, 1])), 1.5, 2)
+    sizes = usage.groupby("source")["size"].sum().to_dict()
+    targets = capped_targets(sizes, dict(zip(order, [3, 1, 2, 3, 1])), 1.5, 2)
     for source, rows in usage.groupby("source"):
         assert set(rows.target) == {float(targets[source])} and set(rows.source_size) == {rows["size"].sum()}
         assert rows.taken.sum() == math.floor(targets[source])
@@ -88,10 +89,10 @@ def test_odd_rows(spark, no_broadcast):
     docs = with_clashing_columns(corpus(spark, odd_rows()).withColumn("source", F.lit(None).cast("string")))
     mix = mix_sources(docs, {None: 1}, scale=5, max_epochs=2)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in odd_rows()]
-    assert Counter(rows_of(mix.usage().select("doc_id", "size", "taken"))) == Counter((*row, 2 * row[1]) for row in sizes)
+    assert rows_of(mix.usage().select("doc_id", "size", "taken")) == in_order((*row, 2 * row[1]) for row in sizes)
     mixed = mix.documents(docs, with_schedule=False)
     assert mixed.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == Counter(2 * [n for n, size in sizes if size])
+    assert rows_of(mixed.select("doc_id")) == in_order(2 * [(doc_id,) for doc_id, size in sizes if size])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", None)]])

@@ -69,7 +69,8 @@ def test_odd_rows_and_near_copies(spark, no_broadcast):
     groups = plain_groups(prints, 2)
 
     def smallest_id(value):
-        return min((row[0] for row, own in zip(rows, prints) if own in groups[value] and row[0] is not None), default=None)
+        ids = [row[0] for row, own in zip(rows, prints) if own in groups[value] and row[0] is not None]
+        return min(ids, default=None)
 
     docs = with_clashing_columns(corpus(spark, rows))
     expected = in_order((row[0], f"{value:016x}", smallest_id(value)) for row, value in zip(rows, prints))

@@ -70,7 +70,7 @@ def test_rebuilt_models_and_counts_agree_with_sentencepiece(name):
 
 def test_a_disagreement_and_a_lossy_text_are_reported(monkeypatch):
     codec, encode = load_codec(TOKENIZER), PieceModel.encode
-    monkeypatch.setattr(PieceModel, "encode", lambda model, words: encode(model, [w.replace("cat", "dog") for w in words]))
+    monkeypatch.setattr(PieceModel, "encode", lambda own, words: encode(own, [w.replace("cat", "dog") for w in words]))
     encoded = codec.encode(pa.array(["a cat", "", "a dog", "a▁marker"]))
     assert encoded.field("parity").to_pylist() == [False, True, True, True]
     assert encoded.field("round_trip").to_pylist() == [True, True, True, False]

@@ -14,12 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.expressions import constant, number
-from reelkit.functions.vectors import squared_distance
 from reelkit.operators.centres import Centres
 from reelkit.operators.frames import small_frame
-from reelkit.operators.kernels import group_sums, squared_distances
 from reelkit.operators.points import Groups, distinct_points, silhouettes, summarise
+from reelkit.operators.seeding import starting_centres
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +27,6 @@ SEED = 42
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
-SEEDING_SAMPLE = 1_024
-SEEDING_ATTEMPTS = 3
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -53,21 +48,27 @@ class Fit:
 
 
 def fit_centres(
-    df: DataFrame, k: int, vector_column: str = "features", seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+    df: DataFrame,
+    k: int,
+    vector_column: str = "features",
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    seed: int = SEED,
 ) -> Centres:
     """Fit k-means for one k. There are fewer centres only if there are fewer distinct vectors."""
-    points = distinct_points(df, vector_column)
-    (centres,), _ = _lloyd(points, _starting_centres(points, [k], seed), max_iterations)
+    with distinct_points(df, vector_column) as points:
+        (centres,), _ = _lloyd(points, starting_centres(points, [k], seed), max_iterations, tolerance)
     return Centres.numbered(centres)
 
 
 def sweep(df: DataFrame, ks: Iterable[int], vector_column: str = "features", seed: int = SEED) -> list[Fit]:
     """Fit and score k-means for each k. A k gives the same fit whatever else is swept with it."""
     ks = sorted(set(ks))
-    points = distinct_points(df, vector_column)
-    centres, summaries = _lloyd(points, _starting_centres(points, ks, seed))
+    with distinct_points(df, vector_column) as points:
+        centres, summaries = _lloyd(points, starting_centres(points, ks, seed))
+        scores = silhouettes(points, centres, summaries)
     fits = []
-    for k, final, groups, silhouette in zip(ks, centres, summaries, silhouettes(points, centres, summaries)):
+    for k, final, groups, silhouette in zip(ks, centres, summaries, scores):
         drift = ((groups.means - final[groups.labels]) ** 2).sum(axis=1)
         fits.append(Fit(k, Centres.numbered(final), silhouette, float(groups.sizes @ (groups.spreads + drift))))
         log.info("k=%d: silhouette %s, cost %.4f", k, silhouette, fits[-1].cost)
@@ -107,24 +108,26 @@ def refit(df: DataFrame, start: Centres, vector_column: str = "features") -> Cen
     """Move given centres to fit the vectors. Ids carry over, and a centre that attracts nothing stays put."""
     if not start.ids:
         raise ValueError("Cannot refit: no centres were supplied")
-    (final,), _ = _lloyd(distinct_points(df, vector_column), [start.coordinates])
+    with distinct_points(df, vector_column) as points:
+        (final,), _ = _lloyd(points, [start.coordinates])
     return Centres(start.ids, final)
 
 
 def silhouette_by_grouping(df: DataFrame, groupings: Sequence[str], vector_column: str = "features") -> DataFrame:
     """``(grouping_name, n_groups, silhouette)``: how well each named column separates the vectors."""
-    points = distinct_points(df, vector_column, groupings)
-    summaries = summarise(points, groupings)
+    with distinct_points(df, vector_column, groupings) as points:
+        summaries = summarise(points, groupings)
+        scores = silhouettes(points, groupings, summaries)
     n_groups = [len(groups.labels) for groups in summaries] or [0] * len(groupings)
     rows = (
         {"grouping_name": name, "n_groups": count, "silhouette": score}
-        for name, count, score in zip(groupings, n_groups, silhouettes(points, groupings, summaries))
+        for name, count, score in zip(groupings, n_groups, scores)
     )
     return small_frame(df.sparkSession, rows, "grouping_name string, n_groups int, silhouette double")
 
 
 def _lloyd(
-    points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS
+    points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
 ) -> tuple[list[np.ndarray], list[Groups]]:
     """Lloyd's iteration for several sets of centres at once; returns the final centres and their clusters."""
     centres = [start.copy() for start in starts]
@@ -142,56 +145,6 @@ def _lloyd(
                 clusters[model] = groups
                 continue
             centres[model][groups.labels] = groups.means
-            if shift <= TOLERANCE:
+            if shift <= tolerance:
                 moving.remove(model)
     return centres, [clusters[model] for model in sorted(clusters)]
-
-
-def _starting_centres(points: DataFrame, ks: Sequence[int], seed: int) -> list[np.ndarray]:
-    sample, weights = _seeding_sample(points, seed)
-    return [_seed_centres(sample, weights, k, np.random.default_rng([seed, k])) for k in ks]
-
-
-def _seeding_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A small weighted sample on which to pick starting centres, the same for any partitioning.
-
-    Points far from the mean are favoured and weighed down to match, so that a rare but remote cluster is
-    not missed (Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-    """
-    summaries = summarise(points.withColumn("everything", F.lit(0).cast("bigint")), ["everything"])
-    if not summaries:
-        raise ValueError("Cannot cluster: there are no vectors")
-    mean, spread = summaries[0].means[0], float(summaries[0].spreads[0])
-    remoteness = f"{squared_distance('vector', constant(mean.tolist(), 'array<double>'))} / {number(spread or 1.0)}"
-    # Hashing in single precision ignores the last bits, which vary with the order of earlier sums.
-    uniform = f"(pmod(xxhash64({seed}, CAST(vector AS array<float>)), {2**40}) + 1) / {2**40}"
-    drawn = (
-        points.selectExpr("*", f"weight * (1 + {remoteness}) AS importance")
-        .selectExpr("*", f"importance / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"))
-        .take(SEEDING_SAMPLE + 1)
-    )
-    cut_off = drawn.pop().priority if len(drawn) > SEEDING_SAMPLE else 0.0
-    weights = [row.weight * max(1.0, cut_off / row.importance) for row in drawn]
-    return np.array([row.vector for row in drawn]), np.array(weights)
-
-
-def _seed_centres(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The cheapest of a few k-means++ draws, each settled on the sample so that few full passes remain."""
-
-    def draw() -> np.ndarray:
-        centres, odds = np.empty((0, sample.shape[1])), weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-            odds = weights * squared_distances(sample, centres).min(axis=1)
-        weighted = np.column_stack([weights, sample * weights[:, None]])
-        for _ in range(MAX_ITERATIONS):
-            occupied, sums = group_sums(squared_distances(sample, centres).argmin(axis=1), weighted)
-            means = sums[:, 1:] / sums[:, :1]
-            if np.allclose(means, centres[occupied]):
-                break
-            centres[occupied] = means
-        return centres
-
-    draws = [draw() for _ in range(SEEDING_ATTEMPTS)]
-    return min(draws, key=lambda centres: np.float32(weights @ squared_distances(sample, centres).min(axis=1)))

@@ -7,6 +7,7 @@ often than fitting one. Tasks reduce their batches with numpy, and Spark adds up
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,15 +42,20 @@ class Groups:
         return cls(labels, sizes, means, np.maximum(sums[:, 1] / sizes - (means**2).sum(axis=1), 0))
 
 
-def distinct_points(df: DataFrame, vector_column: str = "features", labels: Sequence[str] = ()) -> DataFrame:
-    """Store each distinct vector once, as ``(vector, *labels, weight)``, for the passes that follow.
+@contextmanager
+def distinct_points(df: DataFrame, vector_column: str = "features", labels: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Store each distinct vector once, as ``(vector, *labels, weight)``, and cache it for the passes in the block.
 
     Hand-built features take a limited number of values, so this table stops growing long before the
     catalog does. Labels of any type are replaced by 64-bit hashes.
     """
     hashed = (F.xxhash64(name).alias(name) for name in labels)
     points = df.select(F.col(vector_column).cast("array<double>").alias("vector"), *hashed)
-    return materialize(points.groupBy(points.columns).agg(F.count("*").cast("double").alias("weight")))
+    points = materialize(points.groupBy(points.columns).agg(F.count("*").cast("double").alias("weight"))).persist()
+    try:
+        yield points
+    finally:
+        points.unpersist()
 
 
 def summarise(points: DataFrame, groupings: Sequence[Grouping]) -> list[Groups]:

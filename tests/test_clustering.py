@@ -82,6 +82,20 @@ def test_the_sweep_recovers_planted_clusters_whatever_the_partitioning(spark):
     assert kmeans.fit_centres(rows.repartition(3), 5).coordinates == pytest.approx(fits[2].centres.coordinates)
 
 
+def test_tiny_clusters_among_many_distinct_points_are_found_under_any_partitioning(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    planted_in = "if(id < 15, id div 5, -1)"
+    slots = (f"hash(id, {slot}) / 4e9 + if({planted_in} = {slot}, 300, 0)" for slot in range(3))
+    rows = spark.range(50_000).selectExpr(f"{planted_in} AS planted", f"array({', '.join(slots)}) AS features")
+    fitted = []
+    for partitions in (1, 3, 7):
+        set_conf("spark.sql.shuffle.partitions", partitions)
+        fitted.append(kmeans.fit_centres(rows.repartition(partitions), 5, max_iterations=3))
+        assert fitted[-1].coordinates == pytest.approx(fitted[0].coordinates, abs=1e-9)
+    members = rows_of(fitted[0].assign(rows).select("planted", "cluster").distinct())
+    assert [planted for planted, _ in members] == [-1, -1, 0, 1, 2] and len({cluster for _, cluster in members}) == 5
+
+
 def test_the_smallest_k_wins_when_there_are_fewer_vectors_than_clusters(spark):
     best = kmeans.select_k(points(spark, [[0, 0]] * 3 + [[1, 1]] * 2), [3, 4])
     assert (best.k, best.silhouette) == (3, pytest.approx(1.0))

@@ -5,6 +5,8 @@ A movie can be linked to several described titles, and then has the moods of all
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,45 +74,55 @@ def user_profiles(mood_ratings: DataFrame) -> DataFrame:
     )
 
 
+def listed_items(ratings: DataFrame, playlists: DataFrame, links: DataFrame) -> DataFrame:
+    """Per user, the set of ``items`` on the playlists that their ratings are about, which cannot outgrow those."""
+    listed = join_lookup(links.select("item_id", "movie_id"), playlists.select("item_id"), "item_id", "left_semi")
+    hits = join_lookup(ratings.select(*USER, "movie_id"), listed, "movie_id")
+    return hits.groupBy(*USER).agg(F.collect_set("item_id").alias("items"))
+
+
 def personal_playlists(
-    mood_ratings: DataFrame, playlists: DataFrame, links: DataFrame, n: int = PERSONAL_PLAYLIST_LENGTH
+    mood_ratings: DataFrame,
+    playlists: DataFrame,
+    links: DataFrame,
+    n: int = PERSONAL_PLAYLIST_LENGTH,
+    variants: Sequence[str] = (),
 ) -> DataFrame:
     """For every user, the first ``n`` titles of their favourite mood's playlist that they have not rated.
 
-    A user meets a playlist as one array, and the set of what they have seen cannot outgrow the playlists.
+    A user meets a playlist as one array. If a mood has several, the columns ``variants`` tell them apart.
     """
     ratings, places = materialize_all(
-        mood_ratings.select(*USER, "movie_id", "rating", "moods"), playlists.select("mood", "rank_in_mood", "item_id")
+        mood_ratings.select(*USER, "movie_id", "rating", "moods"),
+        playlists.select("mood", "rank_in_mood", "item_id", *variants),
     )
-    queues = places.groupBy("mood").agg(
+    queues = places.groupBy("mood", *variants).agg(
         F.sort_array(F.collect_list(F.struct("rank_in_mood", "item_id")))["item_id"].alias("queue")
     )
-    listed = join_lookup(links.select("item_id", "movie_id"), places.select("item_id"), "item_id", "left_semi")
-    seen = join_lookup(ratings.select(*USER, "movie_id"), listed, "movie_id").groupBy(*USER)
-    users = evaluate_once(user_profiles(ratings).selectExpr(*USER, "favourite_mood AS mood"), ["mood"]).join(
-        seen.agg(F.collect_set("item_id").alias("seen")), USER, "left"
-    )
-    unseen = f"if(seen IS NULL, queue, array_except(slice(queue, 1, {n} + size(seen)), seen))"
+    users = evaluate_once(user_profiles(ratings).selectExpr(*USER, "favourite_mood AS mood"), ["mood"])
+    unseen = f"if(items IS NULL, queue, array_except(slice(queue, 1, {n} + size(items)), items))"
     return (
-        join_lookup(users, queues, "mood")
-        .selectExpr(*USER, "mood", f"posexplode(slice({unseen}, 1, {n})) AS (place, item_id)")
-        .selectExpr("source", "user_id", "place + 1 AS list_rank", "mood", "item_id")
+        join_lookup(users.join(listed_items(ratings, places, links), USER, "left"), queues, "mood")
+        .selectExpr(*USER, "mood", *variants, f"posexplode(slice({unseen}, 1, {n})) AS (place, item_id)")
+        .selectExpr("source", "user_id", "place + 1 AS list_rank", "mood", "item_id", *variants)
     )
 
 
-def rated_playlists(
-    titles: DataFrame, links: DataFrame, latest: DataFrame, n: int = MOOD_PLAYLIST_LENGTH, prior: int = PRIOR_RATINGS
-) -> DataFrame:
-    """The best rated titles of each mood. Each gets ``prior`` average ratings, so that a few raves cannot win."""
+def rated_titles(titles: DataFrame, links: DataFrame, latest: DataFrame, prior: int = PRIOR_RATINGS) -> DataFrame:
+    """Each rated title's ``n_ratings``, and a ``score`` that ``prior`` average ratings guard against a few raves."""
     movies = materialize(latest.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
     overall_mean = movies.agg(F.sum("total") / F.sum("n")).scalar()
-    rated = (
+    return (
         join_lookup(links.select("item_id", "movie_id"), movies, "movie_id")
         .groupBy("item_id")
         .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
         .withColumn("score", (F.col("total") + prior * overall_mean) / (F.col("n_ratings") + prior))
         .join(titles.select("item_id", "mood", "nf_title"), "item_id")
     )
+
+
+def best_rated(rated: DataFrame, n: int = MOOD_PLAYLIST_LENGTH) -> DataFrame:
+    """The ``rated_titles`` of each mood with the highest scores."""
     ranked = leaderboards(rated, ["mood"], [F.desc("score"), F.desc("n_ratings"), "item_id"], n, "rank_in_mood")
     return ranked.select("mood", "rank_in_mood", "item_id", "nf_title", "n_ratings", "score")
 

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import number
-from reelkit.operators.frames import is_small
-from reelkit.operators.joins import Salting, join_lookup
+from reelkit.operators.alternation import MOVIE, alternate
+from reelkit.operators.joins import join_lookup
 from reelkit.operators.ratings import HIGHEST_RATING, LOWEST_RATING, USER
-from reelkit.session import in_session, private_session
 from reelkit.sources.scratch import materialize
 
 ITERATIONS = 10
 DAMPING = 5
 MIN_RATINGS_TO_HOLD_OUT = 5
-
-_MOVIE = ["movie_id"]
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 4_000_000
+# Biases have settled once an iteration moves the movies against each other by less than this many stars.
+TOLERANCE, MAX_ITERATIONS = 1e-3, 100
 
 
 @dataclass(frozen=True)
@@ -32,10 +29,11 @@ class BiasModel:
     mean: float
     movies: DataFrame
     users: DataFrame
+    iterations: int
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, and ``movie_mean`` to compare it with. An unknown user or movie has no bias."""
-        known = join_lookup(pairs, self.movies.selectExpr(*_MOVIE, "avg_rating", "bias AS merit"), _MOVIE, "left")
+        known = join_lookup(pairs, self.movies.selectExpr(*MOVIE, "avg_rating", "bias AS merit"), MOVIE, "left")
         known = join_lookup(known, self.users.selectExpr(*USER, "bias AS habit"), USER, "left")
         return known.select(
             *pairs.columns,
@@ -44,12 +42,15 @@ class BiasModel:
         )
 
 
-def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> BiasModel:
+def fit_biases(
+    ratings: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, tolerance: float | None = None
+) -> BiasModel:
     """Alternate between fitting movie biases and user biases, each shrunk as if it had ``damping`` more ratings.
 
-    ``ratings`` is read several times, so it should be a stored table.
+    With a ``tolerance``, stop early once the changes of the movie biases have a smaller standard deviation over all
+    ratings. ``ratings`` is read several times, so it should be a stored table.
     """
-    movies = materialize(ratings.groupBy(*_MOVIE).agg(*_volume()))
+    movies = materialize(ratings.groupBy(*MOVIE).agg(*_volume()))
     n_ratings, mean = movies.selectExpr(
         "zeroifnull(sum(n_ratings))", "zeroifnull(sum(n_ratings * avg_rating) / sum(n_ratings))"
     ).first()
@@ -58,24 +59,35 @@ def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, damping: float
         bias = F.expr(f"sum(rating - {number(mean)} - bias) / (count(*) + {number(damping)}) AS bias")
         return biased.groupBy(*keys).agg(*_volume(), bias)
 
+    def is_settled(before: DataFrame, after: DataFrame) -> bool:
+        both = after.join(before.selectExpr(*MOVIE, "bias AS earlier"), MOVIE)
+        moves = both.selectExpr("n_ratings", "bias - earlier AS move")
+        mean_move, mean_square = (f"sum(n_ratings * {term}) / sum(n_ratings)" for term in ("move", "move * move"))
+        return moves.selectExpr(f"zeroifnull({mean_square} - pow({mean_move}, 2))").first()[0] <= tolerance**2
+
     first_bias = f"n_ratings * (avg_rating - {number(mean)}) / (n_ratings + {number(damping)})"
     movies = movies.withColumn("bias", F.expr(first_bias))
-    if iterations > 1:
-        movies = _alternate(ratings, movies, solve, iterations - 1, n_ratings)
-    users = solve(join_lookup(ratings, movies.select(*_MOVIE, "bias"), _MOVIE), USER)
-    return BiasModel(n_ratings, mean, movies, users)
+    stop = is_settled if tolerance else None
+    movies, later = alternate(ratings, movies, "bias", solve, n_ratings, iterations - 1, stop)
+    users = solve(join_lookup(ratings, movies.select(*MOVIE, "bias"), MOVIE), USER)
+    return BiasModel(n_ratings, mean, movies, users, 1 + later)
+
+
+def fit_settled_biases(ratings: DataFrame) -> BiasModel:
+    """Fit the biases for as long as they take to settle."""
+    return fit_biases(ratings, MAX_ITERATIONS, tolerance=TOLERANCE)
 
 
 def hold_out_newest(latest: DataFrame, min_ratings: int = MIN_RATINGS_TO_HOLD_OUT) -> tuple[DataFrame, DataFrame]:
     """Store latest ratings as ``(training, held_out)``: the newest rating of every active user is held out."""
-    ratings = materialize(latest.select(*USER, *_MOVIE, "rating", "event_ts"))
+    ratings = materialize(latest.select(*USER, *MOVIE, "rating", "event_ts"))
     held_out = materialize(
         ratings.groupBy(*USER)
         .agg(F.expr("count(*) AS n"), F.expr("max(struct(event_ts, movie_id, rating)) AS newest"))
         .where(f"n >= {min_ratings}")
         .select("source", "user_id", "newest.movie_id", "newest.rating")
     )
-    return materialize(ratings.drop("event_ts").join(held_out, [*USER, *_MOVIE], "left_anti")), held_out
+    return materialize(ratings.drop("event_ts").join(held_out, [*USER, *MOVIE], "left_anti")), held_out
 
 
 def on_rating_scale(prediction: str) -> Column:
@@ -85,57 +97,3 @@ def on_rating_scale(prediction: str) -> Column:
 
 def _volume() -> list[Column]:
     return [F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS avg_rating")]
-
-
-def _alternate(
-    ratings: DataFrame,
-    movies: DataFrame,
-    solve: Callable[[DataFrame, Sequence[str]], DataFrame],
-    iterations: int,
-    n_ratings: int,
-) -> DataFrame:
-    """Refit the users from the movies and the movies from the users, a number of times.
-
-    The ratings are laid out by user once and then stay where they are. Movie biases reach them by broadcast
-    or, if there are too many, in a second layout by movie. A step shuffles only partial sums, and these
-    land where the next step needs them, because the number of partitions is pinned.
-    """
-    spark = ratings.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_ratings // _MIN_ROWS_PER_TASK)
-    settings = {
-        "spark.sql.shuffle.partitions": str(max(busy_cores, n_ratings // _MAX_ROWS_PER_TASK, 1)),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    pinned = private_session(spark, settings)
-    ratings, movies = in_session(ratings.select(*USER, *_MOVIE, "rating"), pinned), in_session(movies, pinned)
-    with ExitStack() as caches:
-        by_user = caches.enter_context(_laid_out(ratings, USER))
-        by_movie = None if is_small(movies) else caches.enter_context(_laid_out(ratings, _MOVIE))
-        for _ in range(iterations):
-            merits = movies.select(*_MOVIE, "bias")
-            biased = by_movie.join(merits) if by_movie else by_user.ratings.join(F.broadcast(merits), _MOVIE)
-            movies = materialize(solve(by_user.join(solve(biased, USER)), _MOVIE))
-    return in_session(movies, spark)
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """The ratings, partitioned by one key, with that key's hot values cut into slices."""
-
-    ratings: DataFrame
-    salting: Salting
-
-    def join(self, biases: DataFrame) -> DataFrame:
-        slices = self.salting.replicate(biases.select(*self.salting.keys, "bias"))
-        return self.ratings.join(slices.hint("shuffle_hash"), self.salting.join_keys)
-
-
-@contextmanager
-def _laid_out(ratings: DataFrame, keys: Sequence[str]) -> Iterator[_Layout]:
-    salting = Salting.measure(ratings, keys)
-    cached = salting.scatter(ratings).repartition(*salting.join_keys).persist()
-    try:
-        yield _Layout(cached, salting)
-    finally:
-        cached.unpersist()

@@ -19,6 +19,7 @@ from reelkit.sources.scratch import materialize, materialize_all
 ML, NF = "ml", "nf"
 USER = ["user_id", "source"]
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
+LIKED_FROM = 4.0
 UNIFIED_COLUMNS = ("source", "user_id", "movie_id", "nf_movie_id", "rating", "event_ts")
 
 
@@ -47,10 +48,10 @@ def unify_ratings(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: DataFram
     )
 
 
-def source_counts() -> list[Column]:
-    """Aggregates that count unified ratings per source and in total."""
-    per_source = [F.count_if(F.col("source") == source).alias(f"{source}_rows") for source in (ML, NF)]
-    return [*per_source, F.count("*").alias("total_rows")]
+def source_counts(rows: str = "1") -> list[Column]:
+    """Aggregates that count unified ratings per source and in total, where each row stands for ``rows`` of them."""
+    terms = {source: f"if(source = '{source}', {rows}, 0)" for source in (ML, NF)} | {"total": rows}
+    return [F.expr(f"zeroifnull(sum({term})) AS {name}_rows") for name, term in terms.items()]
 
 
 def recency() -> Column:
@@ -184,12 +185,13 @@ def genre_stats(ml_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
     )
 
 
-def monthly_ratings(ml_ratings: DataFrame) -> DataFrame:
-    """Count and mean per movie and UTC month, with resent rows counted once. Also works on a stream."""
-    return (
-        complete_events(ml_events(ml_ratings))
-        .drop("source")
-        .dropDuplicates()
-        .groupBy("movie_id", utc_month("event_ts").alias("month_start"))
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-    )
+def distinct_ratings(ml_ratings: DataFrame) -> DataFrame:
+    """The complete ratings without resent rows, each with the ``month_start`` of its UTC month."""
+    events = complete_events(ml_events(ml_ratings)).drop("source").distinct()
+    return events.withColumn("month_start", utc_month("event_ts"))
+
+
+def monthly_ratings(distinct: DataFrame) -> DataFrame:
+    """Count and mean of ``distinct_ratings`` per movie and month."""
+    totals = F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating")
+    return distinct.groupBy("movie_id", "month_start").agg(*totals)

@@ -7,14 +7,11 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelkit.operators.biases import fit_biases, hold_out_newest
+from reelkit.operators.biases import fit_settled_biases, hold_out_newest
 from reelkit.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Further iterations mostly trade a constant between user and movie biases, which leaves predictions alone.
-PREDICTION_ITERATIONS = 1
-
 
 def predict_newest_ratings(latest: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Predict every active user's newest rating from all other ratings.
@@ -24,7 +21,7 @@ def predict_newest_ratings(latest: DataFrame) -> tuple[DataFrame, dict[str, floa
     """
     training, held_out = hold_out_newest(latest)
     errors = Observation()
-    predicted = fit_biases(training, PREDICTION_ITERATIONS).predict(held_out)
+    predicted = fit_settled_biases(training).predict(held_out)
     measured = predicted.observe(
         errors,
         F.expr("sqrt(avg(pow(predicted_rating - rating, 2))) AS model_rmse"),

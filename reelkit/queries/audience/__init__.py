@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkit.operators import audience, recommend
+from reelkit.operators.also_liked import also_liked
+from reelkit.operators.backtest import backtest_playlists
+from reelkit.operators.factors import fit_factors
 from reelkit.operators.playlists import top_by_mood
 from reelkit.queries.workspace import Workspace
+from reelkit.sources.scratch import materialize_all
 
 
 def rated_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """Each mood's top 100 by what the audiences thought of the movies, instead of by sentiment."""
-    return audience.rated_playlists(*Workspace(spark, folder).views("titles", "catalog_links", "latest_ratings"))
+    views = Workspace(spark, folder).views("titles", "catalog_links", "latest_ratings")
+    return audience.best_rated(audience.rated_titles(*views))
 
 
 def mood_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +40,21 @@ def personal_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
 def learned_mood_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For every user and mood, the five unrated movies that a model of the ratings expects them to like best."""
     opinions, movie_moods = Workspace(spark, folder).views("opinions", "movie_moods")
-    return recommend.recommend(recommend.fit_tastes(opinions), opinions, movie_moods)
+    return recommend.recommend(fit_factors(opinions), opinions, movie_moods)
+
+
+def also_liked_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every movie, the ten movies that are most liked by the same people, across both audiences."""
+    return also_liked(Workspace(spark, folder).latest_ratings)
+
+
+def playlist_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How often lists made before 2018, by sentiment, ratings or popularity, held a movie that the user later liked."""
+    data = Workspace(spark, folder)
+    data.score_once()
+    latest, links, movie_moods = data.views("latest_ratings", "catalog_links", "movie_moods")
+    latest, links = materialize_all(latest.drop("n_rows"), links.select("item_id", "movie_id"))
+    return backtest_playlists(latest, data.scored, links, movie_moods)
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:

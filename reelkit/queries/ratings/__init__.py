@@ -19,9 +19,7 @@ def unified_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the number of unified ratings from each source, and their total."""
-    data = Workspace(spark, folder)
-    unified = ratings.unify_ratings(data.ml_ratings, *data.views("stored_nf_ratings", "pairs"))
-    return unified.agg(*ratings.source_counts())
+    return unify_reconciliation(spark, folder).agg(*ratings.source_counts("unified_rows"))
 
 
 def unify_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from reelkit.operators.catalog import catalog_from_movies
 from reelkit.operators.curate import parse_title_lines
-from reelkit.operators.ratings import monthly_ratings
+from reelkit.operators.ratings import distinct_ratings, monthly_ratings
 from reelkit.queries import all_queries
 from reelkit.queries.definitions import definition, definition_files
 from reelkit.queries.workspace import Workspace
@@ -20,11 +20,12 @@ VIEWS = {
     "typed_nf_ratings": lambda data: data.nf_ratings,
     "catalog_from_metadata": lambda data: data.catalog,
     "catalog_from_movies": lambda data: catalog_from_movies(data.ml_movies),
-    "monthly_ratings": lambda data: monthly_ratings(data.ml_ratings),
+    "monthly_ratings": lambda data: monthly_ratings(distinct_ratings(data.ml_ratings)),
 }
 DEFINED = {name: query for name, query in all_queries().items() if name in definition_files()}
 DEFINED |= {name: lambda spark, folder, view=view: view(Workspace(spark, folder)) for name, view in VIEWS.items()}
 ALSO_ON_SAMPLES = [*VIEWS, "mood_playlists", "unified_ratings", "explorer_top_titles", "assign_to_centres"]
+ALSO_ON_SAMPLES += ["also_liked_movies", "playlist_backtest"]
 
 
 def assert_as_defined(result, name, folder):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkit.functions.moods import MOODS
-from reelkit.operators import biases, recommend
+from reelkit.operators import alternation, biases, factors, recommend
 from reelkit.plans.prediction import predict_newest_ratings
 from reelkit.sources.scratch import materialize
 from tests import brute_force
@@ -47,16 +47,21 @@ def split(latest):
 
 @pytest.fixture(scope="module")
 def taste_model(split):
-    """Learned with the movie that everybody rates cut into parts."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(recommend, "_RATINGS_PER_PART", 100)
-        return recommend.fit_tastes(split[0], groups=4)
+    return factors.fit_factors(split[0])
+
+
+def error(predictions):
+    return predictions.agg(F.expr("sqrt(avg(pow(predicted_rating - rating, 2)))")).first()[0]
+
+
+def predicted_ratings(model, pairs):
+    return [row[-1] for row in rows_of(model.predict(pairs).select(*pairs.columns, "predicted_rating"))]
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_biases_equal_the_direct_iteration_despite_a_hot_movie_and_user(spark, monkeypatch, set_conf, broadcast_limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    monkeypatch.setattr(biases, "_MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(alternation, "_MIN_ROWS_PER_TASK", 100)
     rows = ROWS + [("ml", -user, 0, 1.0 + user % 5, None) for user in range(1, 2_500)]
     rows += [("nf", 0, -movie, 1.0 + movie % 3, None) for movie in range(1, 2_500)]
     model = biases.fit_biases(frame(spark, LATEST, *rows))
@@ -75,33 +80,63 @@ def test_the_newest_rating_of_each_active_user_is_held_out_of_training(split):
 
 
 def test_on_held_out_ratings_tastes_beat_biases_and_biases_beat_movie_means(latest, split, taste_model):
-    def error(predictions):
-        return predictions.agg(F.expr("sqrt(avg(pow(predicted_rating - rating, 2)))")).first()[0]
-
     predictions, reported = predict_newest_ratings(latest)
     assert error(predictions) == pytest.approx(reported["model_rmse"])
     assert error(taste_model.predict(split[1])) < 0.8 * reported["model_rmse"]
     assert reported["model_rmse"] < reported["movie_mean_rmse"]
 
 
+def test_the_models_stop_because_they_have_converged(split, taste_model):
+    settled, longer = biases.fit_settled_biases(split[0]), biases.fit_biases(split[0], iterations=25)
+    assert 1 < settled.iterations < 25
+    assert predicted_ratings(settled, split[1]) == pytest.approx(predicted_ratings(longer, split[1]), abs=0.01)
+    stricter = factors.fit_factors(split[0], tolerance=factors.TOLERANCE / 30)
+    assert 1 < taste_model.iterations < stricter.iterations < factors.MAX_ITERATIONS
+    assert error(taste_model.predict(split[1])) == pytest.approx(error(stricter.predict(split[1])), abs=0.02)
+
+
+def test_the_factors_are_the_same_however_the_work_is_split(split, taste_model, monkeypatch, set_conf, no_broadcast):
+    monkeypatch.setattr(alternation, "_MAX_ROWS_PER_TASK", 500)
+    set_conf("spark.sql.shuffle.partitions", 3)
+    spread = factors.fit_factors(materialize(split[0].repartition(7)))
+    assert predicted_ratings(spread, split[1]) == pytest.approx(predicted_ratings(taste_model, split[1]), abs=1e-9)
+
+
 def test_a_movie_absent_from_training_is_still_predicted(spark):
     rows = [("ml", 1, movie, 10.0, datetime(2020, 1, movie, tzinfo=UTC)) for movie in range(1, 6)]
     predictions, _ = predict_newest_ratings(frame(spark, LATEST, *rows))
     assert rows_of(predictions) == [("ml", 1, 5, 10.0, 5.0)]
 
 
-def test_recommendations_are_the_models_best_unrated_movies(spark, split, taste_model):
+@pytest.mark.parametrize("shortlist_length, least_recall", [(MOVIES + 1, 1), (12, 0.9)])
+def test_recommendations_against_scoring_every_movie(spark, split, taste_model, shortlist_length, least_recall):
     # The last movie has no ratings, and only three movies have the last mood.
     mood_sets = {movie: (movie % 7 + 1) | (8 if movie < 3 else 0) for movie in range(MOVIES + 1)}
-    appeal = defaultdict(lambda: [0.0] * taste_model.n_tastes, taste_model.movies.collect())
+    movies = {movie: (0, [0] * taste_model.rank) for movie in mood_sets}
+    movies |= {row.movie_id: (row.bias, row.factors) for row in taste_model.movies.collect()}
     rated = set(rows_of(split[0].select("source", "user_id", "movie_id")))
-    expected = []
+    moods = frame(spark, "movie_id bigint, moods int", *mood_sets.items())
+    lists = defaultdict(list)
+    offered = recommend.recommend(taste_model, split[0], moods, n=5, groups=4, shortlist_length=shortlist_length)
+    for *viewer, rank, movie, stars in rows_of(offered):
+        lists[*viewer].append((rank, movie, stars))
+
+    found = wanted = 0
     for user in taste_model.users.collect():
-        ranking = sorted((-appeal[movie][user.taste], movie) for movie in mood_sets)
-        unrated = [movie for _, movie in ranking if (user.source, user.user_id, movie) not in rated]
+        expected = {movie: user.level + bias + np.dot(user.factors, own) for movie, (bias, own) in movies.items()}
+        by_liking = sorted(movies, key=expected.get, reverse=True)
+        unrated = [movie for movie in by_liking if (user.source, user.user_id, movie) not in rated]
         for bit, mood in enumerate(MOODS):
-            for rank, movie in enumerate([movie for movie in unrated if mood_sets[movie] >> bit & 1][:5], start=1):
-                stars = np.clip(user.level + appeal[movie][user.taste], 0.5, 5)
-                expected.append((user.source, user.user_id, mood, rank, movie, stars))
-    moods = frame(spark, "movie_id bigint, moods int", *mood_sets.items())
-    assert rows_of(recommend.recommend(taste_model, split[0], moods, n=5)) == sorted(expected)
+            ranking = [movie for movie in unrated if mood_sets[movie] >> bit & 1]
+            offers = lists[user.source, user.user_id, mood]
+            chosen = [movie for movie in ranking if movie in {offer[1] for offer in offers}]
+            assert len(offers) == len(ranking[:5])
+            stars = (pytest.approx(np.clip(expected[movie], 0.5, 5)) for movie in chosen)
+            assert offers == list(zip(range(1, 6), chosen, stars))
+            found, wanted = found + len(set(chosen) & set(ranking[:5])), wanted + len(offers)
+    assert found >= least_recall * wanted
+
+
+def test_no_ratings_give_no_recommendations(spark):
+    nothing, moods = frame(spark, LATEST), frame(spark, "movie_id bigint, moods int", (1, 1))
+    assert recommend.recommend(factors.fit_factors(nothing), nothing, moods).isEmpty()

@@ -38,6 +38,16 @@ def test_salting_finds_a_hot_key_that_has_another_type_in_the_lookup(facts, look
     assert join_lookup(facts, narrow, "key").count() == facts.join(lookup, "key").count()
 
 
+def test_facts_that_come_out_of_a_shuffle_are_not_shuffled_again_to_be_measured(facts, lookup, no_broadcast):
+    joined = join_lookup(facts.groupBy("key", "value").count(), lookup, "key")
+    assert "HashAggregate" not in plan_of(joined)
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2_000)
+    assert len(Salting.measure(spark.range(12_000_000).selectExpr("id % 1500 AS key"), ["key"]).hot) == 1_500
+
+
 def test_a_small_lookup_spares_the_facts_a_shuffle(facts, lookup):
     assert "hashpartitioning" not in plan_of(join_lookup(facts, lookup, "key"))
 

@@ -13,13 +13,15 @@ from reelkit import schemas, tables
 from reelkit.operators import blocks, curate, explorer
 from reelkit.operators.lexicon import Lexicon
 from reelkit.plans import merges
+from reelkit.plans.everything import build_warehouse
 from reelkit.plans.explorer import open_page
 from reelkit.plans.flow import Flow
 from reelkit.plans.playlists import playlists_flow, verify_predictions
 from reelkit.plans.ratings import RATINGS_FLOW, quarantine_ratings, read_nf_titles, row_counts
 from reelkit.queries import all_queries
 from reelkit.session import build_session
-from reelkit.sources.files import FileLayout, RawFiles, read_header_csv, stable_splits
+from reelkit.sources import headed_csv
+from reelkit.sources.files import FileLayout, RawFiles, stable_splits
 from reelkit.sources.scratch import materialize
 from reelkit.sources.warehouse import Warehouse
 from reelkit.streaming import catalog as catalog_streams
@@ -36,6 +38,12 @@ class Commands:
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
         self.spark, self.args = spark, args
 
+    def build(self) -> None:
+        """Run every stage of both flows, and show how many rows each has stored."""
+        inputs = self._inputs
+        counts = build_warehouse(self.spark, inputs.folders, self.args.warehouse, inputs.layout, self.args.resume)
+        _show(counts.orderBy("output_name", "group_name"))
+
     def ratings(self) -> None:
         """Ingest both rating sources, link their catalogs and unify their ratings."""
         self._run(RATINGS_FLOW)
@@ -71,12 +79,13 @@ class Commands:
     def merge(self) -> None:
         """Merge a delivery into the current ratings, the bridge or the scored catalog."""
         spark, path, warehouse = self.spark, self.args.delivery, self._warehouse
+        span_lines = self._inputs.layout.span_lines
         match self.args.kind:
             case "ratings":
-                raw = read_header_csv(spark, path, schemas.ML_RATINGS, self.args.multi_line_ratings)
+                raw = headed_csv.ML_RATINGS.read(spark, path, span_lines.get("ml_ratings"))
                 merges.merge_ratings(curate.curate_ratings(raw), warehouse)
             case "movies":
-                delivered = curate.curate_movies(read_header_csv(spark, path, schemas.ML_MOVIES))
+                delivered = curate.curate_movies(headed_csv.ML_MOVIES.read(spark, path, span_lines.get("ml_movies")))
                 movies = curate.curate_movies(self._inputs.ml_movies()).unionByName(delivered)
                 merges.refresh_bridge(warehouse.read(tables.NF_TITLES), movies, delivered, warehouse)
             case "revisions":
@@ -87,12 +96,13 @@ class Commands:
         """Keep a table current from the files that arrive in a folder."""
         args, warehouse = self.args, self._warehouse
         inbox = Inbox(args.inbox, args.max_files, args.every)
+        multi_line = "ml_ratings" in args.multi_line
         match args.name:
             case "unified-ratings":
                 bridge = warehouse.read(tables.BRIDGE)
-                query = rating_streams.append_unified_ratings(inbox, bridge, warehouse, args.multi_line_ratings)
+                query = rating_streams.append_unified_ratings(inbox, bridge, warehouse, multi_line)
             case "monthly-ratings":
-                query = rating_streams.maintain_monthly_ratings(inbox, warehouse, args.multi_line_ratings)
+                query = rating_streams.maintain_monthly_ratings(inbox, warehouse, multi_line)
             case "nf-totals":
                 query = rating_streams.maintain_nf_totals(inbox, warehouse)
             case "mood-playlists":
@@ -118,7 +128,7 @@ class Commands:
     def _inputs(self) -> RawFiles:
         layout = FileLayout(
             **dict(pattern.split("=", 1) for pattern in self.args.pattern),
-            ml_ratings_span_lines=self.args.multi_line_ratings,
+            span_lines=dict.fromkeys(self.args.single_line, False) | dict.fromkeys(self.args.multi_line, True),
             title_metadata_columns=self.args.metadata_columns,
         )
         return RawFiles(self.spark, self.args.input or ["."], layout)
@@ -141,12 +151,13 @@ def build_parser() -> argparse.ArgumentParser:
     raw = argparse.ArgumentParser(add_help=False, parents=[stored])
     raw.add_argument("--input", action="append", help="folder of raw exports; repeat it to name fallbacks")
     raw.add_argument("--pattern", action="append", default=[], metavar="EXPORT=GLOB", help="where one export lies")
-    raw.add_argument("--multi-line-ratings", action="store_true", help="ML rating fields may hold line breaks")
+    for option, meaning in (("--single-line", "has a record per line"), ("--multi-line", "has line breaks in fields")):
+        raw.add_argument(option, action="append", default=[], metavar="EXPORT", help=f"this CSV export {meaning}")
     raw.add_argument(
         "--metadata-columns",
         nargs=6,
         metavar=("ID", "TYPE", "TITLE", "DESCRIPTION", "CATEGORIES", "YEAR"),
-        help="header names, for a metadata export with other or more columns",
+        help="header names, for a metadata export with other headings",
     )
 
     parser = argparse.ArgumentParser(prog="reelkit", description=__doc__)
@@ -158,10 +169,12 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    resume = {"action": "store_true", "help": "skip the stages that an interrupted run finished"}
+    add(Commands.build, raw).add_argument("--resume", **resume)
     for flow in (Commands.ratings, Commands.playlists):
         part = add(flow, raw).add_mutually_exclusive_group()
         part.add_argument("--stage", help="run only this stage")
-        part.add_argument("--resume", action="store_true", help="skip the stages that an interrupted run finished")
+        part.add_argument("--resume", **resume)
     add(Commands.check, raw)
     add(Commands.verify, stored)
 

@@ -49,8 +49,6 @@ def fill_cores(df: DataFrame, min_task_bytes: int = 64 << 10) -> DataFrame:
 
     A large input has enough splits of its own and is left unshuffled.
     """
-    if df.isStreaming:
-        return df
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
     tasks = min(cores, size // min_task_bytes)
     if size >= cores * _FULL_TASK_BYTES or tasks <= max(len(df.inputFiles()), 1):

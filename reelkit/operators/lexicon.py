@@ -18,7 +18,7 @@ class Lexicon:
     """Looks words up in a ``(token, valence, modifier_kind)`` table.
 
     A lexicon of up to ``max_shipped`` tokens is shipped to the tasks with the plan. Scoring then needs no
-    shuffle and no key column, and works on streams. A larger lexicon is joined to the words instead.
+    shuffle and no key column. A larger lexicon is joined to the words instead, which gives the same scores.
     """
 
     def __init__(self, table: DataFrame, max_shipped: int = MAX_SHIPPED_TOKENS) -> None:

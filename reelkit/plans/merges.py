@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit import schemas, tables
 from reelkit.operators import linkage, ratings
-from reelkit.operators.catalog import catalog_from_metadata
+from reelkit.operators.catalog import catalog_from_metadata, dated
 from reelkit.operators.frames import reusable
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.lexicon import Lexicon
+from reelkit.operators.ordering import top_per_group
+from reelkit.operators.playlists import MOOD_PLAYLIST_LENGTH, playlist_order, top_by_mood
 from reelkit.operators.sentiment import score_catalog
 from reelkit.sources.scratch import materialize, scratch_scope
 from reelkit.sources.warehouse import DELETED, Table, Warehouse
@@ -27,6 +29,21 @@ def merge_ratings(delivery: DataFrame, warehouse: Warehouse) -> None:
         warehouse.merge(table, _superseding(latest, ["event_ts", "rating"], table, warehouse))
 
 
+def merge_monthly_ratings(delivery: DataFrame, warehouse: Warehouse) -> None:
+    """Add the unseen among curated ML ratings to the stored months, and total their movies' months anew."""
+    table, month = tables.DISTINCT_RATINGS, list(tables.MONTHLY_RATINGS.keys)
+    with scratch_scope(warehouse.spark):
+        arrived = materialize(ratings.distinct_ratings(delivery))
+        if warehouse.version(table) is None:
+            known, unseen = arrived.limit(0), arrived
+        else:
+            stored = warehouse.read(table, buckets=warehouse.buckets_of(table, arrived))
+            known = materialize(join_lookup(stored, arrived, month, "left_semi"))
+            unseen = materialize(arrived.join(known, list(table.keys), "left_anti"))
+        warehouse.merge(table, unseen)
+        warehouse.merge(tables.MONTHLY_RATINGS, ratings.monthly_ratings(known.unionByName(unseen)))
+
+
 def refresh_bridge(nf_titles: DataFrame, ml_movies: DataFrame, delivered: DataFrame, warehouse: Warehouse) -> None:
     """Bring the stored bridge up to date with newly ``delivered`` movies, which ``ml_movies`` already includes.
 
@@ -39,13 +56,7 @@ def refresh_bridge(nf_titles: DataFrame, ml_movies: DataFrame, delivered: DataFr
         affected = reusable(sharing.select("nf_movie_id"))
         fresh = linkage.bridge_titles(join_lookup(nf_titles, affected, "nf_movie_id", "left_semi"), ml_movies)
         stale = join_lookup(warehouse.read(tables.BRIDGE), affected, "nf_movie_id", "left_semi")
-        evidence = F.struct(*(name for name in fresh.columns if name not in linkage.PAIR))
-        changes = (
-            fresh.select(*linkage.PAIR, evidence.alias("new"))
-            .join(stale.select(*linkage.PAIR, evidence.alias("old")), linkage.PAIR, "full")
-            .where("NOT new <=> old")
-        )
-        warehouse.merge(tables.BRIDGE, changes.select(*linkage.PAIR, "new.*", F.isnull("new").alias(DELETED)))
+        warehouse.merge(tables.BRIDGE, _differences(fresh, stale, tables.BRIDGE))
 
 
 def merge_revisions(revisions: DataFrame, lexicon: Lexicon, warehouse: Warehouse) -> None:
@@ -65,12 +76,50 @@ def merge_revisions(revisions: DataFrame, lexicon: Lexicon, warehouse: Warehouse
         warehouse.merge(tables.APPLIED_REVISIONS, winners)
 
 
+def with_applied_revisions(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A catalog as the recorded revisions leave it, so that scoring it again does not undo them."""
+    if warehouse.version(tables.APPLIED_REVISIONS) is None:
+        return catalog
+    winners = warehouse.read(tables.APPLIED_REVISIONS)
+    return join_lookup(catalog, winners, "item_id", "left_anti").unionByName(catalog_from_metadata(winners))
+
+
+def refresh_live_playlists(warehouse: Warehouse) -> None:
+    """Bring the live mood playlists up to date with the scored catalog, whichever job has changed it.
+
+    The leaders of every bucket of the catalog are stored, and only buckets that have changed are ranked again.
+    The playlists are published as a merge, so they stay readable meanwhile and after a failure.
+    """
+    catalog, leaders = tables.SCORED_CATALOG, tables.MOOD_LEADERS
+    changed = warehouse.changed_buckets(catalog, since=warehouse.finished_at(leaders))
+    if changed:
+        titles = dated(warehouse.read(catalog, buckets=changed)).withColumn("bucket", warehouse.bucket(catalog))
+        ranked = top_per_group(titles, ["bucket", "mood"], playlist_order(), MOOD_PLAYLIST_LENGTH, "rank_in_mood")
+        _merge_as_replacement(leaders, ranked.drop("nf_description"), F.col("bucket").isin(list(changed)), warehouse)
+    playlists = top_by_mood(warehouse.read(leaders).drop("bucket", "rank_in_mood"))
+    _merge_as_replacement(tables.LIVE_MOOD_PLAYLISTS, playlists, F.lit(True), warehouse)
+
+
+def _merge_as_replacement(table: Table, fresh: DataFrame, replaced: Column, warehouse: Warehouse) -> None:
+    """Put fresh rows in the place of the stored ones that meet a condition."""
+    is_new = warehouse.version(table) is None
+    warehouse.merge(table, fresh if is_new else _differences(fresh, warehouse.read(table).where(replaced), table))
+
+
+def _differences(fresh: DataFrame, stale: DataFrame, table: Table) -> DataFrame:
+    """The changes that turn the stale rows into the fresh ones."""
+    keys, values = list(table.keys), F.struct(*(name for name in fresh.columns if name not in table.keys))
+    both = fresh.select(*keys, values.alias("new")).join(stale.select(*keys, values.alias("old")), keys, "full")
+    return both.where("NOT new <=> old").select(*keys, "new.*", F.isnull("new").alias(DELETED))
+
+
 def _superseding(candidates: DataFrame, precedence: list[str], table: Table, warehouse: Warehouse) -> DataFrame:
     """The candidates whose key is new to the table, or which outrank the stored row."""
     if warehouse.version(table) is None:
         return candidates
-    # As an inner join, a small delivery is broadcast and the stored table is only scanned.
+    # As an inner join, a small delivery is broadcast and the buckets that it touches are only scanned.
     candidates, keys = materialize(candidates), list(table.keys)
-    stored = warehouse.read(table).select(*keys, F.struct(*precedence).alias("stored"))
+    touched = warehouse.read(table, buckets=warehouse.buckets_of(table, candidates))
+    stored = touched.select(*keys, F.struct(*precedence).alias("stored"))
     outranked = stored.join(candidates, keys).where(F.col("stored") >= F.struct(*precedence))
     return candidates.join(outranked.select(*keys), keys, "left_anti")

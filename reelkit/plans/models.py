@@ -21,7 +21,7 @@ def load_feature_model(warehouse: Warehouse) -> FeatureModel:
 
 
 def encode_movies(ml_movies: DataFrame, lexicon: Lexicon, model: FeatureModel) -> DataFrame:
-    """Score and encode the dated ones among curated ML movies with an existing model. Also works on a stream."""
+    """Score and encode the dated ones among curated ML movies with an existing model."""
     return model.transform(with_main_category(score_catalog(dated(catalog_from_movies(ml_movies)), lexicon)))
 
 

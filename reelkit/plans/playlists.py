@@ -15,6 +15,7 @@ from reelkit.operators.frames import drop_incomplete
 from reelkit.operators.lexicon import Lexicon
 from reelkit.operators.sentiment import score_catalog
 from reelkit.plans.flow import Flow, Stage
+from reelkit.plans.merges import with_applied_revisions
 from reelkit.plans.ratings import ML_MOVIES_STAGE
 from reelkit.sources.files import FileLayout, RawFiles
 from reelkit.sources.inputs import Inputs
@@ -36,9 +37,9 @@ def store_derived_catalog(_: Inputs, warehouse: Warehouse) -> None:
 
 
 def store_scores(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Store the catalog with the sentiment and mood of every description."""
-    scored = score_catalog(warehouse.read(tables.CATALOG), Lexicon(inputs.sentiment_lexicon()))
-    warehouse.replace(tables.SCORED_CATALOG, scored)
+    """Store the catalog with the sentiment and mood of every description. Revisions merged so far stay in force."""
+    catalog = with_applied_revisions(warehouse.read(tables.CATALOG), warehouse)
+    warehouse.replace(tables.SCORED_CATALOG, score_catalog(catalog, Lexicon(inputs.sentiment_lexicon())))
 
 
 def store_feature_model(_: Inputs, warehouse: Warehouse) -> None:

@@ -15,8 +15,10 @@ NF_RATING_LINES = "file_name string, line_no bigint, raw_line string"
 TITLE_FIELDS = ("title_type", "title", "description", "listed_in", "release_year")
 _TITLE_TEXT = ", ".join(f"{name} string" for name in TITLE_FIELDS)
 TITLE_METADATA = f"item_id bigint, {_TITLE_TEXT}"
+TITLE_BLURBS = "item_id bigint, description string"
 TITLE_REVISIONS = f"item_id bigint, revised_at timestamp, {_TITLE_TEXT}"
 
 SENTIMENT_LEXICON = "token string, valence double, modifier_kind string"
+EMOJI_MEANINGS = "emoji string, meaning string"
 CENTRES = "centre_id bigint, coordinates array<double>"
 EXPLORER_REQUESTS = "request_id bigint, genre string, year_lo int, year_hi int, title_query string, top_n int"

@@ -2,60 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit import schemas
-from reelkit.functions.parsing import to_integer
+from reelkit.functions.parsing import to_integer, to_number
 from reelkit.session import default_settings
-from reelkit.sources import filesystem
+from reelkit.sources import filesystem, headed_csv
+from reelkit.sources.headed_csv import CSV_QUOTING, HeadedCsv
 from reelkit.sources.lexicons import read_word_list
 
 LEGACY_ENCODING = "ISO-8859-1"
-CSV_QUOTING = {"quote": '"', "escape": '"'}
+
+Patterns = str | Sequence[str]
+
+
+def _here_or_below(name: str) -> tuple[str, str]:
+    return name, f"*/{name}"
 
 
 @dataclass(frozen=True)
 class FileLayout:
-    """Where the exports lie: glob patterns inside an input folder, or absolute ones."""
-
-    ml_ratings: str = "ml/ratings*.csv"
-    ml_movies: str = "ml/movies*.csv"
-    ml_tags: str = "ml/tags*.csv"
-    nf_titles_csv: str = "nf/*titles*.csv"
-    nf_titles_text: str = "nf/*titles*.txt"
-    nf_ratings: str = "nf/rating_blocks*.txt"
-    title_metadata: str = "metadata/*.csv"
+    """Where the exports lie: glob patterns inside an input folder, or absolute ones. The first that matches counts."""
+
+    ml_ratings: Patterns = _here_or_below("ratings*.csv")
+    ml_movies: Patterns = _here_or_below("movies*.csv")
+    ml_tags: Patterns = _here_or_below("tags*.csv")
+    nf_titles_csv: Patterns = (*_here_or_below("movie_titles*.csv"), "nf/*titles*.csv")
+    nf_titles_text: Patterns = (*_here_or_below("movie_titles*.txt"), "nf/*titles*.txt")
+    nf_ratings: Patterns = (*_here_or_below("combined_data_*.txt"), "nf/rating_blocks*.txt")
+    title_metadata: Patterns = ("metadata/*.csv", "*metadata*.csv")
     # The pattern's ending gives the format: CSV, a Parquet table, or a .txt or .tsv word list.
-    sentiment_lexicon: str = "lexicon/*.csv"
-    # Rating files are by far the largest, and can be split among tasks only if no field holds a line break.
-    ml_ratings_span_lines: bool = False
+    sentiment_lexicon: Patterns = ("lexicon/*.csv", "*lexicon*.csv", "*lexicon*.txt")
+    # By export, whether its CSV records may span lines, which keeps a file in one task. Others are scanned to find out.
+    span_lines: Mapping[str, bool] = field(default_factory=dict)
     # By default the first line break of the title list decides, which misleads if it is inside a quoted title.
     nf_titles_line_end: str | None = None
-    # For a metadata export with other or more columns: its names for id, type, title, description, categories, year.
+    # For a metadata export with other headings: its names for id, type, title, description, categories and year.
     title_metadata_columns: Sequence[str] | None = None
 
 
-def header_csv_options(multi_line: bool = True) -> dict[str, str]:
-    """Options for a quoted CSV export with a header row. Columns are taken by position."""
-    return {**CSV_QUOTING, "header": "true", "multiLine": str(multi_line).lower()}
-
-
-def read_header_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV files with a header row into a declared schema."""
-    return spark.read.schema(schema).options(**header_csv_options(multi_line)).csv(path)
-
-
-def read_metadata_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a title metadata export, by position or by the given header names. An id that is no number is hashed."""
-    if columns is None:
-        return read_header_csv(spark, path, schemas.TITLE_METADATA)
-    named = spark.read.options(**header_csv_options()).csv(path).select(*columns).toDF("item_id", *schemas.TITLE_FIELDS)
-    return named.withColumn("item_id", F.coalesce(to_integer("item_id"), F.xxhash64("item_id")))
+def read_metadata_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool | None = None
+) -> DataFrame:
+    """Read a title metadata export. An id that is no number is hashed, and without an id column rows are numbered."""
+    export = headed_csv.TITLE_METADATA
+    if columns:
+        export = HeadedCsv({name: [heading] for name, heading in zip(export.headings, columns, strict=True)})
+    rows = export.read(spark, path, multi_line)
+    item_id = F.monotonically_increasing_id()
+    if "item_id" in rows.columns:
+        item_id = F.coalesce(to_integer("item_id"), F.when(rows.item_id.isNotNull(), F.xxhash64("item_id")))
+    return rows.select(item_id.alias("item_id"), *schemas.TITLE_FIELDS)
 
 
 def read_titles_csv(
@@ -124,14 +126,13 @@ class RawFiles:
         self.layout = layout or FileLayout()
 
     def ml_ratings(self) -> DataFrame:
-        path = self._locate(self.layout.ml_ratings)
-        return read_header_csv(self.spark, path, schemas.ML_RATINGS, self.layout.ml_ratings_span_lines)
+        return self._read_csv(headed_csv.ML_RATINGS, "ml_ratings")
 
     def ml_movies(self) -> DataFrame:
-        return read_header_csv(self.spark, self._locate(self.layout.ml_movies), schemas.ML_MOVIES)
+        return self._read_csv(headed_csv.ML_MOVIES, "ml_movies")
 
     def ml_tags(self) -> DataFrame:
-        return read_header_csv(self.spark, self._locate(self.layout.ml_tags), schemas.ML_TAGS)
+        return self._read_csv(headed_csv.ML_TAGS, "ml_tags")
 
     def nf_title_fields(self) -> DataFrame:
         path = self._locate(self.layout.nf_titles_csv)
@@ -147,8 +148,8 @@ class RawFiles:
         return any(filesystem.exists(self.spark, path) for path in self._candidates(self.layout.title_metadata))
 
     def title_metadata(self) -> DataFrame:
-        path = self._locate(self.layout.title_metadata)
-        return read_metadata_csv(self.spark, path, self.layout.title_metadata_columns)
+        path, multi_line = self._locate(self.layout.title_metadata), self.layout.span_lines.get("title_metadata")
+        return read_metadata_csv(self.spark, path, self.layout.title_metadata_columns, multi_line)
 
     def sentiment_lexicon(self) -> DataFrame:
         path = self._locate(self.layout.sentiment_lexicon)
@@ -156,15 +157,21 @@ class RawFiles:
             return self.spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
         if path.endswith((".txt", ".tsv")):
             return read_word_list(self.spark, path)
-        return read_header_csv(self.spark, path, schemas.SENTIMENT_LEXICON)
+        rows = self._read_csv(headed_csv.SENTIMENT_LEXICON, "sentiment_lexicon")
+        return rows.withColumn("valence", to_number("valence"))
+
+    def _read_csv(self, export: HeadedCsv, name: str) -> DataFrame:
+        return export.read(self.spark, self._locate(getattr(self.layout, name)), self.layout.span_lines.get(name))
 
-    def _candidates(self, pattern: str) -> list[str]:
-        if pattern.startswith("/") or ":/" in pattern:
-            return [pattern]
-        return [f"{folder.rstrip('/')}/{pattern}" for folder in self.folders]
+    def _candidates(self, patterns: Patterns) -> list[str]:
+        return [
+            pattern if pattern.startswith("/") or ":/" in pattern else f"{folder.rstrip('/')}/{pattern}"
+            for folder in self.folders
+            for pattern in ([patterns] if isinstance(patterns, str) else patterns)
+        ]
 
-    def _locate(self, pattern: str) -> str:
-        candidates = self._candidates(pattern)
+    def _locate(self, patterns: Patterns) -> str:
+        candidates = self._candidates(patterns)
         for path in candidates:
             if filesystem.exists(self.spark, path):
                 return path

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,3 +31,25 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, or renew its time."""
     file_system, marker = resolve(spark, path)
     file_system.create(marker, True).close()
+
+
+def data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that Spark would read for a glob pattern, by name."""
+    return sorted(map(unquote, spark.read.text(pattern, recursiveFileLookup=True).inputFiles()))
+
+
+def literally(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a UTF-8 text file, which may be compressed, that is not blank."""
+    jvm, (file_system, path) = spark._jvm, resolve(spark, file)
+    codec = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(path)
+    stream = codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)
+    lines = getattr(jvm, "java.io.BufferedReader")(getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8"))
+    try:
+        return next(filter(str.strip, iter(lines.readLine, None)), None)
+    finally:
+        lines.close()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelkit import schemas
 from reelkit.sources import filesystem
-from reelkit.sources.files import CSV_QUOTING, LEGACY_ENCODING
+from reelkit.sources.files import LEGACY_ENCODING
+from reelkit.sources.headed_csv import CSV_QUOTING
 
 LINES_PER_CHUNK = 16_384
 _DELIVERY = "delivered_on date"
@@ -20,6 +21,7 @@ class LandingTables:
     - ``nf_titles_csv``, ``nf_titles_txt``, ``nf_rating_lines``: unparsed records, numbered within their files.
     - ``title_metadata``, ``title_revisions``: the described catalog, and later versions of its rows.
     - ``sentiment_lexicon``, ``start_centres``, ``explorer_requests``: small tables that the user supplies.
+    - ``title_blurbs``, ``sentiment_phrases``, ``emoji_meanings``: informal descriptions, and vocabulary for them.
     - ``embeddings``: ready-made ``(vec_id, embedding)`` vectors.
     """
 
@@ -71,6 +73,15 @@ class LandingTables:
     def sentiment_lexicon(self) -> DataFrame:
         return self.read("sentiment_lexicon", schemas.SENTIMENT_LEXICON)
 
+    def title_blurbs(self) -> DataFrame:
+        return self.read("title_blurbs", schemas.TITLE_BLURBS)
+
+    def sentiment_phrases(self) -> DataFrame:
+        return self.read("sentiment_phrases", schemas.SENTIMENT_LEXICON)
+
+    def emoji_meanings(self) -> DataFrame:
+        return self.read("emoji_meanings", schemas.EMOJI_MEANINGS)
+
     def start_centres(self) -> DataFrame:
         return self.read("start_centres", schemas.CENTRES)
 

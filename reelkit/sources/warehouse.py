@@ -1,23 +1,23 @@
-"""A folder of Parquet tables that jobs replace, merge into and hand to one another."""
+"""A folder of Parquet tables that jobs replace, append to, merge into and hand to one another."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkit.session import in_parallel
+from reelkit.session import in_parallel, shuffle_partitions
 from reelkit.sources import filesystem
 
 DELETED = "_deleted"
 COMPACT_AFTER = 16
 
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "key_bucket"
 _COMMIT_MARKER = "_SUCCESS"
 _WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FULL, _CHANGES = "full", "changes"
@@ -27,12 +27,13 @@ _FULL, _CHANGES = "full", "changes"
 class Table:
     """A table's folder inside the warehouse and, if it takes merges, the columns that identify a row.
 
-    A table that is ``appended_by_stream`` is committed through the log of Spark's file sink instead.
+    A large table that takes merges is ``bucketed_by`` some of its keys. An ``appended`` table grows in batches instead.
     """
 
     name: str
     keys: tuple[str, ...] = ()
-    appended_by_stream: bool = False
+    bucketed_by: tuple[str, ...] = ()
+    appended: bool = False
 
 
 class _Commit(NamedTuple):
@@ -45,15 +46,27 @@ class _Commit(NamedTuple):
 class Warehouse:
     """Reads and writes the tables under one root folder.
 
-    ``replace`` leaves a plain Parquet folder. ``merge`` costs only as much as the rows it changes: it
-    adds them as a numbered folder under ``_merges``, and ``read`` lays those over the table. A folder
-    counts only once Spark has committed it, so an interrupted merge leaves the table as it was.
+    ``replace`` leaves a plain Parquet folder. ``merge`` costs only as much as the rows it changes: it adds them as a
+    numbered folder under ``_merges``, and ``read`` lays those over the table. A folder counts only once Spark has
+    committed it, so an interrupted merge leaves the table as it was.
+
+    From its first merge on, a bucketed table lies in one folder per bucket. A job can then read just the buckets that
+    a delivery touches, and compaction rewrites just those that have changed.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[_Commit, StructType] = {}
+        self._listings: dict[_Commit, dict[int | None, str]] = {}
+
+    @cached_property
+    def n_buckets(self) -> int:
+        """As many as there are shuffle partitions when the warehouse first needs buckets, and the same ever after."""
+        marker = f"{self.root}/_buckets-"
+        if not filesystem.exists(self.spark, f"{marker}*"):
+            filesystem.touch(self.spark, f"{marker}{shuffle_partitions(self.spark)}")
+        return int(min(filesystem.modification_times(self.spark, f"{marker}*")).rpartition("-")[2])
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -67,27 +80,61 @@ class Warehouse:
         """When the last write of a table was committed, in epoch milliseconds; ``None`` if none was."""
         return max((commit.finished_at for commit in self._commits(table)), default=None)
 
-    def read(self, table: Table, version: int | None = None) -> DataFrame:
-        """The current rows of a table, or its rows after ``version`` merges."""
-        if table.appended_by_stream:
-            return self.spark.read.parquet(self.path(table))
-        commits = [commit for commit in self._commits(table) if version is None or commit.version <= version]
-        if not commits:
-            raise FileNotFoundError(f"{self.path(table)} is missing or half-written; run the stage that builds it")
-        full, later = _since_last_full(commits)
+    def bucket(self, table: Table) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(*table.bucketed_by), F.lit(self.n_buckets)).cast("int")
+
+    def buckets_of(self, table: Table, rows: DataFrame) -> set[int]:
+        """The buckets to which some rows belong."""
+        return {bucket for (bucket,) in rows.select(self.bucket(table)).distinct().collect()}
+
+    def changed_buckets(self, table: Table, since: int | None) -> set[int]:
+        """The buckets that may have changed at or after a time in epoch milliseconds, or ever."""
+        first, *later = self._finished_commits(table)
+        if since is None or first.finished_at >= since:
+            return set(range(self.n_buckets))
+        recent = (commit for commit in later if not commit.is_full and commit.finished_at >= since)
+        return {bucket for commit in recent for bucket in self._parts(table, commit)}
+
+    def read(self, table: Table, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of a table, or its rows after ``version`` merges; all of them, or those of some buckets."""
+        if table.appended:
+            return self._read_batches(table)
+        first, *later = (c for c in self._finished_commits(table) if version is None or c.version <= version)
+        if first not in self._schemas:
+            self._schemas[first] = self.spark.read.parquet(first.folder).schema
+        schema = self._schemas[first]
         if not later:
-            return self._scan(full)
-        changes = (self._scan(commit).withColumn(_VERSION, F.lit(commit.version)) for commit in later)
-        return _overlay(self._scan(full), list(changes), list(table.keys))
+            rows = self._scan(schema, [first.folder])
+            return rows if buckets is None else rows.where(self.bucket(table).isin(list(buckets)))
+
+        def wanted(parts: Mapping[int | None, str]) -> list[str]:
+            return [folder for bucket, folder in parts.items() if buckets is None or bucket in buckets]
+
+        with_flag = StructType(list(schema)).add(DELETED, "boolean")
+        change_sets = [
+            self._scan(with_flag, folders).withColumn(_VERSION, F.lit(commit.version))
+            for commit in _since_last_full(later)
+            if (folders := wanted(self._parts(table, commit)))
+        ]
+        rows = self._scan(schema, wanted(self._compacted_parts(table, later if table.bucketed_by else [first, *later])))
+        return _overlay(rows, change_sets, list(table.keys)) if change_sets else rows
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._write(table, rows, self.path(table))
+        _write(rows, self.path(table))
+        self._schemas[self._commits(table)[0]] = rows.schema
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side."""
         in_parallel(self.spark, (partial(self.replace, table, rows) for table, rows in contents.items()))
 
+    def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Add a numbered batch to an appended table, unless it is there already."""
+        folder = f"{self.path(table)}/batch={batch_id}"
+        if not filesystem.exists(self.spark, f"{folder}/{_COMMIT_MARKER}"):
+            _write(rows, folder)
+
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Insert or update one row per key. Rows whose optional ``_deleted`` column is true delete theirs."""
         if not table.keys:
@@ -96,20 +143,61 @@ class Warehouse:
             changes = changes.withColumn(DELETED, F.lit(False))
         commits = self._commits(table)
         if not commits:
-            self.replace(table, changes.where(~F.col(DELETED)).drop(DELETED))
+            rows = changes.where(~F.col(DELETED)).drop(DELETED)
+            self.replace(table, rows.limit(0) if table.bucketed_by else rows)
+            if table.bucketed_by:
+                self._commit(table, rows, 0, _FULL)
             return
-        folder = f"{self.path(table)}/_merges/{commits[-1].version + 1:08d}"
-        self._write(table, changes, f"{folder}-{_CHANGES}")
-        if len(_since_last_full(commits)[1]) + 1 >= COMPACT_AFTER:
-            self._write(table, self.read(table), f"{folder}-{_FULL}")
-
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, True).parquet(folder)
-        self._schemas[self._commits(table)[-1]] = rows.schema
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        schema = self._schemas.get(commit)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(commit.folder)
+        if table.bucketed_by and len(commits) == 1:
+            self._commit(table, self.read(table), 0, _FULL)
+        version = commits[-1].version + 1
+        self._commit(table, changes, version, _CHANGES)
+        pending = _since_last_full(self._commits(table))
+        if len(pending) >= COMPACT_AFTER:
+            touched = {bucket for commit in pending for bucket in self._parts(table, commit)}
+            self._commit(table, self.read(table, buckets=touched), version, _FULL)
+
+    def _commit(self, table: Table, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{self.path(table)}/_merges/{version:08d}-{kind}"
+        if table.bucketed_by:
+            _write(rows.withColumn(_BUCKET, self.bucket(table)).hint("rebalance", _BUCKET), folder, _BUCKET)
+        else:
+            _write(rows, folder)
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _read_batches(self, table: Table) -> DataFrame:
+        markers = filesystem.modification_times(self.spark, f"{self.path(table)}/batch=*/{_COMMIT_MARKER}")
+        if not markers:
+            raise FileNotFoundError(f"{self.path(table)} has no finished batch yet")
+        return self.spark.read.parquet(*(marker.rpartition("/")[0] for marker in markers))
+
+    def _parts(self, table: Table, commit: _Commit) -> dict[int | None, str]:
+        """The folders of a commit by bucket. Without buckets there is one part, called ``None``."""
+        if not table.bucketed_by:
+            return {None: commit.folder}
+        if commit not in self._listings:
+            folders = filesystem.modification_times(self.spark, f"{commit.folder}/{_BUCKET}=*")
+            self._listings[commit] = {int(folder.rpartition("=")[2]): folder for folder in folders}
+        return self._listings[commit]
+
+    def _compacted_parts(self, table: Table, commits: list[_Commit]) -> dict[int | None, str]:
+        """Where each part was last written in full. A compaction replaces all that changed since the one before."""
+        parts, changed = {}, set()
+        for commit in commits:
+            if commit.is_full:
+                parts = {part: folder for part, folder in parts.items() if part not in changed}
+                parts, changed = parts | self._parts(table, commit), set()
+            else:
+                changed.update(self._parts(table, commit))
+        return parts
+
+    def _finished_commits(self, table: Table) -> list[_Commit]:
+        commits = self._commits(table)
+        if not commits:
+            raise FileNotFoundError(f"{self.path(table)} is missing or half-written; run the stage that builds it")
+        return commits
 
     def _commits(self, table: Table) -> list[_Commit]:
         """The finished writes of a table, oldest first."""
@@ -124,9 +212,15 @@ class Warehouse:
         return sorted(commits)
 
 
-def _since_last_full(commits: list[_Commit]) -> tuple[_Commit, list[_Commit]]:
-    full = max(commit for commit in commits if commit.is_full)
-    return full, [commit for commit in commits if commit.version > full.version]
+def _write(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, True).parquet(folder, partitionBy=partition_by)
+
+
+def _since_last_full(commits: Iterable[_Commit]) -> list[_Commit]:
+    pending = []
+    for commit in commits:
+        pending = [] if commit.is_full else [*pending, commit]
+    return pending
 
 
 def _overlay(rows: DataFrame, change_sets: list[DataFrame], keys: list[str]) -> DataFrame:

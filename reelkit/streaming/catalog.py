@@ -9,37 +9,33 @@ from reelkit import schemas, tables
 from reelkit.operators.centres import Centres
 from reelkit.operators.curate import curate_movies
 from reelkit.operators.lexicon import Lexicon
-from reelkit.operators.playlists import top_by_mood
-from reelkit.plans.merges import merge_revisions
+from reelkit.plans.merges import merge_revisions, refresh_live_playlists
 from reelkit.plans.models import encode_movies, load_feature_model
+from reelkit.sources import headed_csv
 from reelkit.sources.warehouse import Warehouse
 from reelkit.streaming.runner import Inbox, append_to, maintain
 
 
 def maintain_mood_playlists(inbox: Inbox, lexicon: Lexicon, warehouse: Warehouse) -> StreamingQuery:
-    """Merge arriving revisions into the scored catalog, and rank the mood playlists anew after each batch.
-
-    Ranking reads the whole stored catalog, because a withdrawn title may make room for any other.
-    """
+    """Merge arriving revisions into the scored catalog, and keep the live mood playlists in step with it."""
 
     def apply(revisions: DataFrame, _: int) -> None:
         merge_revisions(revisions, lexicon, warehouse)
-        publish()
-
-    def publish() -> None:
-        titles = warehouse.read(tables.SCORED_CATALOG).drop("nf_description")
-        warehouse.replace(tables.MOOD_PLAYLISTS, top_by_mood(titles))
+        refresh_live_playlists(warehouse)
 
-    if warehouse.version(tables.MOOD_PLAYLISTS) is None:
-        publish()
+    refresh_live_playlists(warehouse)
     arrivals = inbox.parquet(warehouse.spark, schemas.TITLE_REVISIONS)
-    return maintain(tables.MOOD_PLAYLISTS, arrivals, inbox, warehouse, apply)
+    return maintain(tables.LIVE_MOOD_PLAYLISTS, arrivals, inbox, warehouse, apply)
 
 
 def append_predictions(inbox: Inbox, lexicon: Lexicon, centres: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Give arriving ML movies a mood and a cluster, using the stored feature model and the given centres."""
     model = load_feature_model(warehouse)
-    encoded = encode_movies(curate_movies(inbox.csv(warehouse.spark, schemas.ML_MOVIES)), lexicon, model)
-    predictions = Centres.from_frame(centres, len(model.slots)).assign(encoded)
-    columns = ("item_id", "nf_title", "release_year", "compound", "mood", "main_cat", "cluster")
-    return append_to(tables.LIVE_PREDICTIONS, predictions.select(*columns), inbox, warehouse)
+    clusters = Centres.from_frame(centres, len(model.slots))
+
+    def predict(movies: DataFrame) -> DataFrame:
+        predictions = clusters.assign(encode_movies(movies, lexicon, model))
+        return predictions.select("item_id", "nf_title", "release_year", "compound", "mood", "main_cat", "cluster")
+
+    arrivals = curate_movies(inbox.csv(warehouse.spark, headed_csv.ML_MOVIES))
+    return append_to(tables.LIVE_PREDICTIONS, arrivals, inbox, warehouse, predict)

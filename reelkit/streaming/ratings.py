@@ -6,45 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkit import schemas, tables
+from reelkit import tables
 from reelkit.operators import ratings
 from reelkit.operators.blocks import parse_block_ratings
 from reelkit.operators.curate import curate_ratings
-from reelkit.operators.frames import drop_incomplete
-from reelkit.session import default_settings
+from reelkit.operators.frames import drop_incomplete, is_small, reusable
+from reelkit.operators.joins import join_lookup
+from reelkit.operators.linkage import PAIR
+from reelkit.plans.merges import merge_monthly_ratings
+from reelkit.sources import headed_csv
 from reelkit.sources.files import in_scan_order
+from reelkit.sources.scratch import materialize
 from reelkit.sources.warehouse import Warehouse
 from reelkit.streaming.runner import Inbox, append_to, maintain
 
-# State on disk, checkpointed as a log of changes: a batch costs what it adds, not what is remembered.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def append_unified_ratings(
     inbox: Inbox, bridge: DataFrame, warehouse: Warehouse, multi_line: bool = False
 ) -> StreamingQuery:
-    """Append arriving ML ratings to the live unified table. There is no state, so no row is too late."""
-    arrivals = curate_ratings(inbox.csv(warehouse.spark, schemas.ML_RATINGS, multi_line))
-    unified = ratings.attach_crosswalk(ratings.ml_events(arrivals), bridge, "movie_id")
-    return append_to(tables.LIVE_UNIFIED_RATINGS, unified, inbox, warehouse)
+    """Append arriving ML ratings to the live unified table. There is no state, so no row is too late.
+
+    Each batch is joined like any table: a large bridge is cut down to the batch's movies, and only hot keys are salted.
+    """
+    pairs = reusable(bridge.select(*PAIR))
+
+    def unify(events: DataFrame) -> DataFrame:
+        if is_small(pairs):
+            return ratings.attach_crosswalk(events, pairs, "movie_id")
+        events = materialize(events)
+        return ratings.attach_crosswalk(events, join_lookup(pairs, events, "movie_id", "left_semi"), "movie_id")
+
+    arrivals = curate_ratings(inbox.csv(warehouse.spark, headed_csv.ML_RATINGS, multi_line))
+    return append_to(tables.LIVE_UNIFIED_RATINGS, ratings.ml_events(arrivals), inbox, warehouse, unify)
 
 
 def maintain_monthly_ratings(inbox: Inbox, warehouse: Warehouse, multi_line: bool = False) -> StreamingQuery:
-    """Keep the count and mean of every movie and month current, rewriting only the months a batch touches.
+    """Keep the count and mean of every movie and month current.
 
-    Rows come years late and are resent years later, so any watermark would give wrong counts. The stream
-    remembers every distinct rating instead.
+    Rows come years late and are resent years later, so any watermark would give wrong counts. The stream keeps no
+    state: each batch is merged into the stored months that it touches.
     """
-    table = tables.MONTHLY_RATINGS
-    months = ratings.monthly_ratings(curate_ratings(inbox.csv(warehouse.spark, schemas.ML_RATINGS, multi_line)))
-    with default_settings(warehouse.spark, _LARGE_STATE):
-        return maintain(table, months, inbox, warehouse, lambda updated, _: warehouse.merge(table, updated))
+
+    def apply(delivery: DataFrame, _: int) -> None:
+        merge_monthly_ratings(delivery, warehouse)
+
+    arrivals = curate_ratings(inbox.csv(warehouse.spark, headed_csv.ML_RATINGS, multi_line))
+    return maintain(tables.MONTHLY_RATINGS, arrivals, inbox, warehouse, apply)
 
 
 def maintain_nf_totals(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:

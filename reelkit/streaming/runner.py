@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from reelkit.sources.files import header_csv_options, with_origin
+from reelkit.sources.files import with_origin
+from reelkit.sources.headed_csv import HeadedCsv, all_text, files_by_header, header_csv_options
 from reelkit.sources.scratch import scratch_scope
 from reelkit.sources.warehouse import Table, Warehouse
 
@@ -24,9 +25,16 @@ class Inbox:
     max_files_per_batch: int | None = None
     interval: str | None = None
 
-    def csv(self, spark: SparkSession, schema: str, multi_line: bool = True) -> DataFrame:
-        """The rows of arriving CSV files with a header."""
-        return self._reader(spark).schema(schema).options(**header_csv_options(multi_line)).csv(self.folder)
+    def csv(self, spark: SparkSession, export: HeadedCsv, multi_line: bool = True) -> DataFrame:
+        """The fields of arriving CSV files, found by name.
+
+        The declared schema is the header of the last file by name, or the published one in an empty folder. A file
+        with another header stops the stream rather than being misread.
+        """
+        by_header = files_by_header(spark, self.folder)
+        header = max(by_header, key=lambda header: by_header[header][-1], default=export.published_header)
+        reader = self._reader(spark).schema(all_text(header)).options(**header_csv_options(multi_line))
+        return export.pick(reader.csv(self.folder, enforceSchema=False), header, self.folder)
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of arriving Parquet files."""
@@ -41,23 +49,26 @@ class Inbox:
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
 
-def append_to(table: Table, rows: DataFrame, inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Append a stream to a table. The file sink's log makes each row visible exactly once."""
-    return _writer(table, rows, inbox, warehouse).format("parquet").start(warehouse.path(table))
+def append_to(
+    table: Table, rows: DataFrame, inbox: Inbox, warehouse: Warehouse, derive: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Append what ``derive`` makes of each batch. Batches are stored under their numbers, so none is added twice."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append(table, derive(batch), batch_id)
+
+    return maintain(table, rows, inbox, warehouse, apply)
 
 
 def maintain(
     table: Table, rows: DataFrame, inbox: Inbox, warehouse: Warehouse, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Hand each batch of new or updated rows to ``apply``, which may see the last one again after a stop."""
+    """Hand each batch of new rows to ``apply``, which may see the last one again after a stop."""
 
     def in_own_scratch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             apply(batch, batch_id)
 
-    return _writer(table, rows, inbox, warehouse).outputMode("update").foreachBatch(in_own_scratch).start()
-
-
-def _writer(table: Table, rows: DataFrame, inbox: Inbox, warehouse: Warehouse) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{table.name}")
-    return writer.trigger(processingTime=inbox.interval) if inbox.interval else writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=inbox.interval) if inbox.interval else writer.trigger(availableNow=True)
+    return writer.foreachBatch(in_own_scratch).start()

@@ -24,6 +24,38 @@ def test_quoted_fields_keep_commas_quotes_backslashes_and_line_breaks(spark, tmp
     ]
 
 
+def test_every_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        "ratings.csv/a [1].csv": "\ufeffmovieId,userId,rating,timestamp\r\n900,7,4,60\r\n",
+        "ratings.csv/b.csv.gz": gzip.compress(b'\n,"a,b",Timestamp,rating,user_id,movieId,\n0,x,61,5,8,901,y\n'),
+        "ratings.csv/empty.csv": "",
+    }
+    assert rows_of(RawFiles(spark, write_files(tmp_path, files)).ml_ratings()) == [
+        ("7", "900", "4", "60"),
+        ("8", "901", "5", "61"),
+    ]
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    with pytest.raises(ValueError, match="tags.csv has no column timestamp or epoch_s"):
+        RawFiles(spark, write_files(tmp_path, {"any/tags.csv": "userId,movieId,tag\n1,2,x\n"})).ml_tags()
+
+
+def test_a_file_is_split_among_tasks_unless_its_records_span_lines(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 10_000)
+    lines = "userId,movieId,tag,timestamp\n" + 5_000 * '1,2,"a ""b"", c",60\n'
+    for ending, tasks in (("", 11), ('1,2,"two\nlines",60\n', 1)):
+        tags = RawFiles(spark, write_files(tmp_path / str(tasks), {"tags.csv": lines + ending})).ml_tags()
+        assert (tags.count(), tags.rdd.getNumPartitions()) == (5_000 + bool(ending), tasks)
+
+
+def test_wider_metadata_needs_no_id_column(spark, tmp_path):
+    export = "type,title,director,release_year,listed_in,description\n" + 2 * "Movie,Harbor,Anyone,1999,Dramas,A tale\n"
+    metadata = RawFiles(spark, write_files(tmp_path, {"metadata/all.csv": export})).title_metadata()
+    first, second = catalog_from_metadata(metadata).collect()
+    assert first.item_id != second.item_id and first[1:] == second[1:] == ("Harbor", "A tale", "Dramas", 1999)
+
+
 def test_csv_edition_of_the_titles_is_preferred(spark, tmp_path):
     files = {"nf/titles.csv": TITLES + b'6,1980,"Two\n""Lines"", Quoted"\n', "nf/titles.txt": "9,1999,Ignored"}
     assert rows_of(read_nf_titles(RawFiles(spark, write_files(tmp_path, files)))) == [

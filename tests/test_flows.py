@@ -1,5 +1,6 @@
 """The batch flows and the command line, from raw files to stored tables."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,8 +23,8 @@ EXPORTS = {
         '4,"Grim Orchard, The (1980)",Horror\n4,"Grim Orchard, The (1980)",Horror\n,Meadow (2001),\n'
     ),
     "ml/tags.csv": "userId,movieId,tag,timestamp\n7,1,calm,60\n",
-    "nf/titles.csv": "10,1996,JOYFUL HARBOR\n11,NULL,Grim Lantern\n",
-    "nf/rating_blocks_1.txt": "10:\n5,3,2004-01-02\n12:\n6,9,2004-01-03\n",
+    "nf/movie_titles.csv": "10,1996,JOYFUL HARBOR\n11,NULL,Grim Lantern\n",
+    "nf/combined_data_1.txt": "10:\n5,3,2004-01-02\n12:\n6,9,2004-01-03\n",
     "lexicon/words.csv": "token,valence,modifier_kind\njoyful,2.9,\ngrim,-2.7,\n",
 }
 FIRST, SECOND, ASIDE = Table("first"), Table("second"), Table("aside")
@@ -101,6 +102,12 @@ def test_ratings_flow_and_its_upkeep(spark, tmp_path, exports, warehouse, run):
     assert unify(None, warehouse) == {"ml_rows": 2, "nf_rows": 1, "total_rows": 3}
 
 
+def test_one_command_builds_everything_and_can_be_run_again(warehouse, run):
+    first = run("build")
+    assert re.search(r"unified_ratings\| +ml\| +2\|", first) and re.search(r"mood_playlists\| +Dark\| +2\|", first)
+    assert run("build") == first and warehouse.read(tables.CLUSTER_MODEL).count() > 1
+
+
 def test_checking_raw_files_sets_bad_ratings_aside(warehouse, run):
     run("check")
     rejected = warehouse.read(tables.QUARANTINE).select("source", "reason", "raw_text", "line_no")
@@ -126,7 +133,8 @@ def test_playlists_flow_without_metadata_and_the_explorer_on_it(spark, exports,
 
 
 def test_a_metadata_export_is_preferred_and_takes_revisions(spark, tmp_path, exports, warehouse, run):
-    write_files(Path(exports), {"metadata/titles.csv": "a,b,c,d,e,f\n1,Movie,Harbor,A grim tale,Dramas,1995\n"})
+    metadata = "id,type,title,description,listed_in,release_year\n1,Movie,Harbor,A grim tale,Dramas,1995\n"
+    write_files(Path(exports), {"metadata/titles.csv": metadata})
     inputs = RawFiles(spark, exports)
     assert playlists_flow(inputs).leading_to(tables.SCORED_CATALOG).run(inputs, warehouse) == [
         "catalog", "sentiment_scoring"
@@ -142,7 +150,7 @@ def test_a_metadata_export_is_preferred_and_takes_revisions(spark, tmp_path, exp
     "command, export, table",
     [
         (("merge", "ratings"), "ml/ratings.csv", tables.CURRENT_RATINGS),
-        (("stream", "nf-totals"), "nf/rating_blocks_1.txt", tables.NF_RATING_TOTALS),
+        (("stream", "nf-totals"), "nf/combined_data_1.txt", tables.NF_RATING_TOTALS),
     ],
 )
 def test_a_delivery_can_be_applied_from_the_command_line(tmp_path, warehouse, run, command, export, table):

@@ -1,13 +1,19 @@
 """Merges give the same table for any order or repetition of deliveries, and write only what changes."""
 
+from collections import defaultdict
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from reelkit import tables
+from reelkit import schemas, tables
 from reelkit.operators import curate, linkage
+from reelkit.operators.playlists import top_by_mood
 from reelkit.plans import merges
 from reelkit.queries.definitions import definition
 from reelkit.queries.workspace import Workspace
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, frame, rows_of, run_sql
 
 
 def thirds(rows):
@@ -15,7 +21,8 @@ def thirds(rows):
 
 
 def rows_in_last_merge(warehouse, table):
-    return warehouse.spark.read.parquet(f"{warehouse.path(table)}/_merges/{warehouse.version(table):08d}-*").count()
+    files = Path(warehouse.path(table), "_merges").glob(f"{warehouse.version(table):08d}-*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
 def assert_stored_as_defined(warehouse, table, name, folder):
@@ -50,3 +57,62 @@ def test_revisions(spark, awkward_tables, warehouse):
         merges.merge_revisions(delivery, data.lexicon, warehouse)
     assert rows_in_last_merge(warehouse, tables.SCORED_CATALOG) == 0
     assert_stored_as_defined(warehouse, tables.SCORED_CATALOG, "catalog_revision_merge", awkward_tables)
+
+
+def test_scoring_the_catalog_again_keeps_the_revisions(spark, awkward_tables):
+    data = Workspace(spark, awkward_tables)
+    first, *others = thirds(data.landing.title_revisions())
+    for delivery in (first, others[0].union(others[1])):
+        data.build(tables.SCORED_CATALOG)
+        merges.merge_revisions(delivery, data.lexicon, data.warehouse)
+    for _ in range(2):
+        assert_stored_as_defined(data.warehouse, tables.SCORED_CATALOG, "catalog_revision_merge", awkward_tables)
+        data.build(tables.SCORED_CATALOG)
+
+
+@pytest.fixture
+def files_read(warehouse, monkeypatch):
+    """By table, the files behind every read of the warehouse."""
+    read, files = warehouse.read, defaultdict(set)
+
+    def watched(table, *args, **options):
+        rows = read(table, *args, **options)
+        files[table].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(warehouse, "read", watched)
+    return files
+
+
+@pytest.mark.parametrize(
+    "merge, table",
+    [(merges.merge_ratings, tables.CURRENT_RATINGS), (merges.merge_monthly_ratings, tables.DISTINCT_RATINGS)],
+)
+def test_a_delivery_of_one_rating_reads_one_bucket(spark, warehouse, files_read, merge, table):
+    ratings = spark.range(200).selectExpr("id AS user_id", "7L AS movie_id", "3D AS rating", "id * 999999 AS epoch_s")
+    merge(ratings, warehouse)
+    merge(ratings.where("user_id = 5"), warehouse)
+    assert len(files_read[table]) == 1 and len(warehouse.read(table).inputFiles()) == warehouse.n_buckets
+
+
+def test_live_playlists_rank_one_bucket_for_one_revision_and_survive_a_failure(
+    spark, awkward_tables, warehouse, files_read, monkeypatch
+):
+    data = Workspace(spark, awkward_tables)
+    warehouse.replace(tables.SCORED_CATALOG, data.scored)
+    merges.refresh_live_playlists(warehouse)
+    before = warehouse.read(tables.LIVE_MOOD_PLAYLISTS)
+    leader = before.where("rank_in_mood = 1").first()
+    withdrawal = frame(spark, schemas.TITLE_REVISIONS, (leader.item_id, 0, "TV Show", None, None, None, None))
+    merges.merge_revisions(withdrawal, data.lexicon, warehouse)
+    files_read.clear()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(merges, "top_by_mood", lambda rows: top_by_mood(rows).where("isnull(raise_error('lost'))"))
+        merges.refresh_live_playlists(warehouse)
+    assert rows_of(warehouse.read(tables.LIVE_MOOD_PLAYLISTS)) == rows_of(before)
+
+    merges.refresh_live_playlists(warehouse)
+    assert len({Path(file).parent.name for file in files_read[tables.SCORED_CATALOG]}) == 1
+    expected = top_by_mood(data.scored.where(F.col("item_id") != leader.item_id)).select(before.columns)
+    assert rows_of(warehouse.read(tables.LIVE_MOOD_PLAYLISTS)) == rows_of(expected)

@@ -34,6 +34,32 @@ def test_merges_insert_update_and_delete_across_a_compaction(spark, warehouse, m
     assert rows_of(reopened.read(TABLE, version=1)) == [(2, "B"), (3, "c"), (4, "d")]
 
 
+def test_compaction_rewrites_only_changed_buckets_and_forgets_emptied_ones(spark, warehouse, monkeypatch, set_conf):
+    monkeypatch.setattr(warehouse_module, "COMPACT_AFTER", 2)
+    table = Table("bucketed", keys=("key",), bucketed_by=("key",))
+    rows = spark.range(100).selectExpr("int(id) AS key", "'old' AS value")
+    warehouse.replace(table, rows)
+    warehouse.merge(table, rows.where(warehouse.bucket(table) == 0).withColumn("_deleted", F.lit(True)))
+    warehouse.merge(table, rows.where(warehouse.bucket(table) == 1).withColumn("value", F.lit("new")))
+    set_conf("spark.sql.shuffle.partitions", 3)
+    reopened = Warehouse(spark, warehouse.root)
+    stored = reopened.read(table)
+    assert sum("00000002-full" in path for path in stored.inputFiles()) == 1
+    values = dict(stored.select(reopened.bucket(table), "value").distinct().collect())
+    assert values == {1: "new"} | dict.fromkeys(range(2, 8), "old")
+    assert reopened.read(table, buckets=[0]).isEmpty() and rows_of(reopened.read(table, version=0)) == rows_of(rows)
+
+
+def test_a_batch_is_appended_once_and_only_when_it_is_complete(spark, warehouse):
+    table = Table("log", appended=True)
+    for batch_id in (0, 0, 1):
+        warehouse.append(table, frame(spark, ROWS, (batch_id, "a")), batch_id)
+    Path(warehouse.path(table), "batch=1", "_SUCCESS").unlink()
+    assert rows_of(warehouse.read(table)) == [(0, "a")]
+    warehouse.append(table, frame(spark, ROWS, (1, "a")), 1)
+    assert rows_of(warehouse.read(table)) == [(0, "a"), (1, "a")]
+
+
 def test_a_failed_merge_leaves_the_table_readable(spark, warehouse):
     warehouse.replace(TABLE, frame(spark, ROWS, (1, "a")))
     with pytest.raises(Exception, match="lost"):

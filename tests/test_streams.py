@@ -8,12 +8,14 @@ import pytest
 
 from reelkit import tables
 from reelkit.operators.features import FeatureModel
+from reelkit.operators.lexicon import Lexicon
+from reelkit.plans.playlists import playlists_flow
 from reelkit.queries.definitions import definition
 from reelkit.queries.workspace import Workspace
 from reelkit.sources.scratch import materialize
 from reelkit.streaming import catalog, ratings
 from reelkit.streaming.runner import Inbox
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, rows_of, run_sql, write_files
 
 DELIVERIES = 3
 
@@ -86,19 +88,32 @@ def test_nf_totals(check_stream, warehouse, set_conf):
     check_stream("nf_rating_lines", as_block_file, start, tables.NF_RATING_TOTALS, "nf_rating_totals")
 
 
-def test_mood_playlists(check_stream, data, warehouse):
-    warehouse.replace(tables.SCORED_CATALOG, data.scored)
-
+def test_mood_playlists_although_the_catalog_is_scored_again_in_between(check_stream, data, warehouse):
     def start(inbox):
+        playlists_flow(data.landing).leading_to(tables.SCORED_CATALOG).run(data.landing, warehouse)
         return catalog.maintain_mood_playlists(inbox, data.lexicon, warehouse)
 
-    check_stream("title_revisions", as_parquet, start, tables.MOOD_PLAYLISTS, "revised_mood_playlists")
+    check_stream("title_revisions", as_parquet, start, tables.LIVE_MOOD_PLAYLISTS, "revised_mood_playlists")
 
 
-def test_predictions(spark, check_stream, data, warehouse):
+@pytest.mark.parametrize("unused_tokens", [0, 60_000])
+def test_predictions(spark, check_stream, data, warehouse, unused_tokens):
+    unused = spark.range(unused_tokens).selectExpr("'unused' || id", "1D", "string(NULL)")
+    lexicon = Lexicon(data.landing.sentiment_lexicon().union(unused))
     warehouse.replace(tables.FEATURE_MODEL, FeatureModel.fit(data.titles).to_frame(spark))
 
     def start(inbox):
-        return catalog.append_predictions(inbox, data.lexicon, data.landing.start_centres(), warehouse)
+        return catalog.append_predictions(inbox, lexicon, data.landing.start_centres(), warehouse)
 
     check_stream("ml_movies", as_csv, start, tables.LIVE_PREDICTIONS, "new_title_assignments")
+
+
+def test_columns_are_found_by_name_and_another_header_stops_the_stream(tmp_path, warehouse):
+    inbox = Inbox(write_files(tmp_path / "inbox", {"b.csv": "movieId,note,userId,timestamp,rating\n900,x,7,60,4\n"}))
+    query = ratings.maintain_monthly_ratings(inbox, warehouse)
+    query.awaitTermination()
+    assert rows_of(warehouse.read(tables.MONTHLY_RATINGS).drop("month_start")) == [(900, 1, 4.0)]
+    assert not query.lastProgress.stateOperators
+    write_files(tmp_path / "inbox", {"a.csv": "userId,note,movieId,timestamp,rating\n7,x,900,60,4\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        ratings.maintain_monthly_ratings(inbox, warehouse).awaitTermination()

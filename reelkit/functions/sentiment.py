@@ -12,7 +12,7 @@ gives the lexicon entry of the variable ``word``, or null. An entry has three op
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from reelkit.functions.expressions import let, quoted
 
 MODIFIER_BOOSTS = {"booster": 0.293, "dampener": -0.293}
-MODIFIER_FACTORS = {"negator": -0.74, "amplifier": 1.25}
+NEGATION, NEVER_SO_EMPHASIS = -0.74, 1.25
+MODIFIER_FACTORS = {"negator": NEGATION}
 BOOST_DECAY = (1.0, 0.95, 0.9)
 CAPITALS_BOOST = 0.733
 CONTRAST_WORD, BEFORE_CONTRAST, AFTER_CONTRAST = "but", 0.5, 1.5
@@ -28,7 +29,8 @@ EXCLAMATION_BOOST, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_BOOST, MANY_QUESTIONS_BOOST = 0.18, 0.96
 NORMALISATION = 15
 
-EMOJI_RANGES = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
+# The gap is the skin tones, which only modify the emoji before them.
+EMOJI_RANGES = (range(0x2600, 0x27C0), range(0x2B50, 0x2B56), range(0x1F300, 0x1F3FB), range(0x1F400, 0x1FB00))
 
 _LOWER_CASE, _UPPER_CASE = r"r'\p{Ll}'", r"r'\p{Lu}{2}'"
 # A run of characters between white space, less the ASCII punctuation at its two ends.
@@ -40,8 +42,10 @@ def tokenize(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
 
 
-def tokenize_rich(text: str, phrases: Iterable[str], emoticons: Iterable[str]) -> str:
-    """SQL for tokens that also include each emoji, each emoticon that stands alone and each known phrase."""
+def tokenize_rich(text: str, special_tokens: Collection[str]) -> str:
+    """SQL for tokens that also include each emoji, and the given phrases and, where they stand alone, emoticons."""
+    phrases = {token for token in special_tokens if " " in token}
+    emoticons = set(special_tokens) - phrases
     emoji = "".join(rf"\x{{{block.start:X}}}-\x{{{block.stop - 1:X}}}" for block in EMOJI_RANGES)
     letter = r"[\p{L}\p{N}]"
     kinds = (
@@ -84,14 +88,24 @@ def polarity_scores(text: str, tokens: str, lookup: str) -> Column:
 
     Beyond the rules of ``compound_score``, a booster in capitals is stronger, any word in n't negates, a
     modifier gives up its own valence to a sentiment word right after it, and repeated question marks amplify.
-    The last three fields are the shares of the text that lean each way, and sum to 1 unless it has no tokens.
+    'Least' negates just the next word, except after 'at' or 'very'. 'Never' emphasises instead of negating if 'so'
+    or 'this' comes between it and the word. The last three fields are the shares of the text that lean each way, and
+    sum to 1 unless it has no tokens.
     """
+
+    def factor(distance: int) -> str:
+        word, plain = f"get(words, i - {distance})", _plain_factor(distance)
+        if distance == 1:
+            return f"if({word} = 'least', if(get(words, i - 2) IN ('at', 'very'), 1D, {NEGATION}D), {plain})"
+        so = " OR ".join(f"get(words, i - {nearer}) IN ('so', 'this')" for nearer in range(1, distance))
+        return f"if({word} = 'never' AND ({so}), {NEVER_SO_EMPHASIS}D, if({word} = 'least', 1D, {plain}))"
+
     shouted = f"mixed_case AND tokens[i] RLIKE {_UPPER_CASE} AND tokens[i] NOT RLIKE {_LOWER_CASE}"
     in_context = f"""struct(
         if(coalesce(entry.boost, entry.factor) IS NULL OR get(listed, i + 1).valence IS NULL, entry.valence, NULL)
             AS valence,
         entry.boost + sign(entry.boost) * if({shouted}, {CAPITALS_BOOST}D, 0D) AS boost,
-        if(endswith(words[i], {quoted("n't")}), {MODIFIER_FACTORS["negator"]}D, entry.factor) AS factor
+        if(endswith(words[i], {quoted("n't")}), {NEGATION}D, entry.factor) AS factor
     )"""
     questions = f"if(questions > 3, {MANY_QUESTIONS_BOOST}D, if(questions > 1, questions * {QUESTION_BOOST}D, 0D))"
     # A neutral word weighs 1, so a sentiment word weighs 1 more than its strength.
@@ -110,7 +124,7 @@ def polarity_scores(text: str, tokens: str, lookup: str) -> Column:
             mixed_case=f"text RLIKE {_LOWER_CASE}",
             listed=f"transform(words, word -> {lookup})",
             entries=f"transform(listed, (entry, i) -> {in_context})",
-            valences=_valences(shouted),
+            valences=_valences(shouted, factor),
             total=_exact_sum("valences"),
             questions=_count_of("?"),
             amplified=f"total + sign(total) * ({_exclamations()} + {questions})",
@@ -119,11 +133,18 @@ def polarity_scores(text: str, tokens: str, lookup: str) -> Column:
     )
 
 
-def _valences(shouted: str) -> str:
-    """Each token's valence in its context, from ``words`` and ``entries``; ``shouted`` tests token ``i``."""
+def _plain_factor(distance: int) -> str:
+    return f"coalesce(get(entries, i - {distance}).factor, 1D)"
+
+
+def _valences(shouted: str, factor: Callable[[int], str] = _plain_factor) -> str:
+    """Each token's valence in its context, from ``words`` and ``entries``.
+
+    ``shouted`` tests token ``i``, and ``factor`` gives what the token at some distance before it multiplies it by.
+    """
     earlier = [f"get(entries, i - {distance})" for distance in range(1, len(BOOST_DECAY) + 1)]
     boosts = " + ".join(f"coalesce({entry}.boost * {decay}D, 0D)" for entry, decay in zip(earlier, BOOST_DECAY))
-    factors = " * ".join(f"coalesce({entry}.factor, 1D)" for entry in earlier)
+    factors = " * ".join(map(factor, range(1, len(BOOST_DECAY) + 1)))
     adjusted = f"""
         (entry.valence + sign(entry.valence) * (if({shouted}, {CAPITALS_BOOST}D, 0D) + {boosts}))
         * {factors}
@@ -152,4 +173,4 @@ def _normalised(total: str) -> str:
 
 
 def _any_of(texts: Iterable[str]) -> str:
-    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or "(?!)"
+    return "|".join(map(re.escape, sorted(texts, key=lambda text: (-len(text), text)))) or "(?!)"

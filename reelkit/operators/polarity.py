@@ -7,89 +7,64 @@ the symbols can simply be added to the lexicon.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit import schemas
 from reelkit.functions.moods import mood_bucket
 from reelkit.functions.parsing import is_finite
-from reelkit.functions.sentiment import EMOJI_RANGES, polarity_scores, tokenize_rich
-from reelkit.operators.frames import fill_cores, small_frame
+from reelkit.functions.sentiment import EMOJI_RANGES, lower_case, polarity_scores, tokenize, tokenize_rich
+from reelkit.operators.frames import collect_bounded, fill_cores, small_frame
+from reelkit.operators.informal import IDIOMS, MODIFYING_PHRASES, SYMBOLS
 from reelkit.operators.lexicon import Lexicon
 
-# Valences, on the lexicon's scale of -4 to 4, of phrases that mean something else than their words.
-IDIOMS = {
-    "bad ass": 1.5,
-    "beating heart": 3.0,
-    "broken heart": -3.0,
-    "bus stop": 0.0,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "kiss of death": -1.5,
-    "the bomb": 3.0,
-    "to die for": 3.0,
-    "yeah right": -2.0,
-}
-# Valences of common emoticons, in lower case.
-EMOTICONS = {
-    ":)": 2.0,
-    ":-)": 2.0,
-    ":d": 2.5,
-    ":-d": 2.5,
-    ";)": 1.0,
-    ";-)": 1.0,
-    "<3": 2.0,
-    ":(": -2.0,
-    ":-(": -2.0,
-    ":'(": -2.5,
-    ":/": -1.5,
-    "</3": -3.0,
-}
-# Modifiers beyond single plain words. A phrase without a kind only keeps its words from acting alone.
-SPECIAL_MODIFIERS = {
-    "just enough": "dampener",
-    "kind of": "dampener",
-    "sort of": "dampener",
-    "never so": "amplifier",
-    "never this": "amplifier",
-    "least": "negator",
-    "at least": None,
-    "very least": None,
-    "without doubt": None,
-    "without a doubt": None,
-}
-
-
-def extend_lexicon(table: DataFrame) -> DataFrame:
-    """Add the idioms, emoticons, special modifiers and emoji that a lexicon table does not list itself.
-
-    An emoji is worth the words of its Unicode name, such as 'smiling face with heart-shaped eyes'.
+MAX_PHRASES = 10_000
+
+
+def score_polarity(
+    df: DataFrame,
+    text: str,
+    lexicon_table: DataFrame,
+    phrases: DataFrame | None = None,
+    emoji_meanings: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``compound`` and ``mood``, and the ``positive``, ``neutral`` and ``negative`` shares of each text.
+
+    ``phrases`` lists further idioms, emoticons and modifiers in the lexicon's columns, and ``emoji_meanings`` puts
+    emoji into words as ``(emoji, meaning)``. Given tables take precedence over the built-in vocabulary, and an emoji
+    that nothing lists is worth the words of its Unicode name.
     """
-    spark = table.sparkSession
-    valued = [{"token": token, "valence": valence} for token, valence in (IDIOMS | EMOTICONS).items()]
-    modifying = [{"token": token, "modifier_kind": kind} for token, kind in SPECIAL_MODIFIERS.items()]
-    vocabulary = small_frame(spark, valued + modifying, schemas.SENTIMENT_LEXICON)
-    names = ({"emoji": chr(code), "name": unicodedata.name(chr(code), "")} for block in EMOJI_RANGES for code in block)
-    emoji = (
-        small_frame(spark, names, "emoji string, name string")
-        .selectExpr("emoji", f"explode({_tokens('lower(name)')}) AS token")
-        .join(_overridden(vocabulary, table).where(is_finite("valence")), "token")
-        .groupBy(F.col("emoji").alias("token"))
-        .agg(F.sum("valence").alias("valence"))
-    )
-    return _overridden(vocabulary.unionByName(emoji, allowMissingColumns=True), table)
-
-
-def score_polarity(df: DataFrame, text: str, lexicon_table: DataFrame) -> DataFrame:
-    """Add ``compound`` and ``mood``, and the ``positive``, ``neutral`` and ``negative`` shares of each text."""
-    texts, lookup = Lexicon(extend_lexicon(lexicon_table)).attach(fill_cores(df), text, _tokens(text))
-    scores = F.inline(F.array(polarity_scores(text, _tokens(text), lookup)))
+    spark, special_tokens = df.sparkSession, [*IDIOMS, *MODIFYING_PHRASES, *filter(str.isascii, SYMBOLS)]
+    layers = [_by_meaning(_unicode_names(spark), lexicon_table), _built_in_vocabulary(spark), lexicon_table]
+    if emoji_meanings is not None:
+        layers.append(_by_meaning(emoji_meanings, lexicon_table))
+    if phrases is not None:
+        layers.append(phrases)
+        special_tokens += [row.token for row in collect_bounded(phrases, MAX_PHRASES, "phrases")]
+    tokens = tokenize_rich(text, special_tokens)
+    texts, lookup = Lexicon(reduce(_overridden, layers)).attach(fill_cores(df), text, tokens)
+    scores = F.inline(F.array(polarity_scores(text, tokens, lookup)))
     return texts.select(*df.columns, scores).withColumn("mood", mood_bucket("compound"))
 
 
-def _tokens(text: str) -> str:
-    return tokenize_rich(text, [token for token in (*IDIOMS, *SPECIAL_MODIFIERS) if " " in token], EMOTICONS)
+def _built_in_vocabulary(spark: SparkSession) -> DataFrame:
+    valued = [{"token": token, "valence": valence} for token, valence in (IDIOMS | SYMBOLS).items()]
+    modifying = [{"token": token, "modifier_kind": kind} for token, kind in MODIFYING_PHRASES.items()]
+    return small_frame(spark, valued + modifying, schemas.SENTIMENT_LEXICON)
+
+
+def _unicode_names(spark: SparkSession) -> DataFrame:
+    symbols = (chr(code) for block in EMOJI_RANGES for code in block)
+    names = ({"emoji": symbol, "meaning": unicodedata.name(symbol, "")} for symbol in symbols)
+    return small_frame(spark, names, schemas.EMOJI_MEANINGS)
+
+
+def _by_meaning(meanings: DataFrame, lexicon_table: DataFrame) -> DataFrame:
+    words = meanings.selectExpr("emoji", f"explode({lower_case(tokenize('meaning'))}) AS token")
+    valences = words.join(lexicon_table.where(is_finite("valence")), "token").groupBy("emoji").sum("valence")
+    return valences.toDF("token", "valence").withColumn("modifier_kind", F.lit(None).cast("string"))
 
 
 def _overridden(defaults: DataFrame, table: DataFrame) -> DataFrame:

@@ -21,6 +21,13 @@ def full_rule_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return polarity.score_polarity(data.catalog, "nf_description", data.landing.sentiment_lexicon())
 
 
+def blurb_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every informal blurb with the complete rules, and with the supplied idioms, emoticons and emoji."""
+    landing = Workspace(spark, folder).landing
+    vocabulary = landing.sentiment_lexicon(), landing.sentiment_phrases(), landing.emoji_meanings()
+    return polarity.score_polarity(landing.title_blurbs(), "description", *vocabulary)
+
+
 def main_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's free-form category list, reduced to one of eleven main categories."""
     return with_main_category(Workspace(spark, folder).catalog).select("item_id", "categories", "main_cat")

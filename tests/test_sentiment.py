@@ -43,6 +43,14 @@ FULL_RULE_SUMS = {
     "never so good": 1.9 * 1.25,
     "the least good": 1.9 * -0.74,
     "at least good": 1.9,
+    "least good, calm, joyful": 1.9 * -0.74 + 0.7 + 2.9,
+    "the least of good tales": 1.9,
+    "never been so good": 1.9 * 1.25,
+    "never this very good": (1.9 + 0.293) * 1.25,
+    "never once been so good": 1.9,
+    "=) xD :p": 2.0 + 2.5 + 1.0,
+    "😀😊😍 👍🏽 ❤️": 2.5 + 2.0 + 3.0 + 2.0 + 3.0,
+    "😢😭😡👎": -2.5 - 2.5 - 3.0 - 2.0,
     "wouldn’t be good": 1.9 * -0.74,
     "no good": 1.9 * -0.74,
     "a VERY good one": 1.9 + 0.293 + 0.733,
@@ -102,8 +110,23 @@ def test_complete_rules(spark, lexicon_table):
 
 
 def test_the_lexicon_overrides_built_in_vocabulary(spark):
-    table = frame(spark, schemas.SENTIMENT_LEXICON, (":)", -1.0, None), ("smiling", 2.0, None))
-    sums = {":)": -1.0, "\N{WHITE SMILING FACE}": 2.0}
+    table = frame(spark, schemas.SENTIMENT_LEXICON, (":)", -1.0, None), ("smiling", 0.5, None))
+    sums = {":)": -1.0, "\N{WHITE SMILING FACE}": 2.0, "\N{BLACK SMILING FACE}": 0.5}
     assert dict(
         score_polarity(texts(spark, sums), "text", table).select("text", "compound").collect()
     ) == normalised(sums)
+
+
+def test_supplied_phrases_and_emoji_meanings(spark, lexicon_table):
+    rows = [("over the moon", 3.0, None), ("over the", -1.0, None), ("o.o", -0.5, None), ("never", None, "negator")]
+    phrases = frame(spark, schemas.SENTIMENT_LEXICON, *rows, ("a tad", None, "dampener"))
+    meanings = frame(spark, schemas.EMOJI_MEANINGS, ("🔥", "grim blaze"))
+    sums = {"Over\tthe moon": 3.0, "over the hill": -1.0, "O.o": -0.5, "a tad good": 1.9 - 0.293, "🔥": -2.7}
+    sums |= {"never been good": 1.9 * -0.74, "never been so good": 1.9 * 1.25}
+    scored = score_polarity(texts(spark, sums), "text", lexicon_table, phrases, meanings)
+    assert dict(scored.select("text", "compound").collect()) == normalised(sums)
+
+
+def test_the_basic_rules_know_three_kinds_of_modifier_only(spark):
+    lexicon = Lexicon(frame(spark, schemas.SENTIMENT_LEXICON, ("so", None, "amplifier"), ("good", 2.0, None)))
+    assert rows_of(score_sentiment(texts(spark, ["so good"]), "text", lexicon)) == [("so good", 0.4588)]

@@ -6,12 +6,14 @@ means the default. Any number of selections are answered together, in one scan o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit import schemas
-from reelkit.functions.expressions import constant
-from reelkit.operators.frames import small_frame
+from reelkit.functions.expressions import constant, quoted
+from reelkit.operators.frames import is_small, reusable, small_frame
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.ordering import leaderboards, number_rows
 from reelkit.operators.sentiment import UNITS_PER_SCORE, score_units
@@ -22,6 +24,7 @@ WIDEST_YEARS = (0, 3000)
 SHORTEST_LIST, DEFAULT_LIST, LONGEST_LIST = 10, 50, 500
 MAX_BINS = 20
 
+_COMPILED_PATTERNS = 64
 _BIN_STEPS = [factor * 10**power for power in range(12) for factor in (1, 2, 5)]
 
 
@@ -81,15 +84,22 @@ def resolve_selections(requests: DataFrame, titles: DataFrame, literal: bool = F
     )
 
 
-def match_titles(base: DataFrame, selections: DataFrame) -> DataFrame:
+def match_titles(
+    base: DataFrame, selections: DataFrame, describe: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The titles of each resolved selection, with its ``request_id`` and its ``top_n``.
 
-    A title must be of the genre, lie in the year range and match the query, ignoring case.
+    A title must be of the genre, lie in the year range and match the query, ignoring case. ``describe`` adds costly
+    columns, such as scores, once per title; if the selections are few, only to the titles that one of them wants.
     """
+    selections = reusable(selections)
     in_range = f"{_column_or(base, 'release_year', '0')} BETWEEN year_lo AND year_hi"
-    found = f"pattern = '' OR {_column_or(base, 'nf_title', 'NULL')} RLIKE pattern"
-    matches = join_lookup(base, selections, "main_cat").where(f"{in_range} AND ({found})")
-    return matches.select("request_id", "top_n", *base.columns)
+    fits = F.expr(f"{in_range} AND {_is_found(_column_or(base, 'nf_title', 'NULL'), selections)}")
+    if describe and is_small(selections):
+        wanted = F.broadcast(selections.withColumnRenamed("main_cat", "genre"))
+        base = base.join(wanted, F.expr("main_cat = genre") & fits, "left_semi")
+    base = describe(base) if describe else base
+    return join_lookup(base, selections, "main_cat").where(fits).select("request_id", "top_n", *base.columns)
 
 
 def top_by_intensity(matches: DataFrame) -> DataFrame:
@@ -148,6 +158,17 @@ def _search_pattern(query: str, literal: bool) -> Column:
     return F.expr(f"if({text} = '', '', '(?iu)' || {checked})")
 
 
+def _is_found(title: str, selections: DataFrame) -> str:
+    """Whether a title matches its row's ``pattern``.
+
+    Spark compiles a pattern from a column again for every row, so the most common ones are spelled out.
+    """
+    patterns = selections.where("pattern <> ''").groupBy("pattern").count().orderBy(F.desc("count"))
+    spelled_out = (quoted(row.pattern) for row in patterns.take(_COMPILED_PATTERNS))
+    cases = "".join(f" WHEN {pattern} THEN {title} RLIKE {pattern}" for pattern in spelled_out)
+    return f"CASE pattern WHEN '' THEN true{cases} ELSE {title} RLIKE pattern END"
+
+
 def _headline(top: DataFrame) -> dict[str, Column]:
     return {
         "n_rows": F.count("*"),

@@ -1,18 +1,19 @@
 """Links between titles that differ by at most two typos, found exactly and without comparing all pairs.
 
-A title is cut into segments. Two edits can touch at most two of them, so a near title repeats all the
-others, and those make a join key. Where very many titles share such a key, as the episodes of a long
-series do, they are joined instead on what is left of them after deleting up to two characters.
+A title is cut into segments. Two edits can touch at most two of them, so a near title repeats all the others, and
+those make a join key. Where very many titles on both sides share such a key, as the episodes of a long series do, the
+two damaged segments are cut into segments again. The number of keys per title has a bound, however long the title is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.operators.joins import join_lookup
+from reelkit.operators.joins import Salting, join_lookup
 from reelkit.operators.linkage import PAIR, ml_entries, nf_entries, unbridged
 from reelkit.session import shuffle_partitions
 from reelkit.sources.scratch import materialize, materialize_all
@@ -20,11 +21,13 @@ from reelkit.sources.scratch import materialize, materialize_all
 MAX_EDITS = 2
 MIN_LENGTH = 10
 SEGMENTS = 5
-# A title of usual length has about this many deletion keys, so fewer partners are cheaper to compare directly.
-CROWDED_ABOVE = 256
+LEVELS = 3
+# Up to this many partners per title are cheaper to compare directly than to tell apart by further keys.
+CROWDED_ABOVE = 128
 
 # By how much two edits can change the lengths of two damaged segments, as (first, second).
 _LENGTH_CHANGES = [(first, second) for first in (-1, 0, 1) for second in (-1, 0, 1)]
+_ENTRY = ("year", "title_key", "is_probe")
 
 
 def fuzzy_title_matches(nf_titles: DataFrame, ml_movies: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -37,78 +40,101 @@ def fuzzy_title_matches(nf_titles: DataFrame, ml_movies: DataFrame, min_length:
         nf_entries(unbridged(nf_titles, ml_movies)).where(usable).drop("nf_title"),
         ml_entries(ml_movies).where(usable).drop("title"),
     )
-    near = near_titles(nf, ml)
-    return (
-        near.join(nf.withColumnRenamed("title_key", "probe_key"), ["year", "probe_key"])
-        .join(ml, ["year", "title_key"])
-        .groupBy(*PAIR)
-        .agg(F.min("edit_distance").alias("edit_distance"))
-    )
+    near_movies = join_lookup(ml, materialize(near_titles(nf, ml)), ["year", "title_key"])
+    pairs = join_lookup(nf.withColumnRenamed("title_key", "probe_key"), near_movies, ["year", "probe_key"])
+    return pairs.groupBy(*PAIR).agg(F.min("edit_distance").alias("edit_distance"))
 
 
 def near_titles(probes: DataFrame, targets: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """All ``(year, probe_key, title_key, edit_distance)`` within two edits, between rows of one ``year``.
 
-    Titles are ASCII, and at least ``SEGMENTS`` characters long.
+    Titles are ASCII. Within a key, the side with more titles is the one that is salted.
+    """
+    keys = blocking_keys(probes, targets, crowded_above)
+    many = keys.where("is_probe = mostly_probes")
+    few = keys.where("is_probe <> mostly_probes").selectExpr("key", "year", "title_key AS other")
+    salting = Salting.measure(many, ["key", "year"])
+    distance = F.levenshtein("title_key", "other", MAX_EDITS)
+    near = salting.scatter(many).join(salting.replicate(few), salting.join_keys).where(distance >= 0)
+    sides = F.expr("if(is_probe, title_key, other) AS probe_key"), F.expr("if(is_probe, other, title_key) AS title_key")
+    return near.select("year", *sides, distance.alias("edit_distance")).distinct()
+
+
+def blocking_keys(probes: DataFrame, targets: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+    """``(key, year, title_key, is_probe, mostly_probes)``, stored, such that every near pair shares a key."""
+    entries = probes.selectExpr("year", "title_key", "true AS is_probe")
+    entries = entries.union(targets.selectExpr("year", "title_key", "false")).distinct()
+    entries, settled = entries.selectExpr("*", "xxhash64(year) AS key", "title_key AS rest"), []
+    for level in range(1, LEVELS + 1):
+        keys = _segment_keys(entries)
+        # The planner does not see how far the keys multiply the rows, so whatever it may broadcast is stored.
+        sizes = keys.groupBy("key").agg(F.count_if("is_probe").alias("probes"), F.count("*").alias("entries"))
+        shared = sizes.where("probes > 0 AND probes < entries").selectExpr(
+            "key", "2 * probes > entries AS mostly_probes", "least(probes, entries - probes) AS partners"
+        )
+        keys = materialize(join_lookup(keys, materialize(shared), "key"))
+        crowded = keys.where(F.col("partners") > crowded_above)
+        if level == LEVELS or crowded.isEmpty():
+            break
+        settled.append(keys.where(F.col("partners") <= crowded_above))
+        entries = _without_common_ends(crowded)
+    return reduce(DataFrame.union, settled, keys).select("key", *_ENTRY, "mostly_probes")
+
+
+def _segment_keys(entries: DataFrame) -> DataFrame:
+    """Extend ``key`` for every choice of two damaged segments of ``rest``, which become the new ``rest``.
+
+    Segments are those of the target, so a probe also tries every way in which their lengths may differ in it.
     """
-    probe_keys, target_keys = _segment_keys(probes, _LENGTH_CHANGES), _segment_keys(targets, [(0, 0)])
-    crowded = materialize(probe_keys.groupBy("key").count().where(F.col("count") > crowded_above).select("key"))
-    if crowded.isEmpty():
-        return _verified(probe_keys, target_keys).distinct()
-
-    def deletion_keys(keys: DataFrame) -> DataFrame:
-        return _deletion_keys(join_lookup(keys, crowded, "key", "left_semi"))
-
-    sparse = _verified(join_lookup(probe_keys, crowded, "key", "left_anti"), target_keys)
-    return sparse.unionByName(_verified(deletion_keys(probe_keys), deletion_keys(target_keys))).distinct()
-
-
-def _verified(probe_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
-    # The planner does not see how far the keys multiply the rows, and must not broadcast them.
-    candidates = target_keys.join(probe_keys.withColumnRenamed("title_key", "probe_key").hint("merge"), ["key", "year"])
-    distance = F.levenshtein("probe_key", "title_key", MAX_EDITS)
-    return candidates.where(distance >= 0).select("year", "probe_key", "title_key", distance.alias("edit_distance"))
-
 
-def _spread(titles: DataFrame) -> DataFrame:
-    """Each title once, over all partitions. Spark would merge those by their size before the keys multiply it."""
-    distinct = titles.select("year", "title_key").distinct()
-    return distinct.repartition(shuffle_partitions(titles.sparkSession), "title_key")
+    def choices(length_changes: list[tuple[int, int]]) -> str:
+        # ``shift`` moves the segments between the two damaged ones, if there are any, and ``growth`` those after.
+        distinct = {
+            (first, second, grown if second > first + 1 else 0, grown + also_grown)
+            for first, second in combinations(range(SEGMENTS), 2)
+            for grown, also_grown in length_changes
+        }
+        return f"array({', '.join(f'struct{choice}' for choice in sorted(distinct))})"
+
+    def start(segment: str) -> str:
+        return f"int((length(rest) - growth) * ({segment}) div {SEGMENTS})"
+
+    edges = {
+        "a": start("first"),
+        "b": f"{start('first + 1')} + shift",
+        "c": f"{start('second')} + shift",
+        "d": f"{start('second + 1')} + growth",
+    }
+    intact = "left(rest, a), substring(rest, b + 1, c - b), substring(rest, d + 1)"
+    # Spark would merge the partitions by their size before the keys multiply it.
+    spread = materialize(entries.repartition(shuffle_partitions(entries.sparkSession), "key", "title_key"))
+    either = f"if(is_probe, {choices(_LENGTH_CHANGES)}, {choices([(0, 0)])})"
+    return (
+        spread.selectExpr("*", f"inline({either}) AS (first, second, shift, growth)")
+        .withColumns({name: F.expr(edge) for name, edge in edges.items()})
+        .selectExpr(
+            *_ENTRY,
+            f"xxhash64(key, length(rest) - growth, first, second, {intact}) AS key",
+            "overlay(substring(rest, a + 1, d - a), '', b - a + 1, c - b) AS rest",
+        )
+    )
 
 
-def _segment_keys(titles: DataFrame, length_changes: list[tuple[int, int]]) -> DataFrame:
-    """One key for every choice of two damaged segments, and of how their lengths differ from the target's."""
-    # ``shift`` moves the segments between the two damaged ones, if there are any, and ``growth`` those after.
-    choices = {
-        (first, second, grown if second > first + 1 else 0, grown + also_grown)
-        for first, second in combinations(range(SEGMENTS), 2)
-        for grown, also_grown in length_changes
-    }
-    rows = ", ".join(f"struct{choice}" for choice in sorted(choices))
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut from ``rest`` the start and the end that all entries of a key share, which changes no distance."""
 
-    def intact(start: str, end: str, shift: str) -> str:
-        begin, stop = (f"int(size * ({segment}) div {SEGMENTS})" for segment in (start, end))
-        return f"substring(binary(title_key), {begin} + {shift} + 1, {stop} - {begin})"
+    def common_start(low: str, high: str, most: str) -> str:
+        return f"size(filter(sequence(0, {most}), n -> left({low}, n) = left({high}, n))) - 1"
 
-    parts = (
-        intact("0", "first", "0"),
-        intact("first + 1", "second", "shift"),
-        intact("second + 1", str(SEGMENTS), "growth"),
+    extremes = entries.groupBy("key").agg(
+        F.min("rest").alias("min_forward"),
+        F.max("rest").alias("max_forward"),
+        F.min(F.reverse("rest")).alias("min_backward"),
+        F.max(F.reverse("rest")).alias("max_backward"),
+        F.min(F.length("rest")).alias("shortest"),
     )
-    return (
-        _spread(titles)
-        .selectExpr("*", f"inline(array({rows})) AS (first, second, shift, growth)")
-        .selectExpr("*", "octet_length(title_key) - growth AS size")
-        .selectExpr("year", "title_key", f"xxhash64(year, size, first, second, {', '.join(parts)}) AS key")
+    ends = extremes.withColumn("head", F.expr(common_start("min_forward", "max_forward", "shortest"))).selectExpr(
+        "key", "head", f"{common_start('min_backward', 'max_backward', 'shortest - head')} AS tail"
     )
-
-
-def _deletion_keys(titles: DataFrame) -> DataFrame:
-    """One key for every string that deleting up to two characters leaves."""
-    rest, cut = F.col("rest"), F.col("cut")
-    variants = _spread(titles).withColumns({"rest": F.col("title_key"), "cut": F.lit(1)})
-    for _ in range(MAX_EDITS):
-        # Cuts move rightwards only, and one past the end deletes nothing.
-        variants = variants.withColumn("cut", F.explode(F.sequence(cut, F.length(rest) + 1)))
-        variants = variants.withColumn("rest", F.overlay(rest, F.lit(""), cut, 1))
-    return variants.select("year", "title_key", F.xxhash64(rest).alias("key")).distinct()
+    trimmed = "substring(rest, head + 1, length(rest) - head - tail) AS rest"
+    return join_lookup(entries, ends, "key").selectExpr(*_ENTRY, "key", trimmed)

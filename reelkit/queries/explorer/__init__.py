@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkit import tables
 from reelkit.operators import explorer
 from reelkit.operators.catalog import dated, with_main_category
+from reelkit.operators.sentiment import score_catalog
 from reelkit.plans.explorer import open_page
 from reelkit.queries.workspace import Workspace
 from reelkit.sources.scratch import materialize
@@ -17,7 +18,7 @@ _TITLE = ("item_id", "nf_title", "main_cat", "release_year", "mood", "compound")
 def explorer_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalog for browsing, numbered in order of category, year and sentiment."""
     # A range sort reads its input twice, so the scores are stored first.
-    return explorer.sort_catalog(materialize(_base(Workspace(spark, folder))))
+    return explorer.sort_catalog(materialize(explorer.explorer_base(Workspace(spark, folder).titles.select(*_TITLE))))
 
 
 def explorer_default_page(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +70,10 @@ def _unscored(data: Workspace) -> DataFrame:
     return with_main_category(dated(data.catalog))
 
 
-def _base(data: Workspace) -> DataFrame:
-    return explorer.explorer_base(data.titles.select(*_TITLE))
-
-
 def _matches(data: Workspace) -> DataFrame:
     selections = explorer.resolve_selections(data.landing.explorer_requests(), _unscored(data))
-    return explorer.match_titles(_base(data), selections)
+    titles = explorer.explorer_base(_unscored(data))
+    return explorer.match_titles(titles, selections, lambda wanted: score_catalog(wanted, data.lexicon).select(*_TITLE))
 
 
 def _top(data: Workspace) -> DataFrame:

@@ -74,6 +74,18 @@ def test_near_titles_finds_exactly_what_comparing_all_pairs_does(spark, crowded_
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("n_probes, n_targets", [(1_000, 1_000), (3, 1_000), (1_000, 3)])
+def test_episodes_of_a_series_with_a_very_long_name_get_few_keys_and_few_partners(spark, n_probes, n_targets):
+    name = "".join(Random(4).choices("abcdefgh", k=600))
+
+    def episodes(count):
+        return spark.range(count).selectExpr("1995 AS year", f"'{name}' || (1000000 + id * 7919) AS title_key")
+
+    keys = fuzzy.blocking_keys(episodes(n_probes), episodes(n_targets))
+    assert keys.groupBy("title_key", "is_probe").count().groupBy().max("count").first()[0] < 200
+    assert keys.where("is_probe <> mostly_probes").groupBy("key").count().groupBy().max("count").first()[0] <= 128
+
+
 def test_a_title_shared_by_everything_is_grouped_without_listing_its_billions_of_pairs(spark):
     ids = spark.range(50_000)
     groups = title_groups(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from reelkit.operators.playlists import top_by_mood
-from reelkit.queries import explorer
+from reelkit.queries import explorer, ratings
 from reelkit.queries.workspace import Workspace
 from tests.support import plan_of
 
@@ -37,3 +37,13 @@ def test_the_year_range_reads_three_columns(spark, data, sample_tables):
 
 def test_no_rating_passes_through_a_single_task_or_a_nested_loop(data):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan_of(data.latest_ratings))
+
+
+def test_the_explorer_filters_before_it_scores(spark, data, sample_tables):
+    plan = plan_of(explorer.explorer_matches(spark, sample_tables))
+    assert plan.count("regexp_extract_all") == 1 and plan.index("regexp_extract_all") < plan.index("LeftSemi")
+
+
+def test_source_counts_joins_counts_per_movie_instead_of_ratings(spark, data, sample_tables):
+    above_the_scan = plan_of(ratings.source_counts(spark, sample_tables)).partition("ml_ratings.parquet")[0]
+    assert above_the_scan.rindex("Join") < above_the_scan.rindex("partial_count")

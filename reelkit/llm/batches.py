@@ -55,6 +55,14 @@ class TextBytes:
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    def __getitem__(self, rows: slice) -> TextBytes:
+        bounds = self.bounds[rows.start : rows.stop + 1]
+        return TextBytes(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def slices(self, size: int = SLICE_BYTES) -> Iterator[slice]:
+        """Consecutive texts of about ``size`` bytes, where even an empty text takes some room."""
+        return sized_slices(self.bounds + 64 * np.arange(len(self.bounds)), size)
+
     def words(self) -> Spans:
         """The runs of anything but ASCII white space."""
         return self._runs(NOT_SPACE[self.data])
@@ -68,6 +76,19 @@ class TextBytes:
             inside.put(signs[:, None] + np.arange(length), False, mode="clip")
         return self._runs(inside)
 
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """64-bit hashes of stretches that follow one another. Equal bytes hash alike, wherever they stand.
+
+        Each comes from two polynomial prefix sums, which are taken over a bounded number of bytes at a time.
+        """
+        polynomials = np.empty(len(starts), np.uint64)
+        for some in sized_slices(np.append(starts, ends[-1:]), SLICE_BYTES):
+            first, last = starts[some] - starts[some.start], ends[some] - starts[some.start]
+            sums = np.zeros(last[-1] + 1, np.uint64)
+            np.cumsum(_powers(_HASH_BASE, last[-1]) * self.data[starts[some.start] :][: last[-1]], out=sums[1:])
+            polynomials[some] = (sums[last] - sums[first]) * _powers(pow(_HASH_BASE, -1, 2**64), last[-1] + 1)[first]
+        return scramble(polynomials + ((ends - starts) << 40).view(np.uint64))
+
     def _runs(self, inside: np.ndarray) -> Spans:
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
@@ -76,20 +97,6 @@ class TextBytes:
         return Spans(starts, ends, np.searchsorted(starts, self.bounds))
 
 
-class SpanHasher:
-    """64-bit hashes of arbitrary stretches of a byte array, each in constant time, from polynomial prefix sums."""
-
-    def __init__(self, data: np.ndarray) -> None:
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_powers(_HASH_BASE, len(data)) * data, out=self._sums[1:])
-        self._inverses = _powers(pow(_HASH_BASE, -1, 2**64), len(data) + 1)
-
-    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Equal bytes give equal hashes, wherever they stand."""
-        polynomials = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
-        return scramble(polynomials + ((ends - starts) << 40).view(np.uint64))
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of unsigned 64-bit values over all bits, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -157,8 +164,7 @@ def sized_slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive texts of about ``size`` bytes, which keeps working arrays small whatever the size of a batch."""
-    bounds = TextBytes.of(texts).bounds
-    return sized_slices(bounds + 64 * np.arange(len(bounds)), size)
+    return TextBytes.of(texts).slices(size)
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column, returns: str, size: int = SLICE_BYTES) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from reelkit.llm.alignment import align
-from reelkit.llm.batches import SpanHasher, Spans, TextBytes, find_sorted, map_texts, ranges, scramble
+from reelkit.llm.batches import Spans, TextBytes, find_sorted, map_texts, ranges, scramble
 from reelkit.llm.corpus import whole_text
 from reelkit.llm.license_templates import COMMON_TEMPLATES
 
@@ -163,7 +163,7 @@ def _template(license_id: str, wording: str) -> _Template:
 def _hashed_words(texts: pa.Array) -> tuple[TextBytes, Spans, np.ndarray]:
     raw = TextBytes.of(pc.ascii_lower(texts))
     spans = raw.bare_words()
-    return raw, spans, SpanHasher(raw.data)(spans.starts, spans.ends)
+    return raw, spans, raw.hashes(spans.starts, spans.ends)
 
 
 def _grams(words: np.ndarray) -> np.ndarray:

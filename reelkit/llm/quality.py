@@ -14,17 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelkit.llm.batches import (
-    SpanHasher,
-    TextBytes,
-    as_struct,
-    bounds_of,
-    byte_set,
-    group_totals,
-    map_texts,
-    owners_of,
-    ranges,
-)
+from reelkit.llm.batches import TextBytes, as_struct, bounds_of, byte_set, group_totals, map_texts, owners_of, ranges
 from reelkit.llm.corpus import whole_text, with_fields
 from reelkit.llm.training import Parameters, labelled_sample, minimise, prior_logit, sigmoid
 
@@ -32,6 +22,7 @@ PASSAGE_WORDS = 48
 MAX_TRAINING_DOCUMENTS = 6_000
 MAX_TRAINING_BYTES = 20 << 20
 
+_ENCODED_AT_ONCE = 2_048
 _WORD_BUCKETS, _LENGTH_BUCKETS = 256, 16
 _BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation, ".,", "\n")
 _KINDS_OF_BYTE = np.stack([byte_set(kind.encode()) for kind in _BYTE_KINDS], axis=1).astype(np.float32)
@@ -41,7 +32,6 @@ _N_FEATURES = 256 + len(_BYTE_KINDS) + _WORD_BUCKETS + _LENGTH_BUCKETS + 3
 class _Pass(NamedTuple):
     """What a forward pass computes: per passage up to ``attention``, and per document after it."""
 
-    inputs: np.ndarray
     encoded: np.ndarray
     content: np.ndarray
     gate: np.ndarray
@@ -60,20 +50,21 @@ class QualityModel:
     def forward(self, features: np.ndarray, bounds: np.ndarray) -> _Pass:
         """Run the network over documents of at least one passage each."""
         weights, owners = self.parameters, owners_of(bounds)
-        inputs = (features - self.centre) / 64
-        encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
+        blocks = np.split(features, range(_ENCODED_AT_ONCE, len(features), _ENCODED_AT_ONCE))
+        projected = np.vstack([self._inputs(block) @ weights["encoder"] for block in blocks])
+        encoded = np.tanh(projected + weights["encoder_bias"])
         content, gate = np.tanh(encoded @ weights["content"]), sigmoid(encoded @ weights["gate"])
         energy = (content * gate) @ weights["attention"]
         attention = np.exp(energy - np.maximum.reduceat(energy, bounds[:-1])[owners])
         attention /= group_totals(attention, bounds)[owners]
         pooled = group_totals(attention[:, None] * encoded, bounds)
         scores = sigmoid(pooled @ weights["output"] + weights["output_bias"])
-        return _Pass(inputs, encoded, content, gate, attention, pooled, scores)
+        return _Pass(encoded, content, gate, attention, pooled, scores)
 
     def gradients(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Parameters:
         """Back-propagate the mean logistic loss of some documents."""
         weights, owners = self.parameters, owners_of(bounds)
-        inputs, encoded, content, gate, attention, pooled, scores = self.forward(features, bounds)
+        encoded, content, gate, attention, pooled, scores = self.forward(features, bounds)
         by_logit = (scores - labels) / len(labels)
         by_energy = attention * by_logit[owners] * ((encoded - pooled[owners]) @ weights["output"])
         by_gated = np.outer(by_energy, weights["attention"])
@@ -82,7 +73,7 @@ class QualityModel:
         by_encoded += by_content @ weights["content"].T + by_gate @ weights["gate"].T
         by_encoded *= 1 - encoded**2
         return {
-            "encoder": inputs.T @ by_encoded,
+            "encoder": self._inputs(features).T @ by_encoded,
             "encoder_bias": by_encoded.sum(axis=0),
             "content": encoded.T @ by_content,
             "gate": encoded.T @ by_gate,
@@ -103,6 +94,9 @@ class QualityModel:
             top_attention=result.attention[top].round(9),
         )
 
+    def _inputs(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.centre) / 64
+
 
 def fit_quality(
     docs: DataFrame,
@@ -140,36 +134,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of bytes per passage, and the bounds of each text's rows.
-
-    The features are square roots of shares: of each byte value and kind, hashed word and word length, of repeated
-    words, and of a full passage's length.
-    """
+    """A row of features per passage, and the bounds of each text's rows."""
     raw = TextBytes.of(texts)
     words = raw.words()
-    n_words, owners = np.diff(words.bounds), words.owners
+    n_words = np.diff(words.bounds)
     n_passages = np.maximum(-(-n_words // PASSAGE_WORDS), 1)
     bounds = bounds_of(n_passages)
-    passages = bounds[owners] + (np.arange(len(owners)) - words.bounds[owners]) * n_passages[owners] // n_words[owners]
-
-    def shares(rows: np.ndarray, values: np.ndarray, n_values: int) -> np.ndarray:
-        counts = np.bincount(rows * n_values + values, minlength=bounds[-1] * n_values).astype(np.float32)
-        counts = counts.reshape(-1, n_values)
-        return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-
-    with_space = np.minimum(words.ends + 1, raw.bounds[owners + 1]) - words.starts
-    byte_shares = shares(np.repeat(passages, with_space), raw.data[ranges(words.starts, with_space)], 256)
-    hashes = (SpanHasher(raw.data)(words.starts, words.ends) >> 32).view(np.int64)
-    in_order = passages << 32 | hashes
-    features = [
-        byte_shares,
-        (byte_shares.astype(float) @ _KINDS_OF_BYTE).astype(np.float32),
-        shares(passages, hashes % _WORD_BUCKETS, _WORD_BUCKETS),
-        shares(passages, np.minimum(words.ends - words.starts, _LENGTH_BUCKETS) - 1, _LENGTH_BUCKETS),
-        *(shares(passages, np.diff(keys, prepend=-1) == 0, 2)[:, 1:] for keys in (in_order, np.sort(in_order))),
-        np.bincount(passages, minlength=bounds[-1]).astype(np.float32)[:, None] / PASSAGE_WORDS,
-    ]
-    return np.rint(255 * np.sqrt(np.hstack(features))).astype(np.uint8), bounds
+    owners = owners_of(bounds)
+    first_words = (np.arange(bounds[-1]) - bounds[owners]) * n_words[owners] // n_passages[owners]
+    starts, later = raw.bounds[owners], first_words > 0
+    starts[later] = words.starts[(words.bounds[owners] + first_words)[later]]
+    passages = TextBytes(raw.data, np.append(starts, len(raw.data)))
+    return np.vstack([_features(passages[some]) for some in passages.slices()]), bounds
 
 
 def train(
@@ -206,3 +182,25 @@ def train(
         seed=seed,
     )
     return QualityModel({name: value.astype(float) for name, value in model.parameters.items()}, centre)
+
+
+def _features(passages: TextBytes) -> np.ndarray:
+    """Square roots of shares, as bytes: of byte values and kinds, hashed words, word lengths, repeats, full length."""
+    words, n_passages = passages.words(), len(passages.bounds) - 1
+    owners, hashes = words.owners, (passages.hashes(words.starts, words.ends) >> 32).view(np.int64)
+
+    def shares(rows: np.ndarray, values: np.ndarray, n_values: int) -> np.ndarray:
+        counts = np.bincount(rows * n_values + values, minlength=n_passages * n_values).astype(np.float32)
+        counts = counts.reshape(-1, n_values)
+        return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+    byte_shares, in_order = shares(owners_of(passages.bounds), passages.data, 256), owners << 32 | hashes
+    features = [
+        byte_shares,
+        (byte_shares.astype(float) @ _KINDS_OF_BYTE).astype(np.float32),
+        shares(owners, hashes % _WORD_BUCKETS, _WORD_BUCKETS),
+        shares(owners, np.minimum(words.ends - words.starts, _LENGTH_BUCKETS) - 1, _LENGTH_BUCKETS),
+        *(shares(owners, np.diff(keys, prepend=-1) == 0, 2)[:, 1:] for keys in (in_order, np.sort(in_order))),
+        np.diff(words.bounds).astype(np.float32)[:, None] / PASSAGE_WORDS,
+    ]
+    return np.rint(255 * np.sqrt(np.hstack(features))).astype(np.uint8)

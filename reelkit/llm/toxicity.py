@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.llm.batches import (
-    SpanHasher,
     TextBytes,
     as_lists,
     bounds_of,
@@ -122,12 +121,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a term, in no particular order."""
     raw = TextBytes.of(pc.utf8_lower(texts))
-    words, hasher = raw.bare_words(), SpanHasher(raw.data)
-    owners, hashes = [words.owners], [hasher(words.starts, words.ends)]
+    words = raw.bare_words()
+    owners, hashes = [words.owners], [raw.hashes(words.starts, words.ends)]
     for length in STEM_BYTES:
         long_enough = words.ends - words.starts >= length
         owners.append(owners[0][long_enough])
-        hashes.append(~hasher(words.starts[long_enough], words.starts[long_enough] + length))
+        hashes.append(~raw.hashes(words.starts[long_enough], words.starts[long_enough] + length))
     return np.concatenate(owners), np.concatenate(hashes)
 
 

@@ -7,9 +7,12 @@ That bounds the memory for a long text, and makes it affordable to verify every
 
 from __future__ import annotations
 
+import operator
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,10 @@ from reelkit.llm.corpus import whole_text, with_fields
 from reelkit.llm.pieces import SPACE_MARKER, PieceModel, model_format, read_tokenizer_file
 
 _ENCODING_BYTES = 4 << 20
-_DECODED_AT_ONCE = 1 << 17
-_IDS = pa.list_(pa.int32())
+_NORMALISED_AT_ONCE, _DECODED_AT_ONCE = 1 << 17, 1 << 16
+_REMEMBERED_PRE_TOKENS = 300_000
+_BETWEEN_LETTERS = re.compile("(?<=[A-Za-z])(?=[A-Za-z])")
+_ENCODED = pa.schema({"pre_token": pa.string(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids and their number, whether ``sentencepiece`` agrees, and whether they decode to the text."""
-        plain, normalise = texts.to_pylist(), self._normaliser.normalize_str
-        normalised = pa.array(map(normalise, plain), pa.string())
+        plain = texts.to_pylist()
+        normalised = pa.array(map(self._normalise, plain), pa.string())
         pre_tokens, bounds = self.model.cut(normalised)
         coded = pre_tokens.dictionary_encode()
         pieces, differs = self._encode_distinct(coded.dictionary)
@@ -54,40 +59,71 @@ class PieceCodec:
         )
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids."""
+        """The text of each list of ids. A long list is decoded in stretches that end between characters."""
         flat, bounds = from_lists(ids)
         values = flat.fill_null(-1).to_numpy()
         printable = np.isin(values, self._printable_ids, kind="table")
         values, bounds = values[printable], bounds - np.searchsorted(np.flatnonzero(~printable), bounds)
-        texts = []
-        for rows in sized_slices(bounds, _DECODED_AT_ONCE):
-            lists = [values[bounds[row] : bounds[row + 1]].tolist() for row in range(rows.start, rows.stop)]
-            texts += self._tokenizer.decode_batch(lists, skip_special_tokens=False)
-        return pa.array(texts, pa.string())
+        character_starts = np.flatnonzero(np.isin(values, self._continuation_ids, kind="table", invert=True))
+        cuts, stretches = np.union1d(bounds, character_starts[::_DECODED_AT_ONCE]), []
+        for some in sized_slices(cuts, _DECODED_AT_ONCE):
+            lists = [values[start:end].tolist() for start, end in pairwise(cuts[some.start : some.stop + 1])]
+            stretches += self._tokenizer.decode_batch(lists, skip_special_tokens=False)
+        texts = pc.binary_join(as_lists(pa.array(stretches, pa.string()), np.searchsorted(cuts, bounds)), "")
+        if self._definition.normalizer_spec.add_dummy_prefix:
+            texts = pc.replace_substring_regex(texts, f"^{SPACE_MARKER}", "", max_replacements=1)
+        spec = self._definition.trainer_spec
+        texts = pc.replace_substring(texts, self._tokenizer.id_to_token(spec.unk_id), spec.unk_surface)
+        return pc.replace_substring(texts, SPACE_MARKER, " ")
+
+    def _normalise(self, text: str) -> str:
+        """A long text is normalised in stretches that end between two ASCII letters, where no rule applies."""
+        cuts = [0]
+        while cut := _BETWEEN_LETTERS.search(text, cuts[-1] + _NORMALISED_AT_ONCE):
+            cuts.append(cut.start())
+        first, *others = (self._normaliser.normalize_str(text[start:end]) for start, end in pairwise([*cuts, None]))
+        return first + "".join(stretch.removeprefix(" ") for stretch in others)
 
     def _encode_distinct(self, pre_tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The ids of each pre-token, and whether ``sentencepiece`` gives others."""
-        pieces, differs = [pa.array([], _IDS)], np.zeros(len(pre_tokens), bool)
-        for rows in text_slices(pre_tokens):
-            words = pre_tokens[rows].to_pylist()
+        """The ids of each pre-token, and whether ``sentencepiece`` gives others. A task remembers its first ones."""
+        tables = list(self._remembered)
+        unseen = pre_tokens.filter(pc.invert(pc.is_in(pre_tokens, pa.concat_tables(tables)["pre_token"])))
+        for rows in text_slices(unseen):
+            words = unseen[rows].to_numpy(zero_copy_only=False).tolist()
             ours = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            differs[rows] = [own != other for own, other in zip(ours, self.model.encode(words))]
-            pieces.append(pa.array(ours, _IDS))
-        return pa.concat_arrays(pieces), differs
+            differs = list(map(operator.ne, ours, self.model.encode(words)))
+            tables.append(pa.table([unseen[rows], ours, differs], schema=_ENCODED))
+            if sum(map(len, tables)) <= _REMEMBERED_PRE_TOKENS:
+                self._remembered.append(tables[-1])
+        known = pa.concat_tables(tables).combine_chunks()
+        found = known.take(pc.index_in(pre_tokens, known["pre_token"]))
+        return found["ids"].combine_chunks(), found["differs"].to_numpy()
+
+    @cached_property
+    def _remembered(self) -> list[pa.Table]:
+        return [_ENCODED.empty_table()]
+
+    @cached_property
+    def _definition(self) -> model_format.ModelProto:
+        return self.model.definition()
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        return rebuild_tokenizer(self.model.definition())
+        return rebuild_tokenizer(self._definition)
 
     @cached_property
     def _normaliser(self) -> normalizers.Normalizer:
-        return rebuild_normaliser(self.model.definition())
+        return rebuild_normaliser(self._definition)
 
     @cached_property
     def _printable_ids(self) -> np.ndarray:
-        return np.flatnonzero([piece.type != piece.CONTROL for piece in self.model.definition().pieces])
+        return np.flatnonzero([piece.type != piece.CONTROL for piece in self._definition.pieces])
+
+    @cached_property
+    def _continuation_ids(self) -> np.ndarray:
+        return np.flatnonzero([p.type == p.BYTE and "<0x80>" <= p.piece <= "<0xBF>" for p in self._definition.pieces])
 
 
 def load_codec(name: str, folder: str | None = None, threads: int = 2) -> PieceCodec:
@@ -127,7 +163,7 @@ def rebuild_normaliser(model: model_format.ModelProto) -> normalizers.Normalizer
 
 
 def rebuild_tokenizer(model: model_format.ModelProto) -> tokenizers.Tokenizer:
-    """A tokenizer of normalised text that has the model's ids."""
+    """A tokenizer of normalised text that has the model's ids. It decodes to text in which spaces are marked."""
     spec = model.trainer_spec
     if spec.treat_whitespace_as_suffix or not model.normalizer_spec.escape_whitespaces:
         raise ValueError("Only SentencePiece models that mark the start of a word are supported")
@@ -136,10 +172,7 @@ def rebuild_tokenizer(model: model_format.ModelProto) -> tokenizers.Tokenizer:
     tokenizer = tokenizers.Tokenizer((_bpe if spec.model_type == spec.BPE else _unigram)(model, spellings))
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(SPACE_MARKER, prepend_scheme="never", split=False)
     tokenizer.add_tokens([piece.piece for piece in model.pieces if piece.type == piece.USER_DEFINED])
-    steps = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(spellings[spec.unk_id], spec.unk_surface)]
-    if model.normalizer_spec.add_dummy_prefix:
-        steps.append(decoders.Strip(SPACE_MARKER, left=1))
-    tokenizer.decoder = decoders.Sequence([*steps, decoders.Metaspace(SPACE_MARKER, prepend_scheme="never")])
+    tokenizer.decoder = decoders.ByteFallback()
     return tokenizer
 
 

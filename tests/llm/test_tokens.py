@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from reelkit.llm import piece_codec
 from reelkit.llm.piece_codec import PieceCodec, decode_documents, encode_documents, load_codec
 from reelkit.llm.pieces import PieceModel, model_format, read_tokenizer_file
 from reelkit.llm.queries import TOKENIZER
@@ -52,13 +53,16 @@ MODELS = {
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_rebuilt_models_and_counts_agree_with_sentencepiece(name):
+@pytest.mark.parametrize("at_once", [3, 1 << 16])
+def test_rebuilt_models_and_counts_agree_with_sentencepiece(monkeypatch, name, at_once):
+    for limit in ("_NORMALISED_AT_ONCE", "_DECODED_AT_ONCE", "_REMEMBERED_PRE_TOKENS"):
+        monkeypatch.setattr(piece_codec, limit, at_once)
     model = MODELS[name]()
     library = sentencepiece.SentencePieceProcessor(model_proto=model.content)
     # The two libraries apply a character map differently to a combining mark.
     texts = [text for text in TEXTS if "tidy" not in name or "́" not in text]
     expected, codec = library.encode(texts), PieceCodec(model)
-    encoded = codec.encode(pa.array(texts))
+    encoded = pa.concat_arrays([codec.encode(pa.array(part)) for part in (texts[:1], texts[1:300], texts[300:])])
     assert encoded.field("ids").to_pylist() == expected and all(encoded.field("parity").to_pylist())
     assert codec.decode(encoded.field("ids")).to_pylist() == library.decode(expected)
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
+BATCH_BYTES = 3 << 20
 SLICE_BYTES = 1 << 18
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -167,11 +172,27 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return TextBytes.of(texts).slices(size)
 
 
+def releasing_memory(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Pass on a task's batches, and then hand freed memory back: a reused worker would otherwise stay at its peak."""
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, let Spark send texts to Python a few megabytes at a time.
+
+    Its default suits short rows. With documents, buffers outside the heap take hundreds of megabytes per executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column, returns: str, size: int = SLICE_BYTES) -> Column:
     """One result of the type ``returns`` per text, computed for a slice of whole texts at a time."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             yield from (compute(texts[rows]) for rows in text_slices(texts, size))
 
     return F.arrow_udf(over_batches, returns)(F.coalesce(text.cast("string"), F.lit("")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm import exact_dedup, language_model, licenses, mixing, piece_codec, quality, simhash, toxicity
+from reelkit.llm.batches import use_small_batches
 from reelkit.llm.corpus import in_fold
 from reelkit.llm.token_counts import count_tokens, load_counter
 from reelkit.operators.frames import fill_cores
@@ -31,7 +32,8 @@ def definition(name: str) -> str:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus in a folder of tables."""
+    """The corpus in a folder of tables, with the session made ready for long rows."""
+    use_small_batches(spark)
     return fill_cores(spark.read.parquet(f"{folder}/documents.parquet"), min_task_bytes=1 << 20)
 
 

@@ -26,6 +26,7 @@ from reelkit.llm.batches import (
     map_texts,
     owners_of,
     ranges,
+    releasing_memory,
     text_slices,
 )
 from reelkit.llm.corpus import whole_text, with_fields
@@ -191,7 +192,7 @@ def _select_terms(sample: DataFrame, telling: int, common: int) -> np.ndarray:
 
 
 def _count_terms(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in examples:
+    for batch in releasing_memory(examples):
         for rows in text_slices(batch["text"], _COUNTING_BYTES):
             owners, hashes = hashed_terms(batch["text"][rows])
             labels = batch["label"][rows].to_numpy()[owners]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.llm.batches import as_lists, as_struct, group_totals, text_slices
+from reelkit.llm.batches import as_lists, as_struct, group_totals, releasing_memory, text_slices
 from reelkit.llm.corpus import store_numbered, whole_text
 from reelkit.operators.joins import join_lookup
 
@@ -39,7 +39,7 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for rows in text_slices(batch["text"], SPLITTING_BYTES):
                 held.append(pa.table(split(batch["text"][rows])[0].value_counts().flatten(), ["term", "count"]))
                 if sum(map(len, held)) > _HELD_COUNTS:
@@ -93,7 +93,7 @@ def sum_over_terms(
     ranked, head_values = head["term"], {name: np.append(head[name].to_numpy(), 0) for name in values}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for part in (batch[rows] for rows in text_slices(batch["text"], SPLITTING_BYTES)):
                 terms, bounds = split(part["text"])
                 ranks = ranks_in(terms, ranked)

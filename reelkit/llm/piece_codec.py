@@ -26,9 +26,9 @@ from reelkit.llm.batches import as_lists, as_struct, from_lists, group_totals, m
 from reelkit.llm.corpus import whole_text, with_fields
 from reelkit.llm.pieces import SPACE_MARKER, PieceModel, model_format, read_tokenizer_file
 
-_ENCODING_BYTES = 4 << 20
+_ENCODING_BYTES = 900_000
 _NORMALISED_AT_ONCE, _DECODED_AT_ONCE = 1 << 17, 1 << 16
-_REMEMBERED_PRE_TOKENS = 300_000
+_REMEMBERED_BYTES = 6 << 20
 _BETWEEN_LETTERS = re.compile("(?<=[A-Za-z])(?=[A-Za-z])")
 _ENCODED = pa.schema({"pre_token": pa.string(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 
@@ -86,17 +86,19 @@ class PieceCodec:
 
     def _encode_distinct(self, pre_tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The ids of each pre-token, and whether ``sentencepiece`` gives others. A task remembers its first ones."""
-        tables = list(self._remembered)
-        unseen = pre_tokens.filter(pc.invert(pc.is_in(pre_tokens, pa.concat_tables(tables)["pre_token"])))
+        remembered = pa.concat_tables(self._remembered)
+        places = pc.index_in(remembered["pre_token"], pre_tokens)
+        tables, seen = [remembered.filter(places.is_valid())], places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pre_tokens)), seen)
+        unseen = pre_tokens.take(new)
         for rows in text_slices(unseen):
             words = unseen[rows].to_numpy(zero_copy_only=False).tolist()
             ours = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             differs = list(map(operator.ne, ours, self.model.encode(words)))
             tables.append(pa.table([unseen[rows], ours, differs], schema=_ENCODED))
-            if sum(map(len, tables)) <= _REMEMBERED_PRE_TOKENS:
-                self._remembered.append(tables[-1])
-        known = pa.concat_tables(tables).combine_chunks()
-        found = known.take(pc.index_in(pre_tokens, known["pre_token"]))
+        if remembered.nbytes < _REMEMBERED_BYTES:
+            self._remembered.extend(tables[1:])
+        found = pa.concat_tables(tables).take(np.argsort(np.append(seen, new)))
         return found["ids"].combine_chunks(), found["differs"].to_numpy()
 
     @cached_property
@@ -183,7 +185,10 @@ def _bpe(model: model_format.ModelProto, spellings: list[str]) -> models.Model:
     merges = [(left, right) for left, right in pairs if left in scores and right in scores]
     merges.sort(key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
     spec, ids = model.trainer_spec, {spelling: number for number, spelling in enumerate(spellings)}
-    return models.BPE(ids, merges, unk_token=spellings[spec.unk_id], fuse_unk=True, byte_fallback=spec.byte_fallback)
+    # The library's own cache is of no use for distinct pre-tokens, and would outlive the task in every thread.
+    return models.BPE(
+        ids, merges, cache_capacity=0, unk_token=spellings[spec.unk_id], fuse_unk=True, byte_fallback=spec.byte_fallback
+    )
 
 
 def _unigram(model: model_format.ModelProto, spellings: list[str]) -> models.Model:

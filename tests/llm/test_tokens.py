@@ -55,7 +55,7 @@ MODELS = {
 @pytest.mark.parametrize("name", MODELS)
 @pytest.mark.parametrize("at_once", [3, 1 << 16])
 def test_rebuilt_models_and_counts_agree_with_sentencepiece(monkeypatch, name, at_once):
-    for limit in ("_NORMALISED_AT_ONCE", "_DECODED_AT_ONCE", "_REMEMBERED_PRE_TOKENS"):
+    for limit in ("_NORMALISED_AT_ONCE", "_DECODED_AT_ONCE", "_REMEMBERED_BYTES"):
         monkeypatch.setattr(piece_codec, limit, at_once)
     model = MODELS[name]()
     library = sentencepiece.SentencePieceProcessor(model_proto=model.content)

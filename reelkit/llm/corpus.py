@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.operators.frames import unused_name
-from reelkit.operators.joins import join_lookup
+from reelkit.operators.joins import Salting, join_lookup
 from reelkit.sources.scratch import materialize
 
 
@@ -42,6 +42,19 @@ def store_numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def with_draw(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``draw``, a hash of the ``doc_id`` and ``text_hash`` of stored rows by which to shuffle or shard them.
+
+    It does not depend on partitioning, except for a row that is repeated so often that its copies would crowd a task.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
+    salting = Salting.measure(drawn, ["draw"])
+    if not salting.hot:
+        return drawn
+    spread = F.when(F.col(salting.column) > 0, F.xxhash64(*salting.join_keys)).otherwise(F.col("draw"))
+    return salting.scatter(drawn).withColumn("draw", spread).drop(salting.column)
+
+
 def first_row() -> Column:
     """Aggregates numbered rows to one of those with the smallest id, where null ids come last."""
     return F.coalesce(F.min_by("row_no", "doc_id"), F.min("row_no"))

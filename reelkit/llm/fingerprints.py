@@ -79,7 +79,11 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Add ``fingerprint``, the ``similarity_digest`` of the text."""
+    """Add ``fingerprint``, the ``similarity_digest`` of the text, in place of any column of that name.
+
+    It is empty for a null or empty text, and grows with a long one. Of equally rare windows the first is chosen, so
+    repeated rows get equal digests. An empty corpus gives no rows.
+    """
     return docs.withColumn("fingerprint", similarity_digest(whole_text(), rarity))
 
 

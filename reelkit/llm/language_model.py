@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.llm.batches import TextBytes, from_lists, group_totals, map_texts
-from reelkit.llm.corpus import doc_id, text_hash, whole_text
+from reelkit.llm.corpus import doc_id, text_hash, whole_text, with_draw
 from reelkit.llm.log_bilinear import LogBilinear
 from reelkit.llm.vocabulary import (
     FREQUENT_TERMS,
@@ -85,7 +85,8 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
 
     shards_per_wave = max(math.ceil(n_tokens / (settings.waves * settings.shard_tokens)), 1)
     with scratch_scope(docs.sparkSession):
-        texts = materialize(_as_symbols(docs, shortlist["term"], settings.seed))
+        texts = with_draw(materialize(_as_symbols(docs, shortlist["term"])), settings.seed)
+        texts = texts.select(F.shiftrightunsigned("draw", 1).alias("draw"), "symbols")
         for wave in range(settings.waves):
             shards = texts.where(f"draw % {settings.waves} = {wave}")
             shards = shards.withColumn("shard", F.expr(f"draw div {settings.waves} % {shards_per_wave}"))
@@ -97,7 +98,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, frequent_terms: int = FRE
     """``(doc_id, n_tokens, n_known, base_score, score, perplexity)`` for every row, repeated ones too.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the add-one unigram model.
-    A null or empty text has one token, its end. ``frequent_terms`` bounds the tokens that are looked up without a join.
+    ``frequent_terms`` bounds the tokens that are looked up without a join.
+
+    A null or empty text has one token, its end, and a long one is scored to its last word. Null ids are passed on,
+    other columns are ignored, and an empty corpus gives no rows.
     """
     network, total = model.network, model.n_tokens + model.n_distinct + 1
     n_listed = len(network.unigram) - 1
@@ -129,16 +133,16 @@ def _symbols(ranks: np.ndarray, n_listed: int) -> np.ndarray:
     return np.where(ranks < n_listed, ranks + 1, 0).astype(np.uint16)
 
 
-def _as_symbols(docs: DataFrame, shortlist: pa.ChunkedArray, seed: int) -> DataFrame:
-    """``(draw, symbols)``: a non-negative hash of each row, and its text at two bytes per token."""
+def _as_symbols(docs: DataFrame, shortlist: pa.ChunkedArray) -> DataFrame:
+    """``(doc_id, text_hash, symbols)``, with each text at two bytes per token."""
 
     def packed(texts: pa.Array) -> pa.Array:
         words, bounds = tokens(texts)
         symbols = _symbols(ranks_in(words, shortlist), len(shortlist))
         return pa.array([part.tobytes() for part in np.split(symbols, bounds[1:-1])], pa.binary())
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), text_hash()), 1).alias("draw")
-    return docs.select(draw, map_texts(packed, whole_text(), "binary", SPLITTING_BYTES).alias("symbols"))
+    symbols = map_texts(packed, whole_text(), "binary", SPLITTING_BYTES).alias("symbols")
+    return docs.select(doc_id(), text_hash(), symbols)
 
 
 def _train_wave(network: LogBilinear, shards: DataFrame, n_shards: int, rate: float, settings: Settings) -> LogBilinear:

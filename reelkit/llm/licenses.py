@@ -138,7 +138,8 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
 
     ``coverage`` is the share of the template's words that were found. Spans count code points from 0 and exclude their
     end. Of overlapping matches the best aligned one is reported, then the more complete, then the first by name.
-    A null or empty text, like any other without a match, has an empty list.
+    A null or empty text, like any other without a match, has an empty list, and a long one is scanned to its end.
+    Repeated rows and other columns stay, except one called ``licenses``. An empty corpus gives no rows.
     """
     scan = (index or LicenseIndex.of()).scan
     return docs.withColumn("licenses", map_texts(scan, whole_text(), from_arrow_type(_MATCHES).simpleString()))

@@ -16,7 +16,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkit.llm.corpus import doc_id, join_to_documents, store_numbered, text_hash, whole_text
+from reelkit.llm.corpus import doc_id, join_to_documents, store_numbered, text_hash, whole_text, with_draw
 from reelkit.operators.frames import collect_bounded, small_frame, unused_name
 from reelkit.session import shuffle_partitions
 from reelkit.sources.scratch import materialize
@@ -102,9 +102,11 @@ def mix_sources(
 
     ``weights`` maps sources to weights, or is a function that makes this mapping from the sorted sources. Each source
     gives its target rounded down to a word, and no document is used again before all of its source have been used.
-    A null source is one like any other, and a source without a weight is left out. Null and empty texts have no words
-    to take, and repeated rows count as so many documents. Over ``MAX_SOURCES`` sources are refused. The same corpus
-    and seed give the same mix under any partitioning.
+    The same corpus and seed give the same mix under any partitioning. Over ``MAX_SOURCES`` sources are refused.
+
+    A null source or id is one like any other, and a source without a weight is left out. Null and empty texts have no
+    words to take, a long text spans many blocks, and repeated rows count as so many documents, in no particular order.
+    Other columns are ignored, and an empty corpus gives an empty mix.
     """
     source, size = F.col("source").cast("string").alias("source"), word_count(whole_text()).alias("size")
     sized = store_numbered(docs.select(doc_id(), text_hash(), source, size))
@@ -113,8 +115,9 @@ def mix_sources(
     targets = capped_targets(sizes, weights(list(sizes)) if callable(weights) else weights, scale, max_epochs)
 
     plan, n_slots = _plan(docs.sparkSession, sizes, targets, block_words)
-    planned = sized.join(F.broadcast(plan.withColumnRenamed("source", "planned")), F.expr("source <=> planned"))
-    spans = _block_spans(planned, block_words, seed).join(_schedule(plan, n_slots), ["source_no", "block"])
+    by_source = F.broadcast(plan.withColumnRenamed("source", "planned"))
+    planned = with_draw(sized, seed).join(by_source, F.expr("source <=> planned"))
+    spans = _block_spans(planned, block_words).join(_schedule(plan, n_slots), ["source_no", "block"])
     return Mix(
         planned.select("row_no", "doc_id", "text_hash", "source", "size", "source_size", "target"),
         materialize(spans.select("slot", "offset", "row_no", "epoch", "first_word", "n_words")),
@@ -170,12 +173,12 @@ def _schedule(plan: DataFrame, n_slots: int) -> DataFrame:
     return _with_sizes_before(slots, ["source_no"], ["slot"]).selectExpr("slot", "source_no", "before AS block")
 
 
-def _block_spans(planned: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _block_spans(planned: DataFrame, block_words: int) -> DataFrame:
     """The pieces into which block borders cut the documents, with a new shuffle for each pass over a source."""
     passes = planned.where("size > 0 AND quota > 0").selectExpr(
         "*", "explode(sequence(0, int((quota - 1) div source_size))) AS epoch"
     )
-    draw = F.xxhash64(F.lit(seed), "epoch", "doc_id", "text_hash")
+    draw = F.xxhash64("draw", "epoch")
     chunk = F.shiftright(draw, 64 - _chunks(planned.sparkSession).bit_length())
     passes = passes.withColumns({"draw": draw, "chunk": chunk})
     placed = _with_sizes_before(passes, ["source_no", "epoch"], ["draw", "row_no"])

@@ -136,8 +136,9 @@ def load_codec(name: str, folder: str | None = None, threads: int = 2) -> PieceC
 def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Add ``ids``, without begin or end tokens, ``n_tokens``, and the two checks ``parity`` and ``round_trip``.
 
-    A null or empty text has no ids. ``round_trip`` is false where the model itself loses something, such as white
-    space that it normalises or a literal space marker.
+    ``round_trip`` is false where the model itself loses something, such as white space that it normalises or a literal
+    space marker. A null or empty text has no ids, and a long one is never truncated. Repeated rows and other columns
+    stay, unless a result has their name, and an empty corpus gives no rows.
     """
     returns = "ids array<int>, n_tokens bigint, parity boolean, round_trip boolean"
     return with_fields(docs, map_texts(codec.encode, whole_text(), returns, _ENCODING_BYTES))

@@ -126,8 +126,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, ``n_passages``, and the number and weight of the most attended passage.
 
-    Passages are equal shares of a text, of at most ``PASSAGE_WORDS`` words. A null text or one without words is a
-    single blank passage. Ties in attention go to the first passage, and equal texts get equal results.
+    Passages are equal shares of a text, of at most ``PASSAGE_WORDS`` words, and all are read however many there are.
+    A null text or one without words is a single passage. Ties in attention go to the first passage, and repeated rows
+    get equal results. Other columns stay, unless a result has their name, and an empty corpus gives no rows.
     """
     returns = "score double, n_passages bigint, top_passage bigint, top_attention double"
     return with_fields(docs, map_texts(model.judge, whole_text(), returns))

@@ -53,7 +53,8 @@ def near_duplicates(
     """``(doc_id, fingerprint, component_id, kept, text_hash)`` per row, with the fingerprint in hexadecimal.
 
     ``component_id`` is the smallest id that links lead to, and one row with that id is ``kept``, also if rows are
-    repeated. A null id loses to any other. Texts without words all have the fingerprint zero and so are one group.
+    repeated. A null id loses to any other. Null and wordless texts have the fingerprint zero and so are one group.
+    Every shingle of a long text votes. Other columns are ignored, and an empty corpus gives no rows.
     """
     rows = store_numbered(docs.select(doc_id(), simhash(whole_text(), shingle_words).alias("node"), text_hash()))
     roots = fingerprint_components(rows.select("node"), max_distance, bucket_rows)

@@ -93,7 +93,7 @@ def count_tokens(
     """``(doc_id, n_bytes, n_tokens)`` for every row, repeated ones too. A null or empty text has none of either.
 
     No begin, end or padding token is counted, and nothing is truncated. ``frequent_terms`` bounds the pre-tokens that
-    are joined without a shuffle.
+    are joined without a shuffle. Null ids are passed on, other columns are ignored, and an empty corpus gives no rows.
     """
     pre_tokens = count_terms(docs, counter.pre_tokens)
     pieces = materialize(pre_tokens.withColumn("n_pieces", map_texts(counter.count_pieces, F.col("term"), "bigint")))

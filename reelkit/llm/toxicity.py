@@ -110,7 +110,11 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1. Equal texts score alike, and a null or empty one as a text without known terms."""
+    """Add ``score``, from 0 to 1, in place of any column of that name.
+
+    A long text is read to its end, and a null or empty one scores as a text without known terms. Repeated rows score
+    alike, and an empty corpus gives no rows.
+    """
     return with_fields(docs, F.struct(map_texts(model.score, whole_text(), "double").alias("score")))
 
 

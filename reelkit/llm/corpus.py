@@ -1,4 +1,4 @@
-"""What the operators share about a corpus: its texts, the identity of its rows, and acting on verdicts."""
+"""What the operators share about a corpus: its texts, the identity of its rows, and acting on decisions."""
 
 from __future__ import annotations
 
@@ -67,13 +67,13 @@ def join_to_documents(docs: DataFrame, details: DataFrame, how: str = "inner") -
     return join_lookup(docs.drop(*keyed.columns).withColumn(key, _row_key(text_hash())), keyed, key, how).drop(key)
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given ``(doc_id, text_hash, kept)`` for each of them.
 
     Rows that agree in id and text cannot be told apart, so one of them stays if any is kept.
     """
     dropped = materialize(
-        verdicts.groupBy("doc_id", "text_hash")
+        decisions.groupBy("doc_id", "text_hash")
         .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
         .where("NOT all_stay")
     )

@@ -83,7 +83,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add a batch to the index, and return ``(doc_id, keep_id, group_size, kept, text_sha256, text_hash)`` per row.
 
     Of equal texts, the one already in the index stays, or else the row with the smallest id. ``group_size`` counts
-    the equal texts of this batch. Adding a batch again adds nothing and gives the same verdicts, so a failed job can
+    the equal texts of this batch. Adding a batch again adds nothing and gives the same decisions, so a failed job can
     be rerun.
 
     Texts of any length are compared whole, and null equals empty. A null id loses to any other, and of repeated rows

@@ -10,7 +10,7 @@ from reelkit.llm.exact_dedup import DigestIndex, deduplicate, drop_exact_duplica
 from tests.llm.corpora import corpus, in_order, odd_rows, with_clashing_columns
 from tests.support import plan_of, rows_of
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_only_runs_of_ascii_white_space_are_normalised(spark, index):
 
 def test_the_smallest_id_stays_once(spark, index):
     rows = [(3, "a  b"), (1, "a\nb"), (1, "a\nb"), (None, "a b"), (2, " a b"), (5, None), (4, ""), (None, "c")]
-    assert rows_of(deduplicate(corpus(spark, rows), index).select(*VERDICT)) == [
+    assert rows_of(deduplicate(corpus(spark, rows), index).select(*DECISION)) == [
         (None, None, 1, True),
         (None, 1, 4, False),
         (1, 1, 4, False),
@@ -48,7 +48,7 @@ def test_a_later_batch_meets_the_reopened_index_and_can_be_repeated(spark, tmp_p
     assert reopened.buckets == 4
     for _ in range(2):
         result = deduplicate(corpus(spark, [(1, "old"), (12, "new"), (13, "new")]), reopened)
-        assert rows_of(result.select(*VERDICT)) == [(1, 10, 1, False), (12, 12, 2, True), (13, 12, 2, False)]
+        assert rows_of(result.select(*DECISION)) == [(1, 10, 1, False), (12, 12, 2, True), (13, 12, 2, False)]
         assert rows_of(reopened.read().select("keep_id")) == [(10,), (11,), (12,)]
     assert not spark.catalog.listTables(pattern="digest_index*")
 

@@ -51,7 +51,8 @@ class Warehouse:
     committed it, so an interrupted merge leaves the table as it was.
 
     From its first merge on, a bucketed table lies in one folder per bucket. A job can then read just the buckets that
-    a delivery touches, and compaction rewrites just those that have changed.
+    a delivery touches, and compaction rewrites just those that have changed. A long-running job also discards the
+    merges that it wrote itself once they have been superseded for a whole compaction; it never removes any others.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -59,6 +60,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._schemas: dict[_Commit, StructType] = {}
         self._listings: dict[_Commit, dict[int | None, str]] = {}
+        self._own: set[_Commit] = set()
 
     @cached_property
     def n_buckets(self) -> int:
@@ -93,14 +95,14 @@ class Warehouse:
         first, *later = self._finished_commits(table)
         if since is None or first.finished_at >= since:
             return set(range(self.n_buckets))
-        recent = (commit for commit in later if not commit.is_full and commit.finished_at >= since)
+        recent = (commit for commit in later if commit.version > 0 and commit.finished_at >= since)
         return {bucket for commit in recent for bucket in self._parts(table, commit)}
 
     def read(self, table: Table, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of a table, or its rows after ``version`` merges; all of them, or those of some buckets."""
         if table.appended:
             return self._read_batches(table)
-        first, *later = (c for c in self._finished_commits(table) if version is None or c.version <= version)
+        first, *later = _up_to(version, self._finished_commits(table))
         if first not in self._schemas:
             self._schemas[first] = self.spark.read.parquet(first.folder).schema
         schema = self._schemas[first]
@@ -156,6 +158,7 @@ class Warehouse:
         if len(pending) >= COMPACT_AFTER:
             touched = {bucket for commit in pending for bucket in self._parts(table, commit)}
             self._commit(table, self.read(table, buckets=touched), version, _FULL)
+            self._discard_superseded(table, [commit for commit in commits if commit not in pending])
 
     def _commit(self, table: Table, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path(table)}/_merges/{version:08d}-{kind}"
@@ -163,6 +166,19 @@ class Warehouse:
             _write(rows.withColumn(_BUCKET, self.bucket(table)).hint("rebalance", _BUCKET), folder, _BUCKET)
         else:
             _write(rows, folder)
+        self._own.add(self._commits(table)[-1])
+
+    def _discard_superseded(self, table: Table, commits: list[_Commit]) -> None:
+        """Of the commits up to a compaction, drop our own that it does not need. Those that emptied a bucket stay."""
+        needed = self._compacted_parts(table, commits[1:] if table.bucketed_by else commits)
+        for commit in self._own.intersection(commits):
+            parts = self._parts(table, commit)
+            is_needed = parts.items() & needed.items() if commit.is_full else parts.keys() - needed.keys()
+            if not is_needed:
+                file_system, path = filesystem.resolve(self.spark, commit.folder)
+                file_system.delete(path, True)
+                self._own.remove(commit)
+                self._listings.pop(commit, None)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -216,6 +232,13 @@ def _write(rows: DataFrame, folder: str, partition_by: str | None = None) -> Non
     rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, True).parquet(folder, partitionBy=partition_by)
 
 
+def _up_to(version: int | None, commits: list[_Commit]) -> list[_Commit]:
+    compactions = [commit.version for commit in commits if commit.is_full]
+    if version is not None and version < min(compactions[-2:]):
+        raise ValueError(f"Version {version} is older than the last two compactions, and may have been discarded")
+    return [commit for commit in commits if version is None or commit.version <= version]
+
+
 def _since_last_full(commits: Iterable[_Commit]) -> list[_Commit]:
     pending = []
     for commit in commits:

@@ -50,6 +50,24 @@ def test_compaction_rewrites_only_changed_buckets_and_forgets_emptied_ones(spark
     assert reopened.read(table, buckets=[0]).isEmpty() and rows_of(reopened.read(table, version=0)) == rows_of(rows)
 
 
+def test_a_job_discards_only_its_own_superseded_merges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "COMPACT_AFTER", 1)
+    table = Table("bucketed", keys=("key",), bucketed_by=("key",))
+    rows = spark.range(100).selectExpr("int(id) AS key", "'old' AS value")
+    Warehouse(spark, warehouse.root).merge(table, rows)
+    warehouse.merge(table, rows.where(warehouse.bucket(table) == 0).withColumn("_deleted", F.lit(True)))
+    others = rows.where(warehouse.bucket(table) > 0)
+    for value in "abc":
+        warehouse.merge(table, others.withColumn("value", F.lit(value)))
+    left = sorted(path.name.removeprefix("0000000") for path in Path(warehouse.path(table), "_merges").iterdir())
+    assert left == ["0-full", "1-changes", "3-full", "4-changes", "4-full"]
+    reopened = Warehouse(spark, warehouse.root)
+    for version, value in ((3, "b"), (None, "c")):
+        assert rows_of(reopened.read(table, version)) == rows_of(others.withColumn("value", F.lit(value)))
+    with pytest.raises(ValueError, match="discarded"):
+        reopened.read(table, version=2)
+
+
 def test_a_batch_is_appended_once_and_only_when_it_is_complete(spark, warehouse):
     table = Table("log", appended=True)
     for batch_id in (0, 0, 1):

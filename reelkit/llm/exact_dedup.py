@@ -28,7 +28,8 @@ class DigestIndex:
     """Every distinct text seen so far, as ``(digest, keep_id)``, in a folder that outlives the session.
 
     An existing index keeps its number of buckets. A new one has ``buckets``, by default one per shuffle partition.
-    Only one job at a time may add to an index.
+    Only one job at a time may add to an index. Every batch adds a file to each bucket; to compact or resize an index,
+    ``add`` its entries to a new one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:

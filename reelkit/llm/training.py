@@ -26,8 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     label = (F.col("label").cast("int") > 0).cast("int")
     known = labels.where(label.isNotNull()).groupBy(doc_id()).agg(F.max(label).alias("label"))
     drawn = docs.select(doc_id(), F.pmod(F.xxhash64(doc_id(), text_hash()), F.lit(_DRAWS)).alias("draw"), whole_text())
-    sizes = drawn.select("doc_id", "draw", F.octet_length("text").alias("size")).distinct()
-    candidates = materialize(sizes.join(known, "doc_id").drop("doc_id"))
+    sizes = drawn.select("doc_id", "draw", F.octet_length("text").alias("size"))
+    candidates = materialize(sizes.join(known, "doc_id").drop("doc_id").distinct())
     # Twice the draws that are needed on average, so that only those have to be sorted.
     highest = min(_DRAWS * (2 * max_documents + 100) // (candidates.count() + 1), _DRAWS)
     chosen = []

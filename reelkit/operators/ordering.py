@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
-from reelkit.operators.frames import estimated_bytes
+from reelkit.operators.frames import estimated_bytes, evaluate_once, is_small
 from reelkit.sources.scratch import materialize
 
 # Spark keeps the row's number within its partition in the low 33 bits of a monotonically increasing id.
@@ -55,16 +55,22 @@ def number_rows(df: DataFrame, position: str, order: Sequence[Column | str]) ->
 def forward_fill(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:
     """Replace each null in ``column`` by the nearest earlier value of the same group.
 
-    Rows are ordered by ``chunk`` and then by ``order``, which is never null. Chunks are filled in
-    parallel: each is led by one extra row that carries the last value of the chunks before it.
+    Rows are ordered by ``chunk`` and then by ``order``, which is never null. A first scan reduces each chunk to its
+    values and the one it inherits. If those are small enough to broadcast, every row looks its value up where it is.
+    Otherwise the rows are shuffled by chunk, and each chunk is led by one extra row with the inherited value.
     """
+    chunks = materialize(_chunk_values(df, column, group, chunk, order))
+    earlier = f"PARTITION BY {group} ORDER BY {chunk} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    inherited = F.expr(f"last(try_element_at(_marks, -1).{column}) IGNORE NULLS OVER ({earlier})")
+    if is_small(chunks):
+        return _looked_up(df, chunks.withColumn("_inherited", inherited), column, [group, chunk], order)
     so_far = f"PARTITION BY {chunk}, {group} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
     filled = {
         column: F.expr(f"last({column}) IGNORE NULLS OVER ({so_far})"),
         "_is_led": F.expr(f"first({order}) OVER ({so_far}) IS NULL"),
     }
     return (
-        df.unionByName(_carried_over(df, column, group, chunk, order), allowMissingColumns=True)
+        df.unionByName(chunks.select(group, chunk, inherited.alias(column)), allowMissingColumns=True)
         .withColumns(filled)
         .where(f"{order} IS NOT NULL AND if(_is_led, true, {_OTHER_CHUNKS})")
         .drop("_is_led")
@@ -80,9 +86,24 @@ def number_within(df: DataFrame, group: str, chunk: str, order: str) -> DataFram
     return numbered.join(offsets, [chunk, group], "left").withColumn(order, number).select(df.columns)
 
 
-def _carried_over(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:
-    """One row per chunk, whose ``column`` is the last value in the earlier chunks of its group."""
-    last_value = F.expr(f"max_by({column}, if({column} IS NULL, NULL, {order})) AS {column}")
-    earlier = f"PARTITION BY {group} ORDER BY {chunk} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    chunks = df.groupBy(group, chunk).agg(last_value)
-    return chunks.withColumn(column, F.expr(f"last({column}) IGNORE NULLS OVER ({earlier})"))
+def _chunk_values(df: DataFrame, column: str, group: str, chunk: str, order: str) -> DataFrame:
+    """Per chunk, its ``_first`` and ``_last`` order and its ``_marks``: the values in order, with their places."""
+    mark = F.expr(f"if({column} IS NULL, NULL, {order}) AS _place")
+    marks = df.groupBy(group, chunk, mark, column).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    return marks.groupBy(group, chunk).agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.expr(f"sort_array(collect_list(struct(_place, {column})) FILTER (WHERE {column} IS NOT NULL)) AS _marks"),
+    )
+
+
+def _looked_up(df: DataFrame, chunks: DataFrame, column: str, keys: list[str], order: str) -> DataFrame:
+    """Find each row's last mark by a binary search whose steps are spelled out, so that it stays in generated code."""
+    longest = chunks.selectExpr("zeroifnull(max(size(_marks)))").first()[0]
+    rows = df.join(F.broadcast(chunks), keys, "left").withColumn("_found", F.lit(-1))
+    for step in (1 << power for power in reversed(range(longest.bit_length()))):
+        further = f"_found + {step}"
+        rows = rows.withColumn("_found", F.expr(f"if(get(_marks, {further})._place <= {order}, {further}, _found)"))
+    value = f"if({order} BETWEEN _first AND _last, coalesce(get(_marks, _found).{column}, _inherited), {_OTHER_CHUNKS})"
+    # A later filter on the value would be pushed through the steps, and triple in size with each.
+    return evaluate_once(rows.withColumn(column, F.expr(value)).select(df.columns), [column])

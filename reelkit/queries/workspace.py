@@ -69,11 +69,6 @@ class Workspace:
         """The typed NF ratings, each with its movie."""
         return read_nf_ratings(self.landing)
 
-    @cached_property
-    def stored_nf_ratings(self) -> DataFrame:
-        """The same, stored, for joins that read them once to find hot keys and once to join."""
-        return materialize(self.nf_ratings)
-
     @cached_property
     def bridge(self) -> DataFrame:
         """The links between NF and ML movies."""
@@ -86,7 +81,7 @@ class Workspace:
 
     @cached_property
     def latest_ratings(self) -> DataFrame:
-        return ratings.latest_ratings(self.ml_ratings, *self.views("stored_nf_ratings", "pairs"))
+        return ratings.latest_ratings(self.ml_ratings, *self.views("nf_ratings", "pairs"))
 
     @cached_property
     def opinions(self) -> DataFrame:
@@ -131,7 +126,7 @@ class Workspace:
     @cached_property
     def mood_ratings(self) -> DataFrame:
         """The latest ratings of the movies that have a mood, with their mood sets."""
-        return ratings.latest_ratings(self.ml_ratings, *self.views("stored_nf_ratings", "mood_pairs"))
+        return ratings.latest_ratings(self.ml_ratings, *self.views("nf_ratings", "mood_pairs"))
 
     def fit_features(self) -> tuple[DataFrame, FeatureModel]:
         """The titles with their vectors, and the model behind those. Descriptions are scored only once."""

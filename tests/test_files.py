@@ -144,8 +144,9 @@ def test_scans_that_are_split_differently_fail_instead_of_losing_headers(spark,
             operator(lines.withColumn("chunk", never_the_same)).collect()
 
 
-@pytest.mark.parametrize("split_bytes", [700, 1 << 20])
-def test_blocks_and_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, set_conf, split_bytes):
+@pytest.mark.parametrize("split_bytes, broadcast_limit", [(700, "10m"), (700, "-1"), (1 << 20, "10m")])
+def test_blocks_and_line_numbers_do_not_depend_on_splits(spark, tmp_path, set_conf, split_bytes, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     random, files, expected = Random(1), {}, []
     for number in range(3):
         lines, movie = [], None

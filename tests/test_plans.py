@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelkit.operators.frames import shuffles
 from reelkit.operators.playlists import top_by_mood
 from reelkit.queries import explorer, ratings
 from reelkit.queries.workspace import Workspace
@@ -47,3 +48,7 @@ def test_the_explorer_filters_before_it_scores(spark, data, sample_tables):
 def test_source_counts_joins_counts_per_movie_instead_of_ratings(spark, data, sample_tables):
     above_the_scan = plan_of(ratings.source_counts(spark, sample_tables)).partition("ml_ratings.parquet")[0]
     assert above_the_scan.rindex("Join") < above_the_scan.rindex("partial_count")
+
+
+def test_rating_lines_find_their_headers_without_a_shuffle(data):
+    assert not shuffles(data.nf_ratings)

@@ -1,3 +1,3 @@
 """Spark jobs for movie catalogs and their ratings: ingest, linkage, moods, clusters and playlists."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,8 +2,8 @@
 
 Counting common fans multiplies the matrix of likes by itself, which is done here in tiles. Movies are dealt into
 blocks, and the task for a pair of blocks receives every user's likes in those two as short lists. It then holds all
-there is to count for its pairs of movies, so no pair is ever shuffled, and both a blockbuster and a user who likes
-everything are spread over many tasks.
+there is to count for its pairs of movies. So a user sends at most one row to a tile however many movies they like,
+partial counts are never shuffled, and both a blockbuster and a user who likes everything are spread over many tasks.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ import pytest
 from reelkit.operators.catalog import catalog_from_movies
 from reelkit.operators.curate import parse_title_lines
 from reelkit.operators.ratings import distinct_ratings, monthly_ratings
+from reelkit.plans.everything import inventory, whole_flow
 from reelkit.queries import all_queries
 from reelkit.queries.definitions import definition, definition_files
 from reelkit.queries.workspace import Workspace
@@ -66,3 +67,9 @@ def test_when_nothing_can_be_broadcast(spark, awkward_tables, no_broadcast):
     queries = {name: DEFINED[name] for name in ("latest_ratings", "nf_block_audit", "explorer_top_titles")}
     for name, result in run_together(spark, queries, awkward_tables).items():
         assert_as_defined(result, name, awkward_tables)
+
+
+def test_the_inventory_of_a_whole_warehouse(spark, awkward_tables):
+    data = Workspace(spark, awkward_tables)
+    whole_flow(data.landing).run(data.landing, data.warehouse)
+    assert_same_table(inventory(data.warehouse).toArrow(), run_sql(definition("warehouse_inventory"), awkward_tables))

@@ -18,6 +18,7 @@ ON_SAMPLE_TABLES = (
     "rating_prediction",
     "similar_titles",
     "full_rule_sentiment",
+    "blurb_sentiment",
     "approx_audience_sizes",
     "mood_clustering",
     "explorer_clustering",
@@ -188,3 +189,11 @@ def test_the_complete_rules_mostly_agree_with_the_basic_ones(result_of, sample_t
     complete = result_of("full_rule_sentiment").set_index("item_id").compound.sort_index()
     basic = defined("sentiment_scoring", sample_tables).set_index("item_id").compound.sort_index()
     assert 0.75 < (complete == basic).mean() < 1
+
+
+def test_every_blurb_leans_the_way_of_its_shares(result_of, sample_tables):
+    scored, blurbs = result_of("blurb_sentiment"), pq.read_table(f"{sample_tables}/title_blurbs.parquet")
+    assert sorted(scored.item_id) == sorted(blurbs["item_id"].to_pylist())
+    one_sided = scored[scored.positive * scored.negative == 0]
+    assert (np.sign(one_sided.compound) == np.sign(one_sided.positive - one_sided.negative)).all()
+    assert set((scored.positive + scored.neutral + scored.negative).round(2)) <= {0, 1}

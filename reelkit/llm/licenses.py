@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -45,11 +46,12 @@ _MATCHES = pa.list_(
 
 
 class _Template(NamedTuple):
-    """Word hashes, the stretches that must be found exactly, and the places of the winnowed triples."""
+    """Word hashes, the stretches that must be found exactly and their words, and the places of the winnowed triples."""
 
     license: str
     words: np.ndarray
     required: list[tuple[int, int]]
+    required_words: set[int]
     winnowed: np.ndarray
 
 
@@ -94,8 +96,12 @@ class LicenseIndex:
         """The matches of each text."""
         raw, spans, words = _hashed_words(texts)
         found = [[] for _ in texts]
-        for text, template, offsets in self._hits(words, spans):
-            found[text] += self._matches(template, words[spans.bounds[text] : spans.bounds[text + 1]], offsets)
+        for text, hits in groupby(self._hits(words, spans), itemgetter(0)):
+            own_words = words[spans.bounds[text] : spans.bounds[text + 1]]
+            vocabulary = set(own_words.tolist())
+            for _, template, offsets in hits:
+                if template.required_words <= vocabulary:
+                    found[text] += self._matches(template, own_words, offsets)
         reports = [_report(raw, spans, text, _without_overlaps(matches)) for text, matches in enumerate(found)]
         return pa.array(reports, _MATCHES)
 
@@ -156,9 +162,10 @@ def _template(license_id: str, wording: str) -> _Template:
     if len(words) < GRAM_WORDS:
         raise ValueError(f"A template of {license_id} has fewer than {GRAM_WORDS} words")
     required = [(start, end) for start, end in list(pairwise(parts.bounds))[1::2] if end > start]
+    required_words = {word for start, end in required for word in words[start:end].tolist()}
     # A short notice has too few triples to spare any.
     window = min(WINNOWING_WINDOW, len(words) // 16 + 1)
-    return _Template(license_id, words, required, winnow(_grams(words), window))
+    return _Template(license_id, words, required, required_words, winnow(_grams(words), window))
 
 
 def _hashed_words(texts: pa.Array) -> tuple[TextBytes, Spans, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelkit.functions.expressions import constant
@@ -59,11 +59,13 @@ def forward_fill(df: DataFrame, column: str, group: str, chunk: str, order: str)
     values and the one it inherits. If those are small enough to broadcast, every row looks its value up where it is.
     Otherwise the rows are shuffled by chunk, and each chunk is led by one extra row with the inherited value.
     """
-    chunks = materialize(_chunk_values(df, column, group, chunk, order))
+    chunks, seen = _chunk_values(df, column, group, chunk, order), Observation()
+    chunks = materialize(chunks.observe(seen, F.expr("zeroifnull(max(size(_marks))) AS most_marks")))
     earlier = f"PARTITION BY {group} ORDER BY {chunk} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     inherited = F.expr(f"last(try_element_at(_marks, -1).{column}) IGNORE NULLS OVER ({earlier})")
     if is_small(chunks):
-        return _looked_up(df, chunks.withColumn("_inherited", inherited), column, [group, chunk], order)
+        chunks = F.broadcast(chunks.coalesce(1).withColumn("_inherited", inherited))
+        return _looked_up(df.join(chunks, [group, chunk], "left"), column, order, seen.get["most_marks"], df.columns)
     so_far = f"PARTITION BY {chunk}, {group} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
     filled = {
         column: F.expr(f"last({column}) IGNORE NULLS OVER ({so_far})"),
@@ -97,13 +99,12 @@ def _chunk_values(df: DataFrame, column: str, group: str, chunk: str, order: str
     )
 
 
-def _looked_up(df: DataFrame, chunks: DataFrame, column: str, keys: list[str], order: str) -> DataFrame:
+def _looked_up(rows: DataFrame, column: str, order: str, most_marks: int, columns: list[str]) -> DataFrame:
     """Find each row's last mark by a binary search whose steps are spelled out, so that it stays in generated code."""
-    longest = chunks.selectExpr("zeroifnull(max(size(_marks)))").first()[0]
-    rows = df.join(F.broadcast(chunks), keys, "left").withColumn("_found", F.lit(-1))
-    for step in (1 << power for power in reversed(range(longest.bit_length()))):
+    rows = rows.withColumn("_found", F.lit(-1))
+    for step in (1 << power for power in reversed(range(most_marks.bit_length()))):
         further = f"_found + {step}"
         rows = rows.withColumn("_found", F.expr(f"if(get(_marks, {further})._place <= {order}, {further}, _found)"))
     value = f"if({order} BETWEEN _first AND _last, coalesce(get(_marks, _found).{column}, _inherited), {_OTHER_CHUNKS})"
     # A later filter on the value would be pushed through the steps, and triple in size with each.
-    return evaluate_once(rows.withColumn(column, F.expr(value)).select(df.columns), [column])
+    return evaluate_once(rows.withColumn(column, F.expr(value)).select(columns), [column])

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from reelkit.operators.frames import collect_bounded
 from reelkit.operators.kernels import as_matrix, group_sums, labels_of, squared_distances
+from reelkit.session import in_session, private_session
 from reelkit.sources.scratch import materialize
 
 MAX_SUMMARY_VALUES = 1_000_000
 
+_FILES_PER_REDUCER = 32
+
 Grouping = str | np.ndarray
 """Either the name of a label column, or centres that each claim the points nearest to them."""
 
@@ -51,7 +54,11 @@ def distinct_points(df: DataFrame, vector_column: str = "features", labels: Sequ
     """
     hashed = (F.xxhash64(name).alias(name) for name in labels)
     points = df.select(F.col(vector_column).cast("array<double>").alias("vector"), *hashed)
-    points = materialize(points.groupBy(points.columns).agg(F.count("*").cast("double").alias("weight"))).persist()
+    points = materialize(points.groupBy(points.columns).agg(F.count("*").cast("double").alias("weight")))
+    # A pass shuffles just a few sums per task, so a fixed plan with few reducers beats planning each pass adaptively.
+    reducers = len(points.inputFiles()) // _FILES_PER_REDUCER + 1
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(reducers)}
+    points = in_session(points, private_session(df.sparkSession, settings)).persist()
     try:
         yield points
     finally:

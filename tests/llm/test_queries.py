@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from reelkit.llm import queries
+from reelkit.llm.__main__ import main
 from tests.llm.corpora import ODD_TEXTS, odd_rows, prose, with_clashing_columns
 from tests.support import arrow_table, assert_same_table, rows_of, run_sql
 
@@ -27,9 +28,10 @@ def odd_corpus(tmp_path_factory, sample_tables):
     return write_corpus(tmp_path_factory.mktemp("corpus"), ((n - 5, text, None) for n, text in enumerate(texts)))
 
 
-def test_exact_duplicates_are_as_defined(spark, odd_corpus):
+def test_exact_duplicates_from_the_command_line_are_as_defined(spark, odd_corpus, tmp_path):
+    main(["exact_duplicates", "--tables", odd_corpus, "--output", str(tmp_path / "result")], spark)
     expected = run_sql(queries.definition("exact_duplicates"), odd_corpus)
-    assert_same_table(queries.exact_duplicates(spark, odd_corpus).toArrow(), expected)
+    assert_same_table(pq.read_table(tmp_path / "result"), expected)
 
 
 def test_unigram_scores_are_as_defined_and_the_network_improves_on_them(spark, odd_corpus):

@@ -109,7 +109,8 @@ class Commands:
                 query = catalog_streams.maintain_mood_playlists(inbox, self._lexicon, warehouse)
             case "predictions":
                 centres = self.spark.read.parquet(args.centres or warehouse.path(tables.CLUSTER_MODEL))
-                query = catalog_streams.append_predictions(inbox, self._lexicon, centres, warehouse)
+                multi_line = "ml_movies" not in args.single_line
+                query = catalog_streams.append_predictions(inbox, self._lexicon, centres, warehouse, multi_line)
         query.awaitTermination()
 
     def query(self) -> None:

@@ -27,12 +27,14 @@ _FULL, _CHANGES = "full", "changes"
 class Table:
     """A table's folder inside the warehouse and, if it takes merges, the columns that identify a row.
 
-    A large table that takes merges is ``bucketed_by`` some of its keys. An ``appended`` table grows in batches instead.
+    A large table that takes merges is ``bucketed_by`` some of its keys, and is cheaper to read if they only bring
+    ``new_keys``. An ``appended`` table grows in batches instead.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     bucketed_by: tuple[str, ...] = ()
+    new_keys: bool = False
     appended: bool = False
 
 
@@ -120,7 +122,9 @@ class Warehouse:
             if (folders := wanted(self._parts(table, commit)))
         ]
         rows = self._scan(schema, wanted(self._compacted_parts(table, later if table.bucketed_by else [first, *later])))
-        return _overlay(rows, change_sets, list(table.keys)) if change_sets else rows
+        if table.new_keys or not change_sets:
+            return reduce(DataFrame.union, (changes.select(rows.columns) for changes in change_sets), rows)
+        return _overlay(rows, change_sets, list(table.keys))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""

@@ -28,7 +28,9 @@ def maintain_mood_playlists(inbox: Inbox, lexicon: Lexicon, warehouse: Warehouse
     return maintain(tables.LIVE_MOOD_PLAYLISTS, arrivals, inbox, warehouse, apply)
 
 
-def append_predictions(inbox: Inbox, lexicon: Lexicon, centres: DataFrame, warehouse: Warehouse) -> StreamingQuery:
+def append_predictions(
+    inbox: Inbox, lexicon: Lexicon, centres: DataFrame, warehouse: Warehouse, multi_line: bool = True
+) -> StreamingQuery:
     """Give arriving ML movies a mood and a cluster, using the stored feature model and the given centres."""
     model = load_feature_model(warehouse)
     clusters = Centres.from_frame(centres, len(model.slots))
@@ -37,5 +39,5 @@ def append_predictions(inbox: Inbox, lexicon: Lexicon, centres: DataFrame, wareh
         predictions = clusters.assign(encode_movies(movies, lexicon, model))
         return predictions.select("item_id", "nf_title", "release_year", "compound", "mood", "main_cat", "cluster")
 
-    arrivals = curate_movies(inbox.csv(warehouse.spark, headed_csv.ML_MOVIES))
+    arrivals = curate_movies(inbox.csv(warehouse.spark, headed_csv.ML_MOVIES, multi_line))
     return append_to(tables.LIVE_PREDICTIONS, arrivals, inbox, warehouse, predict)

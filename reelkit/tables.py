@@ -36,6 +36,7 @@ DISTINCT_RATINGS = Table(
     "live/distinct_ratings",
     keys=("user_id", "movie_id", "rating", "event_ts", "month_start"),
     bucketed_by=("month_start",),
+    new_keys=True,
 )
 MOOD_LEADERS = Table("live/mood_leaders", keys=("bucket", "mood", "rank_in_mood"))
 LIVE_MOOD_PLAYLISTS = Table("live/mood_playlists", keys=("mood", "rank_in_mood"))

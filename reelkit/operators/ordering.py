@@ -64,7 +64,7 @@ def forward_fill(df: DataFrame, column: str, group: str, chunk: str, order: str)
     earlier = f"PARTITION BY {group} ORDER BY {chunk} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     inherited = F.expr(f"last(try_element_at(_marks, -1).{column}) IGNORE NULLS OVER ({earlier})")
     if is_small(chunks):
-        chunks = F.broadcast(chunks.coalesce(1).withColumn("_inherited", inherited))
+        chunks = F.broadcast(chunks.coalesce(1).withColumns({"_inherited": inherited, "_at": F.col("_marks._place")}))
         return _looked_up(df.join(chunks, [group, chunk], "left"), column, order, seen.get["most_marks"], df.columns)
     so_far = f"PARTITION BY {chunk}, {group} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
     filled = {
@@ -104,7 +104,7 @@ def _looked_up(rows: DataFrame, column: str, order: str, most_marks: int, column
     rows = rows.withColumn("_found", F.lit(-1))
     for step in (1 << power for power in reversed(range(most_marks.bit_length()))):
         further = f"_found + {step}"
-        rows = rows.withColumn("_found", F.expr(f"if(get(_marks, {further})._place <= {order}, {further}, _found)"))
+        rows = rows.withColumn("_found", F.expr(f"if(get(_at, {further}) <= {order}, {further}, _found)"))
     value = f"if({order} BETWEEN _first AND _last, coalesce(get(_marks, _found).{column}, _inherited), {_OTHER_CHUNKS})"
     # A later filter on the value would be pushed through the steps, and triple in size with each.
     return evaluate_once(rows.withColumn(column, F.expr(value)).select(columns), [column])

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkit import schemas
+from reelkit.operators.audience import best_rated
 from reelkit.queries import all_queries
-from tests.support import arrow_table, assert_same_table, run_together
+from tests.support import arrow_table, assert_same_table, frame, rows_of, run_together
 
 # The last second of 2017 and the first of 2018, as exported and as times, and their months.
 EVE, NEW = "1514764799", "1514764800"
@@ -170,6 +171,11 @@ EXPECTED = {
         ("nf", 7, 2, 0, 0, 1, "Dark", 2.0),
         ("nf", 9, 2, 0, 0, 2, "Dark", 5.0),
     ],
+    # The nine latest ratings have the mean 4. The undated Dark title is left out, and so are the unrated ones.
+    "rated_mood_playlists": [
+        ("Inspirational", 1, 102, "Meadow", 2, (8 + 20 * 4) / 22),
+        ("Inspirational", 2, 100, "Harbor", 4, (11 + 20 * 4) / 24),
+    ],
     # A span of 21 years needs steps of 2, and one of 9 years does not.
     "year_histogram": [
         *((1, year, year + 2, 1) for year in (1990, 1994, 1998, 2010)),
@@ -236,3 +242,10 @@ def test_worked_example(results, name):
     actual, rows = results[name].result(), (EXPECTED | MORE_EXPECTED)[name]
     expected = pa.Table.from_pylist([dict(zip(actual.column_names, row, strict=True)) for row in rows], actual.schema)
     assert_same_table(actual, expected)
+
+
+def test_equal_scores_go_to_the_title_with_more_ratings_and_then_to_the_smaller_id(spark):
+    rows = [(3, 1, 4.0), (2, 1, 4.0), (9, 5, 4.0), (1, 9, 3.9)]
+    rated = frame(spark, "item_id bigint, n_ratings bigint, score double", *rows)
+    ranked = best_rated(rated.selectExpr("*", "'Dark' AS mood", "'Harbor' AS nf_title"), n=3)
+    assert rows_of(ranked.select("rank_in_mood", "item_id")) == [(1, 9), (2, 2), (3, 3)]

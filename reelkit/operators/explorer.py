@@ -24,7 +24,7 @@ WIDEST_YEARS = (0, 3000)
 SHORTEST_LIST, DEFAULT_LIST, LONGEST_LIST = 10, 50, 500
 MAX_BINS = 20
 
-_COMPILED_PATTERNS = 64
+_COMPILED_PATTERNS = 100
 _BIN_STEPS = [factor * 10**power for power in range(12) for factor in (1, 2, 5)]
 
 
@@ -161,10 +161,10 @@ def _search_pattern(query: str, literal: bool) -> Column:
 def _is_found(title: str, selections: DataFrame) -> str:
     """Whether a title matches its row's ``pattern``.
 
-    Spark compiles a pattern from a column again for every row, so the most common ones are spelled out.
+    Spark compiles a pattern from a column again for every row, so as many as is practical are spelled out.
     """
-    patterns = selections.where("pattern <> ''").groupBy("pattern").count().orderBy(F.desc("count"))
-    spelled_out = (quoted(row.pattern) for row in patterns.take(_COMPILED_PATTERNS))
+    patterns = selections.select("pattern").take(_COMPILED_PATTERNS)
+    spelled_out = sorted({quoted(row.pattern) for row in patterns if row.pattern})
     cases = "".join(f" WHEN {pattern} THEN {title} RLIKE {pattern}" for pattern in spelled_out)
     return f"CASE pattern WHEN '' THEN true{cases} ELSE {title} RLIKE pattern END"
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FILES_OPEN_AT_ONCE = 16
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
@@ -43,13 +47,18 @@ def literally(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def first_line(spark: SparkSession, file: str) -> str | None:
-    """The first line of a UTF-8 text file, which may be compressed, that is not blank."""
-    jvm, (file_system, path) = spark._jvm, resolve(spark, file)
-    codec = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(path)
-    stream = codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)
-    lines = getattr(jvm, "java.io.BufferedReader")(getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8"))
-    try:
-        return next(filter(str.strip, iter(lines.readLine, None)), None)
-    finally:
-        lines.close()
+def first_lines(spark: SparkSession, files: list[str]) -> list[str | None]:
+    """The first line that is not blank of each of some UTF-8 text files, which may be compressed."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    classes = ("org.apache.hadoop.fs.Path", "java.io.InputStreamReader", "java.io.BufferedReader")
+    as_path, as_text, as_lines = (getattr(spark._jvm, name) for name in classes)
+
+    def first_line(file: str) -> str | None:
+        path = as_path(file)
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        with closing(as_lines(as_text(codec.createInputStream(stream) if codec else stream, "UTF-8"))) as lines:
+            return next(filter(str.strip, iter(lines.readLine, None)), None)
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return list(pool.map(first_line, files))

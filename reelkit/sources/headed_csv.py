@@ -6,9 +6,8 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,8 +16,6 @@ from reelkit.sources import filesystem
 
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
-_HEADERS_READ_AT_ONCE = 16
-
 
 @dataclass(frozen=True)
 class HeadedCsv:
@@ -93,10 +90,9 @@ def all_text(header: Sequence[str]) -> StructType:
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files at a path that are not empty, in order of their names, by their header. Only first lines are read."""
     files, by_header = filesystem.data_files(spark, path), defaultdict(list)
-    with ThreadPoolExecutor(_HEADERS_READ_AT_ONCE) as pool:
-        for file, line in zip(files, pool.map(partial(filesystem.first_line, spark), files)):
-            if line:
-                by_header[tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])))].append(file)
+    for file, line in zip(files, filesystem.first_lines(spark, files)):
+        if line:
+            by_header[tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])))].append(file)
     return by_header
 
 

@@ -3,6 +3,7 @@
 A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Unless it says otherwise, every operator
 
 - reads whole texts of any length, and takes a null text for an empty one;
+- reads bytes that are not UTF-8 as the replacement character, but passes rows on as they came;
 - returns one row per input row, also where ids are null or rows are repeated, and no rows for an empty corpus;
 - ignores other columns. If it passes them on, its results replace those of the same name.
 """

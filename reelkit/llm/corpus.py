@@ -15,9 +15,14 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def well_formed(name: str) -> Column:
+    """A column as a string, with U+FFFD for any bytes that are not UTF-8, which Parquet readers let through."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def whole_text() -> Column:
-    """The text, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The well-formed text, with null as empty."""
+    return F.coalesce(well_formed("text"), F.lit("")).alias("text")
 
 
 def text_hash() -> Column:

@@ -16,7 +16,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkit.llm.corpus import doc_id, join_to_documents, store_numbered, text_hash, whole_text, with_draw
+from reelkit.llm.corpus import doc_id, join_to_documents, store_numbered, text_hash, well_formed, whole_text, with_draw
 from reelkit.operators.frames import collect_bounded, small_frame, unused_name
 from reelkit.session import shuffle_partitions
 from reelkit.sources.scratch import materialize
@@ -108,7 +108,7 @@ def mix_sources(
     words to take, a long text spans many blocks, and repeated rows count as so many documents, in no particular order.
     Other columns are ignored, and an empty corpus gives an empty mix.
     """
-    source, size = F.col("source").cast("string").alias("source"), word_count(whole_text()).alias("size")
+    source, size = well_formed("source").alias("source"), word_count(whole_text()).alias("size")
     sized = store_numbered(docs.select(doc_id(), text_hash(), source, size))
     sizes = dict(collect_bounded(sized.groupBy("source").sum("size"), MAX_SOURCES, "sources"))
     sizes = {source: sizes[source] for source in sorted(sizes, key=lambda source: (source is None, source))}

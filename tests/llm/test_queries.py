@@ -3,14 +3,15 @@
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from reelkit.llm import queries
-from reelkit.llm.__main__ import main
+from reelkit.llm.__main__ import QUERIES, main
 from tests.llm.corpora import ODD_TEXTS, odd_rows, prose, with_clashing_columns
-from tests.support import arrow_table, assert_same_table, rows_of, run_sql
+from tests.support import arrow_table, assert_same_table, rows_of, run_sql, run_together
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 
@@ -91,3 +92,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_the_pipeline_on_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert result.isEmpty() and "ids" in result.columns
+
+
+def test_malformed_bytes_are_read_as_replacement_characters(spark, tmp_path_factory):
+    # Made-up damage: stray bytes, a character that is cut short, and an overlong form.
+    damaged = [prose(0, 80).encode(), b"stray \xff\xfe bytes", b"cut \xe6\x97", b"\xc0\xaf All rights reserved"]
+    labels = pa.table({"doc_id": range(4), "quality": [1, 0, 1, 0], "toxic": [0, 0, 0, 0]})
+
+    def results(texts):
+        folder = tmp_path_factory.mktemp("damaged")
+        pq.write_table(pa.table({"doc_id": range(4), "text": texts, "source": texts}), folder / "documents.parquet")
+        pq.write_table(labels, folder / "labels.parquet")
+        pipeline = {"pipeline": lambda *arguments: corpus_pipeline.run(*arguments).drop("source")}
+        return run_together(spark, pipeline | QUERIES, str(folder))
+
+    repaired = results(pa.array([text.decode(errors="replace") for text in damaged]))
+    for name, result in results(pa.array(damaged).view(pa.string())).items():
+        assert set(result.result()["doc_id"].to_pylist()) == {0, 1, 2, 3}, name
+        assert_same_table(result.result(), repaired[name].result())

@@ -49,14 +49,15 @@ class PieceCodec:
         pieces, differs = self._encode_distinct(coded.dictionary)
         flat, piece_bounds = from_lists(pieces.take(coded.indices))
         ids = as_lists(flat, piece_bounds[bounds])
-        marked = pc.replace_substring(normalised, " ", SPACE_MARKER)
-        same_text = pc.equal(marked, self.model.normalise(plain))
-        return as_struct(
-            ids=ids,
-            n_tokens=np.diff(piece_bounds[bounds]),
-            parity=pc.and_(same_text, ~group_totals(differs[coded.indices.to_numpy()], bounds)),
-            round_trip=pc.equal(self.decode(ids), texts),
-        )
+        spec = self._definition.trainer_spec
+        if spec.model_type == spec.BPE:
+            same_text = pc.equal(pc.replace_substring(normalised, " ", SPACE_MARKER), self.model.normalise(plain))
+            parity = pc.and_(same_text, ~group_totals(differs[coded.indices.to_numpy()], bounds))
+        else:
+            # Between equally good cuts, the rounding of the score so far decides, so only the whole text can tell.
+            parity = np.array([np.array_equal(own.values, self.model.encode_whole(t)) for own, t in zip(ids, plain)])
+        round_trip = pc.equal(self.decode(ids), texts)
+        return as_struct(ids=ids, n_tokens=np.diff(piece_bounds[bounds]), parity=parity, round_trip=round_trip)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. A long list is decoded in stretches that end between characters."""
@@ -136,6 +137,8 @@ def load_codec(name: str, folder: str | None = None, threads: int = 2) -> PieceC
 def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Add ``ids``, without begin or end tokens, ``n_tokens``, and the two checks ``parity`` and ``round_trip``.
 
+    ``parity`` is false where ``sentencepiece`` gives other ids: it may choose another of two unigram cuts with equal
+    scores, or apply a character map differently to a combining mark.
     ``round_trip`` is false where the model itself loses something, such as white space that it normalises or a literal
     space marker. A null or empty text has no ids, and a long one is never truncated. Repeated rows and other columns
     stay, unless a result has their name, and an empty corpus gives no rows.

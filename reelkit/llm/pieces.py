@@ -47,7 +47,7 @@ class PieceModel:
         """All pre-tokens in order, with spaces for the markers, and the bounds of each text's share of them.
 
         Texts are cut between characters that stand next to each other in no piece. No piece can span such a cut, so
-        the parts encode to the same pieces as the whole.
+        the parts encode to the same pieces as the whole, except where unigram scores tie up to rounding.
         """
         raw = TextBytes.of(pc.replace_substring(normalised, SPACE_MARKER, " "))
         cuts = np.ones(len(raw.data) + 1, bool)
@@ -61,6 +61,10 @@ class PieceModel:
         """The ids that ``sentencepiece`` gives to parts of a normalised text."""
         return self._verbatim_processor.encode(pre_tokens, num_threads=1)
 
+    def encode_whole(self, text: str) -> list[int]:
+        """The ids that ``sentencepiece`` gives to a text as it stands."""
+        return self._processor.encode(text)
+
     @cached_property
     def _joined(self) -> np.ndarray:
         """For every pair of bytes, whether it must stay together."""

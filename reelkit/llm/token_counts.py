@@ -2,6 +2,7 @@
 
 A tokenizer's pieces never span two pre-tokens, and a corpus has far fewer distinct pre-tokens than running ones.
 So pieces are counted once per distinct pre-token, joined to each document's pre-token frequencies, and summed.
+Only under a unigram model can a count differ from the library's: where cuts of unequal length tie up to rounding.
 """
 
 from __future__ import annotations

@@ -1,5 +1,6 @@
 """Token counts and the SentencePiece codec, against the libraries run on whole texts."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from reelkit.llm.piece_codec import PieceCodec, decode_documents, encode_documen
 from reelkit.llm.pieces import PieceModel, model_format, read_tokenizer_file
 from reelkit.llm.queries import TOKENIZER
 from reelkit.llm.token_counts import SentencePieceCounter, count_tokens, load_counter
-from tests.llm.corpora import ODD_TEXTS, corpus, in_order, odd_rows, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, corpus, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 
 FRAGMENTS = [*"abt e\n\r\t.;{}0é日😀́ﬁ", " ", "    ", "the", "ing", " and", "<s>", "<0x41>", "<sep>"]
@@ -72,6 +73,21 @@ def test_rebuilt_models_and_counts_agree_with_sentencepiece(monkeypatch, name, a
     assert [sum(pieces[start:end]) for start, end in zip(bounds, bounds[1:])] == list(map(len, library.encode(TEXTS)))
 
 
+def test_parity_under_a_large_unigram_model_is_that_of_the_whole_text():
+    """The published pieces with made-up scores. A run of three signs can be cut in two equally good ways."""
+    definition = MODELS["published"]().definition()
+    definition.trainer_spec.model_type = "UNIGRAM"
+    for rank, piece in enumerate(definition.pieces, 1):
+        piece.score = -math.log(10 * rank) if piece.type == piece.NORMAL else 0
+    library = sentencepiece.SentencePieceProcessor(model_proto=definition.SerializeToString())
+    texts = [f"{prose(seed, seed)}{'%%%' * (seed % 2)} the end" for seed in range(300)]
+    encoded = PieceCodec(PieceModel(definition.SerializeToString())).encode(pa.array(texts)).to_pylist()
+    for row, expected in zip(encoded, library.encode(texts)):
+        assert row["parity"] == (row["ids"] == expected) and row["round_trip"]
+        assert sum(library.get_score(row["ids"])) == pytest.approx(sum(library.get_score(expected)), rel=1e-6)
+    assert {row["parity"] for row in encoded} == {True, False}
+
+
 def test_a_disagreement_and_a_lossy_text_are_reported(monkeypatch):
     codec, encode = load_codec(TOKENIZER), PieceModel.encode
     monkeypatch.setattr(PieceModel, "encode", lambda own, words: encode(own, [w.replace("cat", "dog") for w in words]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-MATCH, MISMATCH, GAP = 2, -1, -1
+MATCH, MISMATCH, GAP, JUMP = 2, -1, -1, -24
 
 
 def align(pattern: np.ndarray, text: np.ndarray, offset: int, band: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -39,3 +39,28 @@ def align(pattern: np.ndarray, text: np.ndarray, offset: int, band: int) -> tupl
         else:
             column -= 1
     return int(scores.max()), *np.array(pairs[::-1], np.int64).reshape(-1, 2).T
+
+
+def align_with_jumps(
+    pattern: np.ndarray, text: np.ndarray, offset: int, band: int, seeds: np.ndarray
+) -> tuple[int, np.ndarray, np.ndarray]:
+    """As ``align``, but going on in another band wherever a passage too long for the first was added or removed.
+
+    ``seeds`` has a row ``(place in the pattern, place in the text)`` for spots where the two are known to agree. What
+    is left on either side of an aligned stretch is aligned around the offset that most of its seeds have, and joins
+    the result if it gains more than a ``JUMP`` costs.
+    """
+    total, stretches = 0, []
+    pending = [(np.array([0, 0]), np.array([len(pattern), len(text)]), offset, 0)]
+    while pending:
+        low, high, offset, toll = pending.pop()
+        score, *places = align(pattern[low[0] : high[0]], text[low[1] : high[1]], offset + low[0] - low[1], band)
+        if score + toll <= 0:
+            continue
+        total, pairs = total + score + toll, low + np.column_stack(places)
+        stretches.append(pairs)
+        for start, end in (low, pairs[0]), (pairs[-1] + 1, high):
+            if MATCH * min(end - start) + JUMP > 0 and (inside := ((start <= seeds) & (seeds < end)).all(axis=1)).any():
+                offsets, votes = np.unique(np.diff(seeds[inside]), return_counts=True)
+                pending.append((start, end, offsets[votes.argmax()], JUMP))
+    return total, *np.sort(np.vstack(stretches or [np.empty((0, 2), np.int64)]), axis=0).T

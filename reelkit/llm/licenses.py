@@ -2,7 +2,8 @@
 
 Templates are winnowed to a few fingerprints of word triples (Schleimer, Wilkerson and Aiken, 2003), which an inverted
 index maps back to their places. Every triple of a document probes the index. Hits that agree on where a template would
-start make a candidate, and a banded alignment around that place gives the coverage and the span.
+start make a candidate, and a banded alignment around that place gives the coverage and the span. Where a whole
+passage was added or removed, the hits beyond it show in which band the alignment goes on.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -21,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from reelkit.llm.alignment import align
+from reelkit.llm.alignment import align_with_jumps
 from reelkit.llm.batches import Spans, TextBytes, find_sorted, map_texts, ranges, scramble
 from reelkit.llm.corpus import whole_text
 from reelkit.llm.license_templates import COMMON_TEMPLATES
@@ -99,43 +101,52 @@ class LicenseIndex:
         for text, hits in groupby(self._hits(words, spans), itemgetter(0)):
             own_words = words[spans.bounds[text] : spans.bounds[text + 1]]
             vocabulary = set(own_words.tolist())
-            for _, template, offsets in hits:
-                if template.required_words <= vocabulary:
-                    found[text] += self._matches(template, own_words, offsets)
+            for _, number, seeds in hits:
+                if self.templates[number].required_words <= vocabulary:
+                    found[text] += self._matches(number, own_words, seeds)
         reports = [_report(raw, spans, text, _without_overlaps(matches)) for text, matches in enumerate(found)]
         return pa.array(reports, _MATCHES)
 
-    def _hits(self, words: np.ndarray, spans: Spans) -> Iterator[tuple[int, _Template, np.ndarray]]:
-        """Per text and template, the sorted words of the text at which each hit would have the template start."""
+    @cached_property
+    def _min_hits(self) -> np.ndarray:
+        """Per template, a third of the fingerprints that would survive if the missing words were scattered."""
+        return np.array([len(template.winnowed) for template in self.templates]) * self.min_coverage**GRAM_WORDS / 3
+
+    def _hits(self, words: np.ndarray, spans: Spans) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Per text and template with enough hits, their places in the template and in the text, sorted by offset."""
         grams = _grams(words)
         hits, first = find_sorted(self.fingerprints, grams)
         n_postings = np.searchsorted(self.fingerprints, grams[hits], "right") - first
         hits, postings = np.repeat(hits, n_postings), ranges(first, n_postings)
         texts = np.searchsorted(spans.bounds, hits, "right") - 1
         pairs = texts * len(self.templates) + self.owners[postings]
-        offsets = hits - spans.bounds[texts] - self.places[postings]
-        order = np.lexsort((offsets, pairs))
+        seeds = np.column_stack([self.places[postings], hits - spans.bounds[texts]])
+        order = np.lexsort((np.diff(seeds).ravel(), pairs))
         order = order[(hits + GRAM_WORDS <= spans.bounds[texts + 1])[order]]
-        distinct, starts = np.unique(pairs[order], return_index=True)
-        for pair, own_offsets in zip(distinct, np.split(offsets[order], starts[1:])):
-            text, template = divmod(pair, len(self.templates))
-            yield text, self.templates[template], own_offsets
+        distinct, starts, counts = np.unique(pairs[order], return_index=True, return_counts=True)
+        enough = counts >= self._min_hits[distinct % len(self.templates)]
+        for pair, start, count in zip(distinct[enough], starts[enough], counts[enough]):
+            yield *divmod(pair, len(self.templates)), seeds[order[start : start + count]]
 
-    def _matches(self, template: _Template, words: np.ndarray, offsets: np.ndarray) -> Iterator[_Match]:
+    def _matches(self, number: int, words: np.ndarray, seeds: np.ndarray) -> Iterator[_Match]:
         """Align around the offsets that most hits agree on, once per band."""
+        template, offsets = self.templates[number], np.diff(seeds).ravel()
         band = min(len(template.words) // 3, _MAX_BAND)
+        # Less than the shortest match, so that an alignment cannot jump into the next copy of its template.
+        reach = self.min_coverage * len(template.words) - 1
         candidates, votes = np.unique(offsets, return_counts=True)
         support = np.searchsorted(offsets, candidates + band, "right") - np.searchsorted(offsets, candidates - band)
-        # A third of the fingerprints that would survive if the missing words were scattered at random.
-        open_ = support >= len(template.winnowed) * self.min_coverage**GRAM_WORDS / 3
+        open_, followed = support >= self._min_hits[number], set()
         for candidate in np.argsort(-votes, kind="stable"):
-            if not open_[candidate]:
-                continue
             offset = candidates[candidate]
-            open_[slice(*np.searchsorted(candidates, [offset - band, offset + band + 1]))] = False
-            score, in_template, in_text = align(template.words, words, offset, band)
+            if not open_[candidate] or offset in followed:
+                continue
+            open_[_around(candidates, offset, band)] = False
+            near = seeds[_around(offsets, offset, int(reach))]
+            score, in_template, in_text = align_with_jumps(template.words, words, offset, band, near)
             coverage = len(in_template) / len(template.words)
             if coverage >= self.min_coverage and _holds_required(template, in_template, in_text):
+                followed.update((in_text - in_template).tolist())
                 yield _Match(score, coverage, template.license, len(in_text), in_text[0], in_text[-1])
 
 
@@ -181,6 +192,10 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return scramble(hashes)
 
 
+def _around(ordered: np.ndarray, centre: int, radius: int) -> slice:
+    return slice(*np.searchsorted(ordered, [centre - radius, centre + radius + 1]))
+
+
 def _holds_required(template: _Template, in_template: np.ndarray, in_text: np.ndarray) -> bool:
     """Whether every required stretch is matched word for word, with nothing in between."""
     for start, end in template.required:

@@ -15,6 +15,8 @@ from tests.support import rows_of
 INDEX = LicenseIndex.of()
 WORDINGS = [(name, wording.replace("{{", "").replace("}}", "")) for name, wording in COMMON_TEMPLATES]
 MIT = max((wording for name, wording in WORDINGS if name == "MIT"), key=len).split()
+LONG = prose(7, 2_000, [f"term{number}" for number in range(5_000)]).split()
+LONG_INDEX = LicenseIndex.of([("Long", " ".join(LONG))])
 
 
 def scan(*texts, index=INDEX):
@@ -75,6 +77,26 @@ def test_reworded_and_cut_texts_report_their_coverage():
     assert 0.7 < cut_coverage < 0.8
 
 
+@pytest.mark.parametrize(
+    "parts, coverage",
+    [
+        ([(0, 1_000), 300, (1_000, 2_000)], 1),
+        ([(0, 900), (1_100, 2_000)], 0.9),
+        ([(0, 30), 60, (30, 500), (600, 1_000), 200, (1_000, 1_400), (1_700, 2_000)], 0.8),
+    ],
+)
+def test_a_long_license_is_followed_across_added_and_removed_passages(parts, coverage):
+    """A part is a range of the license's words, or a number of added words."""
+    text = " ".join(prose(0, p, ["added"]) if isinstance(p, int) else " ".join(LONG[slice(*p)]) for p in parts)
+    assert scan(f"Terms: {text}. The end.", index=LONG_INDEX) == [[("Long", coverage, text)]]
+
+
+def test_a_shortened_license_does_not_borrow_from_the_next_copy_and_scattered_parts_are_no_match():
+    short, whole = " ".join(LONG[:1_300]), " ".join(LONG)
+    scattered = " ".join([*LONG[:1_000], prose(0, 5_000, ["added"]), *LONG[1_000:]])
+    assert scan(f"{short} {whole}", scattered, index=LONG_INDEX) == [[("Long", 0.65, short), ("Long", 1, whole)], []]
+
+
 def test_lookalikes_and_words_of_neighbouring_texts_do_not_match():
     texts = "Released under the Acme License", "Licensed under the Apache License, Version 1", "All rights", "reserved"
     assert scan(*texts) == [[], [], [], []]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.moods import MOODS, collect_mood_set, has_mood, moods_in
 from reelkit.functions.times import utc_month, utc_year
-from reelkit.operators.frames import drop_incomplete, evaluate_once, reusable
+from reelkit.operators.frames import drop_incomplete, evaluate_once
 from reelkit.operators.joins import join_lookup
-from reelkit.operators.linkage import MATCH_GROUP, PAIR, catalog_entries, match_groups, ml_entries
+from reelkit.operators.linkage import MATCH_GROUP, PAIR, catalog_entries, match_groups, ml_entries, nf_entries
 from reelkit.operators.ordering import leaderboards
 from reelkit.operators.playlists import MOOD_PLAYLIST_LENGTH
 from reelkit.operators.ratings import USER, ml_events, nf_events
@@ -40,6 +40,16 @@ def pairs_with_moods(bridge: DataFrame, moods: DataFrame) -> DataFrame:
     return join_lookup(bridge.select(*PAIR), moods, "movie_id")
 
 
+def bridged_moods(nf_titles: DataFrame, ml_movies: DataFrame, moods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mood sets of the bridged ML movies, and those that NF movies take from them, without listing any pair."""
+    entries = materialize_all(nf_entries(nf_titles).drop("nf_title"), ml_entries(ml_movies).drop("title"))
+    nf, ml = match_groups(*entries, "nf_movie_id")
+    ml = materialize(join_lookup(join_lookup(ml, nf, MATCH_GROUP, "left_semi"), moods, "movie_id"))
+    united = F.bit_or("moods").alias("moods")
+    nf = join_lookup(nf, ml.groupBy(MATCH_GROUP).agg(united), MATCH_GROUP)
+    return ml.groupBy("movie_id").agg(united), nf.groupBy("nf_movie_id").agg(united)
+
+
 def rating_trend(mood_ratings: DataFrame) -> DataFrame:
     """Per source, month and mood: the number, mean and share of ratings. Takes latest ratings with ``moods``."""
     per_mood_set = mood_ratings.groupBy("source", utc_month("event_ts").alias("month_start"), "moods").agg(
@@ -127,16 +137,14 @@ def best_rated(rated: DataFrame, n: int = MOOD_PLAYLIST_LENGTH) -> DataFrame:
     return ranked.select("mood", "rank_in_mood", "item_id", "nf_title", "n_ratings", "score")
 
 
-def audience_sizes(ml_ratings: DataFrame, nf_ratings: DataFrame, mood_pairs: DataFrame) -> DataFrame:
+def audience_sizes(ml_ratings: DataFrame, nf_ratings: DataFrame, ml_moods: DataFrame, nf_moods: DataFrame) -> DataFrame:
     """Estimated distinct users per mood and year, with 'all' for any mood and for any year.
 
     Tasks fold their ratings into one HyperLogLog sketch per mood and year, and the totals are unions of
-    those, so no user ids are shuffled.
+    those, so no user ids are shuffled. The moods are the two results of ``bridged_moods``.
     """
-    mood_pairs = reusable(mood_pairs)
 
-    def visits(events: DataFrame, key: str) -> DataFrame:
-        moods = mood_pairs.groupBy(key).agg(F.bit_or("moods").alias("moods"))
+    def visits(events: DataFrame, moods: DataFrame, key: str) -> DataFrame:
         return drop_incomplete(join_lookup(events, moods, key), ["user_id", "event_ts"]).select(
             "moods", F.xxhash64(*USER).alias("user"), utc_year("event_ts").alias("year")
         )
@@ -145,8 +153,8 @@ def audience_sizes(ml_ratings: DataFrame, nf_ratings: DataFrame, mood_pairs: Dat
         return F.explode(F.array(value.cast("string"), F.lit(EVERYTHING)))
 
     return (
-        visits(ml_events(ml_ratings), "movie_id")
-        .unionByName(visits(nf_events(nf_ratings), "nf_movie_id"))
+        visits(ml_events(ml_ratings), ml_moods, "movie_id")
+        .unionByName(visits(nf_events(nf_ratings), nf_moods, "nf_movie_id"))
         .withColumn("mood", F.explode(moods_in("moods")))
         .groupBy("mood", "year")
         .agg(F.hll_sketch_agg("user", _SKETCH_PRECISION).alias("users"))

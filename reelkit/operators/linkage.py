@@ -4,7 +4,7 @@ An entry that has a partner of equal title and year (a strict match) gets only t
 entry falls back to every ML movie of equal title. Links are therefore many-to-many.
 
 A title that is common on both sides has very many pairs. Only the jobs that return pairs list them;
-the others work on match groups, in which every entry is linked to every movie.
+the others work on match groups, in which every entry is linked to every movie, or on the stand-ins of ``twins``.
 """
 
 from __future__ import annotations
@@ -111,11 +111,14 @@ def bridge_titles(nf_titles: DataFrame, ml_movies: DataFrame) -> DataFrame:
     return keep_preferred(link(nf_entries(nf_titles), ml_entries(ml_movies), "nf_movie_id"))
 
 
-def keep_preferred(matches: DataFrame) -> DataFrame:
-    """Where a pair matched in several ways, keep the smallest NF title, NF year and ML title."""
+def keep_preferred(matches: DataFrame, *carried: str) -> DataFrame:
+    """Where a pair matched in several ways, keep the smallest NF title, NF year and ML title.
+
+    The ``carried`` columns describe one of the two movies, and are passed on.
+    """
     evidence = F.struct("nf_title", F.isnull("year").alias("undated"), "year", "title", "ml_year", "title_key")
     return (
-        matches.groupBy(*PAIR)
+        matches.groupBy(*PAIR, *carried)
         .agg(F.min(evidence).alias("kept"))
         .selectExpr(
             *PAIR,
@@ -124,6 +127,7 @@ def keep_preferred(matches: DataFrame) -> DataFrame:
             "kept.title",
             "kept.ml_year",
             "kept.title_key AS nf_canon",
+            *carried,
         )
     )
 
@@ -153,40 +157,6 @@ def relaxed_links(nf_titles: DataFrame, ml_movies: DataFrame) -> DataFrame:
     return link(entries, movies, "nf_movie_id").select(*PAIR, "tier").distinct()
 
 
-def best_matches(bridge: DataFrame) -> DataFrame:
-    """One ML movie per NF movie, the nearest in year, with the number of candidates it was chosen from."""
-    gap = F.abs(F.col("nf_release_year").cast("bigint") - F.col("ml_year"))
-    preference = F.struct(gap.isNull().alias("undated"), gap.alias("year_gap"), "movie_id")
-    return (
-        bridge.groupBy("nf_movie_id")
-        .agg(F.min(preference).alias("best"), F.count("*").alias("n_candidates"))
-        .select(
-            "nf_movie_id",
-            "best.movie_id",
-            "best.year_gap",
-            F.when(F.col("best.year_gap") == 0, STRICT).otherwise(FALLBACK).alias("tier"),
-            "n_candidates",
-        )
-    )
-
-
-def bridge_counts(nf_titles: DataFrame, ml_movies: DataFrame, bridge: DataFrame) -> DataFrame:
-    """One row: the size of both catalogs, and the number of pairs in all and per tier."""
-    kinds = (
-        nf_titles.select(F.lit("nf").alias("kind"))
-        .unionByName(ml_movies.select(F.lit("ml").alias("kind")))
-        .unionByName(bridge.select(bridge_tier().alias("kind")))
-    )
-    counted = {
-        "nf_titles": ["nf"],
-        "ml_titles": ["ml"],
-        "bridged_pairs": [STRICT, FALLBACK],
-        "strict_pairs": [STRICT],
-        "fallback_pairs": [FALLBACK],
-    }
-    return kinds.agg(*(F.count_if(F.col("kind").isin(values)).alias(name) for name, values in counted.items()))
-
-
 def unmatched_titles(
     nf_titles: DataFrame, ml_movies: DataFrame, nf_ratings: DataFrame, ml_ratings: DataFrame
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from reelkit.functions.times import time_of_day, time_of_epoch, utc_month, utc_y
 from reelkit.operators.frames import drop_incomplete, reusable
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.linkage import PAIR, bridge_tier
+from reelkit.operators.twins import TwinBridge
 from reelkit.sources.scratch import materialize, materialize_all
 
 ML, NF = "ml", "nf"
@@ -89,9 +90,8 @@ def latest_ratings(ml_ratings: DataFrame, nf_ratings: DataFrame, pairs: DataFram
     return ml.unionByName(latest(NF, join_lookup(nf_events(nf_ratings), pairs, "nf_movie_id"), "count(*)"))
 
 
-def reconcile(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: DataFrame) -> DataFrame:
+def reconcile(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: TwinBridge) -> DataFrame:
     """Per source, how many ratings unification drops, keeps and adds by repeating them."""
-    pairs = reusable(bridge.select(*PAIR))
     totals = {
         "input_rows": "n",
         "no_movie_rows": "if(movie IS NULL, n, 0)",
@@ -103,7 +103,7 @@ def reconcile(ml_ratings: DataFrame, nf_ratings: DataFrame, bridge: DataFrame) -
 
     def account(source: str, ratings: DataFrame, key: str) -> DataFrame:
         rated = ratings.groupBy(F.col(key).alias("movie")).agg(F.count("*").alias("n"))
-        bridged = pairs.groupBy(F.col(key).alias("movie")).agg(F.count("*").alias("n_pairs"))
+        bridged = bridge.pair_counts(key).withColumnRenamed(key, "movie")
         return rated.join(bridged, "movie", "left").selectExpr(
             f"'{source}' AS source", *(f"coalesce(sum({term}), 0) AS {name}" for name, term in totals.items())
         )

@@ -60,4 +60,6 @@ def playlist_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many different users each mood reaches, per year and overall."""
     data = Workspace(spark, folder)
-    return audience.audience_sizes(data.ml_ratings, *data.views("nf_ratings", "mood_pairs"))
+    nf_ratings, movie_moods = data.views("nf_ratings", "movie_moods")
+    moods = audience.bridged_moods(data.nf_titles, data.ml_movies, movie_moods)
+    return audience.audience_sizes(data.ml_ratings, nf_ratings, *moods)

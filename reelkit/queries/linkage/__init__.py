@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkit import tables
-from reelkit.operators import components, fuzzy, linkage
+from reelkit.operators import components, fuzzy, linkage, twins
 from reelkit.queries.workspace import Workspace
 
 
@@ -17,12 +17,12 @@ def bridge_titles(spark: SparkSession, folder: str) -> DataFrame:
 def bridge_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of both catalogs, and the number of pairs that each tier of the linkage made."""
     data = Workspace(spark, folder)
-    return linkage.bridge_counts(data.nf_titles, data.ml_movies, data.bridge)
+    return twins.bridge_counts(data.nf_titles, data.ml_movies)
 
 
 def bridge_best_match(spark: SparkSession, folder: str) -> DataFrame:
     """One ML movie for each linked NF movie, and how ambiguous that choice was."""
-    return linkage.best_matches(Workspace(spark, folder).bridge)
+    return Workspace(spark, folder).twin_bridge.best_matches()
 
 
 def unmatched_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def source_counts(spark: SparkSession, folder: str) -> DataFrame:
 def unify_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Account, per source, for every rating that unification drops or multiplies."""
     data = Workspace(spark, folder)
-    return ratings.reconcile(data.ml_ratings, data.nf_ratings, data.bridge)
+    return ratings.reconcile(data.ml_ratings, *data.views("nf_ratings", "twin_bridge"))
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:

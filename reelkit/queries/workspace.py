@@ -10,6 +10,7 @@ from reelkit.operators import audience, catalog, curate, linkage, ratings
 from reelkit.operators.features import FeatureModel
 from reelkit.operators.lexicon import Lexicon
 from reelkit.operators.sentiment import score_catalog
+from reelkit.operators.twins import TwinBridge
 from reelkit.plans.playlists import playlists_flow
 from reelkit.plans.ratings import RATINGS_FLOW, read_nf_ratings, read_nf_titles
 from reelkit.session import in_parallel
@@ -74,6 +75,11 @@ class Workspace:
         """The links between NF and ML movies."""
         return linkage.bridge_titles(self.nf_titles, self.ml_movies)
 
+    @cached_property
+    def twin_bridge(self) -> TwinBridge:
+        """The bridge in short form, for queries that only count its pairs or choose among them."""
+        return TwinBridge.of(self.nf_titles, self.ml_movies)
+
     @cached_property
     def pairs(self) -> DataFrame:
         """The two ids of every bridge pair, stored."""
@@ -81,6 +87,7 @@ class Workspace:
 
     @cached_property
     def latest_ratings(self) -> DataFrame:
+        """Each user's latest opinion of each bridged movie."""
         return ratings.latest_ratings(self.ml_ratings, *self.views("nf_ratings", "pairs"))
 
     @cached_property

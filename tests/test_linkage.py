@@ -1,14 +1,18 @@
 """Linkage on hand-worked catalogs, and its two searches against brute force."""
 
+from collections import Counter
 from datetime import date
 from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from reelkit.operators import fuzzy, linkage
+from reelkit.operators.audience import bridged_moods
 from reelkit.operators.components import connected_components, title_groups
 from reelkit.operators.ratings import unify_ratings
+from reelkit.operators.twins import TwinBridge, bridge_counts
 from tests.support import arrow_table, frame, rows_of
 
 ML = [(1, "Harbor (1995)"), (2, "Harbor (2010)"), (3, "Lantern"), (4, "Orchard, The (1980)"), (5, "海 (2000)")]
@@ -96,6 +100,40 @@ def test_a_title_shared_by_everything_is_grouped_without_listing_its_billions_of
     assert rows_of(groups.groupBy("group_id", "group_size").count()) == [(7, 150_000, 150_000)]
 
 
+def test_stand_ins_give_the_counts_and_choices_of_the_listed_pairs(spark, no_broadcast):
+    random = Random(6)
+
+    def listings(years):
+        """Few titles and years, so that most movies have twins, and ids that are often listed in several ways."""
+        return [(random.randrange(300), random.choice([None, *years]), random.choice("BCDEFb")) for _ in range(250)]
+
+    ml = [(movie, f"{title} ({year})" if year else title) for movie, year, title in listings([1990, 1994, 2000])]
+    tables = catalogs(spark, listings([1990, 1992, 1999]), ml)
+    pairs, twins = linkage.bridge_titles(*tables).collect(), TwinBridge.of(*tables)
+    assert twins.links.count() < len(pairs) / 2
+    for key in linkage.PAIR:
+        assert rows_of(twins.pair_counts(key)) == sorted(Counter(pair[key] for pair in pairs).items())
+
+    def gap(pair):
+        return abs(pair.nf_release_year - pair.ml_year) if pair.nf_release_year and pair.ml_year else None
+
+    worst_first = sorted(pairs, key=lambda pair: (gap(pair) is None, gap(pair), pair.movie_id), reverse=True)
+    best = {pair.nf_movie_id: (pair.nf_movie_id, pair.movie_id, gap(pair)) for pair in worst_first}
+    assert rows_of(twins.best_matches().drop("tier", "n_candidates")) == sorted(best.values())
+
+
+def test_the_billions_of_pairs_of_a_shared_title_are_counted_and_given_moods_without_listing_them(spark):
+    ids = spark.range(100_000)
+    nf = ids.selectExpr("id AS nf_movie_id", "int(1995 + id % 2) AS nf_release_year", "'Harbor' AS nf_title")
+    ml = ids.selectExpr("id AS movie_id", "if(id % 4 = 3, 'Harbor (1995)', 'Harbor (2010)') AS title")
+    assert rows_of(bridge_counts(nf, ml)) == [(100_000, 100_000, 6_250_000_000, 1_250_000_000, 5_000_000_000)]
+    choices = TwinBridge.of(nf, ml).best_matches().groupBy("movie_id", "tier", "n_candidates").count()
+    assert rows_of(choices) == [(3, "fallback", 100_000, 50_000), (3, "strict", 25_000, 50_000)]
+    moods = bridged_moods(nf, ml, ml.select("movie_id", F.expr("if(movie_id % 4 = 3, 1, 2) AS moods")))
+    counts = [rows_of(side.groupBy("moods").count()) for side in moods]
+    assert counts == [[(1, 25_000), (2, 75_000)], [(1, 50_000), (3, 50_000)]]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     nodes = Random(5).sample(range(-500, 500), 400)
     chain, hub, cycle = nodes[:200], nodes[200:390], nodes[390:]

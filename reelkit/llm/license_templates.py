@@ -1,9 +1,11 @@
 """The published wording of common licenses and of their notices, by SPDX identifier.
 
 Case and punctuation do not matter. Words in double braces must be found exactly, since they are all that tells one
-license from the next.
+license from the next. The full texts of long licenses are not included; ``read_templates`` adds them from a folder.
 """
 
+from pathlib import Path
+
 _BSD_CLAUSES = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
     following conditions are met:
@@ -45,6 +47,21 @@ _MPL_HEADER = """
     This Source Code Form is subject to the terms of the {{Mozilla Public License, v. 2.0}}. If a copy of the MPL was
     not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_OLD_MPL_HEADER = """
+    The contents of this file are subject to the {{Mozilla Public License Version 1.1}} (the "License"); you may not use
+    this file except in compliance with the License.
+"""
+_EPL_HEADER = "This program and the accompanying materials are made available under the terms of the {{%s}}"
+_GFDL_HEADER = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of the
+    {{GNU Free Documentation License, Version %s}} or any later version published by the Free Software Foundation
+"""
+_ZLIB = """
+    This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+    liable for any damages arising from the use of this software.
+    Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+    {{alter it and redistribute it freely}}, subject to the following restrictions:
+"""
 
 
 def _gnu(short_name: str, name: str, version: str) -> tuple[str, ...]:
@@ -79,6 +96,13 @@ _WORDINGS = {
     "BSD-3-Clause": ("licensed under the {{BSD 3-Clause}} License", _BSD_CLAUSES + _BSD_NO_ENDORSEMENT),
     "ISC": ("released under the {{ISC License}}", _ISC),
     "MPL-2.0": ("licensed under the {{Mozilla Public License, version 2.0}}", _MPL_HEADER),
+    "MPL-1.1": (_OLD_MPL_HEADER,),
+    "EPL-1.0": (_EPL_HEADER % "Eclipse Public License v1.0",),
+    "EPL-2.0": (_EPL_HEADER % "Eclipse Public License 2.0", _EPL_HEADER % "Eclipse Public License v. 2.0"),
+    "BSL-1.0": ("Distributed under the {{Boost Software License, Version 1.0}}",),
+    "Zlib": (_ZLIB,),
+    "GFDL-1.2": (_GFDL_HEADER % "1.2",),
+    "GFDL-1.3": (_GFDL_HEADER % "1.3",),
     "GPL-2.0": _gnu("GPL", "GNU General Public License", "2"),
     "GPL-3.0": _gnu("GPL", "GNU General Public License", "3"),
     "LGPL-2.1": _gnu("LGPL", "GNU Lesser General Public License", "2.1"),
@@ -100,3 +124,8 @@ COMMON_TEMPLATES = (
     *((license_id, "SPDX-License-{{Identifier: %s}}" % license_id) for license_id in _WORDINGS),
     ("LicenseRef-all-rights-reserved", "{{All rights reserved}}"),
 )
+
+
+def read_templates(folder: str) -> list[tuple[str, str]]:
+    """A template per ``.txt`` file in a local folder, such as the SPDX license list. Its name is its license."""
+    return [(path.stem, path.read_text("utf-8", "replace")) for path in sorted(Path(folder).glob("*.txt"))]

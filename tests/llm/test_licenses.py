@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from reelkit.llm.alignment import GAP, MATCH, MISMATCH, align
-from reelkit.llm.license_templates import COMMON_TEMPLATES
+from reelkit.llm.license_templates import COMMON_TEMPLATES, read_templates
 from reelkit.llm.licenses import LicenseIndex, scan_licenses, winnow
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, write_files
 
 INDEX = LicenseIndex.of()
 WORDINGS = [(name, wording.replace("{{", "").replace("}}", "")) for name, wording in COMMON_TEMPLATES]
@@ -109,6 +109,13 @@ def test_own_templates():
         LicenseIndex.of([("A", "too short")])
 
 
+def test_full_texts_from_a_folder_join_the_common_templates(tmp_path):
+    folder = write_files(tmp_path, {"Long-1.0.txt": "\n".join(LONG), "README.md": "Not a license"})
+    index = LicenseIndex.of([*COMMON_TEMPLATES, *read_templates(folder)])
+    [matches] = scan("Not a license. Released under the MIT License. " + " ".join(LONG), index=index)
+    assert [match[:2] for match in matches] == [("MIT", 1), ("Long-1.0", 1)]
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), *2 * [(99, prose(0, 60_000) + " Released under the MIT License.")]]
     scanned = scan_licenses(with_clashing_columns(corpus(spark, rows)))

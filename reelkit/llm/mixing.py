@@ -8,29 +8,27 @@ source's n-th slot takes its n-th block. So any stretch of the mix is close to t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit.llm.corpus import doc_id, join_to_documents, store_numbered, text_hash, well_formed, whole_text, with_draw
-from reelkit.operators.frames import collect_bounded, small_frame, unused_name
+from reelkit.operators.frames import small_frame, unused_name
+from reelkit.operators.joins import join_lookup
+from reelkit.operators.ordering import number_rows
 from reelkit.session import shuffle_partitions
 from reelkit.sources.scratch import materialize
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | DataFrame | Column
 
-MAX_SOURCES = 100_000
 BLOCK_WORDS = 2_048
 
 _CHUNKS_PER_PARTITION = 4
+_SOURCES_PER_CHUNK = 65_536
 _POINT_CELLS = 4_096
 _STEP_CANDIDATES = 64
-_PLAN = "source string, source_no int, source_size bigint, target double, quota bigint, low bigint, high bigint"
 
 
 @dataclass(frozen=True)
@@ -70,24 +68,31 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\t-\r ]+")).cast("bigint")
 
 
-def repeating_weights(*pattern: float) -> Weights:
+def repeating_weights(*pattern: float) -> Column:
     """Weights that are dealt out in turn to the sources, taken by code point with null last."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+    return F.get(F.lit([float(weight) for weight in pattern]), (F.col("source_no") % len(pattern)).cast("int"))
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], scale: float, max_epochs: float
-) -> dict[Source, Fraction]:
-    """Share ``scale`` times all sizes by weight, passing what exceeds ``max_epochs`` times a size on to the others."""
-    if min([scale, max_epochs, *weights.values()]) < 0:
+def with_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:
+    """Add ``target`` to a stored table with each source's ``source_size`` and ``weight``.
+
+    The sources share ``scale`` times all sizes by weight. What exceeds ``max_epochs`` times a source's size is shared
+    again among the others, until none is above. Each such pass over the sources fetches just three totals.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    total, open_weight, lowest = sources.agg(*map(F.zeroifnull, (F.sum(size), F.sum(weight), F.min(weight)))).first()
+    if min(scale, max_epochs, lowest) < 0:
         raise ValueError("Weights, scale and max_epochs must not be negative")
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    budget, open_shares = Fraction(scale) * sum(sizes.values()), sum(shares.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        targets[source] = min(budget * shares[source] / open_shares, Fraction(max_epochs) * sizes[source])
-        budget, open_shares = budget - targets[source], open_shares - shares[source]
-    return targets
+    ceiling, n_full, full_size = size * float(max_epochs), 0, 0
+    while True:
+        rest = max(float(scale * total - max_epochs * full_size), 0.0)
+        share = F.try_divide(weight.cast("double") * rest, F.lit(float(open_weight)))
+        target = F.when(weight > 0, F.least(share, ceiling)).otherwise(0.0)
+        full, n_full_before = target >= ceiling, n_full
+        totals = F.count_if(full), F.sum(F.when(full, size)), F.sum(F.when(~full, weight))
+        n_full, full_size, open_weight = sources.agg(*map(F.zeroifnull, totals)).first()
+        if n_full <= n_full_before:
+            return sources.withColumn("target", target)
 
 
 def mix_sources(
@@ -100,24 +105,23 @@ def mix_sources(
 ) -> Mix:
     """Mix a corpus that has a ``source`` column into ``scale`` times its words.
 
-    ``weights`` maps sources to weights, or is a function that makes this mapping from the sorted sources. Each source
+    ``weights`` is a mapping, a table ``(source, weight)``, or an expression over ``source``, its ``source_size`` and
+    its ``source_no`` in sorted order, such as ``F.pow("source_size", 0.7)``. There may be any number of sources. Each
     gives its target rounded down to a word, and no document is used again before all of its source have been used.
-    The same corpus and seed give the same mix under any partitioning. Over ``MAX_SOURCES`` sources are refused.
+    The same corpus and seed give the same mix under any partitioning.
 
     A null source or id is one like any other, and a source without a weight is left out. Null and empty texts have no
     words to take, a long text spans many blocks, and repeated rows count as so many documents, in no particular order.
     Other columns are ignored, and an empty corpus gives an empty mix.
     """
     source, size = well_formed("source").alias("source"), word_count(whole_text()).alias("size")
-    sized = store_numbered(docs.select(doc_id(), text_hash(), source, size))
-    sizes = dict(collect_bounded(sized.groupBy("source").sum("size"), MAX_SOURCES, "sources"))
-    sizes = {source: sizes[source] for source in sorted(sizes, key=lambda source: (source is None, source))}
-    targets = capped_targets(sizes, weights(list(sizes)) if callable(weights) else weights, scale, max_epochs)
-
-    plan, n_slots = _plan(docs.sparkSession, sizes, targets, block_words)
-    by_source = F.broadcast(plan.withColumnRenamed("source", "planned"))
-    planned = with_draw(sized, seed).join(by_source, F.expr("source <=> planned"))
-    spans = _block_spans(planned, block_words).join(_schedule(plan, n_slots), ["source_no", "block"])
+    sized = store_numbered(docs.select(doc_id(), text_hash(), source, size)).select("*", _source_key())
+    sources = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
+    sources = _with_weights(number_rows(sources, "source_no", [F.asc_nulls_last("source")]), weights)
+    plan = _plan(with_targets(materialize(sources), scale, max_epochs), block_words)
+
+    planned = join_lookup(with_draw(sized, seed), plan, "source_key")
+    spans = _block_spans(planned, block_words).join(_schedule(plan), ["source_no", "block"])
     return Mix(
         planned.select("row_no", "doc_id", "text_hash", "source", "size", "source_size", "target"),
         materialize(spans.select("slot", "offset", "row_no", "epoch", "first_word", "n_words")),
@@ -142,31 +146,48 @@ def golden_step(n_slots: int) -> int:
     return min(coprime, key=lambda step: (quotient_sum(step), abs(step - ideal)))
 
 
-def _plan(
-    spark: SparkSession, sizes: Mapping[Source, int], targets: Mapping[Source, Fraction], block_words: int
-) -> tuple[DataFrame, int]:
-    """A row per source, whose points from ``low`` to before ``high`` are one per block, and the number of blocks."""
-    rows, high = [], 0
-    for source_no, (source, size) in enumerate(sizes.items()):
-        quota = math.floor(targets[source])
-        low, high = high, high + -(-quota // block_words)
-        target = float(targets[source])
-        rows.append(
-            dict(source=source, source_no=source_no, source_size=size, target=target, quota=quota, low=low, high=high)
+def _source_key() -> Column:
+    """Names a source in joins, the null source too."""
+    return F.coalesce(F.concat(F.lit("="), well_formed("source")), F.lit("")).alias("source_key")
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add ``weight`` as a decimal, whose sums do not depend on order. A source that is listed twice has the larger."""
+    if isinstance(weights, Mapping):
+        rows = ({"source": source, "weight": float(weight)} for source, weight in weights.items())
+        weights = small_frame(sources.sparkSession, rows, "source string, weight double")
+    if isinstance(weights, DataFrame):
+        listed = weights.groupBy(_source_key()).agg(F.max("weight").alias("weight"))
+        sources, weights = sources.join(listed, "source_key", "left"), F.col("weight")
+    return sources.withColumn("weight", F.zeroifnull(weights).cast("decimal(38, 18)"))
+
+
+def _plan(targets: DataFrame, block_words: int) -> DataFrame:
+    """Store each source's ``quota`` of words, and its points from ``low`` to before ``high``, one per block."""
+    blocks = targets.withColumn("quota", F.floor("target")).selectExpr(
+        "*", f"(quota + {block_words - 1}) div {block_words} AS size", f"source_no div {_SOURCES_PER_CHUNK} AS chunk"
+    )
+    return materialize(
+        _with_sizes_before(blocks, [], ["source_no"]).selectExpr(
+            "source_key", "source_no", "source_size", "target", "quota", "before AS low", "before + size AS high"
         )
-    return small_frame(spark, rows, _PLAN), high
+    )
 
 
-def _schedule(plan: DataFrame, n_slots: int) -> DataFrame:
-    """``(slot, source_no, block)``. The points are a permutation, so every source gets exactly a slot per block."""
-    spark, width = plan.sparkSession, n_slots // _POINT_CELLS + 1
+def _schedule(plan: DataFrame) -> DataFrame:
+    """``(slot, source_no, block)``. The points are a permutation, so every source gets exactly a slot per block.
+
+    Points meet sources in cells of equal width. With a cell or more per source, a point meets about two at most.
+    """
+    n_sources, n_slots = plan.selectExpr("count(*)", "zeroifnull(max(high))").first()
+    spark, width = plan.sparkSession, n_slots // max(n_sources, _POINT_CELLS) + 1
     points = spark.range(n_slots, numPartitions=shuffle_partitions(spark)).selectExpr(
         "id AS slot", f"bigint(CAST(id AS decimal(19)) * {golden_step(n_slots)} % {max(n_slots, 1)}) AS point"
     )
     cells = plan.where("high > low").selectExpr(
         "source_no", "low", "high", f"explode(sequence(low div {width}, (high - 1) div {width})) AS cell"
     )
-    slots = points.withColumn("cell", F.expr(f"point div {width}")).join(F.broadcast(cells), "cell")
+    slots = join_lookup(points.withColumn("cell", F.expr(f"point div {width}")), materialize(cells), "cell")
     slots = slots.where("point >= low AND point < high").selectExpr(
         "slot", "source_no", f"slot div {n_slots // _chunks(spark) + 1} AS chunk", "1L AS size"
     )

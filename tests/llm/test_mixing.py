@@ -4,12 +4,12 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelkit.llm.mixing import capped_targets, golden_step, mix_sources, repeating_weights
+from reelkit.llm.mixing import golden_step, mix_sources, repeating_weights, with_targets
 from tests.llm.corpora import corpus, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -33,13 +33,47 @@ def mix(docs):
     return standard(docs)
 
 
-def test_excess_is_shared_again_until_no_target_is_too_high():
-    sizes, weights = {"a": 10, "b": 100, "c": 40}, {"a": 3, "b": 1, "c": 2}
-    assert capped_targets(sizes, weights, 1.5, 2) == {"a": 20, "b": 125, "c": 80}
-    assert capped_targets(sizes, weights, 0.5, 2) == {"a": 20, "b": Fraction(55, 3), "c": Fraction(110, 3)}
-    assert capped_targets(sizes, {"a": 1, "b": 0}, 9, 2) == {"a": 20, "b": 0, "c": 0}
+def capped_targets(sizes, weights, scale, max_epochs):
+    """The targets as exact fractions, filling the sources in the order in which they run out."""
+    budget, open_weight, targets = Fraction(scale) * sum(sizes.values()), sum(weights.values()), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        targets[source] = min(budget * weights[source] / open_weight, max_epochs * sizes[source])
+        budget, open_weight = budget - targets[source], open_weight - weights[source]
+    return targets
+
+
+def test_excess_is_shared_again_until_no_target_is_too_high(spark):
+    def targets(weights, scale):
+        sources = frame(spark, "source string, source_size bigint, weight double", *zip("abc", [10, 100, 40], weights))
+        return [target for *_, target in rows_of(with_targets(sources, scale, 2))]
+
+    assert targets([3, 1, 2], 1.5) == [20, 125, 80]
+    assert targets([3, 1, 2], 0.5) == [20, 55 / 3, 110 / 3]
+    assert targets([1, 0, None], 9) == [20, 0, 0]
     with pytest.raises(ValueError, match="negative"):
-        capped_targets(sizes, {"a": -1}, 1, 2)
+        targets([-1, None, None], 1)
+
+
+def test_weights_may_be_a_mapping_a_table_or_an_expression(spark):
+    docs = frame(spark, SCHEMA, (1, prose(1, 16), ""), (2, prose(2, 64), None), (3, prose(3, 10), "unlisted"))
+    table = frame(spark, "source string, weight int", ("", 1), (None, 1), (None, 2), ("absent", 5))
+    for weights in {"": 1, None: 2}, table, F.when(F.col("source_size") > 10, F.sqrt("source_size")):
+        usage = mix_sources(docs, weights).usage()
+        assert rows_of(usage.select("doc_id", "taken")) == [(1, 30), (2, 60), (3, 0)]
+
+
+def test_very_many_sources_beside_one_with_a_third_of_the_rows(spark, no_broadcast):
+    docs = spark.range(180_000).selectExpr(
+        "id AS doc_id", "repeat('word ', int(id % 7)) AS text", "if(id % 3 = 0, 'hot', string(id)) AS source"
+    )
+    mix = standard(docs)
+    sources = mix.usage().groupBy("source", "source_size", "target").sum("taken").toPandas().sort_values("source")
+    sizes = dict(zip(sources.source, sources.source_size.tolist()))
+    targets = capped_targets(sizes, dict(zip(sizes, cycle([3, 1, 2]))), 1.5, 2)
+    assert len(sizes) == 120_001 and sources.target.tolist() == [float(targets[source]) for source in sizes]
+    assert sources["sum(taken)"].tolist() == [math.floor(targets[source]) for source in sizes]
+    blocks = mix.spans.join(mix.rows, "row_no").select("slot", "source").distinct()
+    assert len(set(blocks.selectExpr("count(*)", "count(DISTINCT slot)", "max(slot) + 1").first())) == 1
 
 
 @pytest.mark.parametrize("n_slots", [1, 2, 6, 210, 1_000, 30_030, 10**13])

@@ -14,7 +14,15 @@ from reelkit.functions.moods import MOODS, collect_mood_set, has_mood, moods_in
 from reelkit.functions.times import utc_month, utc_year
 from reelkit.operators.frames import drop_incomplete, evaluate_once
 from reelkit.operators.joins import join_lookup
-from reelkit.operators.linkage import MATCH_GROUP, PAIR, catalog_entries, match_groups, ml_entries, nf_entries
+from reelkit.operators.linkage import (
+    MATCH_GROUP,
+    PAIR,
+    catalog_entries,
+    catalog_links,
+    match_groups,
+    ml_entries,
+    nf_entries,
+)
 from reelkit.operators.ordering import leaderboards
 from reelkit.operators.playlists import MOOD_PLAYLIST_LENGTH
 from reelkit.operators.ratings import USER, ml_events, nf_events
@@ -84,10 +92,15 @@ def user_profiles(mood_ratings: DataFrame) -> DataFrame:
     )
 
 
-def listed_items(ratings: DataFrame, playlists: DataFrame, links: DataFrame) -> DataFrame:
-    """Per user, the set of ``items`` on the playlists that their ratings are about, which cannot outgrow those."""
-    listed = join_lookup(links.select("item_id", "movie_id"), playlists.select("item_id"), "item_id", "left_semi")
-    hits = join_lookup(ratings.select(*USER, "movie_id"), listed, "movie_id")
+def playlist_links(playlists: DataFrame, catalog: DataFrame, ml_movies: DataFrame) -> DataFrame:
+    """Store the ``(item_id, movie_id)`` links of just those titles that are on the playlists."""
+    listed = join_lookup(catalog, playlists.select("item_id"), "item_id", "left_semi")
+    return materialize(catalog_links(listed, ml_movies).select("item_id", "movie_id"))
+
+
+def listed_items(ratings: DataFrame, links: DataFrame) -> DataFrame:
+    """Per user, the set of ``items`` in the ``playlist_links`` that their ratings are about, which is never large."""
+    hits = join_lookup(ratings.select(*USER, "movie_id"), links, "movie_id")
     return hits.groupBy(*USER).agg(F.collect_set("item_id").alias("items"))
 
 
@@ -101,6 +114,7 @@ def personal_playlists(
     """For every user, the first ``n`` titles of their favourite mood's playlist that they have not rated.
 
     A user meets a playlist as one array. If a mood has several, the columns ``variants`` tell them apart.
+    ``links`` are the ``playlist_links``.
     """
     ratings, places = materialize_all(
         mood_ratings.select(*USER, "movie_id", "rating", "moods"),
@@ -112,23 +126,28 @@ def personal_playlists(
     users = evaluate_once(user_profiles(ratings).selectExpr(*USER, "favourite_mood AS mood"), ["mood"])
     unseen = f"if(items IS NULL, queue, array_except(slice(queue, 1, {n} + size(items)), items))"
     return (
-        join_lookup(users.join(listed_items(ratings, places, links), USER, "left"), queues, "mood")
+        join_lookup(users.join(listed_items(ratings, links), USER, "left"), queues, "mood")
         .selectExpr(*USER, "mood", *variants, f"posexplode(slice({unseen}, 1, {n})) AS (place, item_id)")
         .selectExpr("source", "user_id", "place + 1 AS list_rank", "mood", "item_id", *variants)
     )
 
 
-def rated_titles(titles: DataFrame, links: DataFrame, latest: DataFrame, prior: int = PRIOR_RATINGS) -> DataFrame:
-    """Each rated title's ``n_ratings``, and a ``score`` that ``prior`` average ratings guard against a few raves."""
-    movies = materialize(latest.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
-    overall_mean = movies.agg(F.sum("total") / F.sum("n")).scalar()
-    return (
-        join_lookup(links.select("item_id", "movie_id"), movies, "movie_id")
-        .groupBy("item_id")
-        .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
-        .withColumn("score", (F.col("total") + prior * overall_mean) / (F.col("n_ratings") + prior))
-        .join(titles.select("item_id", "mood", "nf_title"), "item_id")
+def rated_titles(titles: DataFrame, ml_movies: DataFrame, latest: DataFrame, prior: int = PRIOR_RATINGS) -> DataFrame:
+    """Each rated title's ``n_ratings``, and a ``score`` that ``prior`` average ratings guard against a few raves.
+
+    A title is in one match group, so ratings are added up per group and no link is listed.
+    """
+    rated, *entries = materialize_all(
+        latest.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
+        catalog_entries(titles, "mood"),
+        ml_entries(ml_movies).drop("title"),
     )
+    titles, movies = match_groups(*entries, "item_id")
+    groups = join_lookup(movies.distinct(), rated, "movie_id").groupBy(MATCH_GROUP)
+    totals = groups.agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
+    overall_mean = rated.agg(F.sum("total") / F.sum("n")).scalar()
+    score = ((F.col("total") + prior * overall_mean) / (F.col("n_ratings") + prior)).alias("score")
+    return join_lookup(titles, totals, MATCH_GROUP).select("item_id", "mood", "nf_title", "n_ratings", score)
 
 
 def best_rated(rated: DataFrame, n: int = MOOD_PLAYLIST_LENGTH) -> DataFrame:

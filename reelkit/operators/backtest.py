@@ -21,26 +21,27 @@ CUT_OFF = datetime(2018, 1, 1, tzinfo=UTC)
 
 
 def backtest_playlists(
-    latest: DataFrame, scored: DataFrame, links: DataFrame, movie_moods: DataFrame, cut_off: datetime = CUT_OFF
+    latest: DataFrame, scored: DataFrame, ml_movies: DataFrame, movie_moods: DataFrame, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
     """Make personal lists from the ratings before ``cut_off``, and count their hits among the later likes.
 
     Lists draw on the playlists by 'sentiment', on those 'rated' best, or on the most 'popular' titles of any mood.
     Returns ``(strategy, source, n_users, n_hits, n_items, hit_rate, mean_reciprocal_rank)`` over the users who had a
-    profile and later liked a movie. ``latest`` and ``links`` are read several times, so they should be stored.
+    profile and later liked a movie. ``latest`` and ``scored`` are read several times, so they should be stored.
     """
     is_past = F.unix_seconds("event_ts") < int(cut_off.timestamp())
     past, likes = latest.where(is_past), latest.where(~is_past & (F.col("rating") >= LIKED_FROM))
-    strategies = _playlists_by_strategy(scored, materialize(audience.rated_titles(dated(scored), links, past)))
+    strategies = _playlists_by_strategy(scored, materialize(audience.rated_titles(dated(scored), ml_movies, past)))
     places = (
         playlist.select(F.lit(name).alias("strategy"), "mood", "rank_in_mood", "item_id")
         for name, playlist in strategies.items()
     )
     places = materialize(reduce(DataFrame.union, places))
+    links = audience.playlist_links(places, scored, ml_movies)
 
     history = materialize(join_lookup(join_lookup(past, movie_moods, "movie_id"), likes, USER, "left_semi"))
     lists = audience.personal_playlists(history, places, links, variants=["strategy"])
-    wanted = audience.listed_items(likes, places, links).withColumnRenamed("items", "liked")
+    wanted = audience.listed_items(likes, links).withColumnRenamed("items", "liked")
     entries = materialize(
         lists.join(wanted, USER, "left").selectExpr(
             "strategy", *USER, "item_id", "if(array_contains(liked, item_id), list_rank, NULL) AS hit_rank"

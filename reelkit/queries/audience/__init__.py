@@ -10,12 +10,12 @@ from reelkit.operators.backtest import backtest_playlists
 from reelkit.operators.factors import fit_factors
 from reelkit.operators.playlists import top_by_mood
 from reelkit.queries.workspace import Workspace
-from reelkit.sources.scratch import materialize_all
+from reelkit.sources.scratch import materialize
 
 
 def rated_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """Each mood's top 100 by what the audiences thought of the movies, instead of by sentiment."""
-    views = Workspace(spark, folder).views("titles", "catalog_links", "latest_ratings")
+    views = Workspace(spark, folder).views("titles", "ml_movies", "latest_ratings")
     return audience.best_rated(audience.rated_titles(*views))
 
 
@@ -33,8 +33,9 @@ def personal_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """For every user, ten movies they have not rated from the playlist of their favourite mood."""
     data = Workspace(spark, folder)
     data.score_once()
-    mood_ratings, links = data.views("mood_ratings", "catalog_links")
-    return audience.personal_playlists(mood_ratings, top_by_mood(data.scored), links)
+    playlists = materialize(top_by_mood(data.scored))
+    links = audience.playlist_links(playlists, data.scored, data.ml_movies)
+    return audience.personal_playlists(data.mood_ratings, playlists, links)
 
 
 def learned_mood_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +53,8 @@ def playlist_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How often lists made before 2018, by sentiment, ratings or popularity, held a movie that the user later liked."""
     data = Workspace(spark, folder)
     data.score_once()
-    latest, links, movie_moods = data.views("latest_ratings", "catalog_links", "movie_moods")
-    latest, links = materialize_all(latest.drop("n_rows"), links.select("item_id", "movie_id"))
-    return backtest_playlists(latest, data.scored, links, movie_moods)
+    latest, movie_moods = data.views("latest_ratings", "movie_moods")
+    return backtest_playlists(materialize(latest.drop("n_rows")), data.scored, data.ml_movies, movie_moods)
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,16 +9,19 @@ noise-contrastive estimation, each step only learns to tell the true choice from
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from reelkit.llm.batches import bounds_of, group_totals, owners_of
+from reelkit.llm.batches import group_totals, owners_of
 from reelkit.llm.training import sigmoid
 
-_SCORED_AT_ONCE = 1 << 16
+_SCORED_AT_ONCE = 1 << 12
 _LOGITS_AT_ONCE = 1 << 16
+# Within this range of its logarithm, a sum of exponentials neither overflows nor fades in single precision.
+_SAFE_LOGARITHM = 50
 
 
 @dataclass(frozen=True)
@@ -46,24 +49,23 @@ class LogBilinear:
 
     def tables(self) -> list[np.ndarray]:
         """Views of the weights: context vectors (the start's last), position matrices, class and member vectors."""
-        sizes = [len(self.unigram) + 1, self.context * self.width, len(self.class_bounds) - 1]
-        return np.split(self.weights.reshape(-1, self.width), np.cumsum(sizes))
+        sizes = [0, len(self.unigram) + 1, self.context * self.width, len(self.class_bounds) - 1, len(self.unigram)]
+        return [self.weights.reshape(-1, self.width)[low:high] for low, high in pairwise(accumulate(sizes))]
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exactly normalised natural logarithm of each symbol's probability, given those before it in its text."""
         _, _, class_vectors, member_vectors = self.tables()
         class_mass, class_of = group_totals(self.unigram, self.class_bounds), owners_of(self.class_bounds)
         contexts, result = self._contexts(symbols, bounds), np.empty(len(symbols))
-        for first in range(0, len(symbols), _SCORED_AT_ONCE):
-            classes = class_of[symbols[first : first + _SCORED_AT_ONCE]].astype(np.uint16)
-            order = first + np.argsort(classes, kind="stable")
-            chosen, predicted = symbols[order], self._predict(contexts[order])[1]
-            scores = _log_softmax_at(predicted, class_vectors, class_mass, class_of[chosen])
-            cuts = bounds_of(np.bincount(classes))
-            for start, end, low, high in zip(cuts, cuts[1:], self.class_bounds, self.class_bounds[1:]):
-                members = member_vectors[low:high], self.unigram[low:high]
-                scores[start:end] += _log_softmax_at(predicted[start:end], *members, chosen[start:end] - low)
-            result[order] = scores
+        vectors, log_mass = class_vectors[class_of] + member_vectors, np.log(class_mass[class_of] * self.unigram)
+        classes = class_of.astype(np.uint16).take(symbols)
+        by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
+        for places, (low, high) in zip(by_class, pairwise(self.class_bounds)):
+            for some in (places[first : first + _SCORED_AT_ONCE] for first in range(0, len(places), _SCORED_AT_ONCE)):
+                chosen, predicted = symbols.take(some), self._predict(contexts.take(some, axis=0))[1]
+                totals = _log_totals(predicted, class_vectors, class_mass)
+                totals += _log_totals(predicted, member_vectors[low:high], self.unigram[low:high])
+                result[some] = log_mass.take(chosen) + _row_sums(predicted * vectors.take(chosen, axis=0)) - totals
         return result
 
     def trained(
@@ -77,20 +79,20 @@ class LogBilinear:
         contexts, class_of = self._contexts(symbols, bounds), owners_of(self.class_bounds)
         order = random.permutation(len(symbols))
         for batch in (order[first : first + batch_size] for first in range(0, len(order), batch_size)):
-            seen, members = contexts[batch], symbols[batch]
+            seen, members = contexts.take(batch, axis=0).astype(np.intp), symbols.take(batch)
             stacked, predicted = network._predict(seen)
-            classes = class_of[members]
-            by_predicted = _contrast(predicted, class_steps, classes, noise.classes(len(batch), n_noise))
+            classes = class_of.take(members)
+            by_predicted = _contrast_among_few(predicted, class_steps, classes, noise.classes(len(batch), n_noise))
             by_predicted += _contrast(predicted, member_steps, members, noise.members(classes, n_noise))
             by_predicted[:, -1] = 0
-            input_steps.descend_rows(seen.ravel(), (by_predicted @ mixing.T).reshape(-1, self.width))
-            mixing_steps.descend(slice(None), stacked.T @ by_predicted)
+            input_steps.descend_rows(seen.ravel(), _paired((by_predicted @ mixing.T.copy()).reshape(-1, self.width)))
+            mixing_steps.descend(stacked.T @ by_predicted)
         return network
 
     def _contexts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each symbol the previous ones, nearest first, with the start symbol for what lies before its text."""
-        places = np.arange(len(symbols)) + self.context * (owners_of(bounds) + 1)
-        padded = np.full(len(symbols) + self.context * len(bounds), len(self.unigram), np.int32)
+        start, places = len(self.unigram), np.arange(len(symbols)) + self.context * (owners_of(bounds) + 1)
+        padded = np.full(len(symbols) + self.context * len(bounds), start, np.min_scalar_type(start))
         padded[places] = symbols
         return np.stack([padded[places - back] for back in range(1, self.context + 1)], axis=1)
 
@@ -109,22 +111,31 @@ class _Adagrad:
     def __init__(self, table: np.ndarray, rate: float) -> None:
         self.table, self._rate, self._history = table, rate, np.ones(len(table), np.float32)
 
-    def descend(self, rows: np.ndarray | slice, gradients: np.ndarray) -> None:
-        """Take a step for distinct rows."""
-        self._history[rows] += np.einsum("ij,ij->i", gradients, gradients)
-        self.table[rows] -= gradients * (self._rate / np.sqrt(self._history[rows]))[:, None]
-
-    def descend_rows(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """Take a step for rows that may repeat."""
-        distinct = np.flatnonzero(np.bincount(rows))
-        places = np.empty(len(self.table), np.intp)
-        # Adding pairs of floats as complex numbers halves the cost of the scatter, which dominates training.
-        pairs = self.table.shape[1] // 2
+    def descend(self, gradients: np.ndarray) -> None:
+        """Take a step for all rows."""
+        self.table -= gradients * self._step_sizes(slice(None), _row_sums(np.square(gradients)))[:, None]
+
+    def descend_rows(self, rows: np.ndarray, gradients: Iterable[np.ndarray]) -> None:
+        """Take a step for rows that may repeat. The gradients come as paired columns, each small enough to cache."""
+        touched, places = np.zeros(len(self.table), bool), np.empty(len(self.table), np.intp)
+        touched[rows] = True
+        (distinct,) = touched.nonzero()
         places[distinct] = np.arange(len(distinct))
-        cells = np.arange(len(distinct) * pairs).reshape(-1, pairs).take(places[rows], axis=0)
-        totals = np.zeros(len(distinct) * pairs, np.complex64)
-        np.add.at(totals, cells.ravel(), gradients.view(np.complex64).ravel())
-        self.descend(distinct, totals.view(np.float32).reshape(len(distinct), -1))
+        places, totals = places.take(rows), np.zeros((self.table.shape[1] // 2, len(distinct)), np.complex64)
+        for total, column in zip(totals, gradients):
+            np.add.at(total, places, column)
+        steps = totals.view(np.float32)
+        squares = np.einsum("ij,ij->j", steps, steps)
+        steps *= _doubled(self._step_sizes(distinct, squares[::2] + squares[1::2]))
+        moved = self.table.take(distinct, axis=0)
+        moved -= totals.T.copy().view(np.float32)
+        # Viewed as one opaque value, a row is written back faster than as a row of floats.
+        row = f"V{self.table.strides[0]}"
+        self.table.view(row).put(distinct, moved.view(row))
+
+    def _step_sizes(self, rows: np.ndarray | slice, squares: np.ndarray) -> np.ndarray:
+        self._history[rows] = history = self._history[rows] + squares
+        return self._rate / np.sqrt(history)
 
 
 class _Noise:
@@ -141,30 +152,73 @@ class _Noise:
         self._members, self._random = np.concatenate(members).astype(np.uint16), random
 
     def classes(self, n_examples: int, n_noise: int) -> np.ndarray:
-        return self._classes[self._random.integers(self._CLASS_QUANTILES, size=(n_noise, n_examples))]
+        return self._classes.take(self._draws(self._CLASS_QUANTILES, n_examples, n_noise))
 
     def members(self, classes: np.ndarray, n_noise: int) -> np.ndarray:
-        draws = self._random.integers(self._MEMBER_QUANTILES, size=(n_noise, len(classes)))
-        return self._members[classes * self._MEMBER_QUANTILES + draws]
+        draws = self._draws(self._MEMBER_QUANTILES, len(classes), n_noise)
+        return self._members.take(classes * self._MEMBER_QUANTILES + draws)
+
+    def _draws(self, n_quantiles: int, n_examples: int, n_noise: int) -> np.ndarray:
+        """Whole random words, cut to their leading bits, are cheaper than bounded integers."""
+        words = self._random.integers(1 << 32, size=(n_noise, n_examples), dtype=np.uint32)
+        return words >> (33 - n_quantiles.bit_length())
 
 
 def _contrast(predicted: np.ndarray, candidates: _Adagrad, truth: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """One logistic step that tells true candidates from noise. Returns the gradient of the predicted vectors."""
     rows = np.vstack([truth, noise]).astype(np.intp)
     vectors = candidates.table.take(rows, axis=0)
-    errors = sigmoid(np.einsum("kid,id->ki", vectors, predicted) - math.log(len(noise)))
-    errors[0] -= 1
-    candidates.descend_rows(rows.ravel(), np.einsum("ki,id->kid", errors, predicted).reshape(rows.size, -1))
+    errors = _errors(_row_sums(vectors * predicted))
+    factors, columns = _doubled(errors), _paired(predicted).copy().view(np.float32)
+    candidates.descend_rows(rows.ravel(), ((factors * column).view(np.complex64).ravel() for column in columns))
     return np.einsum("ki,kid->id", errors, vectors)
 
 
-def _log_softmax_at(predicted: np.ndarray, vectors: np.ndarray, mass: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of each chosen candidate, where candidates weigh ``mass * exp(vector . predicted)``."""
-    result, step = np.log(mass)[chosen], max(_LOGITS_AT_ONCE // len(vectors), 1)
-    mass = mass.astype(np.float32)
-    for rows in (slice(first, first + step) for first in range(0, len(chosen), step)):
-        logits = vectors @ predicted[rows].T
-        logits -= logits.max(axis=0)
-        result[rows] += logits[chosen[rows], np.arange(logits.shape[1])]
-        result[rows] -= np.log(mass @ np.exp(logits, out=logits), dtype=float)
-    return result
+def _contrast_among_few(
+    predicted: np.ndarray, candidates: _Adagrad, truth: np.ndarray, noise: np.ndarray
+) -> np.ndarray:
+    """The same step for a table so short that products with all of it cost less than gathering and scattering rows."""
+    logits = predicted @ candidates.table.T.copy()
+    cells = np.vstack([truth, noise]) + np.arange(0, logits.size, len(candidates.table))
+    errors = np.zeros_like(logits)
+    np.add.at(errors.ravel(), cells.ravel(), _errors(logits.take(cells)).ravel())
+    by_predicted = errors @ candidates.table
+    candidates.descend(errors.T @ predicted)
+    return by_predicted
+
+
+def _errors(logits: np.ndarray) -> np.ndarray:
+    """The gradients of the logistic loss, for a row of true candidates above the rows of noise."""
+    errors = sigmoid(logits - math.log(len(logits) - 1))
+    errors[0] -= 1
+    return errors
+
+
+def _paired(matrix: np.ndarray) -> np.ndarray:
+    """A view of the columns, two at a time as complex numbers, which halves the cost of scattering them."""
+    return matrix.view(np.complex64).T
+
+
+def _doubled(values: np.ndarray) -> np.ndarray:
+    """Every value twice in a row, to scale both halves of a paired column."""
+    return (values * np.complex64(1 + 1j)).view(np.float32)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums along a short last axis, which a matrix product takes faster than a reduction."""
+    return values @ np.ones(values.shape[-1], values.dtype)
+
+
+def _log_totals(predicted: np.ndarray, vectors: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the sum of ``mass * exp(vector . predicted)`` over the candidates."""
+    totals, step = np.empty(len(predicted), np.float32), max(_LOGITS_AT_ONCE // len(vectors), 1)
+    columns, weights = vectors.T.copy(), mass.astype(np.float32)
+    with np.errstate(all="ignore"):
+        for rows in (slice(first, first + step) for first in range(0, len(predicted), step)):
+            logits = predicted[rows] @ columns
+            totals[rows] = np.exp(logits, out=logits) @ weights
+        logarithms = np.log(totals, dtype=float)
+    extreme = ~(np.abs(logarithms) < _SAFE_LOGARITHM)
+    if extreme.any():
+        logarithms[extreme] = np.logaddexp.reduce(predicted[extreme] @ columns + np.log(mass), axis=1)
+    return logarithms

@@ -27,6 +27,7 @@ FREQUENT_TERM_BYTES = 64
 SPLITTING_BYTES = 4 << 20
 
 _HELD_COUNTS = 1_000_000
+_RANKED_BYTES = 16 << 20
 _LEVEL = "floor(8 * log2(count))"
 
 
@@ -93,14 +94,11 @@ def sum_over_terms(
     ranked, head_values = head["term"], {name: np.append(head[name].to_numpy(), 0) for name in values}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing_memory(batches):
-            for part in (batch[rows] for rows in text_slices(batch["text"], SPLITTING_BYTES)):
-                terms, bounds = split(part["text"])
-                ranks = ranks_in(terms, ranked)
-                columns = {name: part[name] for name in part.column_names if name != "text"}
-                columns |= {"of_ranks": of_ranks(ranks, bounds)} if of_ranks else {}
-                columns |= {name: group_totals(value[ranks], bounds) for name, value in head_values.items()}
-                yield pa.record_batch(columns | {"rare": _frequencies(terms, bounds, ranks == len(ranked))})
+        for part, terms, bounds, ranks in releasing_memory(_ranked_parts(batches, split, ranked)):
+            columns = {name: part[name] for name in part.column_names if name != "text"}
+            columns |= {"of_ranks": of_ranks(ranks, bounds)} if of_ranks else {}
+            columns |= {name: group_totals(value.take(ranks), bounds) for name, value in head_values.items()}
+            yield pa.record_batch(columns | {"rare": _frequencies(terms, bounds, ranks == len(ranked))})
 
     kept = rows.drop("text").dtypes + ([("of_ranks", "double")] if of_ranks else [])
     fields = [*kept, *vocabulary.select(*named).dtypes, ("rare", "array<struct<term: string, frequency: bigint>>")]
@@ -114,6 +112,27 @@ def sum_over_terms(
     )
 
 
+def _ranked_parts(
+    batches: Iterator[pa.RecordBatch], split: Splitter, ranked: pa.ChunkedArray
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Slices of rows with their terms, bounds and ranks. Several share one lookup, which hashes all of ``ranked``."""
+
+    def with_ranks(parts: list[tuple]) -> Iterator[tuple]:
+        terms = pa.chunked_array([terms for _, terms, _ in parts])
+        ranks = np.split(ranks_in(terms, ranked), np.cumsum([len(chunk) for chunk in terms.chunks]))
+        return ((*part, own) for part, own in zip(parts, ranks))
+
+    held, n_bytes = [], 0
+    for batch in batches:
+        for part in (batch[rows] for rows in text_slices(batch["text"], SPLITTING_BYTES)):
+            held.append((part, *split(part["text"])))
+            n_bytes += part.nbytes
+            if n_bytes >= _RANKED_BYTES:
+                yield from with_ranks(held)
+                held, n_bytes = [], 0
+    yield from with_ranks(held) if held else ()
+
+
 def _frequencies(terms: pa.Array, bounds: np.ndarray, wanted: np.ndarray) -> pa.Array:
     """Per text, a list of its distinct wanted terms, each with the number of its occurrences."""
     places = np.flatnonzero(wanted)

@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelkit.llm.language_model import Settings, fit_language_model, score_texts
+from reelkit.llm import log_bilinear, vocabulary
+from reelkit.llm.language_model import Settings, fit_language_model, score_texts, tokens
 from reelkit.llm.log_bilinear import LogBilinear
 from tests.llm.corpora import WORDS, corpus, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
@@ -50,6 +52,49 @@ def test_probabilities_sum_to_one_after_any_context():
     assert np.ptp(scores[:, :3], axis=0).max() < 1e-5, "no context reaches into the text before"
 
 
+@pytest.mark.parametrize("spread", [0.5, 4])
+def test_scores_equal_the_plain_softmax_also_where_exponentials_overflow(spread):
+    chance = np.random.default_rng(1)
+    network = LogBilinear.untrained(np.sort(chance.dirichlet(np.ones(50)))[::-1], 6, 3, 8, seed=0)
+    network.weights[:] = chance.normal(0, spread, len(network.weights))
+    inputs, mixing, class_vectors, member_vectors = (table.astype(float) for table in network.tables())
+    class_of = np.repeat(np.arange(len(class_vectors)), np.diff(network.class_bounds))
+    text, context, expected = np.tile(chance.integers(50, size=100), 2), [50] * 3, []
+    for symbol in text:
+        predicted = np.append((inputs[context].ravel() @ mixing)[:-1], 1)
+        classes = np.log(np.bincount(class_of, network.unigram)) + class_vectors @ predicted
+        members = np.log(network.unigram) + member_vectors @ predicted
+        total = np.logaddexp.reduce(classes) + np.logaddexp.reduce(members[class_of == class_of[symbol]])
+        expected.append(classes[class_of[symbol]] + members[symbol] - total)
+        context = [symbol, *context[:2]]
+    assert network.log_probabilities(text, np.array([0, 200])) == pytest.approx(expected, abs=2e-5 * spread**3)
+
+
+@pytest.mark.parametrize("contrast", ["_contrast", "_contrast_among_few"])
+def test_a_training_step_equals_the_plain_gradient_step(contrast):
+    chance = np.random.default_rng(2)
+    table, predicted = (chance.normal(size=(rows, 8)).astype(np.float32) for rows in (12, 40))
+    rows, by_table, by_predicted = chance.integers(10, size=(4, 40)), np.zeros((12, 8)), np.zeros((40, 8))
+    for (draw, example), row in np.ndenumerate(rows):
+        error = 1 / (1 + 3 * math.exp(-table[row] @ predicted[example])) - (draw == 0)
+        by_table[row] += error * predicted[example]
+        by_predicted[example] += error * table[row]
+    expected = table - 0.8 * by_table / np.sqrt(1 + (by_table**2).sum(axis=1, keepdims=True))
+    found = getattr(log_bilinear, contrast)(predicted, log_bilinear._Adagrad(table, 0.8), rows[0], rows[1:])
+    assert found == pytest.approx(by_predicted, abs=1e-5) and table == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("held_bytes, n_lookups", [(1 << 20, 1), (1, 5)])
+def test_small_batches_share_a_lookup_of_the_frequent_terms(monkeypatch, held_bytes, n_lookups):
+    lookups, ranks_in = [], vocabulary.ranks_in
+    monkeypatch.setattr(vocabulary, "ranks_in", lambda *both: lookups.append(both) or ranks_in(*both))
+    monkeypatch.setattr(vocabulary, "_RANKED_BYTES", held_bytes)
+    batches = (pa.record_batch({"text": ["b " * count + "rare"]}) for count in range(5))
+    parts = vocabulary._ranked_parts(batches, tokens, pa.chunked_array([["", "b"]]))
+    assert [ranks.tolist() for *_, ranks in parts] == [[1] * count + [2, 0] for count in range(5)]
+    assert len(lookups) == n_lookups
+
+
 def test_held_out_text_beats_the_base_and_its_own_shuffle(spark, model):
     words = chain(1_000, 400)
     docs = corpus(spark, [(0, " ".join(words)), (1, " ".join(random.Random(0).sample(words, len(words))))])

@@ -12,7 +12,7 @@ from reelkit.operators import alternation, biases, factors, recommend
 from reelkit.plans.prediction import predict_newest_ratings
 from reelkit.sources.scratch import materialize
 from tests import brute_force
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffle_writes
 
 LATEST = "source string, user_id bigint, movie_id bigint, rating double, event_ts timestamp"
 MOVIES = 40
@@ -50,6 +50,13 @@ def taste_model(split):
     return factors.fit_factors(split[0])
 
 
+@pytest.fixture(scope="module")
+def light_users(spark):
+    """10,000 users with four ratings each, of 101 movies."""
+    columns = "'ml' AS source", "id div 4 AS user_id", "pmod(hash(id), 101L) AS movie_id", "1 + 4 * rand(1) AS rating"
+    return materialize(spark.range(40_000, numPartitions=2).selectExpr(*columns))
+
+
 def error(predictions):
     return predictions.agg(F.expr("sqrt(avg(pow(predicted_rating - rating, 2)))")).first()[0]
 
@@ -102,6 +109,16 @@ def test_the_factors_are_the_same_however_the_work_is_split(split, taste_model,
     assert predicted_ratings(spread, split[1]) == pytest.approx(predicted_ratings(taste_model, split[1]), abs=1e-9)
 
 
+def test_a_turn_of_the_factors_shuffles_less_than_a_number_per_rating(spark, light_users, monkeypatch, no_broadcast):
+    monkeypatch.setattr(alternation, "_MAX_ROWS_PER_TASK", 10_000)
+
+    def shuffled_bytes(turns):
+        monkeypatch.setattr(factors, "MAX_ITERATIONS", turns)
+        return shuffle_writes(spark, lambda: factors.fit_factors(light_users, tolerance=0))[1]
+
+    assert 0 < shuffled_bytes(2) - shuffled_bytes(1) < 8 * light_users.count()
+
+
 def test_a_movie_absent_from_training_is_still_predicted(spark):
     rows = [("ml", 1, movie, 10.0, datetime(2020, 1, movie, tzinfo=UTC)) for movie in range(1, 6)]
     predictions, _ = predict_newest_ratings(frame(spark, LATEST, *rows))

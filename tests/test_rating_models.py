@@ -157,3 +157,12 @@ def test_recommendations_against_scoring_every_movie(spark, split, taste_model,
 def test_no_ratings_give_no_recommendations(spark):
     nothing, moods = frame(spark, LATEST), frame(spark, "movie_id bigint, moods int", (1, 1))
     assert recommend.recommend(factors.fit_factors(nothing), nothing, moods).isEmpty()
+
+
+def test_a_turn_of_the_biases_shuffles_rows_per_movie_and_not_per_user(spark, light_users, monkeypatch, no_broadcast):
+    monkeypatch.setattr(alternation, "_MAX_ROWS_PER_TASK", 10_000)
+
+    def shuffled_rows(iterations):
+        return shuffle_writes(spark, lambda: biases.fit_biases(light_users, iterations))[0]
+
+    assert 0 < shuffled_rows(3) - shuffled_rows(2) < 500

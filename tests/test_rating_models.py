@@ -166,3 +166,22 @@ def test_a_turn_of_the_biases_shuffles_rows_per_movie_and_not_per_user(spark, li
         return shuffle_writes(spark, lambda: biases.fit_biases(light_users, iterations))[0]
 
     assert 0 < shuffled_rows(3) - shuffled_rows(2) < 500
+
+
+def test_packing_shuffles_a_few_rows_per_block_and_not_one_per_rating(spark, light_users, monkeypatch):
+    monkeypatch.setattr(alternation, "_MAX_ROWS_PER_TASK", 10_000)
+
+    def pack():
+        with alternation.laid_out(light_users) as layout:
+            layout.routes.count()
+
+    assert 0 < shuffle_writes(spark, pack)[0] < 100
+
+
+def test_a_user_is_fitted_from_all_bundles_that_hold_their_ratings(spark, monkeypatch):
+    for name, size in {"_MAX_ROWS_PER_TASK": 1_000, "_ROWS_PER_BATCH": 70, "_BATCHES_AT_ONCE": 3}.items():
+        monkeypatch.setattr(alternation, name, size)
+    rows = sorted(ROWS + ROWS[:50], key=lambda row: row[2])
+    model = biases.fit_biases(materialize(frame(spark, LATEST, *rows).coalesce(2)))
+    expected = brute_force.adjusted_ratings([(row[:2], *row[2:4]) for row in rows])
+    assert {row.movie_id: row.bias + model.mean for row in model.movies.collect()} == pytest.approx(expected)

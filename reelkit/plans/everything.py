@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit import tables
+from reelkit.functions.categories import CATEGORY_RULES, GENERAL
+from reelkit.functions.moods import MOODS
+from reelkit.operators.frames import small_frame
+from reelkit.operators.ratings import ML, NF
 from reelkit.plans.flow import Flow
 from reelkit.plans.playlists import playlists_flow, verify_predictions
 from reelkit.plans.ratings import RATINGS_FLOW
 from reelkit.sources.files import FileLayout, RawFiles
 from reelkit.sources.inputs import Inputs
-from reelkit.sources.warehouse import Warehouse
+from reelkit.sources.warehouse import Table, Warehouse
 
 # The outputs that the inventory reports, each with its table and the column by which its rows are counted, if any.
 _OUTPUTS = {
@@ -32,11 +36,35 @@ _OUTPUTS = {
     "mood_playlists": (tables.MOOD_PLAYLISTS, "mood"),
     "explorer_clustering": (tables.PREDICTIONS, "main_cat"),
 }
+_COUNTED_BY = dict(_OUTPUTS.values())
+_GROUPS = {"source": (ML, NF), "mood": MOODS, "main_cat": (*CATEGORY_RULES, GENERAL)}
+
+
+class CountingWarehouse(Warehouse):
+    """Counts the rows of the inventory's tables as it writes them, which saves reading them all again."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.counts: dict[Table, dict[str, int]] = {}
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table, and note its rows per group in ``counts`` unless some of them are in no known group."""
+        if table not in _COUNTED_BY:
+            super().replace(table, rows)
+            return
+        column, seen = _COUNTED_BY[table], Observation()
+        groups = (F.count_if(F.col(column) == group).alias(group) for group in _GROUPS.get(column, ()))
+        self.counts.pop(table, None)
+        super().replace(table, rows.observe(seen, F.count("*").alias("all"), *groups))
+        counts = dict(seen.get)
+        total = counts.pop("all") if column else counts["all"]
+        if sum(counts.values()) == total:
+            self.counts[table] = counts
 
 
 def whole_flow(inputs: Inputs) -> Flow:
     """The stages of the ratings flow and of the playlists flow, which run side by side."""
-    later = (stage for stage in playlists_flow(inputs).stages if stage not in RATINGS_FLOW.stages)
+    later = (stage for stage in playlists_flow(inputs, shared_sweep=True).stages if stage not in RATINGS_FLOW.stages)
     return Flow("everything", [*RATINGS_FLOW.stages, *later])
 
 
@@ -48,17 +76,26 @@ def build_warehouse(
     resume: bool = False,
 ) -> DataFrame:
     """Run every stage on raw files, check the stored predictions, and return the ``inventory``."""
-    inputs, warehouse = RawFiles(spark, input_folders, layout), Warehouse(spark, output_folder)
+    inputs, warehouse = RawFiles(spark, input_folders, layout), CountingWarehouse(spark, output_folder)
     whole_flow(inputs).run(inputs, warehouse, resume)
     if verify_predictions(warehouse).agg(F.sum("n_titles")).first()[0] != warehouse.read(tables.FEATURES).count():
         raise RuntimeError("The stored predictions do not cover exactly the titles that have features")
-    return inventory(warehouse)
+    return inventory(warehouse, warehouse.counts)
+
 
+def inventory(warehouse: Warehouse, counted: Mapping[Table, Mapping[str, int]] | None = None) -> DataFrame:
+    """``(output_name, group_name, n_rows)``: the stored rows by source, mood or main category, or else as 'all'.
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """``(output_name, group_name, n_rows)``: the stored rows by source, mood or main category, or else as 'all'."""
-    rows = (
-        warehouse.read(table).selectExpr(f"'{name}' AS output_name", f"{column or repr('all')} AS group_name")
-        for name, (table, column) in _OUTPUTS.items()
-    )
-    return reduce(DataFrame.union, rows).groupBy("output_name", "group_name").agg(F.count("*").alias("n_rows"))
+    Only the tables that were not ``counted`` are read, such as those that a resumed run left as they were.
+    """
+    known, unknown = [], []
+    for name, (table, column) in _OUTPUTS.items():
+        if counted and table in counted:
+            known += [{"output_name": name, "group_name": group, "n_rows": n} for group, n in counted[table].items()]
+        else:
+            labels = f"'{name}' AS output_name", f"{column or repr('all')} AS group_name"
+            unknown.append(warehouse.read(table).selectExpr(*labels))
+    counts = small_frame(warehouse.spark, known, "output_name string, group_name string, n_rows bigint")
+    if unknown:
+        counts = counts.union(reduce(DataFrame.union, unknown).groupBy("output_name", "group_name").count())
+    return counts.where("n_rows > 0")

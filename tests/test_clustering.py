@@ -96,6 +96,15 @@ def test_tiny_clusters_among_many_distinct_points_are_found_under_any_partitioni
     assert [planted for planted, _ in members] == [-1, -1, 0, 1, 2] and len({cluster for _, cluster in members}) == 5
 
 
+def test_a_stored_wider_sweep_gives_the_same_choice(spark):
+    vectors = points(spark, np.random.default_rng(3).normal(size=(60, 2)).tolist())
+    stored = kmeans.fits_from_frame(kmeans.fits_to_frame(spark, kmeans.sweep(vectors, [2, 3, 4, 5])))
+    for ks in ([3, 4], [5, 6]):
+        reused, alone = kmeans.select_k(vectors, ks, fitted=stored), kmeans.select_k(vectors, ks)
+        assert (reused.k, reused.silhouette, reused.cost) == (alone.k, alone.silhouette, alone.cost)
+        assert np.array_equal(reused.centres.coordinates, alone.centres.coordinates)
+
+
 def test_the_smallest_k_wins_when_there_are_fewer_vectors_than_clusters(spark):
     best = kmeans.select_k(points(spark, [[0, 0]] * 3 + [[1, 1]] * 2), [3, 4])
     assert (best.k, best.silhouette) == (3, pytest.approx(1.0))

@@ -2,18 +2,21 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelkit import schemas, tables
 from reelkit.cli import main
+from reelkit.operators import kmeans
+from reelkit.plans.everything import CountingWarehouse, build_warehouse, inventory
 from reelkit.plans.flow import Flow, Stage
 from reelkit.plans.playlists import playlists_flow, run_playlists
 from reelkit.plans.ratings import RATINGS_FLOW, run_ratings, unify
 from reelkit.sources.files import RawFiles
 from reelkit.sources.warehouse import Table
-from tests.support import arrow_table, rows_of, write_files
+from tests.support import arrow_table, assert_same_table, frame, rows_of, write_files
 
 # Made-up exports; a few values are damaged on purpose.
 EXPORTS = {
@@ -108,6 +111,43 @@ def test_one_command_builds_everything_and_can_be_run_again(warehouse, run):
     assert run("build") == first and warehouse.read(tables.CLUSTER_MODEL).count() > 1
 
 
+def test_a_build_reads_only_the_tables_that_it_did_not_write_to_count_them(spark, exports, warehouse):
+    # Without tags and without a shared title, three tables are empty.
+    write_files(Path(exports), {"ml/tags.csv": "userId,movieId,tag,timestamp\n", "nf/movie_titles.csv": "10,,Salt\n"})
+    counts = build_warehouse(spark, exports, warehouse.root)
+    expected = rows_of(inventory(warehouse))
+    assert not counts.inputFiles() and rows_of(counts) == expected
+    assert not {"ml_tags_etl", "bridge_titles", "unified_ratings"} & {name for name, _, _ in expected}
+
+    Path(warehouse.path(tables.PREDICTIONS), "_SUCCESS").unlink()
+    resumed = build_warehouse(spark, exports, warehouse.root, resume=True)
+    assert resumed.inputFiles() and not any(tables.PREDICTIONS.name in file for file in resumed.inputFiles())
+    assert rows_of(resumed) == expected
+
+
+@pytest.mark.parametrize("mood", [None, "Wistful"])
+def test_counts_that_miss_a_group_are_not_kept(spark, tmp_path, mood):
+    warehouse = CountingWarehouse(spark, str(tmp_path))
+    warehouse.replace(tables.CLUSTERED, frame(spark, "mood string", ("Dark",), ("Dark",)))
+    assert warehouse.counts[tables.CLUSTERED]["Dark"] == 2
+    warehouse.replace(tables.CLUSTERED, frame(spark, "mood string", ("Dark",), (mood,)))
+    assert not warehouse.counts
+
+
+def test_a_build_sweeps_once_and_clusters_as_separate_sweeps_do(spark, exports, warehouse, monkeypatch):
+    monkeypatch.setattr(kmeans, "sweep", Mock(wraps=kmeans.sweep))
+    build_warehouse(spark, exports, warehouse.root)
+    assert kmeans.sweep.call_count == 1
+
+    clusterings = (tables.CLUSTERED, tables.CLUSTER_MODEL, tables.PREDICTIONS)
+    shared = [warehouse.read(table).toArrow() for table in clusterings]
+    inputs = RawFiles(spark, exports)
+    for name in ("mood_clustering", "explorer_clustering"):
+        playlists_flow(inputs).stage(name).run(inputs, warehouse)
+    for table, rows in zip(clusterings, shared):
+        assert_same_table(rows, warehouse.read(table).toArrow())
+
+
 def test_checking_raw_files_sets_bad_ratings_aside(warehouse, run):
     run("check")
     rejected = warehouse.read(tables.QUARANTINE).select("source", "reason", "raw_text", "line_no")

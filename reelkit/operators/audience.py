Stop rereading ratings and rematching titles in the backtest

Symptom: playlist_backtest read 73.4 million rows for about 10 million rows of input.
Evidence: On the 0.11 GB input all 6.0 million latest ratings were scanned five times, each time for one side of the cut-off. Moods were joined and stored for users who were then dropped, the catalog was matched twice in full, and 2.6 million list rows were stored to be read twice.
Fix: Store past ratings and later likes apart in one write, and keep only test users before joining moods. Share one catalog match, link playlists only to movies of equal title, and count hits and items in one pass. personal_playlists now takes stored inputs instead of copying them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1777 -> 1173 s, shuffle 3.48 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 3.19 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 432 -> 398 MB; at 6 GB of input CPU 7351 -> 5216 s, shuffle 35.04 -> 28.63 GB, spill 1.25 -> 0.00 GB, read 46.43 -> 23.64 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 1116 -> 639 MB; with hot keys, at 1 GB of input CPU 1364 -> 1211 s, shuffle 2.99 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.07 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 379 -> 336 MB.

@@ -6,12 +6,14 @@ A movie can be linked to several described titles, and then has the moods of all
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.functions.moods import MOODS, collect_mood_set, has_mood, moods_in
 from reelkit.functions.times import utc_month, utc_year
+from reelkit.functions.titles import canonical_title
 from reelkit.operators.frames import drop_incomplete, evaluate_once
 from reelkit.operators.joins import join_lookup
 from reelkit.operators.linkage import (
@@ -35,10 +37,29 @@ EVERYTHING = "all"
 _SKETCH_PRECISION = 15
 
 
-def movie_moods(scored: DataFrame, ml_movies: DataFrame) -> DataFrame:
-    """``(movie_id, moods)``: the mood set of every ML movie that is linked to a described title."""
-    entries = materialize_all(catalog_entries(scored, "mood").drop("nf_title"), ml_entries(ml_movies).drop("title"))
+class CatalogMatch(NamedTuple):
+    """The described ``titles`` and the ML ``movies``, which are linked exactly if equal in ``MATCH_GROUP``."""
+
+    titles: DataFrame
+    movies: DataFrame
+
+
+def match_catalog(scored: DataFrame, ml_movies: DataFrame) -> CatalogMatch:
+    """Match the two catalogs and store the result, for a job that needs both ``movie_moods`` and ``rated_titles``."""
+    entries = materialize_all(catalog_entries(scored, "mood", "release_year"), ml_entries(ml_movies).drop("title"))
     titles, movies = match_groups(*entries, "item_id")
+    return CatalogMatch(materialize(titles), movies)
+
+
+def movie_moods(scored: DataFrame, ml_movies: DataFrame, matched: CatalogMatch | None = None) -> DataFrame:
+    """``(movie_id, moods)``: the mood set of every ML movie that is linked to a described title.
+
+    The two catalogs are matched here, unless they are ``matched`` already.
+    """
+    if matched is None:
+        entries = materialize_all(catalog_entries(scored, "mood").drop("nf_title"), ml_entries(ml_movies).drop("title"))
+        matched = CatalogMatch(*match_groups(*entries, "item_id"))
+    titles, movies = matched
     group_moods = titles.groupBy(MATCH_GROUP).agg(collect_mood_set("mood").alias("moods"))
     return join_lookup(movies, group_moods, MATCH_GROUP).groupBy("movie_id").agg(F.bit_or("moods").alias("moods"))
 
@@ -95,7 +116,11 @@ def user_profiles(mood_ratings: DataFrame) -> DataFrame:
 def playlist_links(playlists: DataFrame, catalog: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """Store the ``(item_id, movie_id)`` links of just those titles that are on the playlists."""
     listed = join_lookup(catalog, playlists.select("item_id"), "item_id", "left_semi")
-    return materialize(catalog_links(listed, ml_movies).select("item_id", "movie_id"))
+    listed = materialize(listed.select("item_id", "nf_title", "release_year"))
+    # Either tier needs an equal title, so all other movies are left out before the joins.
+    keys = listed.select(canonical_title("nf_title").alias("title_key"))
+    namesakes = join_lookup(ml_movies.withColumn("title_key", canonical_title("title")), keys, "title_key", "left_semi")
+    return materialize(catalog_links(listed, namesakes).select("item_id", "movie_id"))
 
 
 def listed_items(ratings: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,39 +135,49 @@ def personal_playlists(
     links: DataFrame,
     n: int = PERSONAL_PLAYLIST_LENGTH,
     variants: Sequence[str] = (),
+    per_user: DataFrame | None = None,
 ) -> DataFrame:
     """For every user, the first ``n`` titles of their favourite mood's playlist that they have not rated.
 
     A user meets a playlist as one array. If a mood has several, the columns ``variants`` tell them apart.
-    ``links`` are the ``playlist_links``.
+    ``links`` are the ``playlist_links``. The columns of ``per_user`` are added while a user is still one row.
+    ``mood_ratings`` are read twice and ``playlists`` are judged by their size, so both should be stored.
     """
-    ratings, places = materialize_all(
-        mood_ratings.select(*USER, "movie_id", "rating", "moods"),
-        playlists.select("mood", "rank_in_mood", "item_id", *variants),
-    )
-    queues = places.groupBy("mood", *variants).agg(
+    queues = playlists.groupBy("mood", *variants).agg(
         F.sort_array(F.collect_list(F.struct("rank_in_mood", "item_id")))["item_id"].alias("queue")
     )
-    users = evaluate_once(user_profiles(ratings).selectExpr(*USER, "favourite_mood AS mood"), ["mood"])
+    users = evaluate_once(user_profiles(mood_ratings).selectExpr(*USER, "favourite_mood AS mood"), ["mood"])
+    users, carried = users.join(listed_items(mood_ratings, links), USER, "left"), list(variants)
+    if per_user is not None:
+        users = users.join(per_user, USER, "left")
+        carried += [name for name in per_user.columns if name not in USER]
     unseen = f"if(items IS NULL, queue, array_except(slice(queue, 1, {n} + size(items)), items))"
     return (
-        join_lookup(users.join(listed_items(ratings, links), USER, "left"), queues, "mood")
-        .selectExpr(*USER, "mood", *variants, f"posexplode(slice({unseen}, 1, {n})) AS (place, item_id)")
-        .selectExpr("source", "user_id", "place + 1 AS list_rank", "mood", "item_id", *variants)
+        join_lookup(users, queues, "mood")
+        .selectExpr(*USER, "mood", *carried, f"posexplode(slice({unseen}, 1, {n})) AS (place, item_id)")
+        .selectExpr("source", "user_id", "place + 1 AS list_rank", "mood", "item_id", *carried)
     )
 
 
-def rated_titles(titles: DataFrame, ml_movies: DataFrame, latest: DataFrame, prior: int = PRIOR_RATINGS) -> DataFrame:
+def rated_titles(
+    titles: DataFrame,
+    ml_movies: DataFrame,
+    latest: DataFrame,
+    prior: int = PRIOR_RATINGS,
+    matched: CatalogMatch | None = None,
+) -> DataFrame:
     """Each rated title's ``n_ratings``, and a ``score`` that ``prior`` average ratings guard against a few raves.
 
-    A title is in one match group, so ratings are added up per group and no link is listed.
+    A title is in one match group, so ratings are added up per group and no link is listed. The titles and the movies
+    are matched here, unless they are ``matched`` already.
     """
-    rated, *entries = materialize_all(
-        latest.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
-        catalog_entries(titles, "mood"),
-        ml_entries(ml_movies).drop("title"),
-    )
-    titles, movies = match_groups(*entries, "item_id")
+    rated = latest.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    if matched is None:
+        rated, *entries = materialize_all(rated, catalog_entries(titles, "mood"), ml_entries(ml_movies).drop("title"))
+        matched = CatalogMatch(*match_groups(*entries, "item_id"))
+    else:
+        rated = materialize(rated)
+    titles, movies = matched
     groups = join_lookup(movies.distinct(), rated, "movie_id").groupBy(MATCH_GROUP)
     totals = groups.agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
     overall_mean = rated.agg(F.sum("total") / F.sum("n")).scalar()

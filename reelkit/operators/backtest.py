@@ -15,23 +15,31 @@ from reelkit.operators.joins import join_lookup
 from reelkit.operators.ordering import top_per_group
 from reelkit.operators.playlists import MOOD_PLAYLIST_LENGTH, top_by_mood
 from reelkit.operators.ratings import LIKED_FROM, USER
-from reelkit.sources.scratch import materialize
+from reelkit.sources.scratch import materialize, materialize_split
 
 CUT_OFF = datetime(2018, 1, 1, tzinfo=UTC)
 
 
 def backtest_playlists(
-    latest: DataFrame, scored: DataFrame, ml_movies: DataFrame, movie_moods: DataFrame, cut_off: datetime = CUT_OFF
+    latest: DataFrame,
+    scored: DataFrame,
+    ml_movies: DataFrame,
+    movie_moods: DataFrame,
+    cut_off: datetime = CUT_OFF,
+    matched: audience.CatalogMatch | None = None,
 ) -> DataFrame:
     """Make personal lists from the ratings before ``cut_off``, and count their hits among the later likes.
 
     Lists draw on the playlists by 'sentiment', on those 'rated' best, or on the most 'popular' titles of any mood.
     Returns ``(strategy, source, n_users, n_hits, n_items, hit_rate, mean_reciprocal_rank)`` over the users who had a
-    profile and later liked a movie. ``latest`` and ``scored`` are read several times, so they should be stored.
+    profile and later liked a movie. ``latest`` is read once, but ``scored`` several times, so it should be stored.
+    ``matched`` is the ``match_catalog`` of ``scored`` and ``ml_movies``, if the caller has it.
     """
-    is_past = F.unix_seconds("event_ts") < int(cut_off.timestamp())
-    past, likes = latest.where(is_past), latest.where(~is_past & (F.col("rating") >= LIKED_FROM))
-    strategies = _playlists_by_strategy(scored, materialize(audience.rated_titles(dated(scored), ml_movies, past)))
+    past, likes = _past_and_likes(latest, cut_off)
+    if matched is not None:
+        matched = audience.CatalogMatch(dated(matched.titles), matched.movies)
+    rated = materialize(audience.rated_titles(dated(scored), ml_movies, past, matched=matched))
+    strategies = _playlists_by_strategy(scored, rated)
     places = (
         playlist.select(F.lit(name).alias("strategy"), "mood", "rank_in_mood", "item_id")
         for name, playlist in strategies.items()
@@ -39,25 +47,13 @@ def backtest_playlists(
     places = materialize(reduce(DataFrame.union, places))
     links = audience.playlist_links(places, scored, ml_movies)
 
-    history = materialize(join_lookup(join_lookup(past, movie_moods, "movie_id"), likes, USER, "left_semi"))
-    lists = audience.personal_playlists(history, places, links, variants=["strategy"])
+    history = materialize(join_lookup(join_lookup(past, likes, USER, "left_semi"), movie_moods, "movie_id"))
     wanted = audience.listed_items(likes, links).withColumnRenamed("items", "liked")
-    entries = materialize(
-        lists.join(wanted, USER, "left").selectExpr(
-            "strategy", *USER, "item_id", "if(array_contains(liked, item_id), list_rank, NULL) AS hit_rank"
-        )
-    )
-    per_user = entries.groupBy("strategy", *USER).agg(
-        F.count("hit_rank").alias("hits"), F.min("hit_rank").alias("first")
-    )
-    hits = per_user.groupBy("strategy", "source").agg(
-        F.sum("hits").alias("n_hits"), F.count("first").alias("n_lucky"), F.sum(1 / F.col("first")).alias("reciprocals")
-    )
-    items = entries.groupBy("strategy", "source").agg(F.count_distinct("item_id").alias("n_items"))
+    lists = audience.personal_playlists(history, places, links, variants=["strategy"], per_user=wanted)
     users = history.groupBy("source").agg(F.count_distinct("user_id").alias("n_users"))
     return (
         users.withColumn("strategy", F.explode(F.lit(list(strategies))))
-        .join(hits.join(items, ["strategy", "source"]), ["strategy", "source"], "left")
+        .join(_count_hits(lists), ["strategy", "source"], "left")
         .fillna(0)
         .selectExpr(
             "strategy",
@@ -71,6 +67,31 @@ def backtest_playlists(
     )
 
 
+def _past_and_likes(latest: DataFrame, cut_off: datetime) -> list[DataFrame]:
+    """Store the ratings before the cut-off apart from the later likes, so that no step reads both to use one."""
+    is_past = F.unix_seconds("event_ts") < int(cut_off.timestamp())
+    role = F.when(is_past, "past").when(~is_past & (F.col("rating") >= LIKED_FROM), "like").alias("role")
+    return materialize_split(latest.select(*USER, "movie_id", "rating", role), "role", ["past", "like"])
+
+
+def _count_hits(lists: DataFrame) -> DataFrame:
+    """Per strategy and source, the totals of lists whose rows carry the items that their user ``liked``.
+
+    One pass tallies the lists both by user and by item, so they need not be stored.
+    """
+    keys, hit_rank = ["strategy", "source"], F.expr("if(array_contains(liked, item_id), list_rank, NULL)")
+    tallies = lists.groupingSets([[*keys, "user_id"], [*keys, "item_id"]], *keys, "user_id", "item_id").agg(
+        F.count(hit_rank).alias("hits"), F.min(hit_rank).alias("first")
+    )
+    hits, first = (F.when(F.isnotnull("user_id"), F.col(name)) for name in ("hits", "first"))
+    return tallies.groupBy(keys).agg(
+        F.sum(hits).alias("n_hits"),
+        F.count(first).alias("n_lucky"),
+        F.sum(1 / first).alias("reciprocals"),
+        F.count("item_id").alias("n_items"),
+    )
+
+
 def _playlists_by_strategy(scored: DataFrame, rated: DataFrame) -> dict[str, DataFrame]:
     by_ratings = [F.desc("n_ratings"), "item_id"]
     popular = rated.orderBy(*by_ratings).limit(MOOD_PLAYLIST_LENGTH).withColumn("mood", F.explode(F.lit(list(MOODS))))

@@ -35,7 +35,7 @@ def personal_mood_playlists(spark: SparkSession, folder: str) -> DataFrame:
     data.score_once()
     playlists = materialize(top_by_mood(data.scored))
     links = audience.playlist_links(playlists, data.scored, data.ml_movies)
-    return audience.personal_playlists(data.mood_ratings, playlists, links)
+    return audience.personal_playlists(materialize(data.mood_ratings.drop("event_ts", "n_rows")), playlists, links)
 
 
 def learned_mood_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +53,9 @@ def playlist_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How often lists made before 2018, by sentiment, ratings or popularity, held a movie that the user later liked."""
     data = Workspace(spark, folder)
     data.score_once()
+    data.match_once()
     latest, movie_moods = data.views("latest_ratings", "movie_moods")
-    return backtest_playlists(materialize(latest.drop("n_rows")), data.scored, data.ml_movies, movie_moods)
+    return backtest_playlists(latest.drop("n_rows"), data.scored, data.ml_movies, movie_moods, matched=data.matched)
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ class Workspace:
         self.spark = spark
         self.landing = LandingTables(spark, folder)
         self.warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+        self.matched: audience.CatalogMatch | None = None
 
     def build(self, table: Table, inputs: Inputs | None = None) -> DataFrame:
         """Run the stages that lead to a table, on the landing tables or other inputs, and return it as stored."""
@@ -41,6 +42,10 @@ class Workspace:
         """Store the scores, for a query in which several views would each read every description."""
         self.scored = materialize(self.scored.drop("nf_description"))
 
+    def match_once(self) -> None:
+        """Store how the catalog matches the ML movies, for a query that needs it beyond the movies' moods."""
+        self.matched = audience.match_catalog(self.scored, self.ml_movies)
+
     def views(self, *names: str) -> list[DataFrame]:
         """Several views by name, prepared side by side, since some compute their inputs as they are built."""
         return in_parallel(self.spark, (partial(getattr, self, name) for name in names))
@@ -123,7 +128,7 @@ class Workspace:
     @cached_property
     def movie_moods(self) -> DataFrame:
         """The mood set of every linked ML movie, stored."""
-        return materialize(audience.movie_moods(self.scored, self.ml_movies))
+        return materialize(audience.movie_moods(self.scored, self.ml_movies, self.matched))
 
     @cached_property
     def mood_pairs(self) -> DataFrame:

@@ -6,7 +6,7 @@ A written table cuts lineage, outlives any executor and tells the planner its tr
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkit.session import in_parallel
+from reelkit.session import in_parallel, in_session, private_session
 from reelkit.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,6 +40,16 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(frames[0].sparkSession, (partial(materialize, df) for df in frames))
 
 
+def materialize_split(df: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
+    """Compute ``df`` once, and return for each of some values of ``column`` a scan that reads only its rows."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "table")
+    # A task that may keep more files open than there are values does not sort its rows before writing them.
+    session = private_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(values) + 1)})
+    in_session(df.where(df[column].isin(*values)), session).write.parquet(path, partitionBy=column)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return [stored.where(stored[column] == value).drop(column) for value in values]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the intermediate tables made inside the block, which must store its results elsewhere."""

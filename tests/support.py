@@ -59,6 +59,16 @@ def plan_of(df: DataFrame) -> str:
 
 def shuffle_writes(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
     """The rows and the bytes that an action shuffles."""
+    stages = _stages_of(spark, action)
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that an action scans, those of intermediate tables included."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -68,8 +78,7 @@ def shuffle_writes(spark: SparkSession, action: Callable[[], object]) -> tuple[i
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
-    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

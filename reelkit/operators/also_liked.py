Send each like to fewer tiles when counting common fans

Symptom: also_liked_movies wrote and read 689 MB of shuffle for 0.10 GB of input.
Evidence: Likes were shuffled three times to pair up each user's lists (173 MB), then copied into 45 tiles (200 MB) that hashing dealt unevenly over 12 tasks.
Fix: Shuffle likes by user once, for both the grouping and the join. Give each tile its own task, so that about half as many blocks are enough, and leave out lists that cannot form a pair. Similarity is computed after ranking. Tiles still grow with the shuffle partitions, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 1386 s, shuffle 7.61 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.86 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 352 -> 336 MB; at 6 GB of input CPU 8175 -> 7425 s, shuffle 56.21 -> 36.83 GB, spill 4.14 -> 0.00 GB, read 17.77 -> 14.53 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 1706 -> 940 MB; with hot keys, at 1 GB of input CPU 18187 -> 14062 s, shuffle 6.62 -> 3.93 GB, spill 138.33 -> 135.48 GB, read 2.23 -> 1.82 GB, longest task 215 -> 80 s, peak JVM execution memory of a task 2920 -> 2776 MB.

@@ -22,8 +22,6 @@ from reelkit.sources.scratch import materialize
 NEIGHBOURS = 10
 MIN_COMMON_FANS = 2
 
-_TILES_PER_PARTITION = 4
-
 
 def also_liked(latest: DataFrame, n: int = NEIGHBOURS, min_common: int = MIN_COMMON_FANS) -> DataFrame:
     """``(movie_id, neighbour_rank, neighbour_id, n_common, similarity)`` from each user's latest ratings.
@@ -31,31 +29,46 @@ def also_liked(latest: DataFrame, n: int = NEIGHBOURS, min_common: int = MIN_COM
     Similarity is the number of common fans over the geometric mean of the two movies' fans. Ties go to the neighbour
     with more common fans, then to the smaller id.
     """
-    partitions = shuffle_partitions(latest.sparkSession)
     likes = materialize(latest.where(F.col("rating") >= LIKED_FROM).select(*USER, "movie_id"))
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= min_common)
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(math.isqrt(2 * _TILES_PER_PARTITION * partitions))).alias("block")
-    lists = join_lookup(likes, fans, "movie_id").groupBy(*USER, block)
-    lists = materialize(lists.agg(F.collect_list(F.struct("movie_id", "fans")).alias("movies")))
-
-    others = lists.selectExpr(*USER, "block AS other_block", "movies AS others")
-    tiles = lists.join(others, USER).where("block <= other_block").drop(*USER)
     common = (
-        tiles.repartition(partitions, "block", "other_block")
-        .selectExpr("block", "other_block", "others", "inline(movies)")
-        .selectExpr("* EXCEPT (others)", "inline(others) AS (other_id, other_fans)")
-        .where("block < other_block OR movie_id < other_id")
-        .groupBy("block", "other_block", "movie_id", "fans", "other_id", "other_fans")
+        _tiles(join_lookup(likes, fans, "movie_id"))
+        .selectExpr("*", "inline(movies)")
+        .selectExpr("*", "inline(coalesce(others, movies)) AS (other_id, other_fans)")
+        .where("others IS NOT NULL OR movie_id < other_id")
+        .groupBy("tile", "movie_id", "fans", "other_id", "other_fans")
         .agg(F.count("*").alias("n_common"))
         .where(F.col("n_common") >= min_common)
     )
+    one, other = "movie_id, fans", "other_id, other_fans"
     both_ways = common.selectExpr(
-        "stack(2, movie_id, other_id, other_fans, other_id, movie_id, fans) AS (movie_id, neighbour_id, its_fans)",
-        "n_common",
-        "n_common / sqrt(double(fans) * other_fans) AS similarity",
+        f"stack(2, {one}, {other}, {other}, {one}) AS (movie_id, fans, neighbour_id, its_fans)", "n_common"
     )
     # For one movie, similarity rises with n_common^2 / its_fans, which is compared as a whole part and a fraction.
     whole, fraction = F.expr("n_common * n_common div its_fans"), F.expr("n_common * n_common % its_fans / its_fans")
     order = [whole.desc(), fraction.desc(), F.desc("n_common"), "neighbour_id"]
     ranked = top_per_group(both_ways, ["movie_id"], order, n, "neighbour_rank")
-    return ranked.select("movie_id", "neighbour_rank", "neighbour_id", "n_common", "similarity")
+    similarity = "n_common / sqrt(double(fans) * its_fans) AS similarity"
+    return ranked.selectExpr("movie_id", "neighbour_rank", "neighbour_id", "n_common", similarity)
+
+
+def _tiles(likes: DataFrame) -> DataFrame:
+    """``(tile, movies, others)``: a user's likes in the two blocks of a tile, with each tile in a task of its own.
+
+    A tile that pairs a block with itself has no ``others``. A like is sent once per block at most, so there are just
+    enough blocks that no tile has more than a shuffle partition's share of all pairs of movies.
+    """
+    partitions = shuffle_partitions(likes.sparkSession)
+    n_blocks = math.ceil(math.sqrt(2 * partitions))
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).alias("block")
+    # This one shuffle serves the grouping and both sides of the join.
+    lists = likes.repartition(partitions, *USER).groupBy(*USER, block)
+    lists = lists.agg(F.collect_list(F.struct("movie_id", "fans")).alias("movies"))
+    others = lists.selectExpr(*USER, "block AS other_block", "movies AS others")
+    tile = "int(other_block * (other_block + 1) div 2 + block) AS tile"
+    return (
+        lists.join(others, USER)
+        .where("block < other_block OR block = other_block AND size(movies) > 1")
+        .selectExpr(tile, "movies", "if(block < other_block, others, NULL) AS others")
+        .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
+    )
